@@ -86,9 +86,8 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the files that land in a folder."""
-    live = streams.LIVE_JOBS[options.job]
-    job = live.build(spark, options.state, options.tables)
-    stream = live.source(spark, options.landing, options.files_per_batch)
+    job = streams.LIVE_JOBS[options.job](spark, options.state, options.tables)
+    stream = job.watch(options.landing, options.files_per_batch)
     if options.every:
         job.start(stream, processingTime=options.every)
         spark.streams.awaitAnyTermination()

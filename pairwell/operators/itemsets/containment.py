@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import holds_all, to_itemset
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
 _MASK_BITS = 64
@@ -20,7 +20,7 @@ def held_sets(baskets: DataFrame, itemsets: DataFrame, items: Pinned) -> DataFra
     The rows of ``itemsets`` must be distinct.
     """
     counts = items.narrowed(lambda rows: rows.select("item", F.col("freq").alias("item_freq")))
-    members = balanced_join(itemsets.withColumn("item", F.explode("itemset")), counts, ["item"])
+    members = lookup_join(itemsets.withColumn("item", F.explode("itemset")), counts, ["item"])
     rarest = F.min(F.struct("item_freq", "item"))["item"]
     anchored = (
         members.groupBy(*itemsets.columns)
@@ -35,7 +35,7 @@ def held_sets(baskets: DataFrame, itemsets: DataFrame, items: Pinned) -> DataFra
         probes = baskets.withColumn("basket_mask", _mask("items", vocabulary))
         anchored = anchored.withColumn("set_mask", _mask("itemset", vocabulary))
         is_held = F.col("basket_mask").bitwiseAND(F.col("set_mask")) == F.col("set_mask")
-    matches = balanced_join(probes.withColumn("anchor", F.explode("items")), anchored, ["anchor"])
+    matches = fan_out_join(probes.withColumn("anchor", F.explode("items")), anchored, ["anchor"])
     return matches.where(is_held).select(*baskets.columns, *itemsets.columns)
 
 
@@ -63,7 +63,7 @@ def watched_support(baskets: DataFrame, watches: DataFrame) -> DataFrame:
     """Size, count and support of every set of a ``watch_list``, however rare it is."""
     counts = pin(count_itemsets(baskets, watches), n=F.max("freq"))
     freq = F.coalesce("freq", F.lit(0))
-    return balanced_join(watches, counts, ["itemset"], "left").select(
+    return lookup_join(watches, counts, ["itemset"], "left").select(
         "watch_id",
         F.size("itemset").alias("k"),
         freq.alias("freq"),

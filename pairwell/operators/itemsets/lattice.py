@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairwell.operators.itemsets.containment import held_sets
 from pairwell.operators.itemsets.mining import MAX_SIZE, Search
 from pairwell.operators.itemsets.support import Support
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group
 
@@ -26,7 +26,7 @@ def generate_candidates(frequent: DataFrame) -> DataFrame:
     of the frequent ones produce it, so counting how often it is produced settles that.
     """
     splits = pin(one_item_less(frequent).select("subset", "item"))
-    unions = balanced_join(splits.frame, splits.renamed(item="other"), ["subset"])
+    unions = fan_out_join(splits, splits.renamed(item="other"), ["subset"])
     itemset = F.sort_array(F.concat("subset", F.array("item", "other")))
     k = F.size("itemset")
     return (
@@ -84,11 +84,11 @@ def derive_rules(frequent: Pinned, min_confidence: float) -> DataFrame:
             F.get("itemset", 0).alias("item"), F.col("support").alias("item_support")
         )
     )
-    confident = balanced_join(splits, subsets, ["subset"]).where(
+    confident = lookup_join(splits, subsets, ["subset"]).where(
         F.col("freq") >= F.col("given") * Decimal(str(min_confidence))
     )
     confidence = F.col("freq") / F.col("given")
-    return balanced_join(confident, items, ["item"]).select(
+    return lookup_join(confident, items, ["item"]).select(
         F.col("subset").alias("antecedent"),
         F.col("item").alias("consequent"),
         "freq",
@@ -107,7 +107,7 @@ def suggest_items(baskets: DataFrame, rules: DataFrame, items: Pinned, size: int
     entries = baskets.where(F.col("tid").isNotNull()).select("*", F.explode("items").alias("item"))
     entries = entries.select("tid", "item").distinct()
     pools = pin(
-        balanced_join(entries, items, ["item"], "left_semi")
+        lookup_join(entries, items, ["item"], "left_semi")
         .groupBy("tid")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import after, extended, holds_all
 from pairwell.operators.itemsets.support import Support, item_counts, keep_items
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.limits import ROWS_PER_TASK
 from pairwell.scale.pairs import basket_pair_counts, merge_equal_baskets
 from pairwell.scale.pinning import Pinned, pin
@@ -58,7 +58,7 @@ class Search:
         n = F.lit(entries.select("basket").distinct().count()).cast("bigint")
         counts = entries.groupBy("item").agg(F.count("*").alias("freq"), n.alias("n"))
         items = pin(counts.where(support.is_met()))
-        kept = balanced_join(entries, items, ["item"], "left_semi").groupBy("basket")
+        kept = lookup_join(entries, items, ["item"], "left_semi").groupBy("basket")
         return cls(kept.agg(F.sort_array(F.collect_list("item")).alias("items")), items)
 
     @cached_property
@@ -87,8 +87,8 @@ class Search:
         counts = basket_pair_counts(self.reduced, self.by).where(F.col("freq") >= support.at_least)
         lows = self.items.renamed(item="low", freq="low_freq")
         highs = self.items.renamed(item="high", freq="high_freq", n="same_n")
-        pairs = balanced_join(counts, lows, [*self.by, "low"]).where(support.is_met())
-        return balanced_join(pairs, highs, [*self.by, "high"]).drop("same_n")
+        pairs = lookup_join(counts, lows, [*self.by, "low"]).where(support.is_met())
+        return lookup_join(pairs, highs, [*self.by, "high"]).drop("same_n")
 
     def pair_level(self, support: Support) -> DataFrame:
         """The level of size 2. Paths start at the rarer item, which keeps the families small."""
@@ -146,7 +146,7 @@ class Search:
         baskets = self.reduced.spread(self.reduced.metrics["pairs"]).where(F.size("items") > 2)
         probes = baskets.withColumn("anchor", F.explode("items"))
         branches = (
-            balanced_join(probes, families, [*self.by, "anchor"])
+            fan_out_join(probes, families, [*self.by, "anchor"])
             .where((F.size("path") == 1) | holds_all("items", "path"))
             .select(*keys, F.array_intersect("lasts", "items").alias("rest"), "copies")
             .where(F.size("rest") > 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pairwell.operators.itemsets.containment import count_itemsets, held_sets
 from pairwell.operators.itemsets.mining import MAX_SIZE, Search, frequent_itemsets
 from pairwell.operators.itemsets.support import Support, item_counts, keep_items
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
 
@@ -123,7 +123,7 @@ def typicality(baskets: DataFrame, support: Support, max_size: int = MAX_SIZE) -
         .agg(F.count("*").alias("n_held"), F.sum("freq").alias("held_freq"))
     )
     scores = search.reduced.frame.join(held, "basket").select("items", "n_held", "held_freq")
-    scored = balanced_join(keep_items(baskets, search.items), scores, ["items"], "left")
+    scored = lookup_join(keep_items(baskets, search.items), scores, ["items"], "left")
     share = F.try_divide("held_freq", F.lit(itemsets.metrics["total"] or 0))
     return scored.fillna(0, ["n_held", "held_freq"]).select(
         *[name for name in baskets.columns if name != "items"], "n_held", share.alias("typicality")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairwell.functions.itemsets import extended
 from pairwell.operators.itemsets.mining import MAX_SIZE
 from pairwell.operators.itemsets.support import Support
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
 
@@ -27,7 +27,7 @@ def frequent_sequences(events: DataFrame, support: Support, max_size: int = MAX_
     items = events.groupBy("item_id").count().where(is_frequent)
     # A timeline is no longer than the list of frequent items, however active its user is.
     followers = (
-        balanced_join(events, items, ["item_id"], "left_semi")
+        lookup_join(events, items, ["item_id"], "left_semi")
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("at", "item_id")).alias("later"))
         .withColumn("path", F.array().cast("array<bigint>"))
@@ -72,5 +72,5 @@ def _still_promising(followers: DataFrame, level: Pinned) -> DataFrame:
     options = level.frame.groupBy("path").agg(F.collect_list("next").alias("options"))
     options = options.where(F.size("options") > 1)
     later = F.filter("later", lambda event: F.array_contains("options", event["item_id"]))
-    joined = balanced_join(followers, options, ["path"])
+    joined = lookup_join(followers, options, ["path"])
     return joined.select("user_id", "path", later.alias("later"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import extended
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.limits import INLINE_ITEMS
 from pairwell.scale.pinning import Pinned, pin
 
@@ -56,7 +56,7 @@ def item_counts(baskets: DataFrame, by: Sequence[str] = (), column: str = "items
     if not by:
         return items.withColumn("n", F.lit(counts.metrics["n"]).cast("bigint"))
     sizes = counts.frame.where(is_total).select(*by, F.col("freq").alias("n"))
-    return balanced_join(items, sizes, by)
+    return lookup_join(items, sizes, by)
 
 
 def item_report(transactions: DataFrame, support: Support) -> DataFrame:
@@ -95,7 +95,7 @@ def keep_items(baskets: DataFrame, vocabulary: Pinned, by: Sequence[str] = ()) -
     numbered = pin(baskets.withColumn("_row", F.monotonically_increasing_id())).frame
     entries = numbered.select("_row", *by, F.explode("items").alias("item"))
     kept = (
-        balanced_join(entries, vocabulary, [*by, "item"], "left_semi")
+        lookup_join(entries, vocabulary, [*by, "item"], "left_semi")
         .groupBy("_row")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )

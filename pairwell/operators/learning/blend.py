@@ -8,7 +8,7 @@ from pairwell.operators.learning.least_squares import ridge_fit
 from pairwell.operators.recommender.evaluation import leave_one_out_means
 from pairwell.operators.recommender.ratings import PAIR
 from pairwell.operators.recommender.scoring import score_requests
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned
 
 _PENALTY = 1.0
@@ -26,7 +26,7 @@ def blend(requests: DataFrame, ratings: Pinned, model: Pinned) -> DataFrame:
     items = items.renamed(n_ratings="item_ratings", bias="item_bias")
 
     def with_statistics(pairs: DataFrame) -> DataFrame:
-        return balanced_join(balanced_join(pairs, users, ["user_id"]), items, ["item_id"])
+        return lookup_join(lookup_join(pairs, users, ["user_id"]), items, ["item_id"])
 
     mean = F.col("mean")
     examples = with_statistics(leave_one_out_means(ratings, model).where(mean.isNotNull()))

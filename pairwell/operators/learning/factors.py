@@ -13,7 +13,7 @@ from pairwell.functions.vectors import coordinates, dot, hashed_vector
 from pairwell.operators.learning.biases import extent_of, fit_biases
 from pairwell.operators.learning.least_squares import ridge_fit
 from pairwell.operators.recommender.ratings import PAIR
-from pairwell.scale.joins import balanced_join, edge_joiner
+from pairwell.scale.joins import lookup_join, edge_joiner
 from pairwell.scale.pinning import Pinned, pin
 
 
@@ -29,8 +29,8 @@ class FactorModel(NamedTuple):
         """Predict distinct pairs. An unknown user or item makes one ``cold``; it gets the mean."""
         users = self.users.renamed(bias="user_bias", vector="user_vector")
         items = self.items.renamed(bias="item_bias", vector="item_vector")
-        joined = balanced_join(requests, users, ["user_id"], "left")
-        joined = balanced_join(joined, items, ["item_id"], "left")
+        joined = lookup_join(requests, users, ["user_id"], "left")
+        joined = lookup_join(joined, items, ["item_id"], "left")
         match = dot("user_vector", "item_vector", self.rank)
         offset = F.col("user_bias") + F.col("item_bias") + match
         return joined.select(
@@ -48,7 +48,7 @@ def fit_factors(
     user_biases, item_biases = fit_biases(ratings, extent, iterations=1)
     residuals = ratings.frame.withColumn("residual", F.col("pref") - extent.mean)
     for biases, key in ((user_biases, "user_id"), (item_biases, "item_id")):
-        residuals = balanced_join(residuals, biases, [key])
+        residuals = lookup_join(residuals, biases, [key])
         residuals = residuals.select(*PAIR, (F.col("residual") - F.col("bias")).alias("residual"))
     residuals = pin(residuals)
     with_users = edge_joiner(residuals, "user_id", "item_id", extent.users, rank + 2)

@@ -7,7 +7,7 @@ from pairwell.operators.recommender.cooccurrence import CELL, cooccurrence
 from pairwell.operators.recommender.lists import LIST_SIZE, fill_with_popular
 from pairwell.operators.recommender.ratings import item_raters, ratings_of
 from pairwell.operators.recommender.scoring import score_unrated
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group
 
@@ -23,11 +23,11 @@ def likely_next(
     """
     raters = pin(item_raters(ratings.frame))
     others = raters.renamed(item_id="other_id", raters="other_raters")
-    cells = balanced_join(cooccurrence(ratings), raters, ["item_id"])
-    cells = balanced_join(cells, others, ["other_id"])
+    cells = lookup_join(cooccurrence(ratings), raters, ["item_id"])
+    cells = lookup_join(cells, others, ["other_id"])
     chance = F.col("n") / F.col("raters") / F.pow("other_raters", popularity_damping)
     model = pin(cells.select(*CELL, chance.alias("n")))
-    scores = score_unrated(pin(ratings_of(ratings.frame, users)), model)
+    scores = score_unrated(pin(ratings_of(ratings, users)), model)
     scores = scores.select("user_id", "item_id", F.col("weight").alias("affinity"))
     lists = pin(top_per_group(scores, ["user_id"], [F.desc("affinity"), "item_id"], size))
     filled = fill_with_popular(lists, users, ratings, size)

@@ -114,7 +114,8 @@ def update_matrix(matrix: VersionedTable, store: RatingStore) -> DataFrame:
         matrix.append(target, cooccurrence_shift(before, after))
     shifts = matrix.appended_after(done).withColumnRenamed("n", "shift")
     old_n = F.coalesce("n", F.lit(0))
-    return shifts.join(matrix.read(done), CELL, "left").select(
+    old_cells = matrix.read(done).join(shifts, CELL, "left_semi")
+    return shifts.join(old_cells, CELL, "left").select(
         *CELL, old_n.alias("old_n"), (old_n + F.col("shift")).alias("new_n")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.operators.recommender.ratings import PAIR
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import fan_out_join
 from pairwell.scale.pairs import group_pair_terms
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.sources.sinks import read_complete_table, replace_table
@@ -96,7 +96,7 @@ def cooccurrence_shift(before: DataFrame, after: DataFrame) -> DataFrame:
     # Two items that moved the same way meet twice; two that moved opposite ways never coincided.
     counts = (other_step == 0) | ((other_step == step) & (F.col("item_id") <= F.col("other_id")))
     half = (
-        balanced_join(moved, partners, ["user_id"])
+        fan_out_join(moved, partners, ["user_id"])
         .where(counts)
         .groupBy(F.least(*CELL).alias("item_id"), F.greatest(*CELL).alias("other_id"))
         .agg(F.sum(step).alias("n"))

@@ -24,7 +24,7 @@ from pairwell.operators.recommender.scoring import (
     sum_requests,
     weighted_mean,
 )
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
 
@@ -70,7 +70,7 @@ def ranking_quality(
     """Mean precision, recall and NDCG of the top lists, over users who later liked a new item."""
     liked = held_out.where(F.col("pref") >= LIKED_FROM).select(*PAIR)
     relevant = pin(liked.join(ratings.frame, PAIR, "left_anti")).frame
-    profiles = pin(ratings_of(ratings.frame, users_in(relevant)))
+    profiles = pin(ratings_of(ratings, users_in(relevant)))
     lists = top_lists(profiles, model, max(cutoffs))
     per_user = (
         relevant.join(lists, PAIR, "left")
@@ -150,7 +150,7 @@ def _with_averages(pairs: DataFrame, ratings: Pinned) -> DataFrame:
     """Add the mean pref of the user and of the item, null for one without ratings."""
     for key, name in (("user_id", "user_average"), ("item_id", "item_average")):
         averages = ratings.frame.groupBy(key).agg(F.avg("pref").alias(name))
-        pairs = balanced_join(pairs, averages, [key], "left")
+        pairs = lookup_join(pairs, averages, [key], "left")
     return pairs
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pairwell.operators.recommender.cooccurrence import CELL, mirrored
 from pairwell.operators.recommender.ratings import PAIR
-from pairwell.scale.joins import balanced_join, edge_joiner
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.joins import lookup_join, edge_joiner
+from pairwell.scale.pinning import Pinned, Rows, pin, pin_as_table
 
 # Iterations that are planned together before the lineage is cut.
 _STEPS_PER_CHECKPOINT = 5
@@ -21,7 +21,7 @@ def components(ratings: Pinned) -> DataFrame:
     pairs would, with one link per rating.
     """
     firsts = pin(ratings.frame.groupBy("user_id").agg(F.min("item_id").alias("other_id")))
-    links = pin(balanced_join(ratings.frame, firsts, ["user_id"]).select(*CELL).distinct()).frame
+    links = pin(lookup_join(ratings, firsts, ["user_id"]).select(*CELL).distinct()).frame
     users = firsts.frame.groupBy(F.col("other_id").alias("item_id")).count()
     labelled = pin(_connected_labels(links).join(users, "item_id", "left")).frame
     sizes = labelled.groupBy("label").agg(
@@ -29,7 +29,7 @@ def components(ratings: Pinned) -> DataFrame:
         F.count("*").alias("n_items"),
         F.sum("count").alias("n_users"),
     )
-    return balanced_join(labelled, sizes, ["label"]).drop("label", "count")
+    return lookup_join(labelled, sizes, ["label"]).drop("label", "count")
 
 
 def pagerank(model: Pinned, iterations: int, damping: float) -> DataFrame:
@@ -43,7 +43,7 @@ def pagerank(model: Pinned, iterations: int, damping: float) -> DataFrame:
         model.frame.groupBy("item_id").agg(F.sum(F.when(is_edge, F.col("n"))).alias("out")),
         isolated=F.count_if(F.isnull("out")),
     )
-    edges = balanced_join(model.frame.where(is_edge), items, ["item_id"])
+    edges = lookup_join(model.frame.where(is_edge), items, ["item_id"])
     edges = pin(edges.select(*CELL, (F.col("n") / F.col("out")).alias("share")))
     along_edges = edge_joiner(edges, "item_id", "other_id", items.rows)
 
@@ -70,7 +70,7 @@ def dense_core(ratings: Pinned, min_ratings: int) -> DataFrame:
         counts = ratings.frame.groupBy(key).count()
         sparse = pin(counts.where(F.col("count") < min_ratings).select(key))
         if sparse.rows:
-            ratings = pin(balanced_join(ratings.frame, sparse, [key], "left_anti"))
+            ratings = pin(lookup_join(ratings, sparse, [key], "left_anti"))
         elif turn:
             return ratings.frame.select(*PAIR, "pref")
 
@@ -95,7 +95,7 @@ def communities(model: Pinned, max_sweeps: int = 12, settled_share: float = 0.01
     def ties(members: DataFrame) -> DataFrame:
         """Per item and nearby community, their link ``weight`` and the community's ``volume``."""
         volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-        members = balanced_join(members.select("item_id", "label"), volumes, ["label"])
+        members = lookup_join(members.select("item_id", "label"), volumes, ["label"])
         neighbours = from_neighbours(members.withColumnRenamed("item_id", "other_id"))
         return neighbours.groupBy("item_id", "label", "volume").agg(F.sum("n").alias("weight"))
 
@@ -104,12 +104,12 @@ def communities(model: Pinned, max_sweeps: int = 12, settled_share: float = 0.01
     gain = F.col("weight") - degree * (others / total)
     for sweep in range(max_sweeps):
         homes = state.renamed(label="home")
-        options = balanced_join(ties(state.frame), homes, ["item_id"])
+        options = lookup_join(ties(state.frame), homes, ["item_id"])
         best = options.groupBy("item_id", "degree", "home").agg(
             F.max(F.struct(gain, is_home, "label"))["label"].alias("best")
         )
         rests = F.pmod(F.xxhash64("item_id", F.lit(sweep)), 4) == 0
-        state = pin(
+        state = pin_as_table(
             best.select(
                 "item_id",
                 "degree",
@@ -125,7 +125,7 @@ def communities(model: Pinned, max_sweeps: int = 12, settled_share: float = 0.01
         F.min("item_id").alias("community_id"), F.count("*").alias("n_items")
     )
     inside = ties(state.frame).join(state.frame, ["item_id", "label"])
-    return balanced_join(inside, names, ["label"]).select(
+    return lookup_join(inside, names, ["label"]).select(
         "item_id", "community_id", "n_items", F.try_divide("weight", "degree").alias("inside_share")
     )
 
@@ -146,9 +146,9 @@ def _connected_labels(links: DataFrame) -> DataFrame:
         first = F.min(F.least(_ranked("item_id", step), _ranked("other_id", step)))["node"]
         merges = pin(mirrored(edges.frame).groupBy("item_id").agg(first.alias("merged")))
         labels = _relabelled(labels, "label", merges)
-        moved = _relabelled(_relabelled(edges.frame, "item_id", merges), "other_id", merges)
+        moved = _relabelled(_relabelled(edges, "item_id", merges), "other_id", merges)
         ends = moved.where(is_edge).select(F.greatest(*CELL), F.least(*CELL))
-        edges = pin(ends.toDF(*CELL).distinct())
+        edges = pin_as_table(ends.toDF(*CELL).distinct())
 
 
 def _ranked(node: str, step: int) -> Column:
@@ -156,6 +156,6 @@ def _ranked(node: str, step: int) -> Column:
     return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
 
-def _relabelled(rows: DataFrame, node: str, merges: Pinned) -> DataFrame:
-    joined = balanced_join(rows, merges.renamed(item_id=node), [node], "left")
+def _relabelled(rows: Rows, node: str, merges: Pinned) -> DataFrame:
+    joined = lookup_join(rows, merges.renamed(item_id=node), [node], "left")
     return joined.withColumn(node, F.coalesce("merged", node)).drop("merged")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairwell.operators.recommender.ratings import PAIR, item_raters, ratings_of
 from pairwell.operators.recommender.scoring import contributions, score_unrated
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.limits import task_count
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group, with_running_total
@@ -85,7 +85,7 @@ def fill_with_popular(
     lengths = lists.frame.groupBy("user_id").agg(F.max("place").alias("listed"))
     short = users.frame.join(lengths, "user_id", "left").fillna(0, ["listed"])
     short = pin(short.where(F.col("listed") < size))
-    rated = ratings_of(ratings.frame, short).select(*PAIR)
+    rated = ratings_of(ratings, short).select(*PAIR)
     # A user can rule out no more items than they have rated, so a short chart is deep enough.
     depth = F.coalesce("count", F.lit(0)) + size
     slots = short.frame.join(rated.groupBy("user_id").count(), "user_id", "left").select(
@@ -93,7 +93,7 @@ def fill_with_popular(
     )
     order = [F.desc("raters"), "item_id"]
     chart = with_running_total(item_raters(ratings.frame), [], order, F.lit(1), "rank")
-    offers = balanced_join(slots, chart.select("rank", "item_id"), ["rank"])
+    offers = lookup_join(slots, chart.select("rank", "item_id"), ["rank"])
     new = offers.join(rated.unionByName(lists.frame.select(*PAIR)), PAIR, "left_anti")
     popular = (
         top_per_group(new, ["user_id"], ["rank"], size)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.ratings import has_ids, is_finite
-from pairwell.scale.joins import balanced_join
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.joins import lookup_join
+from pairwell.scale.pinning import Pinned, Rows, pin
 from pairwell.scale.ranking import with_running_total
 
 PAIR = ["user_id", "item_id"]
@@ -45,9 +45,9 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
     return requests.where(has_ids()).select(*PAIR).distinct()
 
 
-def ratings_of(ratings: DataFrame, users: Pinned) -> DataFrame:
+def ratings_of(ratings: Rows, users: Pinned) -> DataFrame:
     """The rows of the users in a table of distinct ``user_id`` values."""
-    return balanced_join(ratings, users, ["user_id"], "left_semi")
+    return lookup_join(ratings, users, ["user_id"], "left_semi")
 
 
 def users_in(rows: DataFrame) -> Pinned:
@@ -99,7 +99,7 @@ def _median_prefs(ratings: DataFrame, items: Pinned) -> DataFrame:
     histogram = with_running_total(histogram, ["item_id"], ["pref"], F.col("count"), "up_to")
     middle, up_to = F.col("raters") / 2, F.col("up_to")
     return (
-        balanced_join(histogram, items, ["item_id"])
+        lookup_join(histogram, items, ["item_id"])
         .where(middle.between(up_to - F.col("count"), up_to))
         .groupBy("item_id")
         .agg(F.avg("pref").alias("median_pref"))

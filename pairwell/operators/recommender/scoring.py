@@ -1,6 +1,7 @@
 """Scores: the mean of a user's prefs, weighted by how often each item co-occurs with the target."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from pairwell.operators.recommender.cooccurrence import (
     mirrored,
 )
 from pairwell.operators.recommender.ratings import PAIR, deduplicate, kept_ratings
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.limits import BROADCAST_BYTES, task_count
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.pinning import Pinned, Rows, pin
 
 _BANDS_PER_DOUBLING = 8
 
@@ -50,46 +51,40 @@ def sum_all_items(profiles: Pinned, model: Pinned) -> DataFrame:
     """``(user_id, item_id, weighted_sum, weight, rated)`` for every item that a profile reaches.
 
     There are far more products of a rating and a cell than there are ratings or sums, so they are
-    kept out of shuffles where possible: the model's rows are broadcast to profiles that are
-    partitioned by user, and summed in place. Of a model that is too large, the rows of the most
-    rated items go that way, and only the remaining ratings take a shuffled join.
+    kept out of shuffles where possible: cells are broadcast to profiles that are partitioned by
+    user, and summed in place. Only a part of the model that is too large for that is joined.
     """
-    ratings = profiles.frame.select("user_id", F.col("item_id").alias("via_item_id"), "pref")
-    cells = model.renamed(item_id="via_item_id", other_id="item_id")
     tasks = task_count(profiles.spark, profiles.rows * math.sqrt(model.rows) / 2)
-    if cells.fits_broadcast and profiles.fits_broadcast:
-        return _sum_in_place(ratings, cells.frame, tasks)
-
-    popular, covers_all = _popular_items(ratings, cells)
-
-    def part(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(popular), "via_item_id", how)
-
-    sums = _sum_in_place(part(ratings, "left_semi"), part(cells.frame, "left_semi"), tasks)
-    if covers_all:
-        return sums
-    other_cells = cells.narrowed(lambda rows: part(rows, "left_anti"))
-    products = balanced_join(part(ratings, "left_anti"), other_cells, ["via_item_id"])
-    return _summed(sums.unionByName(_terms(products)))
+    (rated, cells), *rest = _parts(profiles, model)
+    # A user meets each broadcast cell once at most, so even the most active one fits in a task.
+    # Sorting keeps the sums that are being added to close together in memory.
+    by_user = rated.frame.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    sums = _summed(_terms(fan_out_join(by_user, cells, ["via_item_id"])))
+    for rated, cells in rest:
+        sums = _summed(sums.unionByName(_terms(fan_out_join(rated, cells, ["via_item_id"]))))
+    return sums
 
 
 def contributions(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
     """Each request ``(user_id, item_id)`` once per rated item that co-occurs with it.
 
     The rows gain ``via_item_id`` and ``via_pref`` from the profile and the model's other columns.
-    Requests must be distinct. The work follows their number, not the size of the catalogue.
+    The work follows the number of requests, not the size of the catalogue.
     """
-    spread = requests.repartition(task_count(profiles.spark, profiles.rows), *PAIR)
-    rated = profiles.renamed(item_id="via_item_id", pref="via_pref")
-    cells = model.renamed(item_id="via_item_id", other_id="item_id")
-    links = balanced_join(spread, rated, ["user_id"])
-    return balanced_join(links, cells, ["via_item_id", "item_id"])
+    parts = _parts(profiles, model)
+    asked: Rows = requests.repartition(task_count(profiles.spark, profiles.rows), *PAIR)
+    if len(parts) > 1:
+        asked = pin(asked)
+    found = [
+        lookup_join(fan_out_join(asked, rated, ["user_id"]), cells, ["via_item_id", "item_id"])
+        for rated, cells in parts
+    ]
+    return reduce(DataFrame.unionByName, found)
 
 
 def sum_requests(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
     """The rows of ``sum_all_items`` for the requested pairs only."""
-    parts = contributions(requests.select(*PAIR), profiles, model)
-    return _summed(_terms(parts.withColumnRenamed("via_pref", "pref")))
+    return _summed(_terms(contributions(requests.select(*PAIR), profiles, model)))
 
 
 def score_requests(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
@@ -115,20 +110,11 @@ def slope_one(requests: DataFrame, ratings: Pinned) -> DataFrame:
     )
 
 
-def _sum_in_place(ratings: DataFrame, small_cells: DataFrame, tasks: int) -> DataFrame:
-    """A user meets each cell at most once, so even the most active one fits in a task.
-
-    Sorting by user keeps the sums that are being added to close together in memory.
-    """
-    by_user = ratings.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-    return _summed(_terms(by_user.join(F.broadcast(small_cells), "via_item_id")))
-
-
 def _terms(products: DataFrame) -> DataFrame:
     """An item reaches itself through the diagonal, which marks it as rated without a join."""
     return products.select(
         *PAIR,
-        (F.col("n") * F.col("pref")).alias("weighted_sum"),
+        (F.col("n") * F.col("via_pref")).alias("weighted_sum"),
         F.col("n").alias("weight"),
         (F.col("item_id") == F.col("via_item_id")).alias("rated"),
     )
@@ -142,18 +128,39 @@ def _summed(terms: DataFrame) -> DataFrame:
     )
 
 
-def _popular_items(ratings: DataFrame, cells: Pinned) -> tuple[DataFrame, bool]:
+def _parts(profiles: Pinned, model: Pinned) -> list[tuple[Pinned, Pinned]]:
+    """Ratings and the model's rows for them, divided by the rated item, ``via_item_id``.
+
+    The first part has the most rated items, as many as fit a broadcast. It takes the hot keys and
+    most of the products. A second part follows if there are further items.
+    """
+    rated = profiles.renamed(item_id="via_item_id", pref="via_pref")
+    cells = model.renamed(item_id="via_item_id", other_id="item_id")
+    if cells.fits_broadcast and rated.fits_broadcast:
+        return [(rated, cells)]
+    popular, covers_all = _popular_items(rated.frame, cells)
+
+    def part(table: Pinned, how: str) -> Pinned:
+        return table.narrowed(lambda rows: rows.join(F.broadcast(popular), "via_item_id", how))
+
+    parts = [(part(rated, "left_semi"), pin(part(cells, "left_semi").frame))]
+    if not covers_all:
+        parts.append((part(rated, "left_anti"), part(cells, "left_anti")))
+    return parts
+
+
+def _popular_items(rated: DataFrame, cells: Pinned) -> tuple[DataFrame, bool]:
     """The most rated items whose rows fit a broadcast together, and whether those are all."""
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.count("*")))
-    usage = ratings.groupBy("via_item_id").agg(band.alias("band"))
+    usage = rated.groupBy("via_item_id").agg(band.alias("band"))
     items = pin(usage.join(cells.frame.groupBy("via_item_id").count(), "via_item_id")).frame
     # Counts have 63 bits, so there are about 500 bands at most.
     bands = items.groupBy("band").agg(F.sum("count")).collect()
-    room = BROADCAST_BYTES.of(cells.spark) * cells.rows / max(cells.bytes, 1)
+    room = BROADCAST_BYTES.of(cells.spark) * cells.rows // max(cells.bytes, 1)
     chosen = []
     for number, size in sorted(bands, reverse=True):
         if size <= room:
             chosen.append(number)
             room -= size
     popular = items.where(F.col("band").isin(chosen)).select("via_item_id")
-    return popular, len(chosen) == len(bands)
+    return pin(popular).frame, len(chosen) == len(bands)

@@ -10,7 +10,7 @@ from pairwell.operators.recommender.cooccurrence import (
     pair_counts,
 )
 from pairwell.operators.recommender.ratings import item_raters
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group
 
@@ -54,7 +54,7 @@ def pref_correlations(ratings: Pinned, min_raters: int) -> DataFrame:
     # Sums of squares lose precision far from zero, so prefs are measured from the item's median.
     middle = F.percentile_approx("pref", 0.5, 20)
     centres = ratings.frame.groupBy("item_id").agg(middle.alias("mid"))
-    centred = balanced_join(ratings.frame, centres, ["item_id"])
+    centred = lookup_join(ratings, centres, ["item_id"])
     centred = centred.select("user_id", "item_id", (F.col("pref") - F.col("mid")).alias("pref"))
     own, other, n = F.col("own"), F.col("other"), F.sum("copies")
 
@@ -80,5 +80,5 @@ def _with_audiences(ratings: Pinned) -> DataFrame:
     """Half of the matrix, with ``raters`` and ``other_raters`` of its two items."""
     raters = pin(item_raters(ratings.frame))
     others = raters.renamed(item_id="other_id", raters="other_raters")
-    pairs = balanced_join(pair_counts(ratings), raters, ["item_id"])
-    return balanced_join(pairs, others, ["other_id"])
+    pairs = lookup_join(pair_counts(ratings), raters, ["item_id"])
+    return lookup_join(pairs, others, ["other_id"])

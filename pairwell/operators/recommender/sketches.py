@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairwell.functions.calendar import period_start
 from pairwell.operators.recommender.cooccurrence import CELL, co_rating_terms
 from pairwell.operators.recommender.ratings import PAIR, timed_rows
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.limits import task_count
 from pairwell.scale.pairs import group_pair_terms
 from pairwell.scale.pinning import Pinned, pin
@@ -49,7 +49,7 @@ def estimate_cosines(ratings: Pinned, min_cosine: float, sketch_size: int = 4000
     estimate unbiased with a variance below ``2 / sketch_size``. Small audiences are exact.
     """
     norms = ratings.frame.groupBy("item_id").agg(F.sqrt(F.sum(F.pow("pref", 2))).alias("norm"))
-    entries = balanced_join(ratings.frame, norms, ["item_id"])
+    entries = lookup_join(ratings, norms, ["item_id"])
     entries = entries.select(*PAIR, F.try_divide("pref", "norm").alias("unit"))
     draw = F.shiftrightunsigned(F.xxhash64("user_id"), 11) / float(2**53)
     sample = pin(entries.where(draw < sketch_size * F.pow("unit", 2)))
@@ -71,17 +71,17 @@ def similar_users(ratings: Pinned, min_items: int, min_jaccard: float) -> DataFr
     users = pin(users.where(F.col("size") >= min_items)).frame
     same_set = ["size", "digest0", "digest1"]
     sets = pin(users.groupBy(*same_set).agg(F.min("user_id").alias("set_id")))
-    entries = balanced_join(ratings.frame.select(*PAIR).toDF("set_id", "item_id"), sets, ["set_id"])
+    entries = lookup_join(ratings.frame.select(*PAIR).toDF("set_id", "item_id"), sets, ["set_id"])
     entries = pin(entries.select("set_id", "size", "item_id"))
 
     near = _counted(_proposals(entries, sets.rows, min_jaccard), entries)
     equal = sets.frame.select("set_id", F.col("set_id"), "size", F.lit(1.0))
     links = near.where(F.col("jaccard") >= min_jaccard).union(equal)
 
-    members = pin(balanced_join(users, sets, same_set).select("set_id", "user_id"))
+    members = pin(lookup_join(users, sets, same_set).select("set_id", "user_id"))
     others = members.renamed(set_id="other_set_id", user_id="other_user_id")
-    halves = pin(balanced_join(links, members, ["set_id"]))
-    pairs = balanced_join(halves.spread(halves.rows), others, ["other_set_id"])
+    halves = pin(fan_out_join(links, members, ["set_id"]))
+    pairs = fan_out_join(halves.spread(halves.rows), others, ["other_set_id"])
     both = ["user_id", "other_user_id"]
     once = (F.col("set_id") != F.col("other_set_id")) | (F.col("user_id") < F.col("other_user_id"))
     return pairs.where(once).select(
@@ -116,8 +116,8 @@ def _counted(proposals: DataFrame, entries: Pinned) -> DataFrame:
     both = ["set_id", "other_set_id"]
     spread = proposals.repartition(task_count(entries.spark, entries.rows), *both)
     others = entries.renamed(set_id="other_set_id", size="other_size")
-    own_items = balanced_join(spread, entries, ["set_id"])
-    shared = balanced_join(own_items, others, ["other_set_id", "item_id"])
+    own_items = fan_out_join(spread, entries, ["set_id"])
+    shared = lookup_join(own_items, others, ["other_set_id", "item_id"])
     n_shared = F.count("*")
     either = F.max(F.col("size") + F.col("other_size")) - n_shared
     jaccard = n_shared / either

@@ -48,7 +48,7 @@ def factor_predictions(spark: SparkSession, tables: str) -> DataFrame:
 def implicit_top_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """List the ten films that each returning user is most likely to rate next."""
     ratings = inputs.ratings(spark, tables)
-    returning = users_in(ratings_of(ratings.frame, users_in(inputs.held_out(spark, tables))))
+    returning = users_in(ratings_of(ratings, users_in(inputs.held_out(spark, tables))))
     return likely_next(ratings, returning)
 
 

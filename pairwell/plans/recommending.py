@@ -96,7 +96,7 @@ def recommend_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
     """Give each held-out user ten films, taking popular ones where scores do not suffice."""
     ratings, model = inputs.ratings_and_model(spark, tables)
     users = users_in(read_table(spark, tables, "test_ratings"))
-    personal = lists.top_lists(pin(ratings_of(ratings.frame, users)), model)
+    personal = lists.top_lists(pin(ratings_of(ratings, users)), model)
     return lists.fill_with_popular(pin(personal.drop("weight")), users, ratings)
 
 

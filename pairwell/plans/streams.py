@@ -3,19 +3,46 @@
 Called again with the same ``output`` after a stop, a backfill continues where it was.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwell.plans import inputs
 from pairwell.plans import sql_parts as sql
 from pairwell.sources.folders import fresh_folder
 from pairwell.streaming import baskets, ratings
-from pairwell.streaming.replay import replay_lines, replay_table
+from pairwell.streaming.job import StreamJob
+from pairwell.streaming.replay import replay
+
+RECENT_DAYS = 90
+
+# How to set up each job from a session, the job's own folder and the folder of the fixed tables.
+LIVE_JOBS: dict[str, Callable[[SparkSession, str, str], StreamJob]] = {
+    "ratings-ingest": lambda spark, folder, _: ratings.LineIngest(spark, folder),
+    "rating-changes": lambda spark, folder, _: ratings.ChangeMerge(spark, folder),
+    "cooccurrence": lambda spark, folder, _: ratings.LiveCooccurrence(spark, folder),
+    "predictions": lambda spark, folder, tables: ratings.LivePredictions(
+        spark, folder, *inputs.ratings_and_model(spark, tables)
+    ),
+    "top-lists": lambda spark, folder, tables: ratings.LiveTopLists(
+        spark, folder, *inputs.ratings_and_model(spark, tables)
+    ),
+    "weekly-activity": lambda spark, folder, _: ratings.WeeklyActivity(spark, folder),
+    "frequent-items": lambda spark, folder, _: baskets.LiveFrequentItems(
+        spark, folder, inputs.DENSE_SUPPORT
+    ),
+    "watched-support": lambda spark, folder, tables: baskets.LiveWatchedSupport(
+        spark, folder, inputs.watches(spark, tables)
+    ),
+    "recent-itemsets": lambda spark, folder, _: baskets.RecentItemsets(
+        spark, folder, inputs.SPARSE_SUPPORT, RECENT_DAYS
+    ),
+}
 
 
 def stream_ratings_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Pick up rating files as they land and keep one rating per user and item."""
-    job = ratings.LineIngest(spark, output or fresh_folder(spark, "line-ingest"))
-    return replay_lines(job, tables, "rating_lines")
+    return _backfill(spark, "ratings-ingest", tables, output)
 
 
 STREAM_RATINGS_INGEST_SQL = f"""
@@ -26,8 +53,7 @@ SELECT user_id, item_id, pref, n_rows AS n_lines FROM r
 
 def stream_rating_changes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the latest state of each rating from changes that come twice or out of order."""
-    job = ratings.ChangeMerge(spark, output or fresh_folder(spark, "change-merge"))
-    return replay_table(job, tables, "rating_changes")
+    return _backfill(spark, "rating-changes", tables, output)
 
 
 STREAM_RATING_CHANGES_SQL = f"""
@@ -39,8 +65,7 @@ FROM latest
 
 def stream_cooccurrence(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the co-occurrence matrix current while ratings arrive."""
-    job = ratings.LiveCooccurrence(spark, output or fresh_folder(spark, "live-cooccurrence"))
-    return replay_table(job, tables, "ratings")
+    return _backfill(spark, "cooccurrence", tables, output)
 
 
 STREAM_COOCCURRENCE_SQL = f"WITH {sql.MODEL} FROM co"
@@ -48,9 +73,7 @@ STREAM_COOCCURRENCE_SQL = f"WITH {sql.MODEL} FROM co"
 
 def stream_predictions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Answer a stream of user and film requests from a fixed model."""
-    folder = output or fresh_folder(spark, "live-predictions")
-    job = ratings.LivePredictions(spark, folder, *inputs.ratings_and_model(spark, tables))
-    return replay_table(job, tables, "test_ratings")
+    return _backfill(spark, "predictions", tables, output)
 
 
 STREAM_PREDICTIONS_SQL = f"""
@@ -63,9 +86,7 @@ def stream_top_recommendations(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Refresh a user's top list whenever they rate something."""
-    folder = output or fresh_folder(spark, "live-top-lists")
-    job = ratings.LiveTopLists(spark, folder, *inputs.ratings_and_model(spark, tables))
-    return replay_table(job, tables, "test_ratings")
+    return _backfill(spark, "top-lists", tables, output)
 
 
 STREAM_TOP_RECOMMENDATIONS_SQL = f"""
@@ -80,8 +101,7 @@ def stream_weekly_item_activity(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Track each film's ratings per week, dropping resent rows and setting late ones aside."""
-    job = ratings.WeeklyActivity(spark, output or fresh_folder(spark, "weekly-activity"))
-    return replay_table(job, tables, "ratings")
+    return _backfill(spark, "weekly-activity", tables, output)
 
 
 STREAM_WEEKLY_ITEM_ACTIVITY_SQL = f"""
@@ -96,9 +116,7 @@ GROUP BY ALL
 
 def stream_frequent_items(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the list of frequent items current while transaction files land."""
-    folder = output or fresh_folder(spark, "live-frequent-items")
-    job = baskets.LiveFrequentItems(spark, folder, inputs.DENSE_SUPPORT)
-    return replay_lines(job, tables, "transaction_lines")
+    return _backfill(spark, "frequent-items", tables, output)
 
 
 STREAM_FREQUENT_ITEMS_SQL = f"""
@@ -110,9 +128,7 @@ def stream_watched_support(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Monitor the monthly support of the watched itemsets while baskets arrive."""
-    folder = output or fresh_folder(spark, "live-watched-support")
-    job = baskets.LiveWatchedSupport(spark, folder, inputs.watches(spark, tables))
-    return replay_table(job, tables, "baskets")
+    return _backfill(spark, "watched-support", tables, output)
 
 
 STREAM_WATCHED_SUPPORT_SQL = f"""
@@ -124,12 +140,10 @@ FROM watches, b WHERE sold_at IS NOT NULL GROUP BY watch_id, month_start HAVING
 
 
 def stream_recent_itemsets(
-    spark: SparkSession, tables: str, output: str | None = None, days: int = 90
+    spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Keep the frequent itemsets of the last 90 days current while baskets arrive."""
-    folder = output or fresh_folder(spark, "recent-itemsets")
-    job = baskets.RecentItemsets(spark, folder, inputs.SPARSE_SUPPORT, days)
-    return replay_table(job, tables, "baskets")
+    return _backfill(spark, "recent-itemsets", tables, output)
 
 
 STREAM_RECENT_ITEMSETS_SQL = f"""
@@ -137,3 +151,7 @@ WITH {sql.BASKETS},
 recent AS (FROM b WHERE sold_at::DATE > (SELECT max(sold_at)::DATE - 90 FROM b)),
 {sql.frequent("recent", sql.SPARSE)} {sql.ITEMSET_ROWS}
 """
+
+
+def _backfill(spark: SparkSession, name: str, tables: str, output: str | None) -> DataFrame:
+    return replay(LIVE_JOBS[name](spark, output or fresh_folder(spark, name), tables), tables)

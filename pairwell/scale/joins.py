@@ -6,35 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.scale.limits import BROADCAST_BYTES, ROWS_PER_TASK, task_count
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.pinning import Pinned, Rows, frame_of, pin, pinned
 
+# How often a key that fills one task is expected in the sample that looks for hot keys.
+_SAMPLED_PER_TASK = 100
+_GRID = ["_grid_row", "_grid_column"]
 
-def balanced_join(
-    left: DataFrame, right: DataFrame | Pinned, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """``left.join(right, keys, how)`` in which no task gets a large share of the work.
 
-    An inner join may have hot keys on both sides. For ``left``, ``left_semi`` and ``left_anti``
-    the right side should have one row per key. Rows are salted by their content, so that a retried
-    task sends them the same way; merge or number exact copies and set null keys aside beforehand.
+def lookup_join(rows: Rows, lookup: Rows, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a table that has one row or a few per key, however unevenly ``rows`` use them.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if isinstance(right, DataFrame):
-        right = pin(right)
+    lookup = pinned(lookup)
+    if lookup.fits_broadcast:
+        return frame_of(rows).join(F.broadcast(lookup.frame), list(keys), how)
+    rows = pinned(rows)
+    return _Salting.for_lookups(rows, keys).join(rows, lookup.frame, how)
+
+
+def fan_out_join(left: Rows, right: Rows, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have very many rows on both sides."""
+    right = pinned(right)
     if right.fits_broadcast:
-        return left.join(F.broadcast(right.frame), list(keys), how)
-    counts = _key_counts(left, keys, "left_rows")
-    if how == "inner":
-        counts = counts.join(_key_counts(right.frame, keys, "right_rows"), list(keys), "full")
-    else:
-        counts = counts.withColumn("right_rows", F.lit(1))
+        return frame_of(left).join(F.broadcast(right.frame), list(keys))
+    left = pinned(left)
+    left_counts, right_counts = (
+        side.frame.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+        for side, name in ((left, "left_rows"), (right, "right_rows"))
+    )
+    counts = left_counts.join(right_counts, list(keys), "full")
     salting = _Salting(counts.fillna(1, ["left_rows", "right_rows"]), keys)
-    return salting.join(left, right.frame, how)
+    return salting.join(left, right.frame, "inner")
 
 
 def edge_joiner(
     edges: Pinned, source: str, target: str, sources: int, values_per_source: int = 1
 ) -> Callable[[DataFrame], DataFrame]:
-    """Prepare the join of an iterative job, which sums values of ``source`` per ``target``.
+    """Prepare the lookup of an iterative job, which sums values of ``source`` per ``target``.
 
     The returned function joins the edges with a table of at most ``sources`` rows, one per source,
     of ``values_per_source`` numbers each. Sizes and hot keys are looked at once, not per iteration.
@@ -44,13 +53,8 @@ def edge_joiner(
         # need no further shuffle.
         by_target = edges.frame.repartition(task_count(edges.spark, edges.rows), target)
         return lambda values: by_target.join(F.broadcast(values), source)
-    counts = _key_counts(edges.frame, [source], "left_rows").withColumn("right_rows", F.lit(1))
-    salting = _Salting(counts, [source])
-    return lambda values: salting.join(edges.frame, values, "inner")
-
-
-def _key_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+    salting = _Salting.for_lookups(edges, [source])
+    return lambda values: salting.join(edges, values, "inner")
 
 
 class _Salting:
@@ -74,26 +78,33 @@ class _Salting:
             cells = F.ceil(output / share)
             # Square cells copy the fewest rows.
             columns = F.least(cells, right_rows, F.ceil(F.sqrt(cells * right_rows / left_rows)))
-            grid = load.frame.where(output > share).select(
-                *keys,
-                F.ceil(cells / columns).alias("_grid_rows"),
-                columns.cast("bigint").alias("_grid_columns"),
+            grids = load.frame.where(output > share).select(
+                F.struct(*keys), F.ceil(cells / columns), columns.cast("bigint")
             )
-            self._hot = pin(grid).frame
-
-    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        keys = self._keys
+            self._hot = pin(grids.toDF("_hot_key", *_GRID)).frame
+
+    @classmethod
+    def for_lookups(cls, rows: Pinned, keys: Sequence[str]) -> "_Salting":
+        """With one partner per row, a sample of the keys is enough to tell the hot ones."""
+        fraction = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK.of(rows.spark))
+        sample = rows.frame.select(*keys).sample(fraction, seed=0)
+        sizes = (F.count("*") / fraction).alias("left_rows"), F.lit(1).alias("right_rows")
+        return cls(sample.groupBy(*keys).agg(*sizes), keys)
+
+    def join(self, left: Pinned, right: DataFrame, how: str) -> DataFrame:
+        """Join on the keys and, for hot ones, on the cell of their grid."""
+        rows, keys = left.frame, self._keys
         if self._hot is not None:
-            left = self._salted(left, one_of="_grid_rows", all_of="_grid_columns")
-            right = self._salted(right, one_of="_grid_columns", all_of="_grid_rows")
-            keys = [*keys, "_grid_rows", "_grid_columns"]
-        left = left.repartition(self._tasks, *keys)
+            rows, right = self._salted(rows, *_GRID), self._salted(right, *reversed(_GRID))
+            keys = [*keys, *_GRID]
         right = right.repartition(self._tasks, *keys).hint("merge")
-        joined = left.join(right, keys, how)
-        return joined.drop("_grid_rows", "_grid_columns")
+        return rows.repartition(self._tasks, *keys).join(right, keys, how).drop(*_GRID)
 
     def _salted(self, rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
-        grid = rows.join(F.broadcast(self._hot), self._keys, "left").fillna(1, [one_of, all_of])
-        chosen = F.pmod(F.xxhash64(*rows.columns), F.col(one_of))
+        """A row is placed by its position in its checkpoint, which a retried task finds again."""
+        numbered = rows.withColumn("_position", F.monotonically_increasing_id())
+        same_key = [F.col(key).eqNullSafe(F.col("_hot_key")[key]) for key in self._keys]
+        grids = numbered.join(F.broadcast(self._hot), same_key, "left").fillna(1, _GRID)
+        chosen = F.pmod(F.xxhash64("_position"), F.col(one_of))
         every = F.explode(F.sequence(F.lit(0), F.col(all_of) - 1))
-        return grid.select(*rows.columns, chosen.alias(one_of), every.alias(all_of))
+        return grids.select(*rows.columns, chosen.alias(one_of), every.alias(all_of))

@@ -18,7 +18,7 @@ class Limit(NamedTuple):
 
 
 # The largest table, in measured bytes, that is sent to every executor.
-BROADCAST_BYTES = Limit("spark.pairwell.broadcastBytes", 128 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.pairwell.broadcastBytes", 64 * 1024 * 1024)
 # The rows that one task should produce in a step that multiplies rows.
 ROWS_PER_TASK = Limit("spark.pairwell.rowsPerTask", 500_000)
 # The members of a group that are kept in one array while its pairs are counted.

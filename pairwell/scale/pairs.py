@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import after
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.limits import BLOCK_SIZE, task_count
 from pairwell.scale.pinning import Pinned, pin
 
@@ -34,7 +34,7 @@ def group_pair_terms(
     if sizes.metrics["largest"] > block_size:
         large = sizes.frame.where(size > block_size)
         large = large.select(group, F.ceil(size / block_size).alias("blocks"))
-        members = balanced_join(members, large, [group], "left").fillna(1, ["blocks"])
+        members = lookup_join(members, large, [group], "left").fillna(1, ["blocks"])
     else:
         members = members.withColumn("blocks", F.lit(1))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pairwell.scale.limits import BROADCAST_BYTES, task_count
-from pairwell.sources.folders import shared_root
+from pairwell.sources.folders import fresh_folder, shared_root
 
 _WORD = 8
 
@@ -53,20 +53,51 @@ class Pinned:
         return self.frame.repartition(tasks)
 
 
+Rows = DataFrame | Pinned
+
+
 def pin(frame: DataFrame, **metrics: Column) -> Pinned:
     """Compute ``frame`` once into a reliable checkpoint, which survives the loss of executors.
 
     Its rows and bytes, and the aggregates given as ``metrics``, are measured in the same pass.
     """
     shared_root(frame.sparkSession)
+    return _measured(frame, lambda rows: rows.checkpoint(), metrics)
+
+
+def pin_as_table(frame: DataFrame, **metrics: Column) -> Pinned:
+    """``pin`` by way of a Parquet table, for a loop that joins its result with itself.
+
+    A checkpoint inherits the optimizer's size estimate, which such a loop squares in every step
+    until planning stalls. A table starts again from its real size.
+    """
+    spark = frame.sparkSession
+    path = fresh_folder(spark, "step")
+
+    def store(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return _measured(frame, store, metrics)
+
+
+def pinned(rows: Rows) -> Pinned:
+    """Pin the rows unless they are pinned already."""
+    return rows if isinstance(rows, Pinned) else pin(rows)
+
+
+def frame_of(rows: Rows) -> DataFrame:
+    """The rows as a DataFrame."""
+    return rows.frame if isinstance(rows, Pinned) else rows
+
+
+def _measured(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]
+) -> Pinned:
     row_bytes = sum((_bytes(F.col(f.name), f.dataType) for f in frame.schema), _WORD)
+    metrics = {"_rows": F.count("*"), "_bytes": F.sum(F.lit(row_bytes)), **metrics}
     observation = Observation()
-    stored = frame.observe(
-        observation,
-        F.count("*").alias("_rows"),
-        F.sum(F.lit(row_bytes)).alias("_bytes"),
-        *[metric.alias(name) for name, metric in metrics.items()],
-    ).checkpoint()
+    stored = store(frame.observe(observation, *[m.alias(name) for name, m in metrics.items()]))
     measured = dict(observation.get)
     return Pinned(stored, measured.pop("_rows"), measured.pop("_bytes") or 0, measured)
 

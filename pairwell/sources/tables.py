@@ -23,6 +23,9 @@ SCHEMAS = {
     "watched_itemsets": "watch_id bigint, item_codes array<string>",
 }
 
+# The tables that archive the lines of text files. As streams they arrive as such files.
+TEXT_TABLES = ("rating_lines", "transaction_lines")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the input tables with its declared schema."""

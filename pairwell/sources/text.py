@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import pin
 from pairwell.scale.ranking import with_running_total
 
@@ -32,11 +32,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("raw_line"),
             F.monotonically_increasing_id().alias("serial"),
         )
-    ).frame
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    )
+    splits = lines.frame.groupBy(*split)
+    splits = splits.agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
     ends = with_running_total(splits, [], split, F.col("lines"), "last_line_id")
     shifts = ends.select(*split, (F.col("last_line_id") - F.col("last")).alias("shift"))
-    return balanced_join(lines, shifts, split).select(
+    return lookup_join(lines, shifts, split).select(
         (F.col("serial") + F.col("shift")).alias("line_id"), "file_name", "raw_line"
     )
 

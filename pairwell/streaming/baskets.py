@@ -10,7 +10,7 @@ from pairwell.operators.itemsets.mining import frequent_itemsets
 from pairwell.operators.itemsets.support import Support, tally
 from pairwell.operators.itemsets.upkeep import itemset_table
 from pairwell.operators.parsing import parse_transaction_lines
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.pinning import pin
 from pairwell.sources.versioned import summed_per
 from pairwell.streaming.job import StreamJob
@@ -23,6 +23,7 @@ class LiveFrequentItems(StreamJob):
     falls, so only these and the items on the last list can be on the next.
     """
 
+    reads = "transaction_lines"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, support: Support):
@@ -53,6 +54,8 @@ class LiveFrequentItems(StreamJob):
 class LiveWatchedSupport(StreamJob):
     """Baskets into the monthly support of the sets of a ``watch_list``."""
 
+    reads = "baskets"
+
     def __init__(self, spark: SparkSession, folder: str, watches: DataFrame):
         super().__init__(spark, folder)
         self._watches = watches
@@ -74,8 +77,8 @@ class LiveWatchedSupport(StreamJob):
     def result(self) -> DataFrame:
         counts = self.counts.read()
         totals = counts.where(F.size("itemset") == 0).drop("itemset").toDF("month_start", "n")
-        shares = balanced_join(counts, totals, ["month_start"])
-        return balanced_join(shares, self._watches, ["itemset"]).select(
+        shares = lookup_join(counts, totals, ["month_start"])
+        return fan_out_join(shares, self._watches, ["itemset"]).select(
             "watch_id", "month_start", "freq", (F.col("freq") / F.col("n")).alias("support")
         )
 
@@ -83,6 +86,8 @@ class LiveWatchedSupport(StreamJob):
 class RecentItemsets(StreamJob):
     """Baskets into the frequent itemsets of the last ``days`` days up to the latest sale."""
 
+    reads = "baskets"
+
     def __init__(self, spark: SparkSession, folder: str, support: Support, days: int):
         super().__init__(spark, folder)
         self._support, self._days = support, days

@@ -6,6 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pairwell.sources.tables import TEXT_TABLES, stream_table
+from pairwell.sources.text import stream_lines
 from pairwell.sources.versioned import Merge, VersionedTable
 
 
@@ -17,12 +19,20 @@ class StreamJob(ABC):
     are not written again, so no row is lost or counted twice.
     """
 
+    # The input table whose rows the stream carries.
+    reads: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def watch(self, landing: str, files_per_batch: int) -> DataFrame:
+        """The job's input, as the stream of the files that arrive in a folder."""
+        if self.reads in TEXT_TABLES:
+            return stream_lines(self.spark, landing, files_per_batch)
+        return stream_table(self.spark, landing, self.reads, files_per_batch)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps."""
         return stream

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairwell.functions.calendar import period_start
-from pairwell.functions.ratings import has_ids
 from pairwell.operators.parsing import split_rating_lines
 from pairwell.operators.recommender.changes import RatingStore, matrix_table
 from pairwell.operators.recommender.cooccurrence import cooccurrence_shift
@@ -21,7 +20,7 @@ from pairwell.operators.recommender.ratings import (
     users_in,
 )
 from pairwell.operators.recommender.scoring import score_requests
-from pairwell.scale.joins import balanced_join
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.sources.tables import SCHEMAS
 from pairwell.sources.versioned import newest_per, summed_per
@@ -33,6 +32,8 @@ _RATING = "user_id bigint, item_id bigint, pref double"
 class LineIngest(StreamJob):
     """Rating lines into one row per user and item; invalid lines go to ``quarantine``."""
 
+    reads = "rating_lines"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.ratings = self._table("ratings", f"{_RATING}, n_lines bigint", self._merged)
@@ -58,6 +59,8 @@ class LineIngest(StreamJob):
 class ChangeMerge(StreamJob):
     """A change stream into the latest state of each rating, deleted ones included."""
 
+    reads = "rating_changes"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = RatingStore(spark, folder)
@@ -75,6 +78,8 @@ class LiveCooccurrence(StreamJob):
     The history is a table and not state per user, so no user is too active for it.
     """
 
+    reads = "ratings"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.history = self._table("history", _RATING, kept_ratings)
@@ -93,17 +98,16 @@ class LiveCooccurrence(StreamJob):
 class LivePredictions(StreamJob):
     """Requests into one answer each, from fixed ratings and a fixed model."""
 
+    reads = "test_ratings"
+
     def __init__(self, spark: SparkSession, folder: str, ratings: Pinned, model: Pinned):
         super().__init__(spark, folder)
         self._ratings, self._model = ratings, model
         self.answers = self._table("answers", "user_id bigint, item_id bigint, score double")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        # Numbering lets the join spread the copies of a request that is asked very often.
-        asked = pin(batch.select(*PAIR, F.monotonically_increasing_id().alias("request"))).frame
-        scores = score_requests(requested_pairs(asked), self._ratings, self._model)
-        answers = balanced_join(asked.where(has_ids()), scores.select(*PAIR, "score"), PAIR, "left")
-        self.answers.append(number, answers.unionByName(asked.where(~has_ids()), True))
+        scores = score_requests(requested_pairs(batch), self._ratings, self._model)
+        self.answers.append(number, lookup_join(batch.select(*PAIR), scores, PAIR, "left"))
 
     def result(self) -> DataFrame:
         return self.answers.read()
@@ -112,6 +116,7 @@ class LivePredictions(StreamJob):
 class LiveTopLists(StreamJob):
     """New ratings into fresh lists for their users, from a fixed model."""
 
+    reads = "test_ratings"
     _ENTRIES = "array<struct<place:int, item_id:bigint, score:double, weight:bigint>>"
 
     def __init__(self, spark: SparkSession, folder: str, ratings: Pinned, model: Pinned):
@@ -144,6 +149,8 @@ class WeeklyActivity(StreamJob):
     out of ``received_at`` order can say so; events are then forgotten once a copy would be late.
     """
 
+    reads = "ratings"
+
     def __init__(
         self,
         spark: SparkSession,

@@ -6,28 +6,21 @@ from pyspark.sql import DataFrame
 
 from pairwell.sources import folders
 from pairwell.sources.sinks import replace_table, replace_text
-from pairwell.sources.tables import read_table, stream_table
-from pairwell.sources.text import stream_lines
+from pairwell.sources.tables import TEXT_TABLES, read_table
 from pairwell.streaming.job import StreamJob
 
-BATCHES = 3
 
-
-def replay_table(job: StreamJob, tables: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """Land a table's rows as Parquet files, unless that is done, and let ``job`` catch up."""
-    landing = f"{job.folder}/landing"
-    if not folders.is_complete(job.spark, landing):
-        replace_table(_in_enough_files(read_table(job.spark, tables, name), batches), landing)
-    return job.catch_up(stream_table(job.spark, landing, name, _batch_size(job, landing, batches)))
-
-
-def replay_lines(job: StreamJob, tables: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """Land a table of lines as text files, unless that is done, and let ``job`` catch up."""
+def replay(job: StreamJob, tables: str, batches: int = 3) -> DataFrame:
+    """Land the job's input table as files, unless that is done, and catch up in ``batches``."""
     landing = f"{job.folder}/landing"
     if not folders.is_complete(job.spark, landing):
-        lines = read_table(job.spark, tables, name).select("raw_line")
-        replace_text(_in_enough_files(lines, batches), landing)
-    return job.catch_up(stream_lines(job.spark, landing, _batch_size(job, landing, batches)))
+        rows = _in_enough_files(read_table(job.spark, tables, job.reads), batches)
+        if job.reads in TEXT_TABLES:
+            replace_text(rows.select("raw_line"), landing)
+        else:
+            replace_table(rows, landing)
+    files = sum(name.startswith("part-") for name in folders.entries(job.spark, landing))
+    return job.catch_up(job.watch(landing, max(1, math.ceil(files / batches))))
 
 
 def _in_enough_files(rows: DataFrame, batches: int) -> DataFrame:
@@ -36,8 +29,3 @@ def _in_enough_files(rows: DataFrame, batches: int) -> DataFrame:
     if splits > batches * rows.sparkSession.sparkContext.defaultParallelism:
         return rows
     return rows.repartition(batches * max(splits, 2))
-
-
-def _batch_size(job: StreamJob, landing: str, batches: int) -> int:
-    files = sum(name.startswith("part-") for name in folders.entries(job.spark, landing))
-    return max(1, math.ceil(files / batches))
