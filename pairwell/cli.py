@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from pairwell.operators.itemsets.mining import MAX_SIZE
+from pairwell.operators.itemsets.resuming import DifferentRunError, mine_resumably
 from pairwell.operators.itemsets.support import Support
-from pairwell.operators.itemsets.upkeep import DifferentRunError, mine_resumably
-from pairwell.operators.parsing import InvalidLinesError, parse_transaction_lines
+from pairwell.operators.parsing import InvalidLinesError
 from pairwell.plans import ingest, recommending, streams, text_jobs
 from pairwell.plans.inputs import DENSE_SUPPORT
 from pairwell.plans.registry import JOBS
@@ -47,8 +47,8 @@ def _recommend(spark: SparkSession, options: Namespace) -> None:
 def _mine(spark: SparkSession, options: Namespace) -> None:
     """Mine transaction text files into one folder of itemsets per size."""
     if options.resumable:
-        transactions = parse_transaction_lines(read_lines(spark, options.input))
-        mine_resumably(transactions, options.output, options.min_support, options.max_size)
+        lines = read_lines(spark, options.input)
+        mine_resumably(lines, options.output, options.min_support, options.max_size)
     else:
         text_jobs.mine_files(
             spark, options.input, options.output, options.min_support, options.max_size

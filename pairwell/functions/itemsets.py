@@ -13,9 +13,11 @@ def to_itemset(items: Column | str) -> Column:
     return F.sort_array(F.coalesce(distinct, F.array()))
 
 
-def holds_all(items: Column | str, itemset: Column | str) -> Column:
-    """True if every member of ``itemset`` is among ``items``."""
-    return F.size(F.array_except(itemset, items)) == 0
+def holds_all(items: str, itemset: str) -> Column:
+    """True if every member of the non-empty ``itemset`` is among ``items``."""
+    # Its two ends settle most cases before a hash set has to be built for the rest.
+    first, last = (F.array_contains(items, F.element_at(itemset, end)) for end in (1, -1))
+    return first & last & ((F.size(itemset) <= 2) | (F.size(F.array_except(itemset, items)) == 0))
 
 
 def extended(items: Column | str, item: Column | str) -> Column:

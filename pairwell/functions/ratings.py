@@ -11,7 +11,7 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 # A mean that lies on a tie may come out a few bits below it, depending on the order of summation.
-_TIE_TOLERANCE = 1e-12
+TIE_TOLERANCE = 1e-12
 # Doubles of this size have no tenths left to round.
 _WHOLE_NUMBERS_FROM = 1e15
 # Spark prints doubles of this size with an exponent.
@@ -43,7 +43,7 @@ def parse_pref(field: Column) -> Column:
 
 def half_star(mean: Column) -> Column:
     """Round to tenths, ties upwards, and then up to a multiple of 0.5: 3.04 is 3.0, 3.05 is 3.5."""
-    tenths = F.floor(mean * 10 + (0.5 + _TIE_TOLERANCE))
+    tenths = F.floor(mean * 10 + (0.5 + TIE_TOLERANCE))
     return F.when(F.abs(mean) < _WHOLE_NUMBERS_FROM, F.ceil(tenths / 5) / 2).otherwise(mean)
 
 

@@ -37,15 +37,11 @@ def heavy_pairs(baskets: DataFrame, min_support: float, tolerance: float) -> Dat
     Only pairs of two frequent items get a counter.
     """
     sample, total = _sampled(baskets, tolerance)
-    support = Support(min_support)
-    return (
-        Search.at(sample, support)
-        .pairs(support)
-        .select(
-            F.col("low").alias("item_code"),
-            F.col("high").alias("other_code"),
-            F.round(F.col("freq") / F.col("n") * total).cast("bigint").alias("est_freq"),
-        )
+    pairs = frequent_itemsets(sample, Support(min_support), max_size=2).where(F.col("k") == 2)
+    return pairs.select(
+        F.get("itemset", 0).alias("item_code"),
+        F.get("itemset", 1).alias("other_code"),
+        F.round(F.col("support") * total).cast("bigint").alias("est_freq"),
     )
 
 

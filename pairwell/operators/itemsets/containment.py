@@ -1,4 +1,8 @@
-"""Which baskets hold which of a given list of itemsets."""
+"""Which baskets hold which of a given list of itemsets.
+
+Baskets are never compared with all sets. Each set is *anchored* at its rarest item and meets only
+the baskets that have that item, by an equi-join.
+"""
 
 from collections.abc import Sequence
 
@@ -6,51 +10,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import holds_all, to_itemset
+from pairwell.operators.itemsets.support import tally
 from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
 _MASK_BITS = 64
 
 
-def held_sets(baskets: DataFrame, itemsets: DataFrame, items: Pinned) -> DataFrame:
+def held_sets(baskets: DataFrame, itemsets: DataFrame, vocabulary: Pinned) -> DataFrame:
     """Join each basket with the non-empty itemsets that it holds.
 
-    A set is compared only with the baskets that have its rarest item, by an equi-join on that
-    item. ``items`` gives the ``freq`` of each ``item``; a set with any other item is held nowhere.
-    The rows of ``itemsets`` must be distinct.
+    ``vocabulary`` gives the ``freq`` of every ``item`` of the sets, whose rows must be distinct.
     """
-    counts = items.narrowed(lambda rows: rows.select("item", F.col("freq").alias("item_freq")))
-    members = lookup_join(itemsets.withColumn("item", F.explode("itemset")), counts, ["item"])
-    rarest = F.min(F.struct("item_freq", "item"))["item"]
-    anchored = (
-        members.groupBy(*itemsets.columns)
-        .agg(rarest.alias("anchor"), F.count("*").alias("known"))
-        .where(F.col("known") == F.size("itemset"))
-        .drop("known")
-    )
-    probes, is_held = baskets, holds_all("items", "itemset")
-    if 0 < items.rows <= _MASK_BITS and items.fits_broadcast:
+    columns = [*baskets.columns, *itemsets.columns]
+    is_held = holds_all("items", "itemset")
+    if 0 < vocabulary.rows <= _MASK_BITS and vocabulary.fits_broadcast:
         # Dense data has few items and very many matches, which one machine word decides.
-        vocabulary = [row.item for row in counts.frame.collect()]
-        probes = baskets.withColumn("basket_mask", _mask("items", vocabulary))
-        anchored = anchored.withColumn("set_mask", _mask("itemset", vocabulary))
-        is_held = F.col("basket_mask").bitwiseAND(F.col("set_mask")) == F.col("set_mask")
-    matches = fan_out_join(probes.withColumn("anchor", F.explode("items")), anchored, ["anchor"])
-    return matches.where(is_held).select(*baskets.columns, *itemsets.columns)
+        items = [row.item for row in vocabulary.frame.select("item").collect()]
+        baskets = baskets.withColumn("basket_mask", _mask("items", items))
+        itemsets = itemsets.withColumn("set_mask", _mask("itemset", items))
+        is_held = F.expr("basket_mask & set_mask = set_mask")
+    return _sharing_anchor(baskets, itemsets, vocabulary).where(is_held).select(*columns)
 
 
-def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def count_itemsets(
+    baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = (), counts: Pinned | None = None
+) -> DataFrame:
     """``(*by, itemset, freq)`` for the sets that some basket of the group holds.
 
     The empty set is always listed; its ``freq`` is the number of baskets in the group. While the
-    sets fit a broadcast, the baskets are only scanned and never shuffled.
+    sets fit a broadcast, the baskets are only scanned and never shuffled. Item ``counts`` that are
+    at hand save one scan. They only guide the work, so they may be partial or of other baskets.
     """
-    itemsets = itemsets.select("itemset").distinct()
-    wanted = itemsets.select(F.explode("itemset").alias("item")).distinct()
-    counts = baskets.select(F.explode_outer("items").alias("item")).groupBy("item")
-    items = pin(counts.agg(F.count("*").alias("freq")).join(wanted, "item"))
-    held = held_sets(baskets, itemsets, items).select(*by, "itemset")
-    everything = held.unionByName(baskets.select(*by, F.array().alias("itemset")))
+    itemsets = itemsets.select("itemset")
+    if counts is None:
+        wanted = itemsets.select(F.explode("itemset").alias("item"))
+        counts = pin(tally(baskets).join(wanted, "item", "left_semi"))
+    held = _sharing_anchor(baskets, itemsets, counts).where(holds_all("items", "itemset"))
+    everything = held.select(*by, "itemset").union(baskets.select(*by, F.array()))
     return everything.groupBy(*by, "itemset").agg(F.count("*").alias("freq"))
 
 
@@ -71,6 +68,18 @@ def watched_support(baskets: DataFrame, watches: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_anchor(baskets: DataFrame, itemsets: DataFrame, counts: Pinned) -> DataFrame:
+    """An item without a count is taken as the rarest of all."""
+    members = itemsets.withColumn("item", F.explode("itemset"))
+    counts = counts.select("item", "freq").renamed(freq="item_freq")
+    anchored = (
+        lookup_join(members, counts, ["item"], "left")
+        .groupBy(*itemsets.columns)
+        .agg(F.min(F.struct("item_freq", "item"))["item"].alias("anchor"))
+    )
+    return fan_out_join(baskets.withColumn("anchor", F.explode("items")), anchored, ["anchor"])
+
+
 def _mask(items: str, vocabulary: list) -> Column:
     """One bit for each item of the vocabulary that is among ``items``."""
 

@@ -76,14 +76,9 @@ def closed_itemsets(frequent: DataFrame) -> DataFrame:
 def derive_rules(frequent: Pinned, min_confidence: float) -> DataFrame:
     """Rules ``antecedent -> consequent`` with a single item on the right."""
     splits = one_item_less(frequent.frame.where(F.col("k") > 1))
-    subsets = frequent.narrowed(
-        lambda rows: rows.select(F.col("itemset").alias("subset"), F.col("freq").alias("given"))
-    )
-    items = frequent.narrowed(
-        lambda rows: rows.where(F.col("k") == 1).select(
-            F.get("itemset", 0).alias("item"), F.col("support").alias("item_support")
-        )
-    )
+    subsets = frequent.select("itemset", "freq").renamed(itemset="subset", freq="given")
+    singles = frequent.frame.where(F.col("k") == 1).select(F.get("itemset", 0), "support")
+    items = frequent.reduced_to(singles.toDF("item", "item_support"))
     confident = lookup_join(splits, subsets, ["subset"]).where(
         F.col("freq") >= F.col("given") * Decimal(str(min_confidence))
     )
@@ -104,12 +99,11 @@ def suggest_items(baskets: DataFrame, rules: DataFrame, items: Pinned, size: int
     The rows of a ``tid`` are pooled. ``items`` are the frequent items that the rules are made of,
     and a pool is cut down to those, so it stays small however often its id is reused.
     """
-    entries = baskets.where(F.col("tid").isNotNull()).select("*", F.explode("items").alias("item"))
-    entries = entries.select("tid", "item").distinct()
+    entries = baskets.dropna(subset="tid").select("tid", F.explode_outer("items").alias("item"))
     pools = pin(
         lookup_join(entries, items, ["item"], "left_semi")
         .groupBy("tid")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
     conditions = rules.select(F.col("antecedent").alias("itemset"), "consequent", "confidence")
     suggestions = (

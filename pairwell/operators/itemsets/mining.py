@@ -22,9 +22,12 @@ from pairwell.scale.pairs import basket_pair_counts, merge_equal_baskets
 from pairwell.scale.pinning import Pinned, pin
 
 MAX_SIZE = 8
+ITEMSET_SCHEMA = "itemset array<string>, k int, freq bigint, support double"
 
 # A pass takes on further sizes while they cost no more than this many times the first.
 _LOOK_AHEAD_COST = 4
+# Up to this length, counting all of a basket's pairs is cheaper than taking it apart.
+_SHORT_BASKET = 32
 
 
 class Search:
@@ -54,9 +57,9 @@ class Search:
         Only its frequent items are gathered in an array, and there are no more of those than the
         mean basket length divided by the minimum share.
         """
-        entries = pin(entries.distinct()).frame
-        n = F.lit(entries.select("basket").distinct().count()).cast("bigint")
-        counts = entries.groupBy("item").agg(F.count("*").alias("freq"), n.alias("n"))
+        entries = pin(entries.distinct())
+        n = F.lit(entries.frame.select("basket").distinct().count()).cast("bigint")
+        counts = entries.frame.groupBy("item").agg(F.count("*").alias("freq"), n.alias("n"))
         items = pin(counts.where(support.is_met()))
         kept = lookup_join(entries, items, ["item"], "left_semi").groupBy("basket")
         return cls(kept.agg(F.sort_array(F.collect_list("item")).alias("items")), items)
@@ -78,26 +81,18 @@ class Search:
             raise ValueError(f"max_size must be at least 1, not {max_size}")
         yield 1, self.items.frame.select(*self.by, "n", F.array("item").alias("path"), "freq")
         if max_size > 1:
-            pairs = pin(self.pair_level(support)).frame
-            yield 2, pairs
+            pairs = pin(self.pair_level(support))
+            yield 2, pairs.frame
             yield from self.levels_above(pairs, 2, support, max_size)
 
-    def pairs(self, support: Support) -> DataFrame:
-        """The frequent pairs ``(*by, n, low, high, freq, low_freq, high_freq)``."""
-        counts = basket_pair_counts(self.reduced, self.by).where(F.col("freq") >= support.at_least)
-        lows = self.items.renamed(item="low", freq="low_freq")
-        highs = self.items.renamed(item="high", freq="high_freq", n="same_n")
-        pairs = lookup_join(counts, lows, [*self.by, "low"]).where(support.is_met())
-        return lookup_join(pairs, highs, [*self.by, "high"]).drop("same_n")
-
     def pair_level(self, support: Support) -> DataFrame:
         """The level of size 2. Paths start at the rarer item, which keeps the families small."""
-        low_is_rarer = F.col("low_freq") <= F.col("high_freq")
-        path = F.when(low_is_rarer, F.array("low", "high")).otherwise(F.array("high", "low"))
-        return self.pairs(support).select(*self.by, "n", path.alias("path"), "freq")
+        path = "if(low_freq <= high_freq, array(low, high), array(high, low)) AS path"
+        pairs = _pairs_among(self.reduced, self.items, support, self.by)
+        return pairs.select(*self.by, "n", F.expr(path), "freq")
 
     def levels_above(
-        self, level: DataFrame, size: int, support: Support, max_size: int
+        self, level: Pinned, size: int, support: Support, max_size: int
     ) -> Iterator[tuple[int, DataFrame]]:
         """Continue ``levels`` from all the frequent sets of one ``size`` of 2 or more."""
         while size < max_size:
@@ -112,9 +107,9 @@ class Search:
                 .groupBy(*self.by, "n", "path")
                 .agg(F.sum("copies").alias("freq"))
                 .where(support.is_met())
-            ).frame
+            )
             size += depth
-            yield size, found
+            yield size, found.frame
             if depth == len(costs):
                 return
             level = found.where(F.size("path") == size)
@@ -129,15 +124,15 @@ class Search:
             (F.col("freq") / F.col("n")).alias("support"),
         )
 
-    def _branches(self, level: DataFrame, sizes_left: int) -> Pinned:
+    def _branches(self, level: Pinned, sizes_left: int) -> Pinned:
         """Per family prefix (``path``), the last items that baskets hold with it (``rest``).
 
         The metric ``costs`` says how many combinations each further size would have to count.
         """
         keys = [*self.by, "n", "path"]
         # A family has no more members than there are frequent items.
-        families = (
-            level.groupBy(*self.by, "n", F.slice("path", 1, F.size("path") - 1).alias("prefix"))
+        families = level.reduced_to(
+            level.frame.groupBy(*self.by, "n", F.expr("slice(path, 1, size(path) - 1) AS prefix"))
             .agg(F.sort_array(F.collect_list(F.element_at("path", -1))).alias("lasts"))
             .where(F.size("lasts") > 1)
             .withColumnRenamed("prefix", "path")
@@ -153,7 +148,7 @@ class Search:
             .groupBy(*keys, "rest")
             .agg(F.sum("copies").alias("copies"))
         )
-        costs = [F.sum(_choose(F.size("rest"), taken)) for taken in range(2, sizes_left + 2)]
+        costs = [_choices_of_rest(taken) for taken in range(2, sizes_left + 2)]
         return pin(branches, costs=F.array(*costs))
 
     def _affordable_depth(self, costs: Sequence[float]) -> int:
@@ -173,6 +168,17 @@ def frequent_itemsets(
     return Search.at(baskets, support, by).itemsets(support, max_size)
 
 
+def frequent_pairs(baskets: DataFrame, items: Pinned, support: Support) -> DataFrame:
+    """``(low, high, freq, low_freq, high_freq, n)`` for the frequent pairs among ``items``.
+
+    This is for thresholds so low that nearly all ``item_counts`` meet them. Cutting every basket
+    down would then gain nothing, so only the long ones are.
+    """
+    baskets, is_short = baskets.select("items"), F.size("items") <= _SHORT_BASKET
+    thinned = baskets.where(is_short).union(keep_items(baskets.where(~is_short), items))
+    return _pairs_among(merge_equal_baskets(thinned), items, support)
+
+
 def fp_growth_itemsets(baskets: DataFrame, support: Support, max_size: int = MAX_SIZE) -> DataFrame:
     """The same result by MLlib's FP-growth, as a second opinion.
 
@@ -192,23 +198,29 @@ def fp_growth_itemsets(baskets: DataFrame, support: Support, max_size: int = MAX
     )
 
 
-def _choose(available: Column, taken: int) -> Column:
-    ways = F.lit(1.0)
-    for step in range(taken):
-        ways = ways * (available - step) / (step + 1)
-    return ways
+def _pairs_among(
+    merged: Pinned, items: Pinned, support: Support, by: Sequence[str] = ()
+) -> DataFrame:
+    counts = basket_pair_counts(merged, by).where(F.col("freq") >= support.at_least)
+    lows = items.renamed(item="low", freq="low_freq")
+    highs = items.select(*by, "item", "freq").renamed(item="high", freq="high_freq")
+    pairs = lookup_join(counts, lows, [*by, "low"]).where(support.is_met())
+    return lookup_join(pairs, highs, [*by, "high"])
+
+
+def _choices_of_rest(taken: int) -> Column:
+    """An aggregate: the ways to take that many items of ``rest``, over all rows."""
+    factors = [f"((size(rest) - {step}) / {step + 1})" for step in range(taken)]
+    return F.expr(f"sum({' * '.join(factors)})")
 
 
 def _combinations(branches: DataFrame, most: int) -> DataFrame:
     """Extend ``path`` by every choice of up to ``most`` items of ``rest``, in their order."""
     others = [name for name in branches.columns if name not in ("path", "rest")]
-    stops = F.isnull("next")
+    # The null at the end stands for taking no more; nothing is left after it.
+    options = F.posexplode(extended("rest", F.lit(None))).alias("position", "next")
+    path = F.when(F.isnull("next"), F.col("path")).otherwise(extended("path", "next"))
+    step = [path.alias("path"), after("rest", F.col("position")).alias("rest")]
     for _ in range(most):
-        # The null at the end stands for taking no more; nothing is left after it.
-        options = F.posexplode(extended("rest", F.lit(None))).alias("position", "next")
-        branches = branches.select("*", options).select(
-            *others,
-            F.when(stops, F.col("path")).otherwise(extended("path", "next")).alias("path"),
-            after("rest", F.col("position")).alias("rest"),
-        )
+        branches = branches.select("*", options).select(*others, *step)
     return branches

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwell.operators.itemsets.containment import count_itemsets, held_sets
-from pairwell.operators.itemsets.mining import MAX_SIZE, Search, frequent_itemsets
+from pairwell.operators.itemsets.mining import MAX_SIZE, Search, frequent_pairs
 from pairwell.operators.itemsets.support import Support, item_counts, keep_items
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
@@ -16,17 +16,14 @@ from pairwell.scale.pinning import Pinned, pin
 def pair_lifts(baskets: DataFrame, support: Support) -> DataFrame:
     """The frequent pairs with their lift: how much more often they occur than by chance."""
     expected = F.col("low_freq").cast("double") * F.col("high_freq")
-    return (
-        Search.at(baskets, support)
-        .pairs(support)
-        .select(
-            F.col("low").alias("item_code"),
-            F.col("high").alias("other_code"),
-            "freq",
-            F.col("low_freq").alias("item_freq"),
-            F.col("high_freq").alias("other_freq"),
-            (F.col("freq").cast("double") * F.col("n") / expected).alias("lift"),
-        )
+    items = pin(item_counts(baskets).where(support.is_met()))
+    return frequent_pairs(baskets, items, support).select(
+        F.col("low").alias("item_code"),
+        F.col("high").alias("other_code"),
+        "freq",
+        F.col("low_freq").alias("item_freq"),
+        F.col("high_freq").alias("other_freq"),
+        (F.col("freq").cast("double") * F.col("n") / expected).alias("lift"),
     )
 
 
@@ -39,7 +36,7 @@ def most_frequent(baskets: DataFrame, count: int, max_size: int = MAX_SIZE) -> D
     search, pairs = _top_pairs(baskets, count)
     support = Support(at_least=pairs.metrics["lowest"] + 1 if pairs.rows == count else 1)
     largest = max(k for k in range(1, max_size + 1) if 2**k - k - 1 <= count)
-    larger = search.levels_above(pairs.frame.where(support.is_met()), 2, support, largest)
+    larger = search.levels_above(pairs.where(support.is_met()), 2, support, largest)
     found = reduce(DataFrame.unionByName, (level for _, level in larger), pairs.frame)
     order = [F.desc("freq"), "k", "itemset"]
     top = search.as_itemsets(found).orderBy(*order).limit(count)
@@ -53,9 +50,10 @@ def most_frequent(baskets: DataFrame, count: int, max_size: int = MAX_SIZE) -> D
 def drift(baskets: DataFrame, period: str, support: Support, max_size: int = MAX_SIZE) -> DataFrame:
     """Follow each set that is frequent in some period through all periods that have baskets."""
     baskets = baskets.where(F.col(period).isNotNull())
-    mined = frequent_itemsets(baskets, support, max_size, by=[period])
-    followed = pin(mined.select("itemset").distinct()).frame
-    counts = pin(count_itemsets(baskets, followed, by=[period])).frame
+    search = Search.at(baskets, support, by=[period])
+    followed = pin(search.itemsets(support, max_size).select("itemset").distinct()).frame
+    items = search.items.frame.groupBy("item").agg(F.sum("freq").alias("freq"))
+    counts = pin(count_itemsets(baskets, followed, [period], search.items.reduced_to(items))).frame
     totals = counts.where(F.size("itemset") == 0)
     calendar = totals.agg(F.collect_list(F.struct(period, F.col("freq").alias("n")))).scalar()
     series = followed.withColumn("calendar", calendar).select("itemset", F.inline("calendar"))

@@ -21,10 +21,10 @@ def frequent_sequences(events: DataFrame, support: Support, max_size: int = MAX_
     """
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, not {max_size}")
-    events = pin(events).frame
-    n = events.select("user_id").distinct().count()
+    events = pin(events)
+    n = events.frame.select("user_id").distinct().count()
     is_frequent = F.col("count") >= support.min_count(n)
-    items = events.groupBy("item_id").count().where(is_frequent)
+    items = events.frame.groupBy("item_id").count().where(is_frequent)
     # A timeline is no longer than the list of frequent items, however active its user is.
     followers = (
         lookup_join(events, items, ["item_id"], "left_semi")

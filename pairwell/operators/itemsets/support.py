@@ -86,18 +86,26 @@ def item_report(transactions: DataFrame, support: Support) -> DataFrame:
 def keep_items(baskets: DataFrame, vocabulary: Pinned, by: Sequence[str] = ()) -> DataFrame:
     """Drop from ``items`` what is not in ``vocabulary``, a table of distinct ``(*by, item)``.
 
-    No row is lost. A short vocabulary becomes a filter that needs no shuffle.
+    No row is lost. Baskets are taken apart and shuffled only if their vocabulary is too long to be
+    put beside each of them.
     """
-    is_short = vocabulary.fits_broadcast and vocabulary.rows <= INLINE_ITEMS.of(vocabulary.spark)
-    if is_short and not by:
-        known = [row.item for row in vocabulary.frame.select("item").collect()]
+    most = INLINE_ITEMS.of(vocabulary.spark)
+    vocabulary = vocabulary.select(*by, "item")
+    if not by and vocabulary.rows <= most and vocabulary.fits_broadcast:
+        known = [row.item for row in vocabulary.frame.collect()]
         return baskets.withColumn("items", F.filter("items", lambda item: item.isin(known)))
-    numbered = pin(baskets.withColumn("_row", F.monotonically_increasing_id())).frame
-    entries = numbered.select("_row", *by, F.explode("items").alias("item"))
-    kept = (
-        lookup_join(entries, vocabulary, [*by, "item"], "left_semi")
-        .groupBy("_row")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    groups = vocabulary.frame.groupBy(*by)
+    if by and (vocabulary.rows <= most or groups.count().where(F.col("count") > most).isEmpty()):
+        joined = lookup_join(baskets, groups.agg(F.collect_list("item").alias("known")), by, "left")
+        kept = F.filter("items", lambda item: F.array_contains("known", item))
+        return joined.withColumn("items", kept).select(*baskets.columns)
+    others = [name for name in baskets.columns if name != "items"]
+    numbered = baskets.withColumn("_row", F.monotonically_increasing_id())
+    entries = numbered.select("_row", *others, F.explode_outer("items").alias("item"))
+    marked = vocabulary.reduced_to(vocabulary.frame.withColumn("known", F.lit(True)))
+    return (
+        lookup_join(entries, marked, [*by, "item"], "left")
+        .groupBy("_row", *others)
+        .agg(F.sort_array(F.collect_list(F.when(F.col("known"), F.col("item")))).alias("items"))
+        .select(*baskets.columns)
     )
-    rejoined = numbered.drop("items").join(kept, "_row", "left")
-    return rejoined.withColumn("items", F.coalesce("items", F.array())).select(*baskets.columns)

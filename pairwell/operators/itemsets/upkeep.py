@@ -1,52 +1,18 @@
-"""Mining that builds on stored results: after a stop, and when new baskets arrive."""
-
-from collections.abc import Iterator
+"""Keeping saved frequent itemsets up to date as batches of baskets arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.operators.itemsets.containment import count_itemsets
-from pairwell.operators.itemsets.mining import MAX_SIZE, Search, frequent_itemsets
+from pairwell.operators.itemsets.mining import ITEMSET_SCHEMA, MAX_SIZE, Search
 from pairwell.operators.itemsets.support import Support
 from pairwell.scale.pinning import pin
-from pairwell.sources import folders
-from pairwell.sources.sinks import level_folder, replace_table, require_no_levels
 from pairwell.sources.versioned import VersionedTable
 
-ITEMSET_SCHEMA = "itemset array<string>, k int, freq bigint, support double"
-
 # At lower counts nearly every subset of a long basket would be a candidate.
 _LOWEST_BATCH_COUNT = 10
 
 
-class DifferentRunError(ValueError):
-    """The output folder was begun with other baskets or another support."""
-
-
-def mine_resumably(
-    baskets: DataFrame, output: str, support: Support, max_size: int = MAX_SIZE
-) -> DataFrame:
-    """Mine into one Parquet folder per size, keeping the levels that an earlier run finished.
-
-    Returns the levels as stored. The first run notes a digest of the baskets and the support, and
-    a later one with other values raises ``DifferentRunError``.
-    """
-    spark = baskets.sparkSession
-    n = _join_run(baskets, output, support)
-    paths = {size: level_folder(output, size) for size in range(1, max_size + 1)}
-    missing = [size for size, path in paths.items() if not folders.is_complete(spark, path)]
-    if missing:
-        search = Search.at(baskets, support)
-        for reached, level in _remaining_levels(search, output, missing, n, support):
-            itemsets = search.as_itemsets(level)
-            while missing and missing[0] <= reached:
-                size = missing.pop(0)
-                replace_table(itemsets.where(F.col("k") == size), paths[size])
-        for size in missing:
-            replace_table(spark.createDataFrame([], ITEMSET_SCHEMA).limit(0), paths[size])
-    return spark.read.schema(ITEMSET_SCHEMA).parquet(*paths.values())
-
-
 def itemset_table(spark: SparkSession, path: str) -> VersionedTable:
     """Stored frequent itemsets, one whole state per batch of baskets."""
     return VersionedTable(spark, path, ITEMSET_SCHEMA)
@@ -66,27 +32,33 @@ def append_baskets(
     ``kept``, ``added`` or ``dropped``. Repeating a batch number leaves the table as it is.
 
     A set that was not frequent can become so only if the batch alone holds it often enough to make
-    up for the risen threshold. The earlier baskets are searched for just those sets.
+    up for the risen threshold (Cheung et al., 1996). The earlier baskets are scanned once for just
+    those sets, and not at all if there are none.
     """
     old_n = earlier.count()
     new_n = old_n + batch.count()
     old_min, new_min = support.min_count(old_n), support.min_count(new_n)
     needed = new_min - old_min + 1
     if needed >= _LOWEST_BATCH_COUNT:
-        risers = frequent_itemsets(batch, Support(at_least=needed), max_size)
+        searched, threshold = batch, Support(at_least=needed)
     else:
-        risers = frequent_itemsets(earlier.unionByName(batch), support, max_size)
+        searched, threshold = earlier.unionByName(batch), support
+    search = Search.at(searched, threshold)
+    risers = search.itemsets(threshold, max_size).select("itemset")
     known = saved.read(batch_number - 1).select("itemset", F.col("freq").alias("saved"))
-    candidates = pin(known.join(risers.select("itemset"), "itemset", "full")).frame
+    candidates = pin(known.join(risers, "itemset", "full"), unknown=F.count_if(F.isnull("saved")))
 
-    recounted = count_itemsets(earlier, candidates.where(F.isnull("saved")))
+    gained = count_itemsets(batch, candidates.frame, counts=search.items)
+    to_scan = earlier if candidates.metrics["unknown"] else earlier.where(F.lit(False))
+    unknown = candidates.frame.where(F.isnull("saved"))
+    recounted = count_itemsets(to_scan, unknown, counts=search.items)
     old_freq = F.coalesce("saved", "recounted", F.lit(0))
     new_freq = old_freq + F.coalesce("gained", F.lit(0))
     was, is_now = old_freq >= old_min, new_freq >= new_min
     status = F.when(was & is_now, "kept").when(is_now, "added").otherwise("dropped")
     changes = pin(
-        candidates.join(recounted.toDF("itemset", "recounted"), "itemset", "left")
-        .join(count_itemsets(batch, candidates).toDF("itemset", "gained"), "itemset", "left")
+        candidates.frame.join(recounted.toDF("itemset", "recounted"), "itemset", "left")
+        .join(gained.toDF("itemset", "gained"), "itemset", "left")
         .where(was | is_now)
         .select(
             "itemset",
@@ -102,28 +74,3 @@ def append_baskets(
         current.withColumns({"k": F.size("itemset"), "support": F.col("freq") / new_n}),
     )
     return changes
-
-
-def _remaining_levels(
-    search: Search, output: str, missing: list[int], n: int, support: Support
-) -> Iterator[tuple[int, DataFrame]]:
-    finished, last = missing[0] - 1, missing[-1]
-    if finished < 2:
-        return search.levels(support, last)
-    stored = search.items.spark.read.schema(ITEMSET_SCHEMA).parquet(level_folder(output, finished))
-    level = stored.select(F.lit(n).cast("bigint").alias("n"), F.col("itemset").alias("path"))
-    return search.levels_above(level, finished, support, last)
-
-
-def _join_run(baskets: DataFrame, output: str, support: Support) -> int:
-    """Note or check what the run in ``output`` mines, and return the number of baskets."""
-    spark = baskets.sparkSession
-    n, digest = baskets.agg(F.count("*"), F.sum(F.xxhash64("items").cast("decimal(38,0)"))).first()
-    description = f"{n} baskets of digest {digest} at {support}"
-    note = f"{output}/run-info"
-    if not folders.is_complete(spark, note):
-        require_no_levels(spark, output, MAX_SIZE)
-        replace_table(spark.range(0, 1, 1, 1).select(F.lit(description).alias("run")), note)
-    elif (noted := spark.read.schema("run string").parquet(note).first().run) != description:
-        raise DifferentRunError(f"{output} was begun with {noted}, not with {description}")
-    return n

@@ -1,12 +1,9 @@
 """User and item biases: how far each lies from the overall mean once the other is allowed for."""
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.recommender.ratings import PAIR
-from pairwell.scale.joins import edge_joiner
+from pairwell.operators.learning.alternating import Extent, alternating_lookups
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
 # A bias is pulled towards 0 as if it had this many further ratings without any deviation.
@@ -15,20 +12,6 @@ SHRINKAGE = 5
 _ITERATIONS_PER_CHECKPOINT = 3
 
 
-class Extent(NamedTuple):
-    """The mean pref and the numbers of users and items."""
-
-    mean: float
-    users: int
-    items: int
-
-
-def extent_of(ratings: Pinned) -> Extent:
-    """Measure the ratings; without any, the mean is 0."""
-    mean, users, items = ratings.frame.agg(F.avg("pref"), *map(F.count_distinct, PAIR)).first()
-    return Extent(mean or 0.0, users, items)
-
-
 def fit_biases(ratings: Pinned, extent: Extent, iterations: int) -> tuple[Pinned, Pinned]:
     """Tables ``(user_id, n_ratings, bias)`` and ``(item_id, n_ratings, bias)``.
 
@@ -36,19 +19,17 @@ def fit_biases(ratings: Pinned, extent: Extent, iterations: int) -> tuple[Pinned
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
-    with_users = edge_joiner(ratings, "user_id", "item_id", extent.users, values_per_source=2)
-    with_items = edge_joiner(ratings, "item_id", "user_id", extent.items, values_per_source=2)
-    deviation = F.sum(F.col("pref") - extent.mean - F.col("bias"))
-
-    def refit(joined: DataFrame, key: str) -> DataFrame:
-        n = F.count("*")
-        bias = deviation / (n + SHRINKAGE)
-        return joined.groupBy(key).agg(n.alias("n_ratings"), bias.alias("bias"))
-
-    items = refit(ratings.frame.withColumn("bias", F.lit(0.0)), "item_id")
-    for done in range(1, iterations):
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            items = pin(items).frame
-        items = refit(with_users(refit(with_items(items), "user_id")), "item_id")
-    items = pin(items)
-    return pin(refit(with_items(items.frame), "user_id")), items
+    n = F.count("*")
+    bias = F.sum(F.col("pref") - extent.mean - F.col("bias")) / (n + SHRINKAGE)
+    fit = [n.alias("n_ratings"), bias.alias("bias")]
+    items = pin(ratings.frame.withColumn("bias", F.lit(0.0)).groupBy("item_id").agg(*fit))
+    if iterations > 1:
+        with alternating_lookups(ratings, extent, words=2) as (with_users, with_items):
+            latest = items.frame
+            for done in range(2, iterations + 1):
+                users = with_items(latest).groupBy("user_id").agg(*fit)
+                latest = with_users(users).groupBy("item_id").agg(*fit)
+                if (iterations - done) % _ITERATIONS_PER_CHECKPOINT == 0:
+                    items = pin(latest)
+                    latest = items.frame
+    return pin(lookup_join(ratings, items, ["item_id"]).groupBy("user_id").agg(*fit)), items

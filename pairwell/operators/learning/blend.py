@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.learning.biases import SHRINKAGE, extent_of, fit_biases
+from pairwell.operators.learning.alternating import extent_of
+from pairwell.operators.learning.biases import SHRINKAGE, fit_biases
 from pairwell.operators.learning.least_squares import ridge_fit
 from pairwell.operators.recommender.evaluation import leave_one_out_means
 from pairwell.operators.recommender.ratings import PAIR
@@ -29,7 +30,7 @@ def blend(requests: DataFrame, ratings: Pinned, model: Pinned) -> DataFrame:
         return lookup_join(lookup_join(pairs, users, ["user_id"]), items, ["item_id"])
 
     mean = F.col("mean")
-    examples = with_statistics(leave_one_out_means(ratings, model).where(mean.isNotNull()))
+    examples = with_statistics(leave_one_out_means(ratings, model.frame).where(mean.isNotNull()))
     fit = ridge_fit(_features(extent.mean, leave_out=True), F.col("pref") - mean, F.lit(_PENALTY))
     fitted = examples.groupBy(F.lit(True)).agg(fit.alias("weights")).first()
     weights = fitted.weights if fitted else []

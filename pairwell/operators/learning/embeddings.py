@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.vectors import coordinates, dot, hashed_vector, weighted_total
-from pairwell.operators.itemsets.mining import Search
-from pairwell.operators.itemsets.support import Support
-from pairwell.scale.joins import edge_joiner
+from pairwell.functions.vectors import hashed_vector, weighted_total
+from pairwell.operators.itemsets.mining import frequent_pairs
+from pairwell.operators.itemsets.support import Support, item_counts
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import pin
 
 # A pair that met only once says nothing.
@@ -24,23 +24,21 @@ def embed_items(
     item starts from a random vector and is repeatedly replaced by the weighted sum over its links,
     an iterated random projection (Chen et al., 2019).
     """
-    search = Search.at(baskets, Support(at_least=min_baskets))
-    items = search.items.frame
+    vocabulary = pin(item_counts(baskets).where(F.col("freq") >= min_baskets))
+    items, pairs = vocabulary.frame, frequent_pairs(baskets, vocabulary, _EVIDENCE)
     freq, low, high = F.col("freq"), F.col("low_freq").cast("double"), F.col("high_freq")
     weight = (freq - low * high / F.col("n")) / F.sqrt((low + _SMOOTHING) * (high + _SMOOTHING))
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "target")
-    links = search.pairs(_EVIDENCE).where(weight > 0).select(both_ways, weight.alias("weight"))
+    links = pairs.where(weight > 0).select(both_ways, weight.alias("weight"))
     loops = items.select("item", F.col("item").alias("target"), freq / (freq + _SMOOTHING))
-    code_words = search.items.bytes // max(8 * search.items.rows, 1)
-    along_links = edge_joiner(
-        pin(links.union(loops)), "item", "target", search.items.rows, dimensions + code_words
-    )
+    edges = pin(links.union(loops))
 
     vectors = items.select("item", hashed_vector("item", dimensions).alias("embedding"))
     total = weighted_total("embedding", F.col("weight"), dimensions).alias("total")
-    length = F.sqrt(dot("total", "total", dimensions))
-    unit = F.array(*[value / F.col("length") for value in coordinates("total", dimensions)])
+    length = F.sqrt(F.aggregate("total", F.lit(0.0), lambda so_far, value: so_far + value * value))
+    unit = F.transform("total", lambda value: value / F.col("length"))
     for _ in range(iterations):
-        totals = along_links(vectors).groupBy("target").agg(total).withColumn("length", length)
-        vectors = totals.select(F.col("target").alias("item"), unit.alias("embedding"))
+        totals = lookup_join(edges, vectors, ["item"]).groupBy("target").agg(total)
+        vectors = totals.withColumn("length", length).select("target", unit)
+        vectors = vectors.toDF("item", "embedding")
     return items.join(vectors, "item").select(F.col("item").alias("item_code"), "freq", "embedding")

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.vectors import coordinates, dot, hashed_vector
-from pairwell.operators.learning.biases import extent_of, fit_biases
+from pairwell.operators.learning.alternating import alternating_lookups, extent_of
+from pairwell.operators.learning.biases import fit_biases
 from pairwell.operators.learning.least_squares import ridge_fit
 from pairwell.operators.recommender.ratings import PAIR
-from pairwell.scale.joins import lookup_join, edge_joiner
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
 
@@ -50,20 +51,18 @@ def fit_factors(
     for biases, key in ((user_biases, "user_id"), (item_biases, "item_id")):
         residuals = lookup_join(residuals, biases, [key])
         residuals = residuals.select(*PAIR, (F.col("residual") - F.col("bias")).alias("residual"))
-    residuals = pin(residuals)
-    with_users = edge_joiner(residuals, "user_id", "item_id", extent.users, rank + 2)
-    with_items = edge_joiner(residuals, "item_id", "user_id", extent.items, rank + 2)
 
     penalty = regularization * F.count("*")
     vector = ridge_fit(coordinates("vector", rank), F.col("residual"), penalty).alias("vector")
     items = item_biases.frame.select("item_id", hashed_vector("item_id", rank).alias("vector"))
-    for _ in range(iterations):
+    with alternating_lookups(pin(residuals), extent, rank + 2) as (with_users, with_items):
+        for _ in range(iterations):
+            users = with_items(items).groupBy("user_id").agg(vector)
+            items = pin(with_users(users).groupBy("item_id").agg(vector)).frame
         users = with_items(items).groupBy("user_id").agg(vector)
-        items = pin(with_users(users).groupBy("item_id").agg(vector)).frame
-    users = with_items(items).groupBy("user_id").agg(vector)
-    return FactorModel(
-        extent.mean,
-        rank,
-        pin(user_biases.frame.drop("n_ratings").join(users, "user_id")),
-        pin(item_biases.frame.drop("n_ratings").join(items, "item_id")),
-    )
+        return FactorModel(
+            extent.mean,
+            rank,
+            pin(user_biases.frame.drop("n_ratings").join(users, "user_id")),
+            pin(item_biases.frame.drop("n_ratings").join(items, "item_id")),
+        )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pairwell.operators.recommender.cooccurrence import CELL, cooccurrence
 from pairwell.operators.recommender.lists import LIST_SIZE, fill_with_popular
 from pairwell.operators.recommender.ratings import item_raters, ratings_of
-from pairwell.operators.recommender.scoring import score_unrated
+from pairwell.operators.recommender.scoring import shortlist_unrated
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group
@@ -27,7 +27,9 @@ def likely_next(
     cells = lookup_join(cells, others, ["other_id"])
     chance = F.col("n") / F.col("raters") / F.pow("other_raters", popularity_damping)
     model = pin(cells.select(*CELL, chance.alias("n")))
-    scores = score_unrated(pin(ratings_of(ratings, users)), model)
+    # With equal prefs all scores tie, and the weight alone decides.
+    profiles = pin(ratings_of(ratings, users).withColumn("pref", F.lit(0.0)))
+    scores = shortlist_unrated(profiles, model, "user_id", size)
     scores = scores.select("user_id", "item_id", F.col("weight").alias("affinity"))
     lists = pin(top_per_group(scores, ["user_id"], [F.desc("affinity"), "item_id"], size))
     filled = fill_with_popular(lists, users, ratings, size)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +16,15 @@ def ridge_fit(features: Sequence[Column], target: Column, penalty: Column) -> Co
     """
     width = len(features)
 
-    @F.pandas_udf("array<double>")
-    def solve(products: pd.Series, moments: pd.Series, penalties: pd.Series) -> pd.Series:
-        rows, columns = np.triu_indices(width)
-        gram = np.empty((len(products), width, width))
-        gram[:, rows, columns] = gram[:, columns, rows] = np.stack(products)
+    @F.arrow_udf("array<double>")
+    def solve(products: pa.Array, moments: pa.Array, penalties: pa.Array) -> pa.Array:
+        groups, (rows, columns) = len(products), np.triu_indices(width)
+        upper = products.flatten().to_numpy().reshape(groups, len(rows))
+        gram = np.empty((groups, width, width))
+        gram[:, rows, columns] = gram[:, columns, rows] = upper
         gram += penalties.to_numpy()[:, None, None] * np.eye(width)
-        return pd.Series(list(np.linalg.solve(gram, np.stack(moments)[..., None])[..., 0]))
+        weights = np.linalg.solve(gram, moments.flatten().to_numpy().reshape(groups, width, 1))
+        return pa.ListArray.from_arrays(width * np.arange(groups + 1), weights.ravel())
 
     products = [F.sum(a * b) for a, b in combinations_with_replacement(features, 2)]
     moments = [F.sum(feature * target) for feature in features]

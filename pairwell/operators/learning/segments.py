@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.vectors import coordinates
+from pairwell.operators.learning.alternating import alternating_lookups, extent_of
 from pairwell.operators.recommender.ratings import PAIR
-from pairwell.scale.joins import edge_joiner
 from pairwell.scale.pinning import Pinned, pin
 
 # Centres are whole multiples of 1 / _SCALE. Their sums then do not depend on the order of the
@@ -22,20 +22,20 @@ def segment_users(
     random hyperplanes; Lloyd's iterations follow until the total squared distance falls by less
     than the share ``min_improvement``.
     """
-    pairs = ratings.narrowed(lambda rows: rows.select(*PAIR))
+    pairs = ratings.select(*PAIR)
     sides = [F.sum(F.hash(F.lit(index), "item_id")) for index in range(segments)]
     members = _assign(pairs.frame, sides)
-    with_members = edge_joiner(pairs, "user_id", "item_id", members.rows, values_per_source=2)
-    centres = _centres(with_members(members.frame), members)
-    with_centres = edge_joiner(pairs, "item_id", "user_id", centres.rows, segments + 2)
-    for _ in range(max_iterations):
-        before = _total_distance(members, centres)
-        members = _assign(with_centres(centres.frame), _distances(centres))
+    lookups = alternating_lookups(pairs, extent_of(ratings), segments + 2)
+    with lookups as (with_members, with_centres):
         centres = _centres(with_members(members.frame), members)
-        if _total_distance(members, centres) >= (1 - min_improvement) * before:
-            break
-    distances = with_centres(centres.frame).groupBy("user_id")
-    distances = distances.agg(F.array(*_distances(centres)).alias("distances"))
+        for _ in range(max_iterations):
+            before = _total_distance(members, centres)
+            members = _assign(with_centres(centres.frame), _distances(centres))
+            centres = _centres(with_members(members.frame), members)
+            if _total_distance(members, centres) >= (1 - min_improvement) * before:
+                break
+        distances = with_centres(centres.frame).groupBy("user_id")
+        distances = pin(distances.agg(F.array(*_distances(centres)).alias("distances"))).frame
     own = F.greatest(F.lit(0.0), F.get("distances", F.col("segment")))
     return members.frame.join(distances, "user_id").select(
         "user_id", "n_items", "segment", own.alias("sq_distance")

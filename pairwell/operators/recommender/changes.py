@@ -1,5 +1,7 @@
 """Stored ratings, matrix and lists, and how a change log brings them up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pairwell.operators.recommender.cooccurrence import (
     cooccurrence_shift,
 )
 from pairwell.operators.recommender.ratings import PAIR, ratings_of, users_in
-from pairwell.scale.pinning import pin
+from pairwell.scale.pinning import Pinned, pin
 from pairwell.sources.tables import SCHEMAS
 from pairwell.sources.versioned import VersionedTable, newest_per, summed_per
 
@@ -79,15 +81,24 @@ class RatingStore:
         self.quarantine.append(version, rejected)
         self.states.append(version, _latest_states(states))
 
-    def ratings(self, version: int | None = None) -> DataFrame:
+    def ratings(self, version: int | None = None, users: Pinned | None = None) -> DataFrame:
         """The ratings in force, whose ``origin`` is ``kept``, ``updated`` or ``inserted``."""
         origin = (
             F.when(F.isnull("change_id"), "kept")
             .when(F.col("loaded"), "updated")
             .otherwise("inserted")
         )
-        live = self.states.read(version).where(~F.col("deleted"))
-        return live.select(*PAIR, "pref", origin.alias("origin"))
+        states = self.states.read(version, partial(ratings_of, users=users) if users else None)
+        return states.where(~F.col("deleted")).select(*PAIR, "pref", origin.alias("origin"))
+
+    def steps(self, old: int, new: int) -> DataFrame:
+        """The input of ``cooccurrence_shift`` for the users with a change between two versions."""
+        users = users_in(self.states.appended_after(old))
+        before, after = (
+            self.ratings(version, users).select(*PAIR, F.lit(step).alias("step"))
+            for version, step in ((old, -1), (new, 1))
+        )
+        return before.union(after).groupBy(*PAIR).agg(F.sum("step").alias("step"))
 
 
 def matrix_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -109,12 +120,10 @@ def update_matrix(matrix: VersionedTable, store: RatingStore) -> DataFrame:
     if done < 0:
         matrix.replace(target, cooccurrence(pin(store.ratings(target).select(*PAIR))))
     elif done < target:
-        users = users_in(store.states.appended_after(done))
-        before, after = (ratings_of(store.ratings(version), users) for version in (done, target))
-        matrix.append(target, cooccurrence_shift(before, after))
+        matrix.append(target, cooccurrence_shift(pin(store.steps(done, target))))
     shifts = matrix.appended_after(done).withColumnRenamed("n", "shift")
     old_n = F.coalesce("n", F.lit(0))
-    old_cells = matrix.read(done).join(shifts, CELL, "left_semi")
+    old_cells = matrix.read(done, lambda cells: cells.join(shifts, CELL, "left_semi"))
     return shifts.join(old_cells, CELL, "left").select(
         *CELL, old_n.alias("old_n"), (old_n + F.col("shift")).alias("new_n")
     )

@@ -1,6 +1,6 @@
 """The recommender's model: for two items, how many users rated both."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.operators.recommender.ratings import PAIR
@@ -12,53 +12,50 @@ from pairwell.sources.sinks import read_complete_table, replace_table
 CELL = ["item_id", "other_id"]
 MODEL_SCHEMA = "item_id bigint, other_id bigint, n bigint"
 
+# About how many pairs a changed user has per item, for choosing a number of tasks.
+_PAIRS_PER_STEP = 4
+
+
+def on_diagonal() -> Column:
+    """True for the cell of an item with itself, whose count is the item's number of raters."""
+    return F.col("item_id") == F.col("other_id")
+
 
 def pair_counts(ratings: Pinned, diagonal: bool = False) -> DataFrame:
     """The half of the matrix with ``item_id < other_id``, and the diagonal on request."""
-    terms = group_pair_terms(ratings.frame, "user_id", F.col("item_id"), diagonal)
-    return terms.toDF(*CELL, "copies").groupBy(*CELL).agg(F.sum("copies").alias("n"))
+    terms = group_pair_terms(ratings, "user_id", F.col("item_id"), diagonal)
+    return terms.toDF(*CELL).groupBy(*CELL).agg(F.count("*").alias("n"))
 
 
 def co_rating_terms(ratings: Pinned, value: str, diagonal: bool = False) -> DataFrame:
     """Terms for sums over the users who rated two items; aggregate them by cell right away.
 
-    ``own`` and ``other`` hold the column ``value`` of the two ratings, and ``copies`` the number
-    of users that the term stands for.
+    ``own`` and ``other`` hold the column ``value`` of the two ratings.
     """
-    terms = group_pair_terms(ratings.frame, "user_id", F.struct("item_id", value), diagonal)
-    return terms.select(
-        F.col("low.item_id").alias("item_id"),
-        F.col("high.item_id").alias("other_id"),
-        F.col("low")[value].alias("own"),
-        F.col("high")[value].alias("other"),
-        "copies",
-    )
+    terms = group_pair_terms(ratings, "user_id", F.struct("item_id", value), diagonal)
+    fields = ["low.item_id", "high.item_id", f"low.{value}", f"high.{value}"]
+    return terms.select(*fields).toDF(*CELL, "own", "other")
 
 
 def mirrored(half: DataFrame) -> DataFrame:
     """Complete half of a symmetric matrix, in one pass."""
     cell = F.struct("item_id", "other_id")
     flipped = F.struct(F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id"))
-    on_diagonal = F.col("item_id") == F.col("other_id")
-    both = F.when(on_diagonal, F.array(cell)).otherwise(F.array(cell, flipped))
+    both = F.when(on_diagonal(), F.array(cell)).otherwise(F.array(cell, flipped))
     return half.select(F.inline(both), *[name for name in half.columns if name not in CELL])
 
 
 def cooccurrence(ratings: Pinned) -> DataFrame:
-    """The whole matrix. Its diagonal holds each item's number of raters."""
+    """The whole matrix."""
     return mirrored(pair_counts(ratings, diagonal=True))
 
 
 def cooccurrence_with_repeats(ratings: Pinned) -> DataFrame:
     """The matrix with ``n_with_repeats``, in which each of a rating's ``n_rows`` rows counts."""
-    copies = F.col("copies")
     half = (
         co_rating_terms(ratings, "n_rows", diagonal=True)
         .groupBy(*CELL)
-        .agg(
-            F.sum(copies).alias("n"),
-            F.sum(copies * F.col("own") * F.col("other")).alias("n_with_repeats"),
-        )
+        .agg(F.count("*").alias("n"), F.sum(F.col("own") * F.col("other")).alias("n_with_repeats"))
     )
     return mirrored(half)
 
@@ -78,20 +75,15 @@ def load_model(spark: SparkSession, path: str) -> Pinned:
     return pin(read_complete_table(spark, path, MODEL_SCHEMA))
 
 
-def cooccurrence_shift(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What to add to each cell when some users' items change from ``before`` to ``after``.
+def cooccurrence_shift(steps: Pinned) -> DataFrame:
+    """What to add to each cell when some users gain or lose items.
 
-    Both hold all the items of those users. Only pairs with an item that came or went are looked
-    at, so the work follows the size of the change. Cells that stay as they are get no row.
+    ``steps`` has one row ``(user_id, item_id, step)`` for every item of those users, with 1 if it
+    came, -1 if it went and 0 if it stays. Only pairs with an item that came or went are looked at,
+    so the work follows the size of the change. Cells that stay as they are get no row.
     """
-
-    def marked(ratings: DataFrame, step: int) -> DataFrame:
-        return ratings.select(*PAIR, F.lit(step).alias("step"))
-
-    both = marked(before, -1).unionByName(marked(after, 1))
-    steps = pin(both.groupBy(*PAIR).agg(F.sum("step").alias("step")))
     step, other_step = F.col("step"), F.col("other_step")
-    moved = steps.spread(steps.rows).where(step != 0)
+    moved = steps.spread(_PAIRS_PER_STEP * steps.rows).where(step != 0)
     partners = steps.renamed(item_id="other_id", step="other_step")
     # Two items that moved the same way meet twice; two that moved opposite ways never coincided.
     counts = (other_step == 0) | ((other_step == step) & (F.col("item_id") <= F.col("other_id")))

@@ -4,12 +4,18 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwell.functions.calendar import period_start
 from pairwell.functions.ratings import half_star
-from pairwell.operators.recommender.cooccurrence import CELL, co_rating_terms, mirrored
+from pairwell.operators.recommender.cooccurrence import (
+    CELL,
+    co_rating_terms,
+    cooccurrence,
+    mirrored,
+    on_diagonal,
+)
 from pairwell.operators.recommender.lists import top_lists
 from pairwell.operators.recommender.ratings import (
     LIKED_FROM,
@@ -20,9 +26,11 @@ from pairwell.operators.recommender.ratings import (
 )
 from pairwell.operators.recommender.scoring import (
     contributions,
+    pair_with_profiles,
     score_requests,
     sum_requests,
     weighted_mean,
+    with_cells,
 )
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
@@ -94,20 +102,21 @@ def ranking_quality(
     return per_user.agg(F.array(*map(report, cutoffs)).alias("rows")).select(F.inline("rows"))
 
 
-def leave_one_out_means(ratings: Pinned, model: Pinned) -> DataFrame:
+def leave_one_out_means(ratings: Pinned, cells: DataFrame) -> DataFrame:
     """Every rating with the ``mean`` that it would get if it alone were missing, or null.
 
-    Without the rating, each cell between its item and the user's other items is one smaller.
+    Without the rating, each of the model's ``cells`` between its item and the user's other items
+    is one smaller. The diagonal stays with weight 0, so that no rating is lost in the join.
     """
-    weight = F.when(F.col("via_item_id") != F.col("item_id"), F.col("n") - 1)
-    parts = contributions(ratings.frame, ratings, model)
-    return parts.groupBy(*PAIR, "pref").agg(_mean_pref(weight))
+    n = F.when(on_diagonal(), 0).otherwise(F.col("n") - 1)
+    model = pin(cells.withColumn("n", n).where(on_diagonal() | (F.col("n") > 0)))
+    return contributions(ratings.frame, ratings, model).groupBy(*PAIR, "pref").agg(_mean_pref())
 
 
-def leave_one_out_errors(ratings: Pinned, model: Pinned) -> DataFrame:
+def leave_one_out_errors(ratings: Pinned) -> DataFrame:
     """Per item, the error of the scores that ``leave_one_out_means`` leads to."""
     return (
-        leave_one_out_means(ratings, model)
+        leave_one_out_means(ratings, cooccurrence(ratings))
         .groupBy("item_id")
         .agg(F.count("*").alias("n_ratings"), *_error_measures(_score_error()))
     )
@@ -117,7 +126,8 @@ def backtest_by_quarter(log: DataFrame) -> DataFrame:
     """Per quarter, the error of a recommender that knows only the ratings before it.
 
     No model is built per quarter. One pass counts the users who completed each pair in each
-    quarter, and a rating is predicted from the counts of earlier quarters.
+    quarter. A rating completes the pairs that predict it, so it finds them under its own quarter,
+    together with the count of all quarters before.
     """
     earliest = F.min(F.struct("rated_at", (-F.col("pref")).alias("negated")))
     first = timed_rows(log).groupBy(*PAIR).agg(earliest.alias("first"))
@@ -128,18 +138,20 @@ def backtest_by_quarter(log: DataFrame) -> DataFrame:
             period_start("first.rated_at", "quarter").alias("quarter_start"),
         )
     )
+    so_far = F.sum("count").over(Window.partitionBy(*CELL).orderBy("quarter_start"))
     half = (
         co_rating_terms(ratings, "quarter_start")
-        .groupBy(*CELL, F.greatest("own", "other").alias("paired_in"))
-        .agg(F.sum("copies").alias("n"))
+        .groupBy(*CELL, F.greatest("own", "other").alias("quarter_start"))
+        .count()
+        .select(*CELL, "quarter_start", (so_far - F.col("count")).alias("n"))
+        .where(F.col("n") > 0)
     )
-    history = ratings.renamed(quarter_start="rated_in")
+    pairs = pair_with_profiles(ratings.frame, ratings.renamed(quarter_start="rated_in"))
+    earlier = pairs.where(F.col("rated_in") < F.col("quarter_start"))
     means = (
-        contributions(ratings.frame, history, pin(mirrored(half)))
-        .where(F.col("rated_in") < F.col("quarter_start"))
-        .where(F.col("paired_in") < F.col("quarter_start"))
+        with_cells(earlier, pin(mirrored(half)), also_on=["quarter_start"])
         .groupBy(*PAIR, "pref", "quarter_start")
-        .agg(_mean_pref(F.col("n")))
+        .agg(_mean_pref())
     )
     errors = means.groupBy("quarter_start").agg(*_error_measures(_score_error()))
     cases = ratings.frame.groupBy("quarter_start").agg(F.count("*").alias("n_cases"))
@@ -154,8 +166,8 @@ def _with_averages(pairs: DataFrame, ratings: Pinned) -> DataFrame:
     return pairs
 
 
-def _mean_pref(weight: Column) -> Column:
-    return F.try_divide(F.sum(weight * F.col("via_pref")), F.sum(weight)).alias("mean")
+def _mean_pref() -> Column:
+    return F.try_divide(F.sum(F.col("n") * F.col("via_pref")), F.sum("n")).alias("mean")
 
 
 def _score_error() -> Column:

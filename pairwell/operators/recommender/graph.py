@@ -5,9 +5,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.recommender.cooccurrence import CELL, mirrored
+from pairwell.operators.recommender.cooccurrence import CELL, mirrored, on_diagonal
 from pairwell.operators.recommender.ratings import PAIR
-from pairwell.scale.joins import lookup_join, edge_joiner
+from pairwell.scale.joins import lookup_join, repeated_lookup
 from pairwell.scale.pinning import Pinned, Rows, pin, pin_as_table
 
 # Iterations that are planned together before the lineage is cut.
@@ -36,28 +36,21 @@ def pagerank(model: Pinned, iterations: int, damping: float) -> DataFrame:
     """PageRank of the items, along co-occurrences in proportion to their counts.
 
     The graph is symmetric, so an item without edges also receives nothing. All such items have
-    the same rank, which follows a scalar recurrence and needs no pass over the data.
+    the same rank, ``base``, which follows a scalar recurrence and needs no pass over the data.
     """
-    is_edge = F.col("item_id") != F.col("other_id")
-    items = pin(
-        model.frame.groupBy("item_id").agg(F.sum(F.when(is_edge, F.col("n"))).alias("out")),
-        isolated=F.count_if(F.isnull("out")),
-    )
-    edges = lookup_join(model.frame.where(is_edge), items, ["item_id"])
-    edges = pin(edges.select(*CELL, (F.col("n") / F.col("out")).alias("share")))
-    along_edges = edge_joiner(edges, "item_id", "other_id", items.rows)
-
-    size = max(items.rows, 1)
-    base = 1 / size
-    ranks = items.frame.select("item_id", F.lit(base).alias("centrality"))
-    for step in range(1, iterations + 1):
-        base = (1 - damping + damping * items.metrics["isolated"] * base) / size
-        received = F.sum(F.col("centrality") * F.col("share"))
-        ranks = along_edges(ranks).groupBy("other_id").agg(base + damping * received)
-        ranks = ranks.toDF("item_id", "centrality")
-        if step % _STEPS_PER_CHECKPOINT == 0 and step < iterations:
-            ranks = pin(ranks).frame
-    return items.frame.join(ranks, "item_id", "left").drop("out").fillna(base, ["centrality"])
+    items, edges = _weighted_graph(model)
+    size, isolated = max(items.rows, 1), items.metrics["isolated"]
+    base = (1 - damping + damping * isolated * F.first("base")) / size
+    received = F.sum(F.col("centrality") * F.col("n") / F.greatest("degree", F.lit(1)))
+    step_sums = [base.alias("base"), (base + damping * received).alias("centrality")]
+    ranks = items.frame.select("item_id", F.lit(1 / size), F.lit(1 / size))
+    with repeated_lookup(edges, "item_id", "other_id", items.rows, words_per_source=2) as along:
+        for step in range(1, iterations + 1):
+            ranks = along(ranks.toDF("item_id", "base", "centrality"))
+            ranks = ranks.groupBy("other_id").agg(*step_sums)
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+                ranks = pin(ranks).frame
+    return ranks.toDF("item_id", "base", "centrality").drop("base")
 
 
 def dense_core(ratings: Pinned, min_ratings: int) -> DataFrame:
@@ -84,50 +77,52 @@ def communities(model: Pinned, max_sweeps: int = 12, settled_share: float = 0.01
     items want to move. ``community_id`` is the smallest item of a community, and ``inside_share``
     the part of an item's co-occurrences that lies within it.
     """
-    # The diagonal stays with weight 0, so that an item's own community is always among its options.
-    weight = F.when(F.col("item_id") != F.col("other_id"), F.col("n")).otherwise(0)
-    edges = model.narrowed(lambda cells: cells.withColumn("n", weight))
-    degrees = edges.frame.groupBy("item_id").agg(F.sum("n").alias("degree"))
-    state = pin(degrees.withColumn("label", F.col("item_id")), total=F.sum("degree"))
-    total = max(state.metrics["total"] or 0, 1)
-    from_neighbours = edge_joiner(edges, "other_id", "item_id", state.rows, values_per_source=3)
-
-    def ties(members: DataFrame) -> DataFrame:
-        """Per item and nearby community, their link ``weight`` and the community's ``volume``."""
-        volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-        members = lookup_join(members.select("item_id", "label"), volumes, ["label"])
-        neighbours = from_neighbours(members.withColumnRenamed("item_id", "other_id"))
-        return neighbours.groupBy("item_id", "label", "volume").agg(F.sum("n").alias("weight"))
-
-    degree, is_home = F.col("degree"), F.col("label") == F.col("home")
+    items, edges = _weighted_graph(model)
+    total = items.metrics["total"] or 1
+    degree, label, is_home = F.col("degree"), F.col("label"), F.col("is_home")
     others = F.col("volume") - F.when(is_home, degree).otherwise(0)
     gain = F.col("weight") - degree * (others / total)
-    for sweep in range(max_sweeps):
-        homes = state.renamed(label="home")
-        options = lookup_join(ties(state.frame), homes, ["item_id"])
-        best = options.groupBy("item_id", "degree", "home").agg(
-            F.max(F.struct(gain, is_home, "label"))["label"].alias("best")
-        )
-        rests = F.pmod(F.xxhash64("item_id", F.lit(sweep)), 4) == 0
-        state = pin_as_table(
-            best.select(
-                "item_id",
-                "degree",
-                F.when(rests, F.col("home")).otherwise(F.col("best")).alias("label"),
-                (F.col("best") != F.col("home")).alias("restless"),
-            ),
-            restless=F.count_if("restless"),
-        )
-        if state.metrics["restless"] <= settled_share * state.rows:
-            break
-
-    names = state.frame.groupBy("label").agg(
+    ties = [F.sum("n").alias("weight"), F.bool_or(on_diagonal()).alias("is_home")]
+    choice = [
+        F.max(F.struct(gain, is_home, label))["label"].alias("best"),
+        F.max(F.when(is_home, label)).alias("home"),
+        F.max(F.when(is_home, F.try_divide("weight", degree))).alias("inside_share"),
+    ]
+    restless = F.count_if(F.col("best") != F.col("home"))
+
+    members = items.frame.withColumn("label", F.col("item_id"))
+    with repeated_lookup(edges, "other_id", "item_id", items.rows, words_per_source=2) as along:
+        for sweep in range(max_sweeps + 1):
+            volumes = items.reduced_to(members.groupBy("label").agg(F.sum(degree).alias("volume")))
+            placed = lookup_join(members.drop("degree"), volumes, ["label"])
+            near = along(placed.withColumnRenamed("item_id", "other_id"))
+            options = near.groupBy("item_id", "degree", "label", "volume").agg(*ties)
+            choices = pin_as_table(options.groupBy("item_id", "degree").agg(*choice), n=restless)
+            if choices.metrics["n"] <= settled_share * items.rows:
+                break
+            rests = F.pmod(F.xxhash64("item_id", F.lit(sweep)), 4) == 0
+            moved = F.when(rests, F.col("home")).otherwise(F.col("best"))
+            members = choices.frame.select("item_id", "degree", moved.alias("label"))
+
+    names = choices.frame.groupBy("home").agg(
         F.min("item_id").alias("community_id"), F.count("*").alias("n_items")
     )
-    inside = ties(state.frame).join(state.frame, ["item_id", "label"])
-    return lookup_join(inside, names, ["label"]).select(
-        "item_id", "community_id", "n_items", F.try_divide("weight", "degree").alias("inside_share")
+    named = lookup_join(choices, names, ["home"])
+    return named.select("item_id", "community_id", "n_items", "inside_share")
+
+
+def _weighted_graph(model: Pinned) -> tuple[Pinned, Pinned]:
+    """The items with their ``degree``, and the cells with the degree of their ``item_id``.
+
+    The diagonal stays with weight 0, so that every item is among its own neighbours.
+    """
+    cells = model.frame.withColumn("n", F.when(on_diagonal(), 0).otherwise(F.col("n")))
+    items = pin(
+        cells.groupBy("item_id").agg(F.sum("n").alias("degree")),
+        total=F.sum("degree"),
+        isolated=F.count_if(F.col("degree") == 0),
     )
+    return items, pin(lookup_join(model.reduced_to(cells), items, ["item_id"]))
 
 
 def _connected_labels(links: DataFrame) -> DataFrame:
@@ -137,7 +132,7 @@ def _connected_labels(links: DataFrame) -> DataFrame:
     folds stars at once; a fresh random order every other step shrinks long chains by a constant
     factor, so the number of steps is logarithmic.
     """
-    is_edge = F.col("item_id") != F.col("other_id")
+    is_edge = ~on_diagonal()
     labels = links.select("item_id", F.col("item_id").alias("label")).distinct()
     edges = pin(links.where(is_edge))
     for step in count():

@@ -1,12 +1,11 @@
 """Ranked lists made from scores: per user, per item, filled up, explained and summarised."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.recommender.ratings import PAIR, item_raters, ratings_of
-from pairwell.operators.recommender.scoring import contributions, score_unrated
+from pairwell.operators.recommender.scoring import contributions, shortlist_unrated
 from pairwell.scale.joins import lookup_join
-from pairwell.scale.limits import task_count
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group, with_running_total
 
@@ -15,31 +14,14 @@ LIST_SIZE = 10
 
 def top_lists(profiles: Pinned, model: Pinned, size: int = LIST_SIZE) -> DataFrame:
     """Each user's best unrated items, by score, then weight, then the smaller id."""
-    best = top_per_group(score_unrated(profiles, model), ["user_id"], _best_first("item_id"), size)
-    return best.select("user_id", "place", "item_id", "score", "weight")
+    return _ranked(shortlist_unrated(profiles, model, "user_id", size), "user_id", "item_id", size)
 
 
 def top_audiences(ratings: Pinned, model: Pinned, size: int) -> DataFrame:
-    """Each item's best-scoring users, with the number of all its candidates.
-
-    Nearly every user is a candidate for a popular item, so the candidates are first counted and
-    cut down in salted lanes.
-    """
-    order = _best_first("user_id")
-    lanes = task_count(ratings.spark, ratings.rows)
-    scores = score_unrated(ratings, model).withColumn("lane", F.pmod(F.hash("user_id"), lanes))
-    lane = Window.partitionBy("item_id", "lane").orderBy(*order)
-    whole_lane = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    finalists = scores.withColumns(
-        {"in_lane": F.row_number().over(lane), "lane_size": F.count("*").over(whole_lane)}
-    ).where(F.col("in_lane") <= size)
-    once_per_lane = F.when(F.col("in_lane") == 1, F.col("lane_size"))
-    counted = finalists.withColumn(
-        "n_candidates", F.sum(once_per_lane).over(Window.partitionBy("item_id"))
-    )
-    return top_per_group(counted, ["item_id"], order, size).select(
-        "item_id", "place", "user_id", "score", "weight", "n_candidates"
-    )
+    """Each item's best-scoring users, with the number of all its candidates."""
+    finalists = pin(shortlist_unrated(ratings, model, "item_id", size)).frame
+    counts = finalists.groupBy("item_id").agg(F.sum("candidates").alias("n_candidates"))
+    return _ranked(finalists, "item_id", "user_id", size).join(counts, "item_id")
 
 
 def explain_lists(lists: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
@@ -123,5 +105,6 @@ def list_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _best_first(tie_breaker: str) -> list[Column]:
-    return [F.desc("score"), F.desc("weight"), F.asc(tie_breaker)]
+def _ranked(scores: DataFrame, owner: str, entry: str, size: int) -> DataFrame:
+    best = top_per_group(scores, [owner], [F.desc("score"), F.desc("weight"), entry], size)
+    return best.select(owner, "place", entry, "score", F.col("weight").cast("bigint"))

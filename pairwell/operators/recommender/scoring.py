@@ -1,25 +1,28 @@
 """Scores: the mean of a user's prefs, weighted by how often each item co-occurs with the target."""
 
-import math
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.ratings import half_star
+from pairwell.functions.ratings import TIE_TOLERANCE, half_star
 from pairwell.operators.recommender.cooccurrence import (
     CELL,
     co_rating_terms,
     cooccurrence_with_repeats,
     fit_model,
     mirrored,
+    on_diagonal,
 )
 from pairwell.operators.recommender.ratings import PAIR, deduplicate, kept_ratings
-from pairwell.scale.joins import fan_out_join, lookup_join
-from pairwell.scale.limits import BROADCAST_BYTES, task_count
-from pairwell.scale.pinning import Pinned, Rows, pin
+from pairwell.operators.recommender.tile_sums import Shortlist
+from pairwell.operators.recommender.tiles import sum_in_tiles
+from pairwell.scale.joins import fan_out_join, tiered_lookup_join
+from pairwell.scale.limits import task_count
+from pairwell.scale.pinning import Pinned, pin
 
-_BANDS_PER_DOUBLING = 8
+# About how many ratings a request meets, for choosing a number of tasks.
+_RATINGS_PER_REQUEST = 4
 
 
 def recommend(log: DataFrame, count_repeats: bool = False) -> DataFrame:
@@ -41,50 +44,66 @@ def weighted_mean() -> Column:
     return F.try_divide("weighted_sum", "weight")
 
 
+def score_all(profiles: Pinned, model: Pinned) -> DataFrame:
+    """``(user_id, item_id, weighted_sum, weight, score)`` for every item that a profile reaches."""
+    return sum_in_tiles(profiles, model).select(
+        *PAIR,
+        "weighted_sum",
+        F.col("weight").cast("bigint"),
+        half_star(weighted_mean()).alias("score"),
+    )
+
+
 def score_unrated(profiles: Pinned, model: Pinned) -> DataFrame:
-    """``(user_id, item_id, weighted_sum, weight, score)`` for all reachable unrated items."""
-    unrated = sum_all_items(profiles, model).where(~F.col("rated"))
-    return unrated.drop("rated").withColumn("score", half_star(weighted_mean()))
+    """The rows of ``score_all`` for the items that the user has not rated."""
+    return score_all(profiles, _hiding_rated(model))
 
 
-def sum_all_items(profiles: Pinned, model: Pinned) -> DataFrame:
-    """``(user_id, item_id, weighted_sum, weight, rated)`` for every item that a profile reaches.
+def shortlist_unrated(profiles: Pinned, model: Pinned, per: str, size: int) -> DataFrame:
+    """A few rows of ``score_unrated``, among which are the best ``size`` of each ``per`` column.
 
-    There are far more products of a rating and a cell than there are ratings or sums, so they are
-    kept out of shuffles where possible: cells are broadcast to profiles that are partitioned by
-    user, and summed in place. Only a part of the model that is too large for that is joined.
+    Best means by score and then by ``weight``, which is a double here. Summing ``candidates`` by
+    ``per`` gives the number of all rows.
     """
-    tasks = task_count(profiles.spark, profiles.rows * math.sqrt(model.rows) / 2)
-    (rated, cells), *rest = _parts(profiles, model)
-    # A user meets each broadcast cell once at most, so even the most active one fits in a task.
-    # Sorting keeps the sums that are being added to close together in memory.
-    by_user = rated.frame.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-    sums = _summed(_terms(fan_out_join(by_user, cells, ["via_item_id"])))
-    for rated, cells in rest:
-        sums = _summed(sums.unionByName(_terms(fan_out_join(rated, cells, ["via_item_id"]))))
-    return sums
+    sums = sum_in_tiles(profiles, _hiding_rated(model), Shortlist(per, size, TIE_TOLERANCE))
+    return sums.withColumn("score", half_star(weighted_mean()))
+
+
+def pair_with_profiles(requests: DataFrame, profiles: Pinned) -> DataFrame:
+    """Each request ``(user_id, item_id)`` once per rating ``(via_item_id, via_pref)`` of its user."""
+    tasks = task_count(profiles.spark, _RATINGS_PER_REQUEST * profiles.rows)
+    rated = profiles.renamed(item_id="via_item_id", pref="via_pref")
+    # Beside a broadcast, all rows of a request stay in one task and are summed without a shuffle.
+    asked = requests.repartition(tasks, *PAIR) if rated.fits_broadcast else requests
+    return fan_out_join(asked, rated, ["user_id"])
+
+
+def with_cells(pairs: DataFrame, model: Pinned, also_on: Sequence[str] = ()) -> DataFrame:
+    """Add the model's cell from ``via_item_id`` to ``item_id``; rows without one are dropped."""
+    cells = model.renamed(item_id="via_item_id", other_id="item_id")
+    return tiered_lookup_join(pairs, cells, ["via_item_id", "item_id", *also_on], demand="n")
 
 
 def contributions(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
     """Each request ``(user_id, item_id)`` once per rated item that co-occurs with it.
 
-    The rows gain ``via_item_id`` and ``via_pref`` from the profile and the model's other columns.
     The work follows the number of requests, not the size of the catalogue.
     """
-    parts = _parts(profiles, model)
-    asked: Rows = requests.repartition(task_count(profiles.spark, profiles.rows), *PAIR)
-    if len(parts) > 1:
-        asked = pin(asked)
-    found = [
-        lookup_join(fan_out_join(asked, rated, ["user_id"]), cells, ["via_item_id", "item_id"])
-        for rated, cells in parts
-    ]
-    return reduce(DataFrame.unionByName, found)
+    return with_cells(pair_with_profiles(requests, profiles), model)
 
 
 def sum_requests(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
-    """The rows of ``sum_all_items`` for the requested pairs only."""
-    return _summed(_terms(contributions(requests.select(*PAIR), profiles, model)))
+    """``(user_id, item_id, weighted_sum, weight, rated)`` for the requests that have weight."""
+    return (
+        contributions(requests.select(*PAIR), profiles, model)
+        .groupBy(*PAIR)
+        .agg(
+            F.sum(F.col("n") * F.col("via_pref")).alias("weighted_sum"),
+            F.sum("n").alias("weight"),
+            # An item reaches itself through the diagonal, which marks it as rated without a join.
+            F.bool_or(F.col("item_id") == F.col("via_item_id")).alias("rated"),
+        )
+    )
 
 
 def score_requests(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
@@ -96,71 +115,28 @@ def score_requests(requests: DataFrame, profiles: Pinned, model: Pinned) -> Data
 
 def slope_one(requests: DataFrame, ratings: Pinned) -> DataFrame:
     """Weighted Slope One: each pref is shifted by how much higher co-raters put the target."""
-    gain = F.col("copies") * (F.col("other") - F.col("own"))
-    half = co_rating_terms(ratings, "pref").groupBy(*CELL)
-    half = half.agg(F.sum("copies").alias("n"), F.sum(gain).alias("gain"))
+    half = (
+        co_rating_terms(ratings, "pref", diagonal=True)
+        .groupBy(*CELL)
+        .agg(F.count("*").alias("n"), F.sum(F.col("other") - F.col("own")).alias("gain"))
+    )
     sign = F.when(F.col("item_id") < F.col("other_id"), 1).otherwise(-1)
     model = pin(mirrored(half).withColumn("gain", sign * F.col("gain")))
-    unrated = requests.join(ratings.frame, PAIR, "left_anti")
     shifted = F.sum(F.col("n") * F.col("via_pref") + F.col("gain"))
     return (
-        contributions(unrated, ratings, model)
+        contributions(requests, ratings, model)
         .groupBy(*PAIR)
-        .agg(F.sum("n").alias("weight"), (shifted / F.sum("n")).alias("prediction"))
-    )
-
-
-def _terms(products: DataFrame) -> DataFrame:
-    """An item reaches itself through the diagonal, which marks it as rated without a join."""
-    return products.select(
-        *PAIR,
-        (F.col("n") * F.col("via_pref")).alias("weighted_sum"),
-        F.col("n").alias("weight"),
-        (F.col("item_id") == F.col("via_item_id")).alias("rated"),
-    )
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    return terms.groupBy(*PAIR).agg(
-        F.sum("weighted_sum").alias("weighted_sum"),
-        F.sum("weight").alias("weight"),
-        F.max("rated").alias("rated"),
+        .agg(
+            F.sum("n").alias("weight"),
+            (shifted / F.sum("n")).alias("prediction"),
+            F.bool_or(F.col("item_id") == F.col("via_item_id")).alias("rated"),
+        )
+        .where(~F.col("rated"))
+        .drop("rated")
     )
 
 
-def _parts(profiles: Pinned, model: Pinned) -> list[tuple[Pinned, Pinned]]:
-    """Ratings and the model's rows for them, divided by the rated item, ``via_item_id``.
-
-    The first part has the most rated items, as many as fit a broadcast. It takes the hot keys and
-    most of the products. A second part follows if there are further items.
-    """
-    rated = profiles.renamed(item_id="via_item_id", pref="via_pref")
-    cells = model.renamed(item_id="via_item_id", other_id="item_id")
-    if cells.fits_broadcast and rated.fits_broadcast:
-        return [(rated, cells)]
-    popular, covers_all = _popular_items(rated.frame, cells)
-
-    def part(table: Pinned, how: str) -> Pinned:
-        return table.narrowed(lambda rows: rows.join(F.broadcast(popular), "via_item_id", how))
-
-    parts = [(part(rated, "left_semi"), pin(part(cells, "left_semi").frame))]
-    if not covers_all:
-        parts.append((part(rated, "left_anti"), part(cells, "left_anti")))
-    return parts
-
-
-def _popular_items(rated: DataFrame, cells: Pinned) -> tuple[DataFrame, bool]:
-    """The most rated items whose rows fit a broadcast together, and whether those are all."""
-    band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.count("*")))
-    usage = rated.groupBy("via_item_id").agg(band.alias("band"))
-    items = pin(usage.join(cells.frame.groupBy("via_item_id").count(), "via_item_id")).frame
-    # Counts have 63 bits, so there are about 500 bands at most.
-    bands = items.groupBy("band").agg(F.sum("count")).collect()
-    room = BROADCAST_BYTES.of(cells.spark) * cells.rows // max(cells.bytes, 1)
-    chosen = []
-    for number, size in sorted(bands, reverse=True):
-        if size <= room:
-            chosen.append(number)
-            room -= size
-    popular = items.where(F.col("band").isin(chosen)).select("via_item_id")
-    return pin(popular).frame, len(chosen) == len(bands)
+def _hiding_rated(model: Pinned) -> Pinned:
+    """A rated item reaches itself through the diagonal, where a NaN takes its sum out."""
+    n = F.when(on_diagonal(), float("nan")).otherwise(F.col("n"))
+    return model.reduced_to(model.frame.withColumn("n", n))

@@ -56,13 +56,10 @@ def pref_correlations(ratings: Pinned, min_raters: int) -> DataFrame:
     centres = ratings.frame.groupBy("item_id").agg(middle.alias("mid"))
     centred = lookup_join(ratings, centres, ["item_id"])
     centred = centred.select("user_id", "item_id", (F.col("pref") - F.col("mid")).alias("pref"))
-    own, other, n = F.col("own"), F.col("other"), F.sum("copies")
-
-    def total(value: Column) -> Column:
-        return F.sum(F.col("copies") * value)
+    own, other, n = F.col("own"), F.col("other"), F.count("*")
 
     def co_moment(first: Column, second: Column) -> Column:
-        return total(first * second) - total(first) * total(second) / n
+        return F.sum(first * second) - F.sum(first) * F.sum(second) / n
 
     spread = F.sqrt(co_moment(own, own) * co_moment(other, other))
     ratio = F.try_divide(co_moment(own, other), spread)

@@ -55,7 +55,7 @@ def estimate_cosines(ratings: Pinned, min_cosine: float, sketch_size: int = 4000
     sample = pin(entries.where(draw < sketch_size * F.pow("unit", 2)))
     own, other = F.col("own"), F.col("other")
     chance = F.least(F.lit(1.0), sketch_size * F.least(own * own, other * other))
-    estimate = F.least(F.lit(1.0), F.sum(F.col("copies") * own * other / chance))
+    estimate = F.least(F.lit(1.0), F.sum(own * other / chance))
     cosines = co_rating_terms(sample, "unit").groupBy(*CELL).agg(estimate.alias("est_cosine"))
     return cosines.where(F.col("est_cosine") >= min_cosine)
 
@@ -106,7 +106,7 @@ def _proposals(entries: Pinned, sets: int, min_jaccard: float) -> DataFrame:
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
     )
-    terms = group_pair_terms(buckets.frame, "bucket", F.struct("size", "set_id"))
+    terms = group_pair_terms(buckets, "bucket", F.struct("size", "set_id"))
     comparable = terms.where(F.col("low.size") / F.col("high.size") >= min_jaccard)
     return comparable.select("low.set_id", F.col("high.set_id").alias("other_set_id")).distinct()
 

@@ -82,7 +82,7 @@ FROM cutoffs LEFT JOIN per_user USING (cutoff) GROUP BY cutoff
 
 def leave_one_out_error(spark: SparkSession, tables: str) -> DataFrame:
     """Find the films that are predicted worst when each rating in turn is left out."""
-    return evaluation.leave_one_out_errors(*inputs.ratings_and_model(spark, tables))
+    return evaluation.leave_one_out_errors(inputs.ratings(spark, tables))
 
 
 LEAVE_ONE_OUT_ERROR_SQL = f"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwell.operators.learning.biases import extent_of, fit_biases
+from pairwell.operators.learning.alternating import extent_of
+from pairwell.operators.learning.biases import fit_biases
 from pairwell.operators.learning.blend import blend
 from pairwell.operators.learning.embeddings import embed_items
 from pairwell.operators.learning.factors import fit_factors

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.operators.itemsets.mining import frequent_itemsets
+from pairwell.operators.itemsets.resuming import mine_resumably
 from pairwell.operators.itemsets.support import Support
-from pairwell.operators.itemsets.upkeep import append_baskets, itemset_table, mine_resumably
+from pairwell.operators.itemsets.upkeep import append_baskets, itemset_table
 from pairwell.operators.recommender import changes
 from pairwell.operators.recommender.cooccurrence import fit_model
 from pairwell.operators.recommender.lists import list_differences, top_lists
@@ -118,9 +119,9 @@ def frequent_itemsets_resume(
 ) -> DataFrame:
     """Mine the transactions in two runs, the second continuing from the levels of the first."""
     output = output or fresh_folder(spark, "itemset-levels")
-    transactions = inputs.transactions(spark, tables)
-    mine_resumably(transactions, output, support, first_run_size)
-    return mine_resumably(transactions, output, support)
+    lines = read_table(spark, tables, "transaction_lines")
+    mine_resumably(lines, output, support, first_run_size)
+    return mine_resumably(lines, output, support)
 
 
 FREQUENT_ITEMSETS_RESUME_SQL = f"""

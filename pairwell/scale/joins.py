@@ -1,20 +1,18 @@
 """Equi-joins that broadcast only what was measured to be small and salt hot keys otherwise."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.scale.limits import BROADCAST_BYTES, ROWS_PER_TASK, task_count
-from pairwell.scale.pinning import Pinned, Rows, frame_of, pin, pinned
-
-# How often a key that fills one task is expected in the sample that looks for hot keys.
-_SAMPLED_PER_TASK = 100
-_GRID = ["_grid_row", "_grid_column"]
+from pairwell.scale.limits import BROADCAST_BYTES, task_count
+from pairwell.scale.pinning import WORD_BYTES, Pinned, Rows, frame_of, pin, pinned
+from pairwell.scale.salting import Salting
 
 
 def lookup_join(rows: Rows, lookup: Rows, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a table that has one row or a few per key, however unevenly ``rows`` use them.
+    """Join with a table that has one row per key, however unevenly ``rows`` use the keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -22,7 +20,27 @@ def lookup_join(rows: Rows, lookup: Rows, keys: Sequence[str], how: str = "inner
     if lookup.fits_broadcast:
         return frame_of(rows).join(F.broadcast(lookup.frame), list(keys), how)
     rows = pinned(rows)
-    return _Salting.for_lookups(rows, keys).join(rows, lookup.frame, how)
+    salting = Salting.for_lookups(rows, keys)
+    return salting.join(salting.place_left(rows), lookup.frame, how)
+
+
+def tiered_lookup_join(
+    rows: DataFrame, lookup: Pinned, keys: Sequence[str], demand: str
+) -> DataFrame:
+    """An inner ``lookup_join`` with a table whose count ``demand`` foretells how much a row is used.
+
+    If the table is too large to broadcast, its busiest rows still are, and only what does not find
+    its partner among them is shuffled.
+    """
+    if lookup.fits_broadcast:
+        return lookup_join(rows, lookup, keys)
+    room = lookup.rows * BROADCAST_BYTES.of(lookup.spark) / lookup.bytes
+    # Fewer than ``room`` rows can each have more than that share of the demand.
+    is_busy = F.col(demand) * room > lookup.frame.agg(F.sum(demand)).first()[0]
+    busy = pin(lookup.frame.where(is_busy))
+    others = lookup_join(rows, busy, keys, "left_anti")
+    shuffled = lookup_join(others, lookup.where(~is_busy), keys)
+    return lookup_join(rows, busy, keys).unionByName(shuffled)
 
 
 def fan_out_join(left: Rows, right: Rows, keys: Sequence[str]) -> DataFrame:
@@ -31,80 +49,39 @@ def fan_out_join(left: Rows, right: Rows, keys: Sequence[str]) -> DataFrame:
     if right.fits_broadcast:
         return frame_of(left).join(F.broadcast(right.frame), list(keys))
     left = pinned(left)
-    left_counts, right_counts = (
-        side.frame.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
-        for side, name in ((left, "left_rows"), (right, "right_rows"))
-    )
-    counts = left_counts.join(right_counts, list(keys), "full")
-    salting = _Salting(counts.fillna(1, ["left_rows", "right_rows"]), keys)
-    return salting.join(left, right.frame, "inner")
-
-
-def edge_joiner(
-    edges: Pinned, source: str, target: str, sources: int, values_per_source: int = 1
-) -> Callable[[DataFrame], DataFrame]:
-    """Prepare the lookup of an iterative job, which sums values of ``source`` per ``target``.
-
-    The returned function joins the edges with a table of at most ``sources`` rows, one per source,
-    of ``values_per_source`` numbers each. Sizes and hot keys are looked at once, not per iteration.
-    """
-    if 8 * sources * (values_per_source + 2) <= BROADCAST_BYTES.of(edges.spark):
-        # A target has at most one edge per source, so none is too large for a task, and the sums
-        # need no further shuffle.
-        by_target = edges.frame.repartition(task_count(edges.spark, edges.rows), target)
-        return lambda values: by_target.join(F.broadcast(values), source)
-    salting = _Salting.for_lookups(edges, [source])
-    return lambda values: salting.join(edges, values, "inner")
+    salting = Salting.for_fan_out(left, right, keys)
+    return salting.join(salting.place_left(left), right.frame)
 
 
-class _Salting:
-    """Cuts the output of each hot key into a grid whose cells are joined in different tasks.
+@contextmanager
+def repeated_lookup(
+    edges: Pinned, source: str, target: str, sources: int, words_per_source: int = 1
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """The join of an iterative job, which again and again sums values of ``source`` per ``target``.
 
-    A left row goes to every cell of one grid row and a right row to every cell of one grid column,
-    so any two meet exactly once. A key is hot if its output exceeds one task's share of the whole;
-    hence there are fewer hot keys than tasks, and their list can be broadcast.
+    Gives a function that joins the edges with a table of at most ``sources`` rows, one per source,
+    of ``words_per_source`` numbers each. The edges are partitioned once and cached until the block
+    ends, so an iteration moves only the values. Pin the result before leaving the block.
     """
-
-    def __init__(self, counts: DataFrame, keys: Sequence[str]):
-        left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
-        output = left_rows * right_rows
-        load = pin(counts, total=F.sum(output), peak=F.max(output))
-        total = load.metrics["total"] or 0
-        self._keys = list(keys)
-        self._tasks = task_count(load.spark, total)
-        share = max(total / self._tasks, ROWS_PER_TASK.of(load.spark))
-        self._hot = None
-        if (load.metrics["peak"] or 0) > share:
-            cells = F.ceil(output / share)
-            # Square cells copy the fewest rows.
-            columns = F.least(cells, right_rows, F.ceil(F.sqrt(cells * right_rows / left_rows)))
-            grids = load.frame.where(output > share).select(
-                F.struct(*keys), F.ceil(cells / columns), columns.cast("bigint")
-            )
-            self._hot = pin(grids.toDF("_hot_key", *_GRID)).frame
-
-    @classmethod
-    def for_lookups(cls, rows: Pinned, keys: Sequence[str]) -> "_Salting":
-        """With one partner per row, a sample of the keys is enough to tell the hot ones."""
-        fraction = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK.of(rows.spark))
-        sample = rows.frame.select(*keys).sample(fraction, seed=0)
-        sizes = (F.count("*") / fraction).alias("left_rows"), F.lit(1).alias("right_rows")
-        return cls(sample.groupBy(*keys).agg(*sizes), keys)
-
-    def join(self, left: Pinned, right: DataFrame, how: str) -> DataFrame:
-        """Join on the keys and, for hot ones, on the cell of their grid."""
-        rows, keys = left.frame, self._keys
-        if self._hot is not None:
-            rows, right = self._salted(rows, *_GRID), self._salted(right, *reversed(_GRID))
-            keys = [*keys, *_GRID]
-        right = right.repartition(self._tasks, *keys).hint("merge")
-        return rows.repartition(self._tasks, *keys).join(right, keys, how).drop(*_GRID)
-
-    def _salted(self, rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
-        """A row is placed by its position in its checkpoint, which a retried task finds again."""
-        numbered = rows.withColumn("_position", F.monotonically_increasing_id())
-        same_key = [F.col(key).eqNullSafe(F.col("_hot_key")[key]) for key in self._keys]
-        grids = numbered.join(F.broadcast(self._hot), same_key, "left").fillna(1, _GRID)
-        chosen = F.pmod(F.xxhash64("_position"), F.col(one_of))
-        every = F.explode(F.sequence(F.lit(0), F.col(all_of) - 1))
-        return grids.select(*rows.columns, chosen.alias(one_of), every.alias(all_of))
+    if sources * (words_per_source + 2) * WORD_BYTES <= BROADCAST_BYTES.of(edges.spark):
+        # A target has at most one edge per source, so none is too large for a task, and the sums
+        # need no further shuffle.
+        by_target = edges.frame.repartition(task_count(edges.spark, edges.rows), target)
+        with _cached(by_target):
+            yield lambda values: by_target.join(F.broadcast(values), source)
+    else:
+        salting = Salting.for_lookups(edges, [source])
+        by_source = salting.place_left(edges)
+        with _cached(by_source):
+            yield lambda values: salting.join(by_source, values)
+
+
+@contextmanager
+def _cached(frame: DataFrame) -> Iterator[None]:
+    frame.persist()
+    try:
+        # Spark relies on the partitioning of a cache only once the cache is filled.
+        frame.write.format("noop").mode("append").save()
+        yield
+    finally:
+        frame.unpersist()

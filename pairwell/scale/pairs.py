@@ -1,9 +1,9 @@
 """Sums over the pairs of members that share a group: a sparse matrix product, done in tiles.
 
-A self-join would give all the work of a large group to one task. Here a group is cut into blocks
-of about ``BLOCK_SIZE`` members, and two blocks make a tile. Equal tiles are merged, the rest are
-dealt out evenly, and each task folds its tiles straight into partial sums. Only those sums are
-shuffled, never the pairs of a group.
+A self-join would give all the work of a large group to one task. Here a large group is cut into
+blocks of about ``BLOCK_SIZE`` members. A tile is one block, ``left``, or two, ``left`` and
+``right``. Tiles are dealt out evenly, and each task folds its tiles straight into partial sums.
+Only those sums are shuffled, never the pairs of a group.
 """
 
 from collections.abc import Sequence
@@ -16,96 +16,104 @@ from pairwell.scale.joins import lookup_join
 from pairwell.scale.limits import BLOCK_SIZE, task_count
 from pairwell.scale.pinning import Pinned, pin
 
+# How many members of a full block are expected in the sample that looks for large groups.
+_SAMPLED_PER_BLOCK = 32
 
-def group_pair_terms(
-    rows: DataFrame, group: str, member: Column, diagonal: bool = False
-) -> DataFrame:
-    """The terms ``(low, high, copies)`` for groups given as rows; aggregate them right away.
 
-    ``low < high`` are two members and ``copies`` is the number of groups that the term stands for.
-    With ``diagonal`` a member is also paired with itself. Members must be distinct within a group,
-    and ``rows`` is read more than once.
-    """
-    spark = rows.sparkSession
-    block_size = BLOCK_SIZE.of(spark)
-    members = rows.select(group, member.alias("member"))
-    size = F.col("count")
-    sizes = pin(members.groupBy(group).count(), **_size_metrics(size))
-    if sizes.metrics["largest"] > block_size:
-        large = sizes.frame.where(size > block_size)
-        large = large.select(group, F.ceil(size / block_size).alias("blocks"))
-        members = lookup_join(members, large, [group], "left").fillna(1, ["blocks"])
-    else:
-        members = members.withColumn("blocks", F.lit(1))
+def group_pair_terms(rows: Pinned, group: str, member: Column, diagonal: bool = False) -> DataFrame:
+    """The terms ``(low, high)`` for groups given as rows; aggregate them right away.
 
-    own, other = F.col("own"), F.col("other")
-    placed = members.select(
-        group,
-        "member",
-        F.pmod(F.xxhash64("member"), F.col("blocks")).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
-    tiles = placed.groupBy(
-        group, F.least(own, other), F.greatest(own, other), (own == other).alias("one_block")
-    ).agg(
-        F.sort_array(F.collect_list(F.when(own <= other, F.col("member")))).alias("left"),
-        F.sort_array(F.collect_list(F.when(own > other, F.col("member")))).alias("right"),
+    ``low < high`` are two members of one group, in which no member may repeat. With ``diagonal`` a
+    member is also paired with itself.
+    """
+    block_size = BLOCK_SIZE.of(rows.spark)
+    # Any cut into blocks gives the same terms, so estimated sizes are good enough.
+    fraction = min(1.0, _SAMPLED_PER_BLOCK / block_size)
+    sampled = F.col("count")
+    sizes = pin(
+        rows.frame.sample(fraction, seed=0).groupBy(group).count(),
+        largest=F.max(sampled) / fraction,
+        pairs=F.sum(sampled * (sampled - 1.0)) / (2 * fraction**2),
     )
-    merged = tiles.groupBy("one_block", "left", "right").agg(F.count("*").alias("copies"))
-    return _tile_terms(merged.repartition(task_count(spark, sizes.metrics["pairs"])), [], diagonal)
+    tasks = task_count(rows.spark, rows.rows + (sizes.metrics["pairs"] or 0))
+    members = rows.reduced_to(rows.frame.select(group, member.alias("member")))
+    if (sizes.metrics["largest"] or 0) > block_size:
+        blocks = F.ceil(sampled / (fraction * block_size))
+        large = sizes.frame.where(blocks > 1).select(group, blocks.alias("blocks"))
+        tiles = _hashed_tiles(lookup_join(members, large, [group], "left"), group, tasks)
+    else:
+        groups = members.frame.repartition(tasks, group).groupBy(group)
+        tiles = groups.agg(_block(F.col("member")).alias("left"), F.lit(None).alias("right"))
+    return _tile_terms(tiles.select("left", "right"), diagonal)
 
 
 def merge_equal_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> Pinned:
-    """One row ``(*by, items, copies, basket)`` per distinct sorted array; ``basket`` numbers it."""
+    """One row ``(*by, items, copies, basket)`` per distinct sorted array; ``basket`` numbers it.
+
+    The metrics give the size of the ``largest`` array and the number of ``pairs`` in all.
+    """
     merged = baskets.groupBy(*by, "items").agg(F.count("*").alias("copies"))
-    numbered = merged.withColumn("basket", F.monotonically_increasing_id())
-    return pin(numbered, **_size_metrics(F.size("items")))
+    return pin(
+        merged.withColumn("basket", F.monotonically_increasing_id()),
+        largest=F.expr("coalesce(max(size(items)), 0)"),
+        pairs=F.expr("coalesce(sum(pow(size(items), 2) / 2), 0)"),
+    )
 
 
 def basket_pair_counts(baskets: Pinned, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, low, high, freq)`` for the pairs in the result of ``merge_equal_baskets``."""
-    block_size = BLOCK_SIZE.of(baskets.spark)
-    work = baskets.metrics["pairs"]
+    block_size, work = BLOCK_SIZE.of(baskets.spark), baskets.metrics["pairs"]
     is_long = F.size("items") > block_size
-    tiles = _sliced(baskets.spread(work).where(~is_long), by, block_size)
+    short = baskets.spread(work).where(~is_long)
+    tiles = short.select(*by, "copies", F.col("items").alias("left"), F.lit(None).alias("right"))
     if baskets.metrics["largest"] > block_size:
-        long_tiles = _sliced(baskets.frame.where(is_long), by, block_size)
-        tiles = tiles.unionByName(long_tiles.repartition(task_count(baskets.spark, work)))
-    terms = _tile_terms(tiles, by, diagonal=False)
+        long = _sliced_tiles(baskets.frame.where(is_long), block_size).select(*tiles.columns)
+        tiles = tiles.union(long.repartition(task_count(baskets.spark, work)))
+    terms = _tile_terms(tiles, diagonal=False)
     return terms.groupBy(*by, "low", "high").agg(F.sum("copies").alias("freq"))
 
 
-def _size_metrics(size: Column) -> dict[str, Column]:
-    return {
-        "largest": F.coalesce(F.max(size), F.lit(0)),
-        "pairs": F.coalesce(F.sum(F.pow(size, 2) / 2), F.lit(0.0)),
-    }
+def _block(member: Column) -> Column:
+    return F.sort_array(F.collect_list(member))
+
+
+def _hashed_tiles(members: DataFrame, group: str, tasks: int) -> DataFrame:
+    """Hash each member to one of its group's ``blocks`` and send it to every tile of that block."""
+    blocks, own, other = F.coalesce("blocks", F.lit(1)), F.col("own"), F.col("other")
+    placed = members.select(
+        group,
+        "member",
+        F.pmod(F.xxhash64("member"), blocks).alias("own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    ).withColumns({"first": F.least(own, other), "second": F.greatest(own, other)})
+    left, right = (_block(F.when(side, F.col("member"))) for side in (own <= other, own > other))
+    tile = [group, "first", "second"]
+    return (
+        placed.repartition(tasks, *tile)
+        .groupBy(*tile)
+        .agg(left.alias("left"), F.when(F.col("first") < F.col("second"), right).alias("right"))
+    )
 
 
-def _sliced(baskets: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
+def _sliced_tiles(baskets: DataFrame, block_size: int) -> DataFrame:
     def starts(first: Column) -> Column:
-        last = F.greatest(F.size("items"), F.lit(1))
-        return F.explode(F.sequence(first, last, F.lit(block_size)))
+        return F.explode(F.sequence(first, F.size("items"), F.lit(block_size)))
 
     own, other = F.col("own"), F.col("other")
     cut = baskets.withColumn("own", starts(F.lit(1))).withColumn("other", starts(own))
-    return cut.select(
-        *by,
-        "copies",
-        (own == other).alias("one_block"),
-        F.slice("items", own, block_size).alias("left"),
-        F.when(own < other, F.slice("items", other, block_size)).alias("right"),
+    return cut.withColumns(
+        {
+            "left": F.slice("items", own, block_size),
+            "right": F.when(own < other, F.slice("items", other, block_size)),
+        }
     )
 
 
-def _tile_terms(tiles: DataFrame, by: Sequence[str], diagonal: bool) -> DataFrame:
+def _tile_terms(tiles: DataFrame, diagonal: bool) -> DataFrame:
+    kept = [name for name in tiles.columns if name not in ("left", "right")]
     firsts = tiles.select("*", F.posexplode("left").alias("position", "first"))
-    later = after("left", F.col("position") - int(diagonal))
-    partners = F.when(F.col("one_block"), later).otherwise(F.col("right"))
-    terms = firsts.select(*by, "copies", "first", F.explode(partners).alias("second"))
+    partners = F.coalesce("right", after("left", F.col("position") - int(diagonal)))
+    terms = firsts.select(*kept, "first", F.explode(partners).alias("second"))
     return terms.select(
-        *by,
-        F.least("first", "second").alias("low"),
-        F.greatest("first", "second").alias("high"),
-        "copies",
+        *kept, F.least("first", "second").alias("low"), F.greatest("first", "second").alias("high")
     )

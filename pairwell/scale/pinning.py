@@ -1,4 +1,9 @@
-"""Checkpoints that know their size."""
+"""Checkpoints that know their size.
+
+Whatever is read twice is *pinned*: computed once into the shared folder, where it survives the loss
+of executors. It is measured while it is written, so that later steps can choose between a
+broadcast and a shuffle by facts instead of estimates.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +18,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from pairwell.scale.limits import BROADCAST_BYTES, task_count
 from pairwell.sources.folders import fresh_folder, shared_root
 
-_WORD = 8
+# In memory, a number takes one word, and a string, array or struct two words beside its content.
+WORD_BYTES = 8
+_HEADER_BYTES = 2 * WORD_BYTES
 
 
 @dataclass(frozen=True)
@@ -35,20 +42,27 @@ class Pinned:
         """Whether the measured size allows a copy on every executor."""
         return self.bytes <= BROADCAST_BYTES.of(self.spark)
 
-    def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Pinned:
-        """Rename, drop columns or filter. The measured size stays valid as an upper bound."""
-        return replace(self, frame=change(self.frame))
+    def reduced_to(self, frame: DataFrame) -> Pinned:
+        """Rows derived from these and no larger, for which the measures are upper bounds."""
+        return replace(self, frame=frame)
+
+    def where(self, condition: Column) -> Pinned:
+        """Some of the rows."""
+        return self.reduced_to(self.frame.where(condition))
+
+    def select(self, *columns: str) -> Pinned:
+        """Some of the columns."""
+        return self.reduced_to(self.frame.select(*columns))
 
     def renamed(self, **names: str) -> Pinned:
-        """Rename columns, given as ``old="new"``."""
-        return self.narrowed(
-            lambda frame: frame.toDF(*[names.get(name, name) for name in frame.columns])
-        )
+        """Rename columns all at once, given as ``old="new"``."""
+        columns = [names.get(name, name) for name in self.frame.columns]
+        return self.reduced_to(self.frame.toDF(*columns))
 
     def spread(self, output_rows: float) -> DataFrame:
         """The rows in enough partitions for a step that turns them into ``output_rows`` rows."""
         tasks = task_count(self.spark, output_rows)
-        if 2 * self.frame.rdd.getNumPartitions() > tasks:
+        if tasks == 1 or 2 * self.frame.rdd.getNumPartitions() > tasks:
             return self.frame
         return self.frame.repartition(tasks)
 
@@ -57,7 +71,7 @@ Rows = DataFrame | Pinned
 
 
 def pin(frame: DataFrame, **metrics: Column) -> Pinned:
-    """Compute ``frame`` once into a reliable checkpoint, which survives the loss of executors.
+    """Compute ``frame`` once into a reliable checkpoint.
 
     Its rows and bytes, and the aggregates given as ``metrics``, are measured in the same pass.
     """
@@ -94,22 +108,27 @@ def frame_of(rows: Rows) -> DataFrame:
 def _measured(
     frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]
 ) -> Pinned:
-    row_bytes = sum((_bytes(F.col(f.name), f.dataType) for f in frame.schema), _WORD)
-    metrics = {"_rows": F.count("*"), "_bytes": F.sum(F.lit(row_bytes)), **metrics}
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    sizes = [F.expr("count(*) AS _rows"), F.expr(f"sum({WORD_BYTES}L + {row_bytes}) AS _bytes")]
+    named = [metric.alias(name) for name, metric in metrics.items()]
     observation = Observation()
-    stored = store(frame.observe(observation, *[m.alias(name) for name, m in metrics.items()]))
+    stored = store(frame.observe(observation, *sizes, *named))
     measured = dict(observation.get)
     return Pinned(stored, measured.pop("_rows"), measured.pop("_bytes") or 0, measured)
 
 
-def _bytes(value: Column, kind: DataType) -> Column | int:
-    """Roughly the room that a value takes in a row held in memory."""
-    if isinstance(kind, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 2 * _WORD
-    if isinstance(kind, StructType):
-        return sum((_bytes(value[f.name], f.dataType) for f in kind), 2 * _WORD)
-    if isinstance(kind, ArrayType):
-        start = F.lit(2 * _WORD).cast("bigint")
-        total = F.aggregate(value, start, lambda size, one: size + _bytes(one, kind.elementType))
-        return F.coalesce(total, start)
-    return _WORD
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """An expression for roughly the room that a value takes in memory."""
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_bytes_sql(f"{value}.`{part.name}`", part.dataType) for part in kind)
+    elif isinstance(kind, ArrayType):
+        each = _bytes_sql("entry", kind.elementType)
+        if each.isdigit():
+            content = f"array_size({value}) * {each}L"
+        else:
+            content = f"aggregate({value}, 0L, (total, entry) -> total + {each})"
+    else:
+        return str(WORD_BYTES)
+    return f"{_HEADER_BYTES} + coalesce({content}, 0)"

@@ -1,6 +1,7 @@
 """The input tables, each stored as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LINES = "line_id bigint, file_name string, raw_line string"
 
@@ -32,6 +33,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan."""
+    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(0).select(row).select("row.*").where(F.lit(False))
+
+
 def stream_table(spark: SparkSession, landing: str, name: str, files_per_batch: int) -> DataFrame:
     """Watch a folder for new Parquet files that hold rows of the table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])

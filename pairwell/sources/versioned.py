@@ -6,8 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pairwell.sources import folders
+from pairwell.sources.tables import empty_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -46,16 +48,21 @@ class VersionedTable:
         self._merge = merge
         self._compact_every = compact_every
         self._own = folders.OwnFolders(spark)
-        self._columns = self._load([]).columns[:-1]
+        self._columns = StructType.fromDDL(schema).names
 
     def latest(self) -> int:
         """The newest finished version, or -1 if there is none."""
         return max((part.version for part in self._current_parts()), default=-1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the newest."""
+    def read(
+        self, version: int | None = None, pick_keys: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table as of ``version``, by default the newest.
+
+        ``pick_keys`` keeps the rows of some keys before the merge, so that no others are shuffled.
+        """
         parts = self._current_parts(version)
-        rows = self._load(parts)
+        rows = pick_keys(self._load(parts)) if pick_keys else self._load(parts)
         if self._merge and any(part.kind == "delta" for part in parts):
             rows = self._merge(rows)
         return rows.select(*self._columns)
@@ -91,7 +98,7 @@ class VersionedTable:
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return empty_table(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*map(self._folder, parts))
 
     def _current_parts(self, version: int | None = None) -> list[_Part]:

@@ -17,6 +17,7 @@ from pairwell.operators.recommender.ratings import (
     ratings_of,
     requested_pairs,
     timed_rows,
+    usable_rows,
     users_in,
 )
 from pairwell.operators.recommender.scoring import score_requests
@@ -26,7 +27,8 @@ from pairwell.sources.tables import SCHEMAS
 from pairwell.sources.versioned import newest_per, summed_per
 from pairwell.streaming.job import StreamJob
 
-_RATING = "user_id bigint, item_id bigint, pref double"
+_PAIR = "user_id bigint, item_id bigint"
+_RATING = f"{_PAIR}, pref double"
 
 
 class LineIngest(StreamJob):
@@ -82,14 +84,16 @@ class LiveCooccurrence(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = self._table("history", _RATING, kept_ratings)
+        self.history = self._table("history", _PAIR, lambda rows: rows.select(*PAIR))
         self.matrix = matrix_table(spark, f"{folder}/matrix")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.history.append(number, kept_ratings(batch))
-        users = users_in(self.history.appended_after(number - 1))
-        before, after = (ratings_of(self.history.read(n), users) for n in (number - 1, number))
-        self.matrix.append(number, cooccurrence_shift(before, after))
+        arrived = usable_rows(batch).select(*PAIR, F.lit(1).alias("step"))
+        known = ratings_of(self.history.read(number - 1), users_in(arrived))
+        both = arrived.union(known.select(*PAIR, F.lit(0)))
+        steps = pin(both.groupBy(*PAIR).agg(F.min("step").alias("step")))
+        self.history.append(number, steps.frame.where(F.col("step") == 1))
+        self.matrix.append(number, cooccurrence_shift(steps))
 
     def result(self) -> DataFrame:
         return self.matrix.read()
@@ -103,7 +107,7 @@ class LivePredictions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, ratings: Pinned, model: Pinned):
         super().__init__(spark, folder)
         self._ratings, self._model = ratings, model
-        self.answers = self._table("answers", "user_id bigint, item_id bigint, score double")
+        self.answers = self._table("answers", f"{_PAIR}, score double")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         scores = score_requests(requested_pairs(batch), self._ratings, self._model)
@@ -130,8 +134,9 @@ class LiveTopLists(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         self.history.append(number, kept_ratings(batch))
         users = users_in(self.history.appended_after(number - 1))
-        everything = self._ratings.frame.unionByName(self.history.read(number))
-        lists = top_lists(pin(kept_ratings(ratings_of(everything, users))), self._model)
+        streamed = self.history.read(number, lambda rows: ratings_of(rows, users))
+        profiles = kept_ratings(streamed.unionByName(ratings_of(self._ratings, users)))
+        lists = top_lists(pin(profiles), self._model)
         entries = F.sort_array(F.collect_list(F.struct("place", "item_id", "score", "weight")))
         packed = lists.groupBy("user_id").agg(entries.alias("entries"))
         # A user with nothing left to recommend gets a row too, which clears their old list.
