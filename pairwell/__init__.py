@@ -1,8 +1,8 @@
 """Pairwell: what goes with what, on Spark. A co-occurrence recommender and an itemset miner."""
 
-from pairwell.functions.itemsets import to_itemset
+from pairwell.functions.itemsets import to_basket
 from pairwell.operators.itemsets.mining import frequent_itemsets
 from pairwell.operators.itemsets.support import Support
 from pairwell.operators.recommender.scoring import recommend
 
-__all__ = ["Support", "frequent_itemsets", "recommend", "to_itemset"]
+__all__ = ["Support", "frequent_itemsets", "recommend", "to_basket"]

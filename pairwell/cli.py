@@ -89,8 +89,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     job = streams.LIVE_JOBS[options.job](spark, options.state, options.tables)
     stream = job.watch(options.landing, options.files_per_batch)
     if options.every:
-        job.start(stream, processingTime=options.every)
-        spark.streams.awaitAnyTermination()
+        job.start(stream, processingTime=options.every).awaitTermination()
     else:
         job.catch_up(stream)
 

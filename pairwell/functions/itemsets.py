@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 _EXPONENT_BELOW = 1e-3
 
 
+def to_basket(items: Column | str) -> Column:
+    """The distinct non-null entries in any order; a null list gives none."""
+    return F.coalesce(F.array_except(items, F.array(F.lit(None))), F.array())
+
+
 def to_itemset(items: Column | str) -> Column:
-    """The distinct non-null entries in ascending order; a null list gives the empty set."""
-    distinct = F.array_except(items, F.array(F.lit(None)))
-    return F.sort_array(F.coalesce(distinct, F.array()))
+    """The entries of ``to_basket`` in ascending order, which for text is by code point."""
+    return F.sort_array(to_basket(items))
 
 
 def holds_all(items: str, itemset: str) -> Column:
@@ -34,6 +38,6 @@ def itemset_line() -> Column:
     """The text form ``a,b:support``, with the support as a plain decimal in full precision."""
     support = F.col("support")
     shortest = support.cast("string")
-    padded = F.format_string("%.36f", shortest.try_cast("decimal(38,36)"))
+    padded = F.format_number(shortest.try_cast("decimal(38,36)"), 36)
     text = F.when(support >= _EXPONENT_BELOW, shortest).otherwise(F.rtrim(padded, F.lit("0")))
     return F.concat(F.array_join("itemset", ","), F.lit(":"), text)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What separates the fields of a rating line: a tab, a comma or two colons.
-FIELD_DELIMITER = r"[\t,]|::"
+# What separates the fields of a rating line: a comma, a tab or two colons.
+_DELIMITERS = (",", "\t", "::")
 
 # Possessive quantifiers keep the match linear on fields of any length.
 _INTEGER = r"\A[+-]?[0-9]++\z"
@@ -28,6 +28,15 @@ def has_ids() -> Column:
     return F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
 
 
+def split_fields(line: str, limit: int) -> Column:
+    """The first fields of a rating line. Splitting at a single character needs no regex."""
+    first, *others = _DELIMITERS
+    uniform = F.col(line)
+    for delimiter in others:
+        uniform = F.replace(uniform, F.lit(delimiter), F.lit(first))
+    return F.split(uniform, first, limit)
+
+
 def parse_id(field: Column) -> Column:
     """A 64-bit integer written as an optional sign and ASCII digits; null for anything else."""
     return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))

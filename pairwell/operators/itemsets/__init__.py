@@ -1,5 +1,6 @@
 """Frequent itemset mining and what is built on it.
 
 Throughout, *baskets* have a column ``items`` and *itemsets* a column ``itemset``; both are arrays
-of distinct non-null items in ascending order. ``freq`` counts the baskets that hold a whole set.
+of distinct non-null items, and an itemset is in ascending order. ``freq`` counts the baskets that
+hold a whole set, and ``n`` all baskets.
 """

@@ -103,7 +103,7 @@ def suggest_items(baskets: DataFrame, rules: DataFrame, items: Pinned, size: int
     pools = pin(
         lookup_join(entries, items, ["item"], "left_semi")
         .groupBy("tid")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .agg(F.collect_set("item").alias("items"))
     )
     conditions = rules.select(F.col("antecedent").alias("itemset"), "consequent", "confidence")
     suggestions = (

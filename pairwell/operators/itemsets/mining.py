@@ -61,8 +61,8 @@ class Search:
         n = F.lit(entries.frame.select("basket").distinct().count()).cast("bigint")
         counts = entries.frame.groupBy("item").agg(F.count("*").alias("freq"), n.alias("n"))
         items = pin(counts.where(support.is_met()))
-        kept = lookup_join(entries, items, ["item"], "left_semi").groupBy("basket")
-        return cls(kept.agg(F.sort_array(F.collect_list("item")).alias("items")), items)
+        kept = lookup_join(entries, items, ["item"], "left_semi").repartition("basket")
+        return cls(kept.groupBy("basket").agg(F.collect_list("item").alias("items")), items)
 
     @cached_property
     def reduced(self) -> Pinned:

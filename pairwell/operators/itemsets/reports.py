@@ -12,6 +12,9 @@ from pairwell.operators.itemsets.support import Support, item_counts, keep_items
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
+# With this many of the most frequent items per wanted pair, one count of pairs is usually enough.
+_LEADERS_PER_PAIR = 4
+
 
 def pair_lifts(baskets: DataFrame, support: Support) -> DataFrame:
     """The frequent pairs with their lift: how much more often they occur than by chance."""
@@ -121,7 +124,8 @@ def typicality(baskets: DataFrame, support: Support, max_size: int = MAX_SIZE) -
         .agg(F.count("*").alias("n_held"), F.sum("freq").alias("held_freq"))
     )
     scores = search.reduced.frame.join(held, "basket").select("items", "n_held", "held_freq")
-    scored = lookup_join(keep_items(baskets, search.items), scores, ["items"], "left")
+    reduced = keep_items(baskets, search.items).withColumn("items", F.sort_array("items"))
+    scored = lookup_join(reduced, scores, ["items"], "left")
     share = F.try_divide("held_freq", F.lit(itemsets.metrics["total"] or 0))
     return scored.fillna(0, ["n_held", "held_freq"]).select(
         *[name for name in baskets.columns if name != "items"], "n_held", share.alias("typicality")
@@ -145,10 +149,10 @@ def _top_pairs(baskets: DataFrame, count: int) -> tuple[Search, Pinned]:
         ranked = search.pair_level(Support()).orderBy(F.desc("freq"), F.sort_array("path"))
         return search, pin(ranked.limit(count), lowest=F.min("freq"))
 
-    counts = item_counts(baskets)
-    leaders = pin(counts.orderBy(F.desc("freq"), "item").limit(count), lowest=F.min("freq"))
+    counts, n_leaders = item_counts(baskets), _LEADERS_PER_PAIR * count
+    leaders = pin(counts.orderBy(F.desc("freq"), "item").limit(n_leaders), lowest=F.min("freq"))
     search, pairs = search_among(leaders)
     to_reach = pairs.metrics["lowest"] if pairs.rows == count else 1
-    if leaders.rows < count or leaders.metrics["lowest"] < to_reach:
+    if leaders.rows < n_leaders or leaders.metrics["lowest"] < to_reach:
         return search, pairs
     return search_among(pin(counts.where(F.col("freq") >= to_reach)))

@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.itemsets import extended
 from pairwell.operators.itemsets.mining import MAX_SIZE
 from pairwell.operators.itemsets.support import Support
 from pairwell.scale.joins import lookup_join
@@ -16,61 +15,58 @@ def frequent_sequences(events: DataFrame, support: Support, max_size: int = MAX_
     """``(item_ids, k, freq, support)`` for sequences of two or more items that enough users follow.
 
     ``events`` has one row ``(user_id, item_id, at)`` per user and item. A user follows a sequence
-    if their times for its items strictly increase. Sequences grow one item per pass: each user who
-    follows a frequent ``path`` keeps only the ``later`` events that can still extend it.
+    if their times for its items strictly increase. Sequences grow one item per pass. A *follower*
+    is a user on a frequent path, one column per step, with the ``items`` that can still extend it
+    and their ``times``, latest first.
     """
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, not {max_size}")
-    events = pin(events)
-    n = events.frame.select("user_id").distinct().count()
+    stored = pin(events)
+    n = stored.frame.select("user_id").distinct().count()
     is_frequent = F.col("count") >= support.min_count(n)
-    items = events.frame.groupBy("item_id").count().where(is_frequent)
-    # A timeline is no longer than the list of frequent items, however active its user is.
-    followers = (
-        lookup_join(events, items, ["item_id"], "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("at", "item_id")).alias("later"))
-        .withColumn("path", F.array().cast("array<bigint>"))
-    )
-    levels = []
-    for _ in range(2, max_size + 1):
-        advanced = _advanced(followers)
-        level = pin(
-            advanced.select("path", F.explode_outer("later.item_id").alias("next"))
-            .dropna(subset="next")
-            .groupBy("path", "next")
-            .count()
-            .where(is_frequent)
-        )
-        levels.append(level.frame)
+    followers = _timelines(stored, stored.frame.groupBy("item_id").count().where(is_frequent))
+    path, found = [], []
+    for size in range(2, max_size + 1):
+        path = [*path, f"step_{size - 1}"]
+        advanced = _advanced(followers, path[-1])
+        extensions = advanced.select(*path, F.explode("later").alias("next"))
+        level = pin(extensions.groupBy(*path, "next").count().where(is_frequent))
+        found.append(level.frame.select(F.array(*path, "next"), F.lit(size), "count"))
         if level.rows < 2:
             break
-        followers = _still_promising(advanced, level)
-    item_ids = extended("path", "next")
-    return reduce(DataFrame.unionByName, levels).select(
-        item_ids.alias("item_ids"),
-        F.size(item_ids).alias("k"),
-        F.col("count").alias("freq"),
-        (F.col("count") / n).alias("support"),
-    )
+        followers = _still_promising(advanced, level, path)
+    sequences = reduce(DataFrame.union, found).toDF("item_ids", "k", "freq")
+    return sequences.withColumn("support", F.col("freq") / n)
 
 
-def _advanced(followers: DataFrame) -> DataFrame:
-    """Move each follower on to each of their later events."""
-    events = F.size("later")
-    pinned = pin(followers.where(events > 1), work=F.sum(F.pow(events, 2)))
-    steps = pinned.spread(pinned.metrics["work"] or 0).withColumn("step", F.explode("later"))
-    return steps.select(
-        "user_id",
-        extended("path", "step.item_id").alias("path"),
-        F.filter("later", lambda event: event["at"] > F.col("step.at")).alias("later"),
+def _timelines(events: Pinned, frequent_items: DataFrame) -> DataFrame:
+    """A timeline is no longer than the list of frequent items, however active its user is."""
+    latest_first = F.sort_array(F.collect_list(F.struct("at", "item_id")), asc=False)
+    return (
+        lookup_join(events, frequent_items, ["item_id"], "left_semi")
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(latest_first.alias("events"))
+        .select(F.col("events.item_id").alias("items"), F.col("events.at").alias("times"))
     )
 
 
-def _still_promising(followers: DataFrame, level: Pinned) -> DataFrame:
+def _advanced(followers: DataFrame, step: str) -> DataFrame:
+    """Move each follower on to each of their items, with the items that come strictly ``later``."""
+    stored = pin(followers.where(F.size("items") > 1), work=F.sum(F.pow(F.size("items"), 2) / 2))
+    moves = stored.spread(stored.metrics["work"] or 0)
+    moves = moves.select("*", F.posexplode("items").alias("position", step))
+    n_later = F.array_position("times", F.get("times", "position")) - 1
+    return moves.withColumn("later", F.slice("items", 1, n_later.cast("int")))
+
+
+def _still_promising(followers: DataFrame, level: Pinned, path: list[str]) -> DataFrame:
     """Two more items can follow a path only if each of them alone follows it frequently."""
-    options = level.frame.groupBy("path").agg(F.collect_list("next").alias("options"))
-    options = options.where(F.size("options") > 1)
-    later = F.filter("later", lambda event: F.array_contains("options", event["item_id"]))
-    joined = lookup_join(followers, options, ["path"])
-    return joined.select("user_id", "path", later.alias("later"))
+    options = level.frame.groupBy(*path).agg(F.collect_list("next").alias("options"))
+    options = level.reduced_to(options.where(F.size("options") > 1))
+    joined = lookup_join(followers.where(F.size("later") > 1), options, path)
+    times = F.transform(
+        "left", lambda item: F.element_at("times", F.array_position("items", item).cast("int"))
+    )
+    narrowed = joined.withColumn("left", F.array_intersect("later", "options"))
+    return narrowed.select(*path, "left", times).toDF(*path, "items", "times")

@@ -86,19 +86,17 @@ def item_report(transactions: DataFrame, support: Support) -> DataFrame:
 def keep_items(baskets: DataFrame, vocabulary: Pinned, by: Sequence[str] = ()) -> DataFrame:
     """Drop from ``items`` what is not in ``vocabulary``, a table of distinct ``(*by, item)``.
 
-    No row is lost. Baskets are taken apart and shuffled only if their vocabulary is too long to be
-    put beside each of them.
+    No row is lost. A short vocabulary becomes a filter inside the scan; only with a long one are
+    the baskets taken apart, joined and put together again.
     """
-    most = INLINE_ITEMS.of(vocabulary.spark)
     vocabulary = vocabulary.select(*by, "item")
-    if not by and vocabulary.rows <= most and vocabulary.fits_broadcast:
-        known = [row.item for row in vocabulary.frame.collect()]
-        return baskets.withColumn("items", F.filter("items", lambda item: item.isin(known)))
-    groups = vocabulary.frame.groupBy(*by)
-    if by and (vocabulary.rows <= most or groups.count().where(F.col("count") > most).isEmpty()):
-        joined = lookup_join(baskets, groups.agg(F.collect_list("item").alias("known")), by, "left")
-        kept = F.filter("items", lambda item: F.array_contains("known", item))
-        return joined.withColumn("items", kept).select(*baskets.columns)
+    if vocabulary.rows <= INLINE_ITEMS.of(vocabulary.spark) and vocabulary.fits_broadcast:
+
+        def key(item: Column) -> Column:
+            return F.xxhash64(*by, item) if by else item
+
+        known = [row[0] for row in vocabulary.frame.select(key(F.col("item"))).collect()]
+        return baskets.withColumn("items", F.filter("items", lambda item: key(item).isin(known)))
     others = [name for name in baskets.columns if name != "items"]
     numbered = baskets.withColumn("_row", F.monotonically_increasing_id())
     entries = numbered.select("_row", *others, F.explode_outer("items").alias("item"))
@@ -106,6 +104,6 @@ def keep_items(baskets: DataFrame, vocabulary: Pinned, by: Sequence[str] = ()) -
     return (
         lookup_join(entries, marked, [*by, "item"], "left")
         .groupBy("_row", *others)
-        .agg(F.sort_array(F.collect_list(F.when(F.col("known"), F.col("item")))).alias("items"))
+        .agg(F.collect_list(F.when(F.col("known"), F.col("item"))).alias("items"))
         .select(*baskets.columns)
     )

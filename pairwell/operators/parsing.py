@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.itemsets import to_itemset
-from pairwell.functions.ratings import FIELD_DELIMITER, is_finite, parse_id, parse_pref
+from pairwell.functions.ratings import is_finite, parse_id, parse_pref, split_fields
 
 VALID = "ok"
 
@@ -20,7 +19,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """
     # Spark does not copy a generator into the filters that follow it, so exploding one-element
     # arrays makes sure that a line is split and matched only once.
-    split = F.split("raw_line", FIELD_DELIMITER, 4)
+    split = split_fields("raw_line", limit=4)
     values = F.struct(
         parse_id(F.get("fields", 0)).alias("user_id"),
         parse_id(F.get("fields", 1)).alias("item_id"),
@@ -66,7 +65,7 @@ def audit_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``raw_line`` by ``tid``, the ``tokens`` after it and their itemset ``items``.
+    """Replace ``raw_line`` by ``tid``, the ``tokens`` after it and the distinct ones, ``items``.
 
     Every line is a transaction, a blank one too. Trailing spaces are dropped and every other space
     separates, so two spaces in a row enclose an empty item.
@@ -75,7 +74,7 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     words = lines.select(*kept, F.split(F.rtrim("raw_line"), " ").alias("words"))
     tokens = F.slice("words", 2, F.size("words"))
     parsed = words.select(*kept, F.get("words", 0).alias("tid"), tokens.alias("tokens"))
-    return parsed.withColumn("items", to_itemset("tokens"))
+    return parsed.withColumn("items", F.array_distinct("tokens"))
 
 
 def audit_transaction_lines(lines: DataFrame) -> DataFrame:

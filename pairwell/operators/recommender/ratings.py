@@ -63,7 +63,7 @@ def item_raters(ratings: DataFrame) -> DataFrame:
 def to_vectors(ratings: DataFrame) -> DataFrame:
     """Each user's ratings as one sparse vector, which is never longer than the catalogue."""
     prefs = F.sort_array(F.collect_list(F.struct("item_id", "pref")))
-    vectors = ratings.groupBy("user_id").agg(prefs.alias("prefs"))
+    vectors = ratings.repartition("user_id").groupBy("user_id").agg(prefs.alias("prefs"))
     return vectors.select("user_id", F.size("prefs").alias("n_items"), "prefs")
 
 

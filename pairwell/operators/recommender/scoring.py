@@ -23,6 +23,8 @@ from pairwell.scale.pinning import Pinned, pin
 
 # About how many ratings a request meets, for choosing a number of tasks.
 _RATINGS_PER_REQUEST = 4
+# Weights are 64-bit counts, so they stay far below this.
+_BEYOND_ANY_WEIGHT = 1e40
 
 
 def recommend(log: DataFrame, count_repeats: bool = False) -> DataFrame:
@@ -59,6 +61,17 @@ def score_unrated(profiles: Pinned, model: Pinned) -> DataFrame:
     return score_all(profiles, _hiding_rated(model))
 
 
+def summarize_rounding(scores: DataFrame) -> DataFrame:
+    """Per score, how many rows got it and which unrounded means lie behind them."""
+    mean = weighted_mean()
+    return scores.groupBy("score").agg(
+        F.count("*").alias("n_scores"),
+        F.min(mean).alias("min_mean"),
+        F.max(mean).alias("max_mean"),
+        F.avg(F.col("score") - mean).alias("mean_uplift"),
+    )
+
+
 def shortlist_unrated(profiles: Pinned, model: Pinned, per: str, size: int) -> DataFrame:
     """A few rows of ``score_unrated``, among which are the best ``size`` of each ``per`` column.
 
@@ -74,7 +87,7 @@ def pair_with_profiles(requests: DataFrame, profiles: Pinned) -> DataFrame:
     tasks = task_count(profiles.spark, _RATINGS_PER_REQUEST * profiles.rows)
     rated = profiles.renamed(item_id="via_item_id", pref="via_pref")
     # Beside a broadcast, all rows of a request stay in one task and are summed without a shuffle.
-    asked = requests.repartition(tasks, *PAIR) if rated.fits_broadcast else requests
+    asked = requests.repartition(tasks, "item_id", "user_id") if rated.fits_broadcast else requests
     return fan_out_join(asked, rated, ["user_id"])
 
 
@@ -137,6 +150,6 @@ def slope_one(requests: DataFrame, ratings: Pinned) -> DataFrame:
 
 
 def _hiding_rated(model: Pinned) -> Pinned:
-    """A rated item reaches itself through the diagonal, where a NaN takes its sum out."""
-    n = F.when(on_diagonal(), float("nan")).otherwise(F.col("n"))
+    """A rated item reaches itself through the diagonal, which is made to cancel all its weight."""
+    n = F.when(on_diagonal(), -_BEYOND_ANY_WEIGHT).otherwise(F.col("n"))
     return model.reduced_to(model.frame.withColumn("n", n))

@@ -4,7 +4,6 @@ This module imports nothing from the package, so that it can travel to executors
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +12,12 @@ import pyarrow.compute as pc
 
 SCHEMA = "user_id bigint, item_id bigint, weighted_sum double, weight double, candidates bigint"
 
-# A step takes so few ids and products that its sums stay in the processor's cache.
-_STEP_IDS = 64
-_STEP_PRODUCTS = 100_000
+# A tile is summed for some users at a time, which bounds its memory however many sums it has.
+_STEP_PRODUCTS = 1_000_000
+# A dense matrix product does this many multiplications in the time that one sparse product takes.
+_DENSE_SPEEDUP = 256
+# Scores further than this many half stars from 0 count as tied, which only lengthens a shortlist.
+_RANK_RANGE = 1_000
 
 
 class Shortlist(NamedTuple):
@@ -30,104 +32,122 @@ class Shortlist(NamedTuple):
     tie_tolerance: float
 
 
-class _Lists(NamedTuple):
-    """One list of ids and values per rated item, laid end to end."""
+class _Entries(NamedTuple):
+    """Ratings ``(user, rated item, pref)`` or cells ``(target, rated item, count)``."""
 
     ids: np.ndarray
+    vias: np.ndarray
     values: np.ndarray
-    lengths: np.ndarray
 
     @classmethod
-    def of(cls, tile: pa.Table, ids: str, values: str) -> "_Lists":
-        entries = [pc.list_flatten(tile[name]).to_numpy() for name in (ids, values)]
-        return cls(*entries, pc.list_value_length(tile[ids]).to_numpy())
+    def of(cls, tile: pa.Table, ids: str, values: str) -> "_Entries":
+        rows = pc.list_parent_indices(tile[ids])
+        columns = pc.list_flatten(tile[ids]), rows, pc.list_flatten(tile[values])
+        return cls(*(column.to_numpy() for column in columns))
+
+    def take(self, index: np.ndarray) -> "_Entries":
+        return _Entries(*(column[index] for column in self))
 
 
 def sum_tile(tile: pa.Table, shortlist: Shortlist | None) -> Iterator[pa.RecordBatch]:
     """Add up a tile, whose rows each pair ``users`` and ``prefs`` with ``targets`` and ``counts``.
 
-    A sum without positive weight is left out, and so is one that a NaN count went into. Over the
-    rows of a user (or of an item, if the shortlist is per item), ``candidates`` adds up to the
-    number of sums before the shortlist was drawn.
+    Sums without positive weight are left out. Over the rows of a user (or of an item, if the
+    shortlist is per item), ``candidates`` adds up to the number of sums before the shortlist.
     """
-    ratings, cells = _Lists.of(tile, "users", "prefs"), _Lists.of(tile, "targets", "counts")
-    if shortlist and shortlist.per == "item_id":
-        keys, steps = ("item_id", "user_id"), _sum_matrices(cells, ratings, counts_on_left=True)
-    else:
-        keys, steps = ("user_id", "item_id"), _sum_matrices(ratings, cells, counts_on_left=False)
-    for row_ids, column_ids, sums, weights in steps:
-        kept = weights > 0
-        candidates = kept.sum(axis=1)
-        if shortlist and len(column_ids) > shortlist.size:
-            kept &= _among_best(sums, weights, kept, shortlist)
-        rows, columns = np.nonzero(kept)
+    ratings, cells = _Entries.of(tile, "users", "prefs"), _Entries.of(tile, "targets", "counts")
+    if not shortlist:
+        yield from _sums(ratings, cells)
+        return
+    pending = []
+    for sums in _sums(ratings, cells):
+        if sum(map(len, pending)) > _STEP_PRODUCTS:
+            yield _shortlisted(pa.concat_batches(pending), shortlist)
+            pending.clear()
+        pending.append(_shortlisted(sums, shortlist))
+    yield _shortlisted(pa.concat_batches(pending), shortlist)
+
+
+def _sums(ratings: _Entries, cells: _Entries) -> Iterator[pa.RecordBatch]:
+    lengths = np.bincount(cells.vias)
+    starts = _offsets(lengths)
+    for step in _steps(ratings, lengths, np.minimum.reduceat(cells.ids, starts)):
+        used, vias = _coded(step.vias)
+        needed = cells.take(_ranges(starts[used], lengths[used]))
+        (user_ids, users), (item_ids, items) = _coded(step.ids), _coded(needed.ids)
+        users, items, sums, weights = _multiply(
+            _Entries(users, vias, step.values),
+            _Entries(items, np.repeat(np.arange(len(used)), lengths[used]), needed.values),
+        )
         yield pa.record_batch(
             {
-                keys[0]: row_ids[rows],
-                keys[1]: column_ids[columns],
-                "weighted_sum": sums[rows, columns],
-                "weight": weights[rows, columns],
-                "candidates": candidates[rows] * _starts_run(rows),
+                "user_id": user_ids[users],
+                "item_id": item_ids[items],
+                "weighted_sum": sums,
+                "weight": weights,
+                "candidates": np.ones_like(users),
             }
         )
 
 
-def _sum_matrices(
-    left: _Lists, right: _Lists, counts_on_left: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For a few left ids at a time: those, the right ids that they reach, sums and weights."""
-    by_id = np.argsort(left.ids, kind="stable")
-    ids, values = left.ids[by_id], left.values[by_id]
-    # Each left entry meets the ``lengths`` right entries from ``starts`` on.
-    lengths = np.repeat(right.lengths, left.lengths)[by_id]
-    starts = np.repeat(_offsets(right.lengths), left.lengths)[by_id]
-    right_ids, right_codes = np.unique(right.ids, return_inverse=True)
-    column_of_code = np.empty_like(right_ids)
-
-    for step in _steps(ids, lengths):
-        meetings = lengths[step]
-        partners = np.repeat(starts[step] - _offsets(meetings), meetings)
-        partners += np.arange(len(partners))
-        codes = right_codes[partners]
-        is_reached = np.zeros(len(right_ids), dtype=bool)
-        is_reached[codes] = True
-        reached = np.flatnonzero(is_reached)
-        column_of_code[reached] = np.arange(len(reached))
-
-        row_ids, rows = np.unique(ids[step], return_inverse=True)
-        slots = np.repeat(rows * len(reached), meetings) + column_of_code[codes]
-        own, other = np.repeat(values[step], meetings), right.values[partners]
-        sums, weights = (
-            np.bincount(slots, terms, len(row_ids) * len(reached)).reshape(len(row_ids), -1)
-            for terms in (own * other, own if counts_on_left else other)
-        )
-        yield row_ids, right_ids[reached], sums, weights
+def _steps(ratings: _Entries, lengths: np.ndarray, least_targets: np.ndarray) -> Iterator[_Entries]:
+    """The ratings of some users at a time. Users who reach the same targets come together."""
+    user_ids, users = _coded(ratings.ids)
+    signatures = np.full(len(user_ids), least_targets.max())
+    np.minimum.at(signatures, users, least_targets[ratings.vias])
+    order = np.lexsort((users, signatures[users]))
+    firsts = np.flatnonzero(np.diff(users[order], prepend=-1))
+    steps = _offsets(lengths[ratings.vias[order]])[firsts] // _STEP_PRODUCTS
+    return map(ratings.take, np.split(order, firsts[1:][np.diff(steps) > 0]))
+
+
+def _multiply(ratings: _Entries, cells: _Entries) -> tuple[np.ndarray, ...]:
+    """``(users, items, sums, weights)`` for entries numbered from 0, the cells in order of vias."""
+    height, depth, width = (1 + int(codes.max()) for codes in (ratings.ids, cells.vias, cells.ids))
+    lengths = np.bincount(cells.vias)
+    meetings = lengths[ratings.vias]
+    dense_size = (height * depth + depth * width + height * width) / 3
+    if max(dense_size, height * depth * width / _DENSE_SPEEDUP) <= meetings.sum():
+        (prefs, rated), counts = np.zeros((2, height, depth)), np.zeros((depth, width))
+        prefs[ratings.ids, ratings.vias], rated[ratings.ids, ratings.vias] = ratings.values, 1
+        counts[cells.vias, cells.ids] = cells.values
+        sums, weights = prefs @ counts, rated @ counts
+        users, items = np.indices(weights.shape)
+    else:
+        met = cells.take(_ranges(_offsets(lengths)[ratings.vias], meetings))
+        slots, slot_of_product = _coded(np.repeat(ratings.ids * width, meetings) + met.ids)
+        sums = np.bincount(slot_of_product, np.repeat(ratings.values, meetings) * met.values)
+        weights = np.bincount(slot_of_product, met.values)
+        users, items = np.divmod(slots, width)
+    has_weight = weights > 0
+    return tuple(column[has_weight] for column in (users, items, sums, weights))
 
 
-def _steps(ids: np.ndarray, products: np.ndarray) -> Iterator[slice]:
-    """Cut sorted entries into small runs without parting the entries of an id."""
-    firsts = np.flatnonzero(_starts_run(ids))
-    step = _offsets(products)[firsts] // _STEP_PRODUCTS + np.arange(len(firsts)) // _STEP_IDS
-    return (slice(*ends) for ends in pairwise([*firsts[_starts_run(step)], len(ids)]))
+def _shortlisted(batch: pa.RecordBatch, shortlist: Shortlist) -> pa.RecordBatch:
+    """The sums that can be among their owner's best. One of them takes all the ``candidates``."""
+    sums, weights, counted = (batch[n].to_numpy() for n in ("weighted_sum", "weight", "candidates"))
+    _, owners = _coded(batch[shortlist.per].to_numpy())
+    tenths = np.floor(sums / weights * 10 + (0.5 + shortlist.tie_tolerance))
+    # One number orders by owner, then by whole half stars, then by a fraction for the weight.
+    ranks = np.ceil(tenths / 5) + weights / (2 * weights.max(initial=1))
+    keys = 3 * _RANK_RANGE * owners + np.fmax(np.fmin(ranks, _RANK_RANGE), -_RANK_RANGE)
+    lengths = np.bincount(owners)
+    last_of_best = np.sort(keys)[np.cumsum(lengths) - np.minimum(lengths, shortlist.size)]
+    kept = np.flatnonzero(keys >= last_of_best[owners])
+    candidates = np.zeros_like(kept)
+    candidates[np.unique(owners[kept], return_index=True)[1]] = np.bincount(owners, counted)
+    return batch.drop_columns("candidates").take(kept).append_column("candidates", candidates)
 
 
-def _among_best(
-    sums: np.ndarray, weights: np.ndarray, kept: np.ndarray, shortlist: Shortlist
-) -> np.ndarray:
-    """Which entries rank no lower than the last of the best in their row."""
-    weight = weights[kept]
-    tenths = np.floor(sums[kept] / weight * 10 + (0.5 + shortlist.tie_tolerance))
-    rank = np.full(kept.shape, -np.inf)
-    # The number of half stars is whole, so a fraction that grows with the weight breaks its ties.
-    rank[kept] = np.ceil(tenths / 5) + weight / (2 * weight.max(initial=1))
-    return ~(rank < np.partition(rank, -shortlist.size, axis=1)[:, [-shortlist.size]])
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each value's position among them."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
 
 
-def _offsets(lengths: np.ndarray) -> np.ndarray:
-    return np.cumsum(lengths, dtype=np.int64) - lengths
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(starts - _offsets(lengths), lengths) + np.arange(lengths.sum())
 
 
-def _starts_run(ordered: np.ndarray) -> np.ndarray:
-    is_first = np.ones(len(ordered), dtype=bool)
-    is_first[1:] = ordered[1:] != ordered[:-1]
-    return is_first
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths

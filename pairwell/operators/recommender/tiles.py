@@ -38,7 +38,7 @@ def sum_in_tiles(profiles: Pinned, model: Pinned, shortlist: Shortlist | None =
         profiles.frame.withColumn("block", _hashed("user_id", blocks))
         .repartitionById(tasks, "block")
         .groupBy("block", "item_id")
-        .agg(F.collect_list("user_id").alias("users"), F.collect_list("pref").alias("prefs"))
+        .agg(*_packed("user_id", "pref", names=("users", "prefs")))
     )
     stripes = 1
     if model.rows > TILE_CELLS.of(spark):
@@ -48,10 +48,7 @@ def sum_in_tiles(profiles: Pinned, model: Pinned, shortlist: Shortlist | None =
         model.frame.withColumn("stripe", _hashed("other_id", stripes))
         .repartition(task_count(spark, model.rows), "item_id", "stripe")
         .groupBy("item_id", "stripe")
-        .agg(
-            F.collect_list("other_id").alias("targets"),
-            F.collect_list(F.col("n").cast("double")).alias("counts"),
-        )
+        .agg(*_packed("other_id", "n", names=("targets", "counts")))
     )
     tiles = fan_out_join(raters, rows, ["item_id"])
     if isinstance(raters, Pinned) or not rows.fits_broadcast:
@@ -69,6 +66,12 @@ def _hashed(key: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 
 
+def _packed(ids: str, values: str, names: tuple[str, str]) -> list[Column]:
+    """Two aggregates that collect a group's ids and values, neither ever null, in the same order."""
+    columns = F.col(ids).cast("bigint"), F.col(values).cast("double")
+    return [F.collect_list(column).alias(name) for column, name in zip(columns, names)]
+
+
 def _most_cells_needed(raters: Pinned, model: Pinned) -> int:
     """The size of the largest part of the model that one block of users reads."""
     row_lengths = model.frame.groupBy("item_id").count()

@@ -35,6 +35,16 @@ def frequent_itemsets(
 FREQUENT_ITEMSETS_SQL = f"WITH {sql.SPARSE_SETS} {sql.ITEMSET_ROWS}"
 
 
+def fp_growth_itemsets(
+    spark: SparkSession, tables: str, support: Support = SPARSE_SUPPORT, max_size: int = MAX_SIZE
+) -> DataFrame:
+    """Mine the baskets with MLlib's FP-growth, as an independent check on the main miner."""
+    return mining.fp_growth_itemsets(baskets(spark, tables), support, max_size)
+
+
+FP_GROWTH_ITEMSETS_SQL = FREQUENT_ITEMSETS_SQL
+
+
 def watched_itemset_support(spark: SparkSession, tables: str) -> DataFrame:
     """Count the baskets that hold each watched itemset."""
     return watched_support(baskets(spark, tables), watches(spark, tables))

@@ -23,7 +23,10 @@ def load_rating_lines(lines: DataFrame, output: str, strict: bool = False) -> Da
 def load_transaction_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write numbered lines as ids and item lists in place of the table at ``output``."""
     transactions = parsing.parse_transaction_lines(lines).select(
-        "line_id", "tid", F.col("items").alias("item_codes"), F.size("tokens").alias("n_tokens")
+        "line_id",
+        "tid",
+        F.sort_array("items").alias("item_codes"),
+        F.size("tokens").alias("n_tokens"),
     )
     return replace_table(transactions, output)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairwell.functions.itemsets import to_itemset
+from pairwell.functions.itemsets import to_basket
 from pairwell.operators.itemsets.containment import watch_list
 from pairwell.operators.itemsets.support import Support
 from pairwell.operators.parsing import parse_transaction_lines
@@ -44,9 +44,9 @@ def transactions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def baskets(spark: SparkSession, tables: str) -> DataFrame:
-    """The shop baskets, with their codes as the itemset ``items``."""
+    """The shop baskets, with their distinct codes as ``items``."""
     rows = read_table(spark, tables, "baskets")
-    return rows.withColumn("items", to_itemset("item_codes")).drop("item_codes")
+    return rows.withColumn("items", to_basket("item_codes")).drop("item_codes")
 
 
 def watches(spark: SparkSession, tables: str) -> DataFrame:

@@ -35,6 +35,14 @@ FROM r GROUP BY ALL
 """
 
 
+def item_prefs(spark: SparkSession, tables: str) -> DataFrame:
+    """Turn the user vectors around into one row per film and rater."""
+    return ratings.from_vectors(user_vectors(spark, tables))
+
+
+ITEM_PREFS_SQL = f"WITH {sql.kept()} SELECT item_id, user_id, pref FROM r"
+
+
 def item_rating_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Describe each film by the size of its audience and the level and spread of its stars."""
     return ratings.summarize_items(inputs.ratings(spark, tables))

@@ -26,6 +26,33 @@ WITH {sql.SCORES} SELECT user_id, item_id, weighted_sum, weight, score FROM scor
 """
 
 
+def score_sums(spark: SparkSession, tables: str) -> DataFrame:
+    """Give the sums and the unrounded mean for every film that a user reaches, rated or not."""
+    sums = scoring.score_all(*inputs.ratings_and_model(spark, tables))
+    return sums.select(*PAIR, "weighted_sum", "weight", scoring.weighted_mean().alias("mean"))
+
+
+SCORE_SUMS_SQL = f"""
+WITH {sql.MODEL}
+SELECT user_id, other_id AS item_id, sum(n * pref) AS weighted_sum, sum(n)::BIGINT AS weight,
+    weighted_sum / weight AS mean
+FROM r JOIN co USING (item_id) GROUP BY user_id, other_id
+"""
+
+
+def score_rounding(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how the scores spread over the half stars and how far rounding lifts them."""
+    return scoring.summarize_rounding(scoring.recommend(read_table(spark, tables, "ratings")))
+
+
+SCORE_ROUNDING_SQL = f"""
+WITH {sql.SCORES}
+SELECT score, count(*) AS n_scores, min(mean) AS min_mean, max(mean) AS max_mean,
+    avg(score - mean) AS mean_uplift
+FROM scores GROUP BY score
+"""
+
+
 def partial_products(spark: SparkSession, tables: str) -> DataFrame:
     """Show what each of a user's ratings adds to the score of a requested film."""
     parts = scoring.contributions(

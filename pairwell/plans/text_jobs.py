@@ -17,7 +17,7 @@ from pairwell.sources.sinks import (
     write_itemset_levels,
 )
 from pairwell.sources.tables import read_table
-from pairwell.sources.text import read_lines, read_recommendations
+from pairwell.sources.text import read_itemset_levels, read_lines, read_recommendations
 
 
 def recommend_files(
@@ -93,6 +93,18 @@ UNION ALL SELECT [item], 1, freq, freq / n FROM occurrences WHERE {sql.DENSE}
 """
 
 
+def itemset_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Run ``frequent_itemsets_from_text`` and read its text folders back."""
+    output = output or fresh_folder(spark, "itemset-lines")
+    frequent_itemsets_from_text(spark, tables, output)
+    return read_itemset_levels(spark, output, MAX_SIZE)
+
+
+ITEMSET_LINES_SQL = f"""
+SELECT k, array_to_string(itemset, ',') AS items, support FROM ({FREQUENT_ITEMSETS_FROM_TEXT_SQL})
+"""
+
+
 def _restore_files(spark: SparkSession, tables: str, name: str, output: str) -> str:
     folder = f"{output}/{name}"
     replace_text(read_table(spark, tables, name).select("raw_line"), folder)

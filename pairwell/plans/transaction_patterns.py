@@ -35,7 +35,7 @@ def filtered_transactions(
     lines = transactions(spark, tables).select("line_id", "items", F.size("items").alias("before"))
     filtered = keep_items(lines, Search.at(lines, support).items).select(
         "line_id",
-        F.col("items").alias("item_codes"),
+        F.sort_array("items").alias("item_codes"),
         (F.col("before") - F.size("items")).alias("n_dropped"),
     )
     return replace_table(filtered, output or fresh_folder(spark, "filtered-transactions"))

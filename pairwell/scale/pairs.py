@@ -48,11 +48,12 @@ def group_pair_terms(rows: Pinned, group: str, member: Column, diagonal: bool =
 
 
 def merge_equal_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> Pinned:
-    """One row ``(*by, items, copies, basket)`` per distinct sorted array; ``basket`` numbers it.
+    """One row ``(*by, items, copies, basket)`` per distinct set, sorted; ``basket`` numbers it.
 
     The metrics give the size of the ``largest`` array and the number of ``pairs`` in all.
     """
-    merged = baskets.groupBy(*by, "items").agg(F.count("*").alias("copies"))
+    items = F.sort_array("items").alias("items")
+    merged = baskets.groupBy(*by, items).agg(F.count("*").alias("copies"))
     return pin(
         merged.withColumn("basket", F.monotonically_increasing_id()),
         largest=F.expr("coalesce(max(size(items)), 0)"),

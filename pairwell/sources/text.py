@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import pin
 from pairwell.scale.ranking import with_running_total
+from pairwell.sources.sinks import level_folder
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,5 +54,18 @@ def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_itemset_levels(spark: SparkSession, output: str, max_size: int) -> DataFrame:
+    """The ``a,b:support`` lines of the level folders as ``(k, items, support)``.
+
+    ``items`` stays one text, because an item may itself hold commas and colons.
+    """
+    lines = spark.read.text([level_folder(output, size) for size in range(1, max_size + 1)])
+    return lines.select(
+        F.regexp_extract("_metadata.file_path", "([0-9]+)/[^/]*$", 1).cast("int").alias("k"),
+        F.regexp_replace("value", ":[0-9.E]+$", "").alias("items"),
+        F.substring_index("value", ":", -1).cast("double").alias("support"),
+    )
+
+
 def _named_lines(files: DataFrame) -> DataFrame:
     return files.select("_metadata.file_name", F.col("value").alias("raw_line"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.calendar import period_start
-from pairwell.functions.itemsets import to_itemset
+from pairwell.functions.itemsets import to_basket
 from pairwell.operators.itemsets.containment import count_itemsets
 from pairwell.operators.itemsets.mining import frequent_itemsets
 from pairwell.operators.itemsets.support import Support, tally
@@ -68,7 +68,7 @@ class LiveWatchedSupport(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("sold_at").isNotNull()).select(
             period_start("sold_at", "month").alias("month_start"),
-            to_itemset("item_codes").alias("items"),
+            to_basket("item_codes").alias("items"),
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -96,7 +96,7 @@ class RecentItemsets(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("sold_at").isNotNull()).select(
-            F.col("sold_at").cast("date").alias("day"), to_itemset("item_codes").alias("items")
+            F.col("sold_at").cast("date").alias("day"), to_basket("item_codes").alias("items")
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:

@@ -45,21 +45,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or continue the job, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return [writer.foreachBatch(self.apply).trigger(**trigger).start()]
+        return writer.foreachBatch(self.apply).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        queries = self.start(stream, availableNow=True)
+        query = self.start(stream, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
 
     def _table(self, name: str, schema: str, merge: Merge | None = None) -> VersionedTable:

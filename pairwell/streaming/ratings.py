@@ -1,10 +1,7 @@
 """Streaming jobs on ratings."""
 
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pairwell.functions.calendar import period_start
 from pairwell.operators.parsing import split_rating_lines
@@ -147,25 +144,21 @@ class LiveTopLists(StreamJob):
 
 
 class WeeklyActivity(StreamJob):
-    """Ratings into counts per item and week, without resent rows; late rows are set aside.
+    """Ratings into counts per item and week, without resent rows; ``late`` rows are set aside.
 
-    A row is late by its own two timestamps, so the order of arrival does not matter, and for that
-    Spark must remember every event. A source that delivers rows no more than ``max_disorder_hours``
-    out of ``received_at`` order can say so; events are then forgotten once a copy would be late.
+    A row is late by its own two timestamps. A watermark would make that depend on the order of
+    arrival, so copies are found in a table of the events instead. A batch reads only the files
+    whose times overlap its own, which for a stream that is roughly in order is the last week.
     """
 
     reads = "ratings"
+    _EVENT = [*PAIR, "pref", "rated_at"]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        late_after_hours: int = 168,
-        max_disorder_hours: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 168):
         super().__init__(spark, folder)
         self._late_after_hours = late_after_hours
-        self._max_disorder_hours = max_disorder_hours
+        self.late = self._table("late", SCHEMAS["ratings"])
+        self.events = self._table("events", f"{_RATING}, rated_at timestamp_ntz")
         self.weeks = self._table(
             "weeks",
             "item_id bigint, week_start date, n_events bigint, pref_sum double",
@@ -173,34 +166,24 @@ class WeeklyActivity(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        event = [*PAIR, "pref", "rated_at"]
-        # Adding 0 makes -0.0 and 0.0 the same key.
-        in_time = timed_rows(stream).where(~self._is_late()).withColumn("pref", F.col("pref") + 0.0)
-        if self._max_disorder_hours is None:
-            return in_time.select(*event).dropDuplicates()
-        horizon = f"{self._late_after_hours + self._max_disorder_hours} hours"
-        arrivals = in_time.select(*event, F.col("received_at").cast("timestamp"))
-        return arrivals.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(event)
+        deadline = F.col("rated_at") + F.make_dt_interval(hours=F.lit(self._late_after_hours))
+        return timed_rows(stream).withColumn("is_late", F.col("received_at") > deadline)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        weeks = batch.groupBy("item_id", period_start("rated_at", "week").alias("week_start"))
-        weeks = weeks.agg(F.count("*").alias("n_events"), F.sum("pref").alias("pref_sum"))
-        # Spark commits its state only if the batch is read, also when the version exists already.
-        self.weeks.append(number, pin(weeks).frame)
-
-    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        late = timed_rows(stream).where(self._is_late()).writeStream.format("parquet")
-        late = late.option("checkpointLocation", f"{self.folder}/late-progress").trigger(**trigger)
-        return [*super().start(stream, **trigger), late.start(f"{self.folder}/late")]
+        self.late.append(number, batch.where("is_late"))
+        arrived = batch.where("NOT is_late").select(*self._EVENT)
+        # As text, the two times pass through Python untouched by any time zone.
+        span = arrived.agg(*[end("rated_at").cast("string") for end in (F.min, F.max)]).first()
+        overlaps = F.col("rated_at").between(*[F.lit(end).cast("timestamp_ntz") for end in span])
+        known = self.events.read(number - 1).where(overlaps)
+        self.events.append(number, arrived.distinct().join(known, self._EVENT, "left_anti"))
+        weeks = (
+            self.events.appended_after(number - 1)
+            .groupBy("item_id", period_start("rated_at", "week").alias("week_start"))
+            .agg(F.count("*").alias("n_events"), F.sum("pref").alias("pref_sum"))
+        )
+        self.weeks.append(number, weeks)
 
     def result(self) -> DataFrame:
         mean_pref = (F.col("pref_sum") / F.col("n_events")).alias("mean_pref")
         return self.weeks.read().select("item_id", "week_start", "n_events", mean_pref)
-
-    def late_rows(self) -> DataFrame:
-        """The rows that were set aside."""
-        return self.spark.read.schema(SCHEMAS["ratings"]).parquet(f"{self.folder}/late")
-
-    def _is_late(self) -> Column:
-        allowed = F.make_dt_interval(hours=F.lit(self._late_after_hours))
-        return F.col("received_at") > F.col("rated_at") + allowed

@@ -42,3 +42,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    plans, before = [], last_id()
+    yield plans
+    executions = map(store.execution, range(before + 1, last_id() + 1))
+    plans.extend(found.get().physicalPlanDescription() for found in executions if found.isDefined())
