@@ -27,7 +27,11 @@ def frequent_itemsets(
     support: Support = SPARSE_SUPPORT,
     max_size: int = MAX_SIZE,
 ) -> DataFrame:
-    """Mine the baskets and store the frequent itemsets as a table partitioned by size."""
+    """Mine the baskets and store the frequent itemsets as a table partitioned by size.
+
+    By default a set of up to 8 items is frequent if 0.5 % of the baskets hold it, and at least 10.
+    Returns ``(itemset, k, freq, support)``.
+    """
     itemsets = mining.frequent_itemsets(baskets(spark, tables), support, max_size)
     return replace_table(itemsets, output or fresh_folder(spark, "itemsets"), partition_by=["k"])
 
@@ -38,7 +42,10 @@ FREQUENT_ITEMSETS_SQL = f"WITH {sql.SPARSE_SETS} {sql.ITEMSET_ROWS}"
 def fp_growth_itemsets(
     spark: SparkSession, tables: str, support: Support = SPARSE_SUPPORT, max_size: int = MAX_SIZE
 ) -> DataFrame:
-    """Mine the baskets with MLlib's FP-growth, as an independent check on the main miner."""
+    """Mine the baskets with MLlib's FP-growth, as an independent check on the main miner.
+
+    Returns the rows of ``frequent_itemsets``.
+    """
     return mining.fp_growth_itemsets(baskets(spark, tables), support, max_size)
 
 
@@ -46,7 +53,11 @@ FP_GROWTH_ITEMSETS_SQL = FREQUENT_ITEMSETS_SQL
 
 
 def watched_itemset_support(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the baskets that hold each watched itemset."""
+    """Count the baskets that hold each watched itemset.
+
+    Mining reports only what is frequent; this answers for any set that somebody asks about. Returns
+    ``(watch_id, k, freq, support)``.
+    """
     return watched_support(baskets(spark, tables), watches(spark, tables))
 
 
@@ -64,7 +75,11 @@ def association_rules(
     support: Support = SPARSE_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Derive rules that say which item tends to come with which others."""
+    """Derive rules that say which item tends to come with which others.
+
+    Returns ``(antecedent, consequent, freq, support, confidence, lift)``. Confidence is how often
+    the rule holds, and lift compares that with buying the item anyway.
+    """
     itemsets = pin(mining.frequent_itemsets(baskets(spark, tables), support))
     return lattice.derive_rules(itemsets, min_confidence)
 
@@ -88,7 +103,11 @@ def basket_completion(
     min_confidence: float = MIN_CONFIDENCE,
     size: int = 3,
 ) -> DataFrame:
-    """Apply the mined rules to every transaction and suggest a few items that it lacks."""
+    """Apply the mined rules to every transaction and suggest a few items that it lacks.
+
+    Rows that share a ``tid`` are one transaction. Returns ``(tid, place, item_code, confidence)``,
+    the most confident suggestion first.
+    """
     sales = baskets(spark, tables)
     search = Search.at(sales, support)
     rules = lattice.derive_rules(pin(search.itemsets(support)), min_confidence)
@@ -109,7 +128,11 @@ FROM offers QUALIFY place <= 3
 
 
 def basket_pair_lift(spark: SparkSession, tables: str, min_baskets: int = 5) -> DataFrame:
-    """Find the items that are bought together, down to a handful of baskets."""
+    """Find the items that are bought together, down to a handful of baskets.
+
+    Niche goods never reach a minimum support, yet their pairs are often the strongest. Returns
+    ``(item_code, other_code, freq, item_freq, other_freq, lift)``.
+    """
     return reports.pair_lifts(baskets(spark, tables), Support(at_least=min_baskets))
 
 
@@ -127,7 +150,11 @@ GROUP BY x.item, y.item, x.total, y.total HAVING freq >= 5
 
 
 def top_itemsets(spark: SparkSession, tables: str, count: int = 100) -> DataFrame:
-    """Find the most frequent combinations of items without choosing a minimum support."""
+    """Find the most frequent combinations of items without choosing a minimum support.
+
+    It is a first look at unfamiliar data, where any threshold would be a guess. Returns
+    ``(place, itemset, k, freq)``.
+    """
     return reports.most_frequent(baskets(spark, tables), count)
 
 
@@ -145,7 +172,11 @@ FROM frequent WHERE k > 1 QUALIFY place <= 100
 def itemsets_per_shop(
     spark: SparkSession, tables: str, support: Support = Support(0.02, at_least=10)
 ) -> DataFrame:
-    """Mine the frequent itemsets of every shop in one job, whatever the shop's size."""
+    """Mine the frequent itemsets of every shop in one job, whatever the shop's size.
+
+    A local habit vanishes among the baskets of all shops. Returns
+    ``(shop_id, itemset, k, freq, support)``, measured within the shop.
+    """
     sales = baskets(spark, tables).where(F.col("shop_id").isNotNull())
     return mining.frequent_itemsets(sales, support, by=["shop_id"])
 
@@ -159,7 +190,11 @@ SELECT grp AS shop_id, itemset, k, freq, support FROM frequent
 def itemset_drift(
     spark: SparkSession, tables: str, support: Support = Support(0.01, at_least=10)
 ) -> DataFrame:
-    """Follow itemsets from quarter to quarter to see which emerge and which fade."""
+    """Follow itemsets from quarter to quarter to see which emerge and which fade.
+
+    Returns ``(itemset, quarter_start, freq, support, previous_support, frequent)`` for each set
+    that is frequent in some quarter, in every quarter that has sales.
+    """
     sales = baskets(spark, tables).withColumn("quarter_start", period_start("sold_at", "quarter"))
     return reports.drift(sales, "quarter_start", support)
 
@@ -182,7 +217,11 @@ FROM series
 def liked_item_sets(
     spark: SparkSession, tables: str, support: Support = Support(0.005, at_least=5)
 ) -> DataFrame:
-    """Find the sets of films that many users all liked."""
+    """Find the sets of films that many users all liked.
+
+    Such sets suggest bundles. A user's basket is the films they gave four stars or more. Returns
+    ``(item_ids, k, freq, support)``.
+    """
     log = usable_rows(read_table(spark, tables, "ratings"))
     likes = log.where(F.col("pref") >= LIKED_FROM).select(*PAIR).toDF("basket", "item")
     itemsets = Search.of_entries(likes, support).itemsets(support)
@@ -199,7 +238,11 @@ SELECT itemset AS item_ids, k, freq, support FROM frequent
 def rating_sequences(
     spark: SparkSession, tables: str, support: Support = Support(0.01, at_least=10)
 ) -> DataFrame:
-    """Find the orders in which many users first rate films."""
+    """Find the orders in which many users first rate films.
+
+    Co-occurrence cannot tell a sequel from its first part; an order can. Returns
+    ``(item_ids, k, freq, support)``.
+    """
     log = timed_rows(read_table(spark, tables, "ratings"))
     return frequent_sequences(log.groupBy(*PAIR).agg(F.min("rated_at").alias("at")), support)
 

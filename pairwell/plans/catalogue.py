@@ -15,7 +15,11 @@ pairs AS (
 
 
 def similar_items(spark: SparkSession, tables: str, size: int = 20) -> DataFrame:
-    """List the films whose audience overlaps most with each film's, relative to their sizes."""
+    """List the films whose audience overlaps most with each film's, relative to their sizes.
+
+    Plain counts would put the same hits beside every film; the Jaccard index does not. Returns
+    ``(item_id, place, other_id, n, jaccard)``.
+    """
     return similarity.most_similar(inputs.ratings(spark, tables), size)
 
 
@@ -28,7 +32,11 @@ FROM (SELECT *, n / (a + b - n) AS jaccard FROM pairs) QUALIFY place <= 20
 
 
 def significant_item_pairs(spark: SparkSession, tables: str, min_llr: float = 10.83) -> DataFrame:
-    """Keep the pairs of films that share more raters than chance explains, by default at 0.1 %."""
+    """Keep the pairs of films that share more raters than chance explains, by default at 0.1 %.
+
+    Returns ``(item_id, other_id, n, llr)`` with the smaller id first. ``llr`` is the log-likelihood
+    ratio statistic (Dunning, 1993), which stays sound for rare films.
+    """
     return similarity.significant_pairs(inputs.ratings(spark, tables), min_llr)
 
 
@@ -45,7 +53,11 @@ FROM cells WHERE observed > 0 GROUP BY ALL HAVING llr >= 10.83
 
 
 def item_rating_correlation(spark: SparkSession, tables: str, min_raters: int = 5) -> DataFrame:
-    """Measure whether the users who rated two films also judged them alike."""
+    """Measure whether the users who rated two films also judged them alike.
+
+    A shared audience does not yet mean a shared verdict. Returns
+    ``(item_id, other_id, n, correlation)`` for pairs with at least ``min_raters`` common raters.
+    """
     return similarity.pref_correlations(inputs.ratings(spark, tables), min_raters)
 
 
@@ -59,7 +71,11 @@ FROM r a JOIN r z USING (user_id) WHERE a.item_id < z.item_id GROUP BY ALL HAVIN
 
 
 def item_components(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the islands of the catalogue, between which no recommendation can cross."""
+    """Find the islands of the catalogue, between which no recommendation can cross.
+
+    Returns ``(item_id, component_id, n_items, n_users)``; an island is named after its smallest
+    film.
+    """
     return graph.components(inputs.ratings(spark, tables))
 
 
@@ -79,7 +95,11 @@ FROM members JOIN sizes USING (component_id)
 def item_pagerank(
     spark: SparkSession, tables: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Rank the films by how central they are in the co-occurrence graph."""
+    """Rank the films by how central they are in the co-occurrence graph.
+
+    A central film leads on to many audiences, which its number of raters alone does not show.
+    Returns ``(item_id, centrality)``, summing to 1.
+    """
     return graph.pagerank(fit_model(inputs.ratings(spark, tables)), iterations, damping)
 
 
@@ -105,7 +125,11 @@ FROM rank20
 
 
 def rating_core(spark: SparkSession, tables: str, min_ratings: int = 5) -> DataFrame:
-    """Cut the ratings down to the core in which every user and every film has at least five."""
+    """Cut the ratings down to the core in which every user and every film has at least five.
+
+    Experiments on the core are not swamped by users and films of which almost nothing is known.
+    Returns ``(user_id, item_id, pref)``.
+    """
     return graph.dense_core(inputs.ratings(spark, tables), min_ratings)
 
 
@@ -125,5 +149,10 @@ SELECT user_id, item_id, pref FROM peeled WHERE settled
 
 
 def item_communities(spark: SparkSession, tables: str) -> DataFrame:
-    """Group the films into communities that share an audience."""
+    """Group the films into communities that share an audience.
+
+    They serve as genres that nobody had to label. Returns
+    ``(item_id, community_id, n_items, inside_share)``; a low share marks a film that lies between
+    communities.
+    """
     return graph.communities(fit_model(inputs.ratings(spark, tables)))

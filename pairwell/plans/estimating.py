@@ -13,24 +13,40 @@ from pairwell.sources.tables import read_table
 def approx_frequent_itemsets(
     spark: SparkSession, tables: str, min_support: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """Preview the frequent itemsets of the transactions, to one percentage point of support."""
+    """Preview the frequent itemsets of the transactions, to one percentage point of support.
+
+    Beyond about 120,000 lines only a sample of that size is mined, however large the input. Returns
+    ``(itemset, k, est_support)``.
+    """
     return approximate.preview_itemsets(inputs.transactions(spark, tables), min_support, tolerance)
 
 
 def approx_heavy_pairs(
     spark: SparkSession, tables: str, min_support: float = 0.0045, tolerance: float = 0.0005
 ) -> DataFrame:
-    """Find all pairs that are in 0.5 % of the baskets, and none that are in under 0.4 %."""
+    """Find all pairs that are in 0.5 % of the baskets, and none that are in under 0.4 %.
+
+    The number of counters depends on the threshold and not on the number of items. Returns
+    ``(item_code, other_code, est_freq)``.
+    """
     return approximate.heavy_pairs(inputs.baskets(spark, tables), min_support, tolerance)
 
 
 def approx_item_cosine(spark: SparkSession, tables: str, min_cosine: float = 0.22) -> DataFrame:
-    """Find strongly similar films; the default leaves room to catch those from a cosine of 0.3."""
+    """Find strongly similar films; the default leaves room to catch those from a cosine of 0.3.
+
+    Large audiences are thinned out before pairs are formed, which is where the cost lies. Returns
+    ``(item_id, other_id, est_cosine)``.
+    """
     return sketches.estimate_cosines(inputs.ratings(spark, tables), min_cosine)
 
 
 def approx_item_reach(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each film's raters per month and estimate its reach from the sketches."""
+    """Store a sketch of each film's raters per month and estimate its reach from the sketches.
+
+    Counts of distinct users cannot be added up over months, but sketches can be merged. Returns
+    ``(item_id, month_start, est_raters, est_raters_to_date)``.
+    """
     monthly = sketches.monthly_sketches(read_table(spark, tables, "ratings"))
     stored = replace_table(monthly, output or fresh_folder(spark, "sketches"))
     return sketches.estimate_reach(stored)
@@ -39,5 +55,10 @@ def approx_item_reach(spark: SparkSession, tables: str, output: str | None = Non
 def approx_similar_users(
     spark: SparkSession, tables: str, min_items: int = 20, min_jaccard: float = 0.8
 ) -> DataFrame:
-    """Find active accounts that rated nearly the same films, such as second accounts."""
+    """Find active accounts that rated nearly the same films, such as second accounts.
+
+    Such accounts count twice in the matrix. Returns
+    ``(user_id, other_user_id, n_shared, jaccard)``. The values are exact; a pair near the threshold
+    is missed about once in 200 times.
+    """
     return sketches.similar_users(inputs.ratings(spark, tables), min_items, min_jaccard)

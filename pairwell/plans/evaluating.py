@@ -14,7 +14,11 @@ _ERRORS = "count(miss) AS n_predicted, avg(abs(miss)) AS mae, sqrt(avg(miss * mi
 
 
 def holdout_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Score every held-out pair, or say why the recommender cannot."""
+    """Score every held-out pair, or say why the recommender cannot.
+
+    Returns ``(user_id, item_id, status, weight, score)``. The status is ``scored``,
+    ``unknown_user``, ``unknown_item``, ``already_rated`` or ``no_overlap``.
+    """
     return evaluation.predict_with_status(
         inputs.requests(spark, tables), *inputs.ratings_and_model(spark, tables)
     )
@@ -33,7 +37,11 @@ FROM requests LEFT JOIN r USING (user_id, item_id) LEFT JOIN scores USING (user_
 
 
 def holdout_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """Compare the recommender's error on held-out ratings with that of simple averages."""
+    """Compare the recommender's error on held-out ratings with that of simple averages.
+
+    A model that does not beat the averages is not worth running. Returns
+    ``(method, n_cases, n_predicted, bias, mae, rmse)``, with and without rounding.
+    """
     return evaluation.accuracy(
         inputs.held_out(spark, tables), *inputs.ratings_and_model(spark, tables)
     )
@@ -59,7 +67,12 @@ FROM (SELECT method, avg(miss) AS bias, {_ERRORS} FROM misses GROUP BY method)
 def holdout_ranking_quality(
     spark: SparkSession, tables: str, cutoffs: Sequence[int] = (1, 5, 10)
 ) -> DataFrame:
-    """Measure how well the top lists foresee the films that users went on to like."""
+    """Measure how well the top lists foresee the films that users went on to like.
+
+    A small error in stars says little about the top of a list. Returns
+    ``(cutoff, n_users, mean_precision, mean_recall, mean_ndcg)``; a user without a list counts as a
+    miss.
+    """
     return evaluation.ranking_quality(
         inputs.held_out(spark, tables), *inputs.ratings_and_model(spark, tables), cutoffs
     )
@@ -81,7 +94,11 @@ FROM cutoffs LEFT JOIN per_user USING (cutoff) GROUP BY cutoff
 
 
 def leave_one_out_error(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the films that are predicted worst when each rating in turn is left out."""
+    """Find the films that are predicted worst when each rating in turn is left out.
+
+    It needs no held-out data and covers every film. Returns
+    ``(item_id, n_ratings, n_predicted, mae, rmse)``.
+    """
     return evaluation.leave_one_out_errors(inputs.ratings(spark, tables))
 
 
@@ -98,7 +115,11 @@ FROM r LEFT JOIN misses USING (user_id, item_id) GROUP BY item_id
 
 
 def quarterly_backtest(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay history: predict each quarter's ratings from those before it."""
+    """Replay history: predict each quarter's ratings from those before it.
+
+    This shows how coverage and error developed as data came in, with nothing leaking from the
+    future. Returns ``(quarter_start, n_cases, n_predicted, mae, rmse)``.
+    """
     return evaluation.backtest_by_quarter(read_table(spark, tables, "ratings"))
 
 
@@ -124,7 +145,11 @@ FROM r LEFT JOIN misses USING (user_id, item_id) GROUP BY quarter_start
 
 
 def slope_one_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Predict held-out pairs, allowing for how much better one film is rated than another."""
+    """Predict held-out pairs, allowing for how much better one film is rated than another.
+
+    The plain score can never leave the range of a user's own prefs; this one can (Lemire and
+    Maclachlan, 2005). Returns ``(user_id, item_id, weight, prediction)``.
+    """
     return slope_one(inputs.requests(spark, tables), inputs.ratings(spark, tables))
 
 

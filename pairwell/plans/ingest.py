@@ -34,7 +34,11 @@ def load_transaction_lines(lines: DataFrame, output: str) -> DataFrame:
 def ratings_ingest(
     spark: SparkSession, tables: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the rating lines into a typed table and set the invalid ones aside."""
+    """Load the rating lines into a typed table and set the invalid ones aside.
+
+    Later jobs then need not parse text, and a damaged line neither stops them nor gets lost.
+    Returns ``(line_id, user_id, item_id, pref)`` for every valid line, repeats included.
+    """
     lines = read_table(spark, tables, "rating_lines")
     return load_rating_lines(lines, output or fresh_folder(spark, "ratings"), strict)
 
@@ -45,7 +49,11 @@ WITH {sql.RATING_LINES} SELECT line_id, user_id, item_id, pref FROM parsed WHERE
 
 
 def rating_files_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Show which rating files hold unreadable lines, how many and why."""
+    """Show which rating files hold unreadable lines, how many and why.
+
+    Run it before a strict load. Returns ``(file_name, status, n_lines, first_line_id)``, where the
+    status is ``ok`` or the first fault of a line.
+    """
     return parsing.audit_rating_lines(read_table(spark, tables, "rating_lines"))
 
 
@@ -57,7 +65,12 @@ FROM parsed GROUP BY ALL
 
 
 def transactions_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load the transaction lines into a table of ids and item lists."""
+    """Load the transaction lines into a table of ids and item lists.
+
+    Every line gets a row, a blank one too, because each counts towards support. Returns
+    ``(line_id, tid, item_codes, n_tokens)``: the distinct items in order, and their number with
+    repeats.
+    """
     lines = read_table(spark, tables, "transaction_lines")
     return load_transaction_lines(lines, output or fresh_folder(spark, "transactions"))
 
@@ -69,7 +82,11 @@ SELECT line_id, tid, items AS item_codes, len(tokens)::INT AS n_tokens FROM tx
 
 
 def transaction_files_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Show which transaction files hold empty lines, empty or repeated items, or reused ids."""
+    """Show which transaction files hold empty lines, empty or repeated items, or reused ids.
+
+    None of these raises an error, but each shifts the support of every set. Returns one row of line
+    counts per file, with the length of its longest line.
+    """
     return parsing.audit_transaction_lines(read_table(spark, tables, "transaction_lines"))
 
 

@@ -16,7 +16,11 @@ from pairwell.plans import sql_parts as sql
 
 
 def rating_biases(spark: SparkSession, tables: str, iterations: int = 10) -> DataFrame:
-    """Tell generous and strict users from good and poor films, as offsets from the overall mean."""
+    """Tell generous and strict users from good and poor films, as offsets from the overall mean.
+
+    Returns ``(kind, entity_id, n_ratings, bias)`` for every ``user`` and ``item``. A bias that
+    rests on few ratings is shrunk towards 0.
+    """
     ratings = inputs.ratings(spark, tables)
     users, items = fit_biases(ratings, extent_of(ratings), iterations)
     both = users.frame.select(F.lit("user"), "*").union(items.frame.select(F.lit("item"), "*"))
@@ -42,29 +46,49 @@ UNION ALL SELECT 'item', * FROM items10
 
 
 def factor_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Learn latent user and film factors and predict the held-out pairs with them."""
+    """Learn latent user and film factors and predict the held-out pairs with them.
+
+    It shows how much accuracy the co-occurrence score gives away for its simplicity. Returns
+    ``(user_id, item_id, cold, prediction)``.
+    """
     return fit_factors(inputs.ratings(spark, tables)).predict(inputs.requests(spark, tables))
 
 
 def implicit_top_recommendations(spark: SparkSession, tables: str) -> DataFrame:
-    """List the ten films that each returning user is most likely to rate next."""
+    """List the ten films that each returning user is most likely to rate next.
+
+    What people choose to watch is another question than how many stars they give it. Returns
+    ``(user_id, place, item_id, affinity)``.
+    """
     ratings = inputs.ratings(spark, tables)
     returning = users_in(ratings_of(ratings, users_in(inputs.held_out(spark, tables))))
     return likely_next(ratings, returning)
 
 
 def blended_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Predict the held-out pairs with a learned correction of the co-occurrence score."""
+    """Predict the held-out pairs with a learned correction of the co-occurrence score.
+
+    The plain score knows nothing of how good the target film is; the correction adds that. Returns
+    ``(user_id, item_id, base_mean, prediction)``.
+    """
     return blend(inputs.requests(spark, tables), *inputs.ratings_and_model(spark, tables))
 
 
 def user_segments(spark: SparkSession, tables: str, segments: int = 8) -> DataFrame:
-    """Cluster the users into audiences by the films they rated."""
+    """Cluster the users into audiences by the films they rated.
+
+    Returns ``(user_id, n_items, segment, sq_distance)``; the smaller the distance, the more typical
+    a user is of their segment.
+    """
     return segment_users(inputs.ratings(spark, tables), segments)
 
 
 def item_embeddings(
     spark: SparkSession, tables: str, min_baskets: int = 5, dimensions: int = 16
 ) -> DataFrame:
-    """Learn a short vector for each basket item from the company that it is bought in."""
+    """Learn a short vector for each basket item from the company that it is bought in.
+
+    Near vectors mark goods that go together, and feed other models. Returns
+    ``(item_code, freq, embedding)``.
+    """
     return embed_items(inputs.baskets(spark, tables), min_baskets, dimensions)

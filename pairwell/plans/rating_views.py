@@ -13,7 +13,11 @@ from pairwell.sources.tables import read_table
 
 
 def ratings_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """Reduce the rating log to one row per user and item that shows how far repeats disagreed."""
+    """Reduce the rating log to one row per user and item that shows how far repeats disagreed.
+
+    The largest pref is the one that all other jobs use. Returns
+    ``(user_id, item_id, pref, min_pref, n_rows)``.
+    """
     return ratings.deduplicate(read_table(spark, tables, "ratings"))
 
 
@@ -24,7 +28,11 @@ FROM ratings WHERE {sql.USABLE} GROUP BY ALL
 
 
 def user_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """Gather each user's ratings in one sparse vector."""
+    """Gather each user's ratings in one sparse vector.
+
+    This is the form in which a profile is exported or served. Returns
+    ``(user_id, n_items, prefs)``, with the entries ``(item_id, pref)`` in order of item.
+    """
     return ratings.to_vectors(ratings.kept_ratings(read_table(spark, tables, "ratings")))
 
 
@@ -36,7 +44,11 @@ FROM r GROUP BY ALL
 
 
 def item_prefs(spark: SparkSession, tables: str) -> DataFrame:
-    """Turn the user vectors around into one row per film and rater."""
+    """Turn the user vectors around into one row per film and rater.
+
+    It is the way back from exported vectors to rows that can be scored:
+    ``(item_id, user_id, pref)``.
+    """
     return ratings.from_vectors(user_vectors(spark, tables))
 
 
@@ -44,7 +56,11 @@ ITEM_PREFS_SQL = f"WITH {sql.kept()} SELECT item_id, user_id, pref FROM r"
 
 
 def item_rating_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Describe each film by the size of its audience and the level and spread of its stars."""
+    """Describe each film by the size of its audience and the level and spread of its stars.
+
+    Returns ``(item_id, raters, reach, mean_pref, median_pref, sd_pref)``. Reach is the share of all
+    users, the median is exact, and the deviation is that of the population.
+    """
     return ratings.summarize_items(inputs.ratings(spark, tables))
 
 
@@ -57,7 +73,12 @@ FROM r GROUP BY item_id
 
 
 def item_cooccurrence(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Build and store the co-occurrence matrix, counted by users and by rating rows."""
+    """Build and store the co-occurrence matrix, counted by users and by rating rows.
+
+    Returns ``(item_id, other_id, n, n_with_repeats)`` in both orders and with the diagonal. Where
+    the two counts lie far apart, accounts that rate the same films over and over would dominate a
+    model that counts rows.
+    """
     counted = pin(ratings_dedup(spark, tables).select(*ratings.PAIR, "n_rows"))
     matrix = cooccurrence_with_repeats(counted)
     return replace_table(matrix, output or fresh_folder(spark, "cooccurrence"))

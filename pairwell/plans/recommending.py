@@ -16,7 +16,12 @@ from pairwell.sources.tables import read_table
 
 
 def recommendations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Score every unrated film that a user's ratings reach, and store the scores as a table."""
+    """Score every unrated film that a user's ratings reach, and store the scores as a table.
+
+    The score is the mean of the user's prefs, each weighted by the raters that its film shares with
+    the target, rounded up to half stars. Returns
+    ``(user_id, item_id, weighted_sum, weight, score)`` without any limit per user.
+    """
     scores = scoring.recommend(read_table(spark, tables, "ratings"))
     return replace_table(scores, output or fresh_folder(spark, "recommendations"))
 
@@ -27,7 +32,11 @@ WITH {sql.SCORES} SELECT user_id, item_id, weighted_sum, weight, score FROM scor
 
 
 def score_sums(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the sums and the unrounded mean for every film that a user reaches, rated or not."""
+    """Give the sums and the unrounded mean for every film that a user reaches, rated or not.
+
+    These are the inputs of a score before rated films are hidden and stars are rounded, for a
+    ranking of one's own: ``(user_id, item_id, weighted_sum, weight, mean)``.
+    """
     sums = scoring.score_all(*inputs.ratings_and_model(spark, tables))
     return sums.select(*PAIR, "weighted_sum", "weight", scoring.weighted_mean().alias("mean"))
 
@@ -41,7 +50,11 @@ FROM r JOIN co USING (item_id) GROUP BY user_id, other_id
 
 
 def score_rounding(spark: SparkSession, tables: str) -> DataFrame:
-    """Show how the scores spread over the half stars and how far rounding lifts them."""
+    """Show how the scores spread over the half stars and how far rounding lifts them.
+
+    Rounding goes upwards, so scores promise more than the means behind them. Returns
+    ``(score, n_scores, min_mean, max_mean, mean_uplift)``.
+    """
     return scoring.summarize_rounding(scoring.recommend(read_table(spark, tables, "ratings")))
 
 
@@ -54,7 +67,11 @@ FROM scores GROUP BY score
 
 
 def partial_products(spark: SparkSession, tables: str) -> DataFrame:
-    """Show what each of a user's ratings adds to the score of a requested film."""
+    """Show what each of a user's ratings adds to the score of a requested film.
+
+    Requests are the held-out pairs. Returns ``(user_id, item_id, via_item_id, n, product)``; the
+    sum of a request's products divided by the sum of its ``n`` is its unrounded score.
+    """
     parts = scoring.contributions(
         inputs.requests(spark, tables), *inputs.ratings_and_model(spark, tables)
     )
@@ -70,7 +87,11 @@ FROM requests q JOIN r USING (user_id) JOIN co ON co.item_id = r.item_id AND oth
 
 
 def top_recommendations(spark: SparkSession, tables: str, size: int = lists.LIST_SIZE) -> DataFrame:
-    """List each user's ten best unrated films."""
+    """List each user's ten best unrated films.
+
+    Half stars tie often, so the weight of the evidence decides next, and then the smaller id.
+    Returns ``(user_id, place, item_id, score, weight)``.
+    """
     return lists.top_lists(*inputs.ratings_and_model(spark, tables), size)
 
 
@@ -78,7 +99,11 @@ TOP_RECOMMENDATIONS_SQL = f"WITH {sql.LISTS} FROM lists"
 
 
 def recommendation_reasons(spark: SparkSession, tables: str) -> DataFrame:
-    """Name, for each listed film, the user's own rating that did most for it."""
+    """Name, for each listed film, the user's own rating that did most for it.
+
+    This fills a line like "because you rated ...". Returns the pair with ``via_item_id``, its
+    ``via_pref``, its ``weight_share`` and ``n_contributors``.
+    """
     ratings, model = inputs.ratings_and_model(spark, tables)
     return lists.explain_lists(pin(lists.top_lists(ratings, model)).frame, ratings, model)
 
@@ -107,7 +132,11 @@ def score_profiles(log: DataFrame, path: str, size: int = lists.LIST_SIZE) -> Da
 def recommend_from_saved_model(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Save the model of the training ratings, then list films for the held-out profiles with it."""
+    """Save the model of the training ratings, then list films for the held-out profiles with it.
+
+    Training is the costly half and can run far less often than scoring; ``train_model`` and
+    ``score_profiles`` are the two halves. Returns the columns of ``top_recommendations``.
+    """
     output = output or fresh_folder(spark, "model")
     train_model(read_table(spark, tables, "ratings"), output)
     return score_profiles(read_table(spark, tables, "test_ratings"), output)
@@ -120,7 +149,11 @@ FROM lists
 
 
 def recommend_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
-    """Give each held-out user ten films, taking popular ones where scores do not suffice."""
+    """Give each held-out user ten films, taking popular ones where scores do not suffice.
+
+    A new user has no scores at all, and a page should still be full. Returns
+    ``(user_id, place, item_id, score, origin)``; a ``popular`` entry has no score.
+    """
     ratings, model = inputs.ratings_and_model(spark, tables)
     users = users_in(read_table(spark, tables, "test_ratings"))
     personal = lists.top_lists(pin(ratings_of(ratings, users)), model)
@@ -142,7 +175,11 @@ FROM offers QUALIFY place <= 10
 
 
 def recommend_by_neighbours(spark: SparkSession, tables: str, neighbours: int = 20) -> DataFrame:
-    """Score with a pruned model in which each film keeps only its strongest neighbours."""
+    """Score with a pruned model in which each film keeps only its strongest neighbours.
+
+    Such a model grows only in step with the catalogue, and leaves out weak links. Returns
+    ``(user_id, item_id, weight, score)``.
+    """
     ratings = inputs.ratings(spark, tables)
     model = pin(strongest_neighbours(cooccurrence(ratings), neighbours))
     return scoring.score_unrated(ratings, model).drop("weighted_sum")
@@ -159,7 +196,11 @@ SELECT user_id, item_id, weight, score FROM scores
 
 
 def item_audiences(spark: SparkSession, tables: str, size: int = 100) -> DataFrame:
-    """Find, for each film, the users who have not rated it and should like it best."""
+    """Find, for each film, the users who have not rated it and should like it best.
+
+    This is whom to tell about a film. Returns
+    ``(item_id, place, user_id, score, weight, n_candidates)``.
+    """
     return lists.top_audiences(*inputs.ratings_and_model(spark, tables), size)
 
 
@@ -173,7 +214,11 @@ FROM scores QUALIFY place <= 100
 
 
 def item_exposure(spark: SparkSession, tables: str) -> DataFrame:
-    """Show how often and how high each film appears in the top lists."""
+    """Show how often and how high each film appears in the top lists.
+
+    It reveals films that crowd the lists and films that are never shown. Returns
+    ``(item_id, raters, n_lists, n_first, mean_place)`` for every rated film.
+    """
     ratings, model = inputs.ratings_and_model(spark, tables)
     return lists.exposure(lists.top_lists(ratings, model), ratings.frame)
 

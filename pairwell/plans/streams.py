@@ -41,7 +41,11 @@ LIVE_JOBS: dict[str, Callable[[SparkSession, str, str], StreamJob]] = {
 
 
 def stream_ratings_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Pick up rating files as they land and keep one rating per user and item."""
+    """Pick up rating files as they land and keep one rating per user and item.
+
+    Returns ``(user_id, item_id, pref, n_lines)`` with the largest pref of the pair's lines. Invalid
+    lines go to a quarantine.
+    """
     return _backfill(spark, "ratings-ingest", tables, output)
 
 
@@ -52,7 +56,11 @@ SELECT user_id, item_id, pref, n_rows AS n_lines FROM r
 
 
 def stream_rating_changes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Keep the latest state of each rating from changes that come twice or out of order."""
+    """Keep the latest state of each rating from changes that come twice or out of order.
+
+    Returns ``(user_id, item_id, pref, deleted, change_id)``. A deleted pair stays as a marker, so
+    that a late upsert cannot bring it back.
+    """
     return _backfill(spark, "rating-changes", tables, output)
 
 
@@ -64,7 +72,11 @@ FROM latest
 
 
 def stream_cooccurrence(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Keep the co-occurrence matrix current while ratings arrive."""
+    """Keep the co-occurrence matrix current while ratings arrive.
+
+    Each batch adds only the pairs that its new ratings complete. Returns
+    ``(item_id, other_id, n)``.
+    """
     return _backfill(spark, "cooccurrence", tables, output)
 
 
@@ -72,7 +84,11 @@ STREAM_COOCCURRENCE_SQL = f"WITH {sql.MODEL} FROM co"
 
 
 def stream_predictions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Answer a stream of user and film requests from a fixed model."""
+    """Answer a stream of user and film requests from a fixed model.
+
+    Every request gets exactly one row ``(user_id, item_id, score)``. The score is null if the film
+    is rated already or cannot be reached.
+    """
     return _backfill(spark, "predictions", tables, output)
 
 
@@ -85,7 +101,11 @@ SELECT user_id, item_id, score FROM test_ratings LEFT JOIN scores USING (user_id
 def stream_top_recommendations(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Refresh a user's top list whenever they rate something."""
+    """Refresh a user's top list whenever they rate something.
+
+    The model stays fixed, so only the users of a batch are scored again. Returns their lists with
+    the columns of ``top_recommendations``.
+    """
     return _backfill(spark, "top-lists", tables, output)
 
 
@@ -100,7 +120,11 @@ FROM lists
 def stream_weekly_item_activity(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Track each film's ratings per week, dropping resent rows and setting late ones aside."""
+    """Track each film's ratings per week, dropping resent rows and setting late ones aside.
+
+    A row is late if it arrives more than a week after it was made. Returns
+    ``(item_id, week_start, n_events, mean_pref)``.
+    """
     return _backfill(spark, "weekly-activity", tables, output)
 
 
@@ -115,7 +139,11 @@ GROUP BY ALL
 
 
 def stream_frequent_items(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Keep the list of frequent items current while transaction files land."""
+    """Keep the list of frequent items current while transaction files land.
+
+    Counts cover the whole stream, so an item can leave the list and come back. Returns
+    ``(item_code, freq, support)``.
+    """
     return _backfill(spark, "frequent-items", tables, output)
 
 
@@ -127,7 +155,11 @@ WITH {sql.DENSE_SETS} SELECT itemset[1] AS item_code, freq, support FROM frequen
 def stream_watched_support(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Monitor the monthly support of the watched itemsets while baskets arrive."""
+    """Monitor the monthly support of the watched itemsets while baskets arrive.
+
+    A late basket corrects the month of its sale. Returns ``(watch_id, month_start, freq, support)``
+    for the months in which a set occurs.
+    """
     return _backfill(spark, "watched-support", tables, output)
 
 
@@ -142,7 +174,11 @@ FROM watches, b WHERE sold_at IS NOT NULL GROUP BY watch_id, month_start HAVING
 def stream_recent_itemsets(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the frequent itemsets of the last 90 days current while baskets arrive."""
+    """Keep the frequent itemsets of the last 90 days current while baskets arrive.
+
+    The window ends on the day of the latest sale, and older baskets are let go. Returns
+    ``(itemset, k, freq, support)``.
+    """
     return _backfill(spark, "recent-itemsets", tables, output)
 
 

@@ -60,7 +60,11 @@ def mine_files(
 
 
 def recommend_from_text(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Restore the archived rating lines to text files and run the recommender on those."""
+    """Restore the archived rating lines to text files and run the recommender on those.
+
+    This is ``recommend_files`` end to end on the table ``rating_lines``. Returns
+    ``(user_id, item_id, score, out_line)``, read back from the text that was written.
+    """
     output = output or fresh_folder(spark, "recommend-from-text")
     training = _restore_files(spark, tables, "rating_lines", output)
     return recommend_files(spark, training, f"{output}/recommendations")
@@ -77,7 +81,11 @@ FROM scores
 def frequent_itemsets_from_text(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Restore the archived transaction lines to text files and mine those at 85 % support."""
+    """Restore the archived transaction lines to text files and mine those at 85 % support.
+
+    This is ``mine_files`` end to end on the table ``transaction_lines``. Returns the written sets
+    as ``(itemset, k, freq, support)``.
+    """
     output = output or fresh_folder(spark, "itemsets-from-text")
     require_no_levels(spark, output, MAX_SIZE)
     return mine_files(spark, _restore_files(spark, tables, "transaction_lines", output), output)
@@ -94,7 +102,11 @@ UNION ALL SELECT [item], 1, freq, freq / n FROM occurrences WHERE {sql.DENSE}
 
 
 def itemset_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Run ``frequent_itemsets_from_text`` and read its text folders back."""
+    """Run ``frequent_itemsets_from_text`` and read its text folders back.
+
+    Shows the result as a consumer of those files gets it: ``(k, items, support)``, one row per
+    line.
+    """
     output = output or fresh_folder(spark, "itemset-lines")
     frequent_itemsets_from_text(spark, tables, output)
     return read_itemset_levels(spark, output, MAX_SIZE)

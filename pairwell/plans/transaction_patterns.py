@@ -15,7 +15,12 @@ from pairwell.sources.sinks import replace_table
 
 
 def item_support(spark: SparkSession, tables: str, support: Support = DENSE_SUPPORT) -> DataFrame:
-    """Count every item of the transactions and mark the frequent ones."""
+    """Count every item of the transactions and mark the frequent ones.
+
+    It shows how near each item is to the threshold. Returns
+    ``(item_code, freq, occurrences, support, min_count, frequent)``; only ``occurrences`` counts
+    repeats inside a line.
+    """
     return item_report(transactions(spark, tables), support)
 
 
@@ -31,7 +36,11 @@ GROUP BY item_code, n
 def filtered_transactions(
     spark: SparkSession, tables: str, output: str | None = None, support: Support = DENSE_SUPPORT
 ) -> DataFrame:
-    """Store the transactions cut down to their frequent items, as compact input for mining."""
+    """Store the transactions cut down to their frequent items, as compact input for mining.
+
+    Emptied lines stay, so that supports do not change. Returns
+    ``(line_id, item_codes, n_dropped)``.
+    """
     lines = transactions(spark, tables).select("line_id", "items", F.size("items").alias("before"))
     filtered = keep_items(lines, Search.at(lines, support).items).select(
         "line_id",
@@ -52,7 +61,11 @@ FROM tx, (SELECT coalesce(list(itemset[1]), []) AS vocabulary FROM frequent WHER
 def itemset_candidates(
     spark: SparkSession, tables: str, support: Support = DENSE_SUPPORT
 ) -> DataFrame:
-    """List each candidate of a level-wise search with its fate, to see the near misses."""
+    """List each candidate of a level-wise search with its fate, to see the near misses.
+
+    Returns ``(itemset, k, status, freq)``. A ``pruned`` candidate has an infrequent subset and need
+    not be counted, so it has no ``freq``.
+    """
     return lattice.candidate_fates(transactions(spark, tables), support)
 
 
@@ -84,7 +97,11 @@ FROM checked LEFT JOIN counted USING (joined)
 def closed_maximal_itemsets(
     spark: SparkSession, tables: str, support: Support = DENSE_SUPPORT
 ) -> DataFrame:
-    """Condense the frequent itemsets to the closed ones and mark those that are maximal."""
+    """Condense the frequent itemsets to the closed ones and mark those that are maximal.
+
+    The closed sets determine the count of every frequent set, and the maximal ones determine which
+    sets are frequent. Returns ``(itemset, k, freq, maximal)``.
+    """
     return lattice.closed_itemsets(frequent_itemsets(transactions(spark, tables), support))
 
 
@@ -100,7 +117,11 @@ GROUP BY s.itemset, s.k, s.freq HAVING max(larger.freq) IS DISTINCT FROM s.freq
 def support_sweep(
     spark: SparkSession, tables: str, percents: Sequence[int] = (80, 85, 90, 95)
 ) -> DataFrame:
-    """Show how many itemsets each threshold would give and how many transactions they cover."""
+    """Show how many itemsets each threshold would give and how many transactions they cover.
+
+    Use it to choose a minimum support. Returns ``(min_percent, k, n_itemsets, n_covered)`` for
+    every threshold and size, with zeros for an empty level.
+    """
     return reports.sweep_support(transactions(spark, tables), percents)
 
 
@@ -120,7 +141,11 @@ FROM (SELECT unnest([80, 85, 90, 95]) AS min_percent), range(1, 9) sizes(size)
 def unusual_transactions(
     spark: SparkSession, tables: str, support: Support = DENSE_SUPPORT
 ) -> DataFrame:
-    """Score each transaction by the common patterns it holds, so that damaged ones stand out."""
+    """Score each transaction by the common patterns it holds, so that damaged ones stand out.
+
+    Returns ``(line_id, n_held, typicality)``, where 1 means that the line holds every frequent set
+    and 0 that it holds none.
+    """
     return reports.typicality(transactions(spark, tables).select("line_id", "items"), support)
 
 

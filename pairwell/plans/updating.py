@@ -26,7 +26,11 @@ merged AS (
 
 
 def ratings_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store the ratings, merge the change log into them and return the ratings in force."""
+    """Store the ratings, merge the change log into them and return the ratings in force.
+
+    Invalid changes are set aside, and merging a log twice does no harm. Returns
+    ``(user_id, item_id, pref, origin)``.
+    """
     store = _loaded_store(spark, tables, output or fresh_folder(spark, "rating-store"))
     store.merge(read_table(spark, tables, "rating_changes"))
     return store.ratings()
@@ -36,7 +40,11 @@ RATINGS_MERGE_SQL = f"WITH {sql.kept()}, {_MERGED} FROM merged"
 
 
 def cooccurrence_update(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store the matrix, apply the change log to it and return the cells that moved."""
+    """Store the matrix, apply the change log to it and return the cells that moved.
+
+    Only the pairs of changed ratings are counted. Returns ``(item_id, other_id, old_n, new_n)``; on
+    the same ``output`` a second run finds nothing to move.
+    """
     output = output or fresh_folder(spark, "matrix-store")
     store = _loaded_store(spark, tables, output)
     matrix = changes.matrix_table(spark, f"{output}/matrix")
@@ -55,7 +63,12 @@ FROM co FULL JOIN new_co USING (item_id, other_id) WHERE old_n <> new_n
 def top_recommendations_refresh(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Store the top lists for serving, apply the change log and send only what differs."""
+    """Store the top lists for serving, apply the change log and send only what differs.
+
+    A change moves the matrix and so can touch anybody's list, but most entries stay, and writes to
+    a serving store are costly. Returns the old and the new item and score for each
+    ``(user_id, place)`` that differs.
+    """
     output = output or fresh_folder(spark, "serving-store")
     store = _loaded_store(spark, tables, output)
     serving = changes.serving_table(spark, f"{output}/serving")
@@ -85,7 +98,11 @@ WHERE o.item_id IS DISTINCT FROM w.item_id OR o.score IS DISTINCT FROM w.score
 def frequent_itemsets_append(
     spark: SparkSession, tables: str, output: str | None = None, batch_from: str = "2024-10-01"
 ) -> DataFrame:
-    """Save the itemsets of the baskets received before a day, then update them with the rest."""
+    """Save the itemsets of the baskets received before a day, then update them with the rest.
+
+    The old baskets are not mined again. Returns ``(itemset, old_freq, new_freq, status)`` for the
+    sets that were ``kept``, ``added`` or ``dropped``.
+    """
     saved = itemset_table(spark, output or fresh_folder(spark, "itemset-store"))
     baskets = inputs.baskets(spark, tables)
     is_new = F.col("received_at") >= F.lit(batch_from).cast("timestamp_ntz")
@@ -117,7 +134,11 @@ def frequent_itemsets_resume(
     support: Support = Support(0.9),
     first_run_size: int = 3,
 ) -> DataFrame:
-    """Mine the transactions in two runs, the second continuing from the levels of the first."""
+    """Mine the transactions in two runs, the second continuing from the levels of the first.
+
+    The first run ends after ``first_run_size``, which leaves what a stop at that point would.
+    Returns ``(itemset, k, freq, support)`` from the level folders.
+    """
     output = output or fresh_folder(spark, "itemset-levels")
     lines = read_table(spark, tables, "transaction_lines")
     mine_resumably(lines, output, support, first_run_size)
