@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.itemsets.mining import MAX_SIZE, Search, frequent_itemsets
+from pairwell.operators.itemsets.mining import MAX_SIZE, frequent_itemsets
 from pairwell.operators.itemsets.support import Support
 from pairwell.scale.pinning import pin
 

@@ -7,6 +7,7 @@ those last items, so a pass only has to see which of them each basket with the p
 count the combinations. A pass covers as many sizes as it can afford, most often all the rest.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 
@@ -21,6 +22,8 @@ from pairwell.scale.limits import ROWS_PER_TASK
 from pairwell.scale.pairs import basket_pair_counts, merge_equal_baskets
 from pairwell.scale.pinning import Pinned, pin
 
+_log = logging.getLogger(__name__)
+
 MAX_SIZE = 8
 ITEMSET_SCHEMA = "itemset array<string>, k int, freq bigint, support double"
 
@@ -82,6 +85,7 @@ class Search:
         yield 1, self.items.frame.select(*self.by, "n", F.array("item").alias("path"), "freq")
         if max_size > 1:
             pairs = pin(self.pair_level(support))
+            _log.info("%d frequent items and %d frequent pairs", self.items.rows, pairs.rows)
             yield 2, pairs.frame
             yield from self.levels_above(pairs, 2, support, max_size)
 
@@ -108,6 +112,7 @@ class Search:
                 .agg(F.sum("copies").alias("freq"))
                 .where(support.is_met())
             )
+            _log.info("%d frequent sets of sizes %d to %d", found.rows, size + 1, size + depth)
             size += depth
             yield size, found.frame
             if depth == len(costs):

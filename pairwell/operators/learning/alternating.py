@@ -32,7 +32,7 @@ def extent_of(ratings: Pinned) -> Extent:
 def alternating_lookups(
     ratings: Pinned, extent: Extent, words: int
 ) -> Iterator[tuple[Lookup, Lookup]]:
-    """Two ``repeated_lookup`` joins of the ratings: with ``words`` numbers per user, and per item."""
+    """A ``repeated_lookup`` of ``words`` numbers per user, and another of as many per item."""
     with (
         repeated_lookup(ratings, "user_id", "item_id", extent.users, words) as with_users,
         repeated_lookup(ratings, "item_id", "user_id", extent.items, words) as with_items,

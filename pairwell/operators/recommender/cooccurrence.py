@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwell.operators.recommender.ratings import PAIR
 from pairwell.scale.joins import fan_out_join
 from pairwell.scale.pairs import group_pair_terms
 from pairwell.scale.pinning import Pinned, pin

@@ -74,7 +74,7 @@ def fill_with_popular(
         "user_id", "listed", F.explode(F.sequence(F.lit(1), depth)).alias("rank")
     )
     order = [F.desc("raters"), "item_id"]
-    chart = with_running_total(item_raters(ratings.frame), [], order, F.lit(1), "rank")
+    chart = with_running_total(item_raters(ratings.frame), order, F.lit(1), "rank")
     offers = lookup_join(slots, chart.select("rank", "item_id"), ["rank"])
     new = offers.join(rated.unionByName(lists.frame.select(*PAIR)), PAIR, "left_anti")
     popular = (

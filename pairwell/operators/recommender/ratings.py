@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.ratings import has_ids, is_finite
 from pairwell.scale.joins import lookup_join
+from pairwell.scale.limits import ROWS_PER_TASK
 from pairwell.scale.pinning import Pinned, Rows, pin
 from pairwell.scale.ranking import with_running_total
 
@@ -74,33 +75,32 @@ def from_vectors(vectors: DataFrame) -> DataFrame:
 
 def summarize_items(ratings: Pinned) -> DataFrame:
     """Per item, the size and reach of its audience and the level and spread of its prefs."""
-    users = ratings.frame.agg(F.count_distinct("user_id")).scalar()
-    varies = F.min("pref") < F.max("pref")
-    items = pin(
-        ratings.frame.groupBy("item_id").agg(
-            F.count("*").alias("raters"),
-            F.avg("pref").alias("mean_pref"),
-            F.when(varies, F.stddev_pop("pref")).otherwise(0.0).alias("sd_pref"),
-        )
-    )
-    return items.frame.join(_median_prefs(ratings.frame, items), "item_id").select(
-        "item_id",
-        "raters",
-        (F.col("raters") / users).alias("reach"),
-        "mean_pref",
-        "median_pref",
-        "sd_pref",
-    )
-
-
-def _median_prefs(ratings: DataFrame, items: Pinned) -> DataFrame:
-    """Exact medians from a histogram, so that no task holds all the prefs of an item."""
-    histogram = ratings.groupBy("item_id", "pref").count()
-    histogram = with_running_total(histogram, ["item_id"], ["pref"], F.col("count"), "up_to")
-    middle, up_to = F.col("raters") / 2, F.col("up_to")
+    extent = [F.count_distinct("user_id"), F.approx_count_distinct("pref")]
+    users, distinct_prefs = ratings.frame.agg(*extent).first()
+    measures = [
+        F.count("*").alias("raters"),
+        (F.count("*") / users).alias("reach"),
+        F.avg("pref").alias("mean_pref"),
+        F.when(F.min("pref") < F.max("pref"), F.stddev_pop("pref")).otherwise(0.0).alias("sd_pref"),
+    ]
+    by_item = ratings.frame.groupBy("item_id")
+    # Spark's own median keeps a counter per distinct value in memory, which suits a scale of stars.
+    if distinct_prefs <= ROWS_PER_TASK.of(ratings.spark):
+        items = by_item.agg(*measures, F.median("pref").alias("median_pref"))
+    else:
+        items = by_item.agg(*measures).join(_medians_by_sorting(ratings.frame), "item_id")
+    return items.select("item_id", "raters", "reach", "mean_pref", "median_pref", "sd_pref")
+
+
+def _medians_by_sorting(ratings: DataFrame) -> DataFrame:
+    """Exact medians for which no task holds all the prefs of an item."""
+    order = ["item_id", "pref"]
+    histogram = with_running_total(ratings.groupBy(*order).count(), order, F.col("count"), "end")
+    histogram = pin(histogram.withColumn("start", F.col("end") - F.col("count")))
+    middle = ((F.min("start") + F.max("end")) / 2).alias("middle")
     return (
-        lookup_join(histogram, items, ["item_id"])
-        .where(middle.between(up_to - F.col("count"), up_to))
+        lookup_join(histogram, histogram.frame.groupBy("item_id").agg(middle), ["item_id"])
+        .where("middle BETWEEN start AND end")
         .groupBy("item_id")
         .agg(F.avg("pref").alias("median_pref"))
     )

@@ -83,7 +83,7 @@ def shortlist_unrated(profiles: Pinned, model: Pinned, per: str, size: int) -> D
 
 
 def pair_with_profiles(requests: DataFrame, profiles: Pinned) -> DataFrame:
-    """Each request ``(user_id, item_id)`` once per rating ``(via_item_id, via_pref)`` of its user."""
+    """Each request once per rating of its user, given as ``via_item_id`` and ``via_pref``."""
     tasks = task_count(profiles.spark, _RATINGS_PER_REQUEST * profiles.rows)
     rated = profiles.renamed(item_id="via_item_id", pref="via_pref")
     # Beside a broadcast, all rows of a request stay in one task and are summed without a shuffle.

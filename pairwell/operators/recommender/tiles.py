@@ -9,6 +9,7 @@ A popular item is spread over all blocks, and a very active user over the stripe
 a tile large.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -23,6 +24,8 @@ from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.limits import ROWS_PER_TASK, TILE_CELLS, task_count
 from pairwell.scale.pinning import Pinned, Rows, pin
 
+_log = logging.getLogger(__name__)
+
 cloudpickle.register_pickle_by_value(tile_sums)
 
 # Summing a rating's products takes about as long as producing this many rows.
@@ -44,6 +47,7 @@ def sum_in_tiles(profiles: Pinned, model: Pinned, shortlist: Shortlist | None =
     if model.rows > TILE_CELLS.of(spark):
         raters = pin(raters)
         stripes = math.ceil(_most_cells_needed(raters, model) / TILE_CELLS.of(spark))
+    _log.info("scoring %d ratings in %d blocks by %d stripes", profiles.rows, blocks, stripes)
     rows = pin(
         model.frame.withColumn("stripe", _hashed("other_id", stripes))
         .repartition(task_count(spark, model.rows), "item_id", "stripe")
@@ -67,7 +71,7 @@ def _hashed(key: str, parts: int) -> Column:
 
 
 def _packed(ids: str, values: str, names: tuple[str, str]) -> list[Column]:
-    """Two aggregates that collect a group's ids and values, neither ever null, in the same order."""
+    """Aggregates that collect a group's ids and values, neither ever null, in the same order."""
     columns = F.col(ids).cast("bigint"), F.col(values).cast("double")
     return [F.collect_list(column).alias(name) for column, name in zip(columns, names)]
 

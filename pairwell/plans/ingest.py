@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pairwell.operators import parsing
 from pairwell.plans import sql_parts as sql
 from pairwell.sources.folders import fresh_folder
-from pairwell.sources.sinks import replace_table
+from pairwell.sources.sinks import replace_quarantine, replace_table
 from pairwell.sources.tables import read_table
 
 
@@ -16,7 +16,7 @@ def load_rating_lines(lines: DataFrame, output: str, strict: bool = False) -> Da
     Both tables are replaced. A ``strict`` run fails on an invalid line before it writes anything.
     """
     ratings, rejected = parsing.split_rating_lines(lines, strict)
-    replace_table(rejected, f"{output}/quarantine")
+    replace_quarantine(rejected, f"{output}/quarantine")
     return replace_table(ratings, f"{output}/ratings")
 
 

@@ -11,7 +11,7 @@ from pairwell.plans import sql_parts as sql
 from pairwell.plans.inputs import DENSE_SUPPORT
 from pairwell.sources.folders import fresh_folder
 from pairwell.sources.sinks import (
-    replace_table,
+    replace_quarantine,
     replace_text,
     require_no_levels,
     write_itemset_levels,
@@ -34,7 +34,7 @@ def recommend_files(
     is written. Returns the lines as written.
     """
     ratings, rejected = split_rating_lines(read_lines(spark, training), strict)
-    replace_table(rejected, quarantine or f"{output.rstrip('/')}-quarantine")
+    replace_quarantine(rejected, quarantine or f"{output.rstrip('/')}-quarantine")
     scores = recommend(ratings, count_repeats=True)
     replace_text(scores.select(recommendation_line()), output)
     return read_recommendations(spark, output)

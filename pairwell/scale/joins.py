@@ -27,7 +27,7 @@ def lookup_join(rows: Rows, lookup: Rows, keys: Sequence[str], how: str = "inner
 def tiered_lookup_join(
     rows: DataFrame, lookup: Pinned, keys: Sequence[str], demand: str
 ) -> DataFrame:
-    """An inner ``lookup_join`` with a table whose count ``demand`` foretells how much a row is used.
+    """An inner ``lookup_join`` with a table whose count ``demand`` foretells each row's use.
 
     If the table is too large to broadcast, its busiest rows still are, and only what does not find
     its partner among them is shuffled.

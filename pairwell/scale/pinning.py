@@ -30,6 +30,7 @@ class Pinned:
     frame: DataFrame
     rows: int
     bytes: int
+    partitions: int
     metrics: Mapping[str, Any]
 
     @property
@@ -62,9 +63,7 @@ class Pinned:
     def spread(self, output_rows: float) -> DataFrame:
         """The rows in enough partitions for a step that turns them into ``output_rows`` rows."""
         tasks = task_count(self.spark, output_rows)
-        if tasks == 1 or 2 * self.frame.rdd.getNumPartitions() > tasks:
-            return self.frame
-        return self.frame.repartition(tasks)
+        return self.frame if 2 * self.partitions > tasks else self.frame.repartition(tasks)
 
 
 Rows = DataFrame | Pinned
@@ -105,20 +104,29 @@ def frame_of(rows: Rows) -> DataFrame:
     return rows.frame if isinstance(rows, Pinned) else rows
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """Roughly the room that a row takes in memory."""
+    sizes = [_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema]
+    return F.expr(" + ".join([f"{WORD_BYTES}L", *sizes]))
+
+
 def _measured(
     frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]
 ) -> Pinned:
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    sizes = [F.expr("count(*) AS _rows"), F.expr(f"sum({WORD_BYTES}L + {row_bytes}) AS _bytes")]
-    named = [metric.alias(name) for name, metric in metrics.items()]
+    sizes = {
+        "_rows": F.expr("count(*)"),
+        "_bytes": F.sum(row_bytes(frame)),
+        "_last_partition": F.expr("max(spark_partition_id())"),
+    }
     observation = Observation()
-    stored = store(frame.observe(observation, *sizes, *named))
+    named = [metric.alias(name) for name, metric in {**sizes, **metrics}.items()]
+    stored = store(frame.observe(observation, *named))
     measured = dict(observation.get)
-    return Pinned(stored, measured.pop("_rows"), measured.pop("_bytes") or 0, measured)
+    rows, size, last_partition = (measured.pop(name) or 0 for name in sizes)
+    return Pinned(stored, rows, size, last_partition + 1, measured)
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:
-    """An expression for roughly the room that a value takes in memory."""
     if isinstance(kind, StringType | BinaryType):
         content = f"octet_length({value})"
     elif isinstance(kind, StructType):

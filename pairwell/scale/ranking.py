@@ -1,6 +1,7 @@
 """Top lists and running totals that do not sort a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,21 +23,16 @@ def top_per_group(
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+    rows: DataFrame, order: Sequence[Column | str], count: Column, name: str
 ) -> DataFrame:
-    """Add the sum of ``value`` over the rows of the group up to and including each row.
+    """Add the sum of ``count`` over all rows up to and including each, in a unique ``order``.
 
-    Groups are cut into ranges of ``order``, which must be unique within a group. Each range is
-    summed by itself and raised by the total of the ranges before it, so the only window across a
-    group runs over one row per range.
+    The rows are cut into one range per task. Each range is summed by itself and raised by the
+    total of the ranges before it.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = pin(ranged).frame
-    in_range = [*keys, "_range"]
-    totals = ranged.groupBy(*in_range).agg(F.sum(value).alias("_total"))
-    so_far = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_range"))
-    offsets = totals.select(*in_range, (so_far - F.col("_total")).alias("_offset"))
-    within = F.sum(value).over(Window.partitionBy(*in_range).orderBy(*order))
-    return ranged.join(offsets, in_range).select(
-        *rows.columns, (F.col("_offset") + within).alias(name)
-    )
+    ranged = pin(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(ranged.frame.groupBy("_range").agg(F.sum(count)).collect())
+    offsets = accumulate((totals.get(index, 0) for index in range(ranged.partitions)), initial=0)
+    within = F.sum(count).over(Window.partitionBy("_range").orderBy(*order))
+    total = F.get(F.lit(list(offsets)), "_range") + within
+    return ranged.frame.select(*rows.columns, total.alias(name))

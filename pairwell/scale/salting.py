@@ -1,15 +1,21 @@
 """Shuffled joins in which no key is too much for one task."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.scale.limits import ROWS_PER_TASK, task_count
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.pinning import Pinned, pin, row_bytes
+
+_log = logging.getLogger(__name__)
 
 # How often a key that fills one task is expected in the sample that looks for hot keys.
 _SAMPLED_PER_TASK = 1_000
+# Wider rows, such as those with arrays, count as several of this size.
+_PLAIN_ROW_BYTES = 32
+_SIZES = ["left_rows", "left_bytes", "right_rows", "right_bytes"]
 _GRID = ["_grid_row", "_grid_column"]
 
 
@@ -21,45 +27,49 @@ class Salting:
     hence there are fewer hot keys than tasks, and their list can be broadcast.
     """
 
-    def __init__(self, counts: DataFrame, keys: Sequence[str]):
-        """Lay out the grids from the ``left_rows`` and ``right_rows`` that each key has."""
-        left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
-        output = left_rows * right_rows
-        load = pin(counts, total=F.sum(output), peak=F.max(output))
+    def __init__(self, sizes: DataFrame, keys: Sequence[str]):
+        """Lay out the grids from the rows and bytes that each key has on the left and the right."""
+        load = pin(
+            sizes.withColumn("output", F.expr("left_bytes * right_rows + right_bytes * left_rows")),
+            total=F.sum("output"),
+            peak=F.max("output"),
+        )
         total, peak = load.metrics["total"] or 0, load.metrics["peak"] or 0
         self._keys = list(keys)
-        self._tasks = task_count(load.spark, total)
+        self._tasks = task_count(load.spark, total / _PLAIN_ROW_BYTES)
         self._grids = None
         share = total / self._tasks
         if peak > share:
-            cells = F.ceil(output / share)
-            # Square cells copy the fewest rows.
-            columns = F.least(cells, right_rows, F.ceil(F.sqrt(cells * right_rows / left_rows)))
-            grids = load.frame.where(output > share).select(
-                F.struct(*keys), F.ceil(cells / columns), columns.cast("bigint")
-            )
-            self._grids = pin(grids.toDF("_hot_key", *_GRID)).frame
+            cells = F.ceil(F.col("output") / share)
+            # Cells with equally many bytes from both sides copy the least.
+            even = F.ceil(F.sqrt(cells * F.col("right_bytes") / F.col("left_bytes")))
+            columns = F.least(cells, even, "right_rows").cast("bigint")
+            hot = load.frame.where(F.col("output") > share)
+            grids = hot.select(F.struct(*keys), F.ceil(cells / columns), columns)
+            self._grids = pin(grids.toDF("_hot_key", *_GRID))
+            _log.info("salting %d hot keys of %s", self._grids.rows, keys)
 
     @classmethod
     def for_lookups(cls, rows: Pinned, keys: Sequence[str]) -> "Salting":
         """With one partner per row, a sample of the keys is enough to tell the hot ones."""
         fraction = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK.of(rows.spark))
-        sample = rows.frame.select(*keys).sample(fraction, seed=0)
-        sizes = (F.count("*") / fraction).alias("left_rows"), F.lit(1).alias("right_rows")
-        return cls(sample.groupBy(*keys).agg(*sizes), keys)
+        estimate = F.count("*") / fraction
+        sizes = (
+            rows.frame.sample(fraction, seed=0)
+            .groupBy(*keys)
+            .agg(estimate, estimate * (rows.bytes / max(rows.rows, 1)), F.lit(1), F.lit(1))
+        )
+        return cls(sizes.toDF(*keys, *_SIZES), keys)
 
     @classmethod
     def for_fan_out(cls, left: Pinned, right: Pinned, keys: Sequence[str]) -> "Salting":
-        """A key can be hot through the product of two modest counts, so these are exact."""
-        sides = [
-            side.frame.select(*keys, F.lit(is_left).alias("is_left"))
-            for side, is_left in ((left, True), (right, False))
-        ]
-        sizes = [
-            F.greatest(F.count_if(condition), F.lit(1.0)).alias(name)
-            for name, condition in (("left_rows", "is_left"), ("right_rows", ~F.col("is_left")))
-        ]
-        return cls(sides[0].union(sides[1]).groupBy(*keys).agg(*sizes), keys)
+        """A key can be hot through the product of two modest sizes, so these are exact."""
+        one, zero = F.lit(1), F.lit(0)
+        lefts = left.frame.select(*keys, one, row_bytes(left.frame), zero, zero)
+        rights = right.frame.select(*keys, zero, zero, one, row_bytes(right.frame))
+        # A key without partners is shuffled all the same, so it counts as if it had one.
+        totals = [F.greatest(F.sum(name), F.lit(1.0)).alias(name) for name in _SIZES]
+        return cls(lefts.union(rights).toDF(*keys, *_SIZES).groupBy(*keys).agg(*totals), keys)
 
     def place_left(self, left: Pinned) -> DataFrame:
         """The left rows in the partitions in which ``join`` needs them, and in that order."""
@@ -79,7 +89,7 @@ class Salting:
         if self._grids is not None:
             numbered = rows.withColumn("_position", F.monotonically_increasing_id())
             same_key = [F.col(key).eqNullSafe(F.col("_hot_key")[key]) for key in self._keys]
-            sized = numbered.join(F.broadcast(self._grids), same_key, "left").fillna(1, _GRID)
+            sized = numbered.join(F.broadcast(self._grids.frame), same_key, "left").fillna(1, _GRID)
             chosen = F.pmod(F.xxhash64("_position"), F.col(one_of))
             every = F.explode(F.sequence(F.lit(0), F.col(all_of) - 1))
             rows = sized.select(*rows.columns, chosen.alias(one_of), every.alias(all_of))

@@ -1,5 +1,6 @@
 """Writing results as Parquet tables and text folders."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from pairwell.functions.itemsets import itemset_line
 from pairwell.sources import folders
 
+_log = logging.getLogger(__name__)
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of the earlier table at ``path`` and return them as stored."""
@@ -18,6 +21,12 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def replace_quarantine(rejected: DataFrame, path: str) -> None:
+    """Write the rows that were set aside, and warn if there are any."""
+    if count := replace_table(rejected, path).count():
+        _log.warning("set %d invalid lines aside in %s", count, path)
+
+
 def read_complete_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table, and fail if it is missing or its writer did not finish."""
     if not folders.is_complete(spark, path):

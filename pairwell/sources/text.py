@@ -36,7 +36,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = lines.frame.groupBy(*split)
     splits = splits.agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    ends = with_running_total(splits, [], split, F.col("lines"), "last_line_id")
+    ends = with_running_total(splits, split, F.col("lines"), "last_line_id")
     shifts = ends.select(*split, (F.col("last_line_id") - F.col("last")).alias("shift"))
     return lookup_join(lines, shifts, split).select(
         (F.col("serial") + F.col("shift")).alias("line_id"), "file_name", "raw_line"

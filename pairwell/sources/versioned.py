@@ -1,5 +1,6 @@
 """Parquet tables that are updated in numbered steps, each of which happens once or not at all."""
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from pairwell.sources import folders
 from pairwell.sources.tables import empty_table
 
+_log = logging.getLogger(__name__)
+
 Merge = Callable[[DataFrame], DataFrame]
 
 _PART_NAME = re.compile(r"(full|delta)-([0-9]+)")
@@ -91,10 +94,14 @@ class VersionedTable:
                 self._own.release(self._folder(part))
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        if not self._is_complete(part):
-            self._own.claim(self._folder(part))
-            stamp = F.lit(part.version).cast("bigint").alias("version")
-            rows.select(*self._columns, stamp).write.mode("overwrite").parquet(self._folder(part))
+        folder = self._folder(part)
+        if self._is_complete(part):
+            _log.info("%s was finished before and stays as it is", folder)
+            return
+        self._own.claim(folder)
+        stamp = F.lit(part.version).cast("bigint").alias("version")
+        rows.select(*self._columns, stamp).write.mode("overwrite").parquet(folder)
+        _log.info("wrote %s", folder)
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:

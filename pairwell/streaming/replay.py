@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from pairwell.scale.limits import task_count
 from pairwell.sources import folders
 from pairwell.sources.sinks import replace_table, replace_text
 from pairwell.sources.tables import TEXT_TABLES, read_table
@@ -24,8 +25,6 @@ def replay(job: StreamJob, tables: str, batches: int = 3) -> DataFrame:
 
 
 def _in_enough_files(rows: DataFrame, batches: int) -> DataFrame:
-    """A table of few splits is dealt out again, so that every batch has several files."""
-    splits = rows.rdd.getNumPartitions()
-    if splits > batches * rows.sparkSession.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(batches * max(splits, 2))
+    """A table of few files is dealt out again, so that every batch has its share."""
+    files = batches * task_count(rows.sparkSession, rows.count() / batches)
+    return rows if len(rows.inputFiles()) >= files else rows.repartition(files)

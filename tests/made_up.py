@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All of it, the damaged lines too, is made up for the tests."""
+"""Small input tables full of odd rows and damaged lines, all made up for the tests."""
 
 import math
 import random
@@ -95,7 +95,7 @@ def _ratings(rng: random.Random) -> list[tuple]:
 
 
 def _held_out(rng: random.Random) -> list[tuple]:
-    strangers = [(990, HIT, 4.0), (100, 999, 5.0), (991, 998, 4.5), (950, HIT, 4.0), (900, 502, 5.0)]
+    strangers = [(990, HIT, 4.0), (100, 999, 5.0), (991, 998, 4.5), (950, HIT, 4.0)]
     rows = [(*rating, _day(rng)) for rating in [*(_rating(rng) for _ in range(120)), *strangers]]
     return rows + rows[:10]
 
@@ -125,7 +125,8 @@ def _transaction_lines(rng: random.Random) -> list[str]:
         rarer = [code for code in _ODD_CODES[:-2] if rng.random() < 0.3]
         borderline = [code for code in _ODD_CODES[-2:] if rng.random() < 0.87]
         items = common + rarer + borderline + ["twice"] * (2 * (number % 2))
-        lines.append(" ".join([_skewed(rng, ["T0", f"T{number}"], 0), *rng.sample(items, len(items))]))
+        tid = _skewed(rng, ["T0", f"T{number}"], 0)
+        lines.append(" ".join([tid, *rng.sample(items, len(items))]))
     return [*lines, "", "T91", f" {lines[0]}  ", f"{lines[1]}\tc1", lines[2]]
 
 

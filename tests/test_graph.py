@@ -15,7 +15,7 @@ from tests.comparing import assert_rows, rows_of
 def tables_of(folder, profiles):
     """One user per list of items, and some unusable rows that would connect everything."""
     rows = [(user, item, 3.0) for user, items in enumerate(profiles) for item in items]
-    unusable = [(user, item, pref) for _, item, _ in rows for user, pref in ((None, 1.0), (0, None))]
+    unusable = [odd for _, item, _ in rows for odd in ((None, item, 1.0), (0, item, None))]
     return made_up.write_tables(folder, ratings=rows + rows[:5] + unusable)
 
 

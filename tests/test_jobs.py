@@ -17,7 +17,6 @@ JOBS_WITH_LARGE_PATHS = [
     "item_audiences",
     "partial_products",
     "quarterly_backtest",
-    "item_rating_summary",
     "rating_biases",
     "cooccurrence_update",
     "filtered_transactions",

@@ -1,6 +1,8 @@
 """The recommender on a case worked out by hand, and the properties of its parts."""
 
 import math
+import random
+import statistics
 from collections import defaultdict
 
 import pyarrow as pa
@@ -12,7 +14,12 @@ from pyspark.sql import functions as F
 from pairwell import recommend
 from pairwell.functions.ratings import TIE_TOLERANCE, half_star, recommendation_line
 from pairwell.operators.recommender.cooccurrence import cooccurrence
-from pairwell.operators.recommender.ratings import from_vectors, kept_ratings, to_vectors
+from pairwell.operators.recommender.ratings import (
+    from_vectors,
+    kept_ratings,
+    summarize_items,
+    to_vectors,
+)
 from pairwell.operators.recommender.tile_sums import Shortlist, sum_tile
 from pairwell.plans import recommending
 from pairwell.scale.pinning import pin
@@ -67,6 +74,15 @@ def test_vectors_give_back_the_ratings(log):
     assert_rows(unnested, [(item, user, pref) for user, item, pref in RATINGS])
 
 
+def test_medians_are_exact_for_prefs_on_no_scale(spark, any_limits):
+    rng = random.Random(6)
+    audiences = [[rng.random() for _ in range(size)] for size in (700, 31, 2, 1)] + [[1.0, 2.0] * 3]
+    rows = [(u, item, pref) for item, prefs in enumerate(audiences) for u, pref in enumerate(prefs)]
+    summary = summarize_items(pin(spark.createDataFrame(rows, SCHEMA)))
+    medians = list(enumerate(map(statistics.median, audiences)))
+    assert_rows(summary.select("item_id", "median_pref"), medians)
+
+
 def test_half_stars_and_their_text(spark):
     texts = {3.0: "3.0", 3.04: "3.0", 3.05: "3.5", 3.55: "4.0", 0.01: "0.0", -0.3: "0.0"}
     texts |= {-0.45: "0.0", -0.46: "-0.5", -1.0: "-1.0", 2e7: "20000000.0", 1e20: f"{10**20}.0"}

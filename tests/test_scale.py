@@ -77,6 +77,13 @@ def test_fan_out_join_spreads_a_key_that_is_hot_on_both_sides(spark, tight_limit
     assert largest_share(joined) < 0.2
 
 
+def test_fan_out_join_spreads_a_key_whose_few_rows_are_very_wide(spark, labels, tight_limits):
+    wide = spark.range(40).selectExpr("0L AS key", "sequence(id, id + 2000) AS entries")
+    narrow = spark.range(3000).selectExpr("1 + id % 59 AS key", "array(id) AS entries")
+    joined = fan_out_join(wide.union(narrow), labels, ["key"])
+    assert largest_share(joined.select(F.explode("entries"))) < 0.25
+
+
 def test_repeated_lookup_shuffles_the_edges_once(spark, skewed, labels, any_limits):
     expected = rows_of(skewed.join(labels, "key"))
     with repeated_lookup(pin(skewed), "key", "value", sources=60) as join:
@@ -116,12 +123,7 @@ def test_a_hot_group_is_cut_to_its_top_before_the_shuffle(spark, skewed):
 
 
 def test_running_total_across_ranges(spark):
-    rows = spark.range(300).selectExpr("if(id < 250, 0, 1) AS key", "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        totals = with_running_total(rows, ["key"], ["id"], F.col("id"), "total")
-    expected = [
-        (key, number, total)
-        for key, numbers in enumerate([range(250), range(250, 300)])
-        for number, total in zip(numbers, accumulate(numbers))
-    ]
-    assert_rows(totals, expected)
+        totals = with_running_total(spark.range(300), [F.desc("id")], F.col("id") * 2**30, "total")
+    numbers = range(299, -1, -1)
+    assert_rows(totals, list(zip(numbers, accumulate(number * 2**30 for number in numbers))))

@@ -89,5 +89,6 @@ def test_mining_refuses_to_go_on_with_other_lines_or_support(spark, odd_tables,
     mine_resumably(lines, str(tmp_path), Support(0.9), 1)
     with pytest.raises(DifferentRunError):
         mine_resumably(lines, str(tmp_path), Support(0.85))
+    edited = lines.withColumn("raw_line", F.upper("raw_line"))
     with pytest.raises(DifferentRunError):
-        mine_resumably(lines.select(F.upper("raw_line").alias("raw_line")), str(tmp_path), Support(0.9))
+        mine_resumably(edited, str(tmp_path), Support(0.9))
