@@ -1,7 +1,7 @@
 """Which baskets hold which of a given list of itemsets.
 
 Baskets are never compared with all sets. Each set is *anchored* at its rarest item and meets only
-the baskets that have that item, by an equi-join.
+the baskets that have that item, by an equi-join. Equal baskets are merged first and meet it once.
 """
 
 from collections.abc import Sequence
@@ -10,45 +10,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import holds_all, to_itemset
-from pairwell.operators.itemsets.support import tally
+from pairwell.operators.itemsets.support import keep_items
 from pairwell.scale.joins import fan_out_join, lookup_join
+from pairwell.scale.pairs import merge_equal_baskets
 from pairwell.scale.pinning import Pinned, pin
 
 _MASK_BITS = 64
 
 
-def held_sets(baskets: DataFrame, itemsets: DataFrame, vocabulary: Pinned) -> DataFrame:
-    """Join each basket with the non-empty itemsets that it holds.
+def held_sets(
+    baskets: Pinned, itemsets: DataFrame, vocabulary: Pinned, only_if: Column | None = None
+) -> DataFrame:
+    """Join each of the merged ``baskets`` with the distinct non-empty itemsets that it holds.
 
-    ``vocabulary`` gives the ``freq`` of every ``item`` of the sets, whose rows must be distinct.
+    ``vocabulary`` gives the ``freq`` of every ``item`` of the baskets. ``only_if`` is a further
+    condition on basket and set, which is tried first.
     """
-    columns = [*baskets.columns, *itemsets.columns]
-    is_held = holds_all("items", "itemset")
+    columns, is_held = [*baskets.frame.columns, *itemsets.columns], holds_all("items", "itemset")
+    basket_mask = F.lit(None)
     if 0 < vocabulary.rows <= _MASK_BITS and vocabulary.fits_broadcast:
         # Dense data has few items and very many matches, which one machine word decides.
         items = [row.item for row in vocabulary.frame.select("item").collect()]
-        baskets = baskets.withColumn("basket_mask", _mask("items", items))
+        basket_mask, is_held = _mask("items", items), F.expr("basket_mask & set_mask = set_mask")
         itemsets = itemsets.withColumn("set_mask", _mask("itemset", items))
-        is_held = F.expr("basket_mask & set_mask = set_mask")
-    return _sharing_anchor(baskets, itemsets, vocabulary).where(is_held).select(*columns)
+    matches = F.sum(F.least("anchor_freq", F.lit(baskets.rows)))
+    anchored = pin(_with_anchors(itemsets, vocabulary), matches=matches)
+    holders = baskets.spread(anchored.metrics["matches"] or 0)
+    probes = holders.withColumn("basket_mask", basket_mask).withColumn("anchor", F.explode("items"))
+    return (
+        fan_out_join(probes, anchored, ["anchor"])
+        .where(is_held if only_if is None else only_if & is_held)
+        .select(*columns)
+    )
 
 
-def count_itemsets(
-    baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = (), counts: Pinned | None = None
-) -> DataFrame:
-    """``(*by, itemset, freq)`` for the sets that some basket of the group holds.
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, itemset, freq)`` for the sets that some basket of the group holds, in one scan.
 
-    The empty set is always listed; its ``freq`` is the number of baskets in the group. While the
-    sets fit a broadcast, the baskets are only scanned and never shuffled. Item ``counts`` that are
-    at hand save one scan. They only guide the work, so they may be partial or of other baskets.
+    The empty set is always listed; its ``freq`` is the number of baskets in the group.
     """
-    itemsets = itemsets.select("itemset")
-    if counts is None:
-        wanted = itemsets.select(F.explode("itemset").alias("item"))
-        counts = pin(tally(baskets).join(wanted, "item", "left_semi"))
-    held = _sharing_anchor(baskets, itemsets, counts).where(holds_all("items", "itemset"))
-    everything = held.select(*by, "itemset").union(baskets.select(*by, F.array()))
-    return everything.groupBy(*by, "itemset").agg(F.count("*").alias("freq"))
+    wanted = pin(itemsets.select(F.explode("itemset").alias("item")).distinct())
+    merged = merge_equal_baskets(keep_items(baskets.select(*by, "items"), wanted), by)
+    freq = F.sum("copies").alias("freq")
+    entries = merged.frame.select(F.explode("items").alias("item"), "copies")
+    held = held_sets(merged, itemsets.select("itemset"), pin(entries.groupBy("item").agg(freq)))
+    everything = held.unionByName(merged.frame.withColumn("itemset", F.array()))
+    return everything.groupBy(*by, "itemset").agg(freq)
 
 
 def watch_list(watched: DataFrame) -> DataFrame:
@@ -68,16 +75,17 @@ def watched_support(baskets: DataFrame, watches: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_anchor(baskets: DataFrame, itemsets: DataFrame, counts: Pinned) -> DataFrame:
-    """An item without a count is taken as the rarest of all."""
-    members = itemsets.withColumn("item", F.explode("itemset"))
-    counts = counts.select("item", "freq").renamed(freq="item_freq")
-    anchored = (
-        lookup_join(members, counts, ["item"], "left")
+def _with_anchors(itemsets: DataFrame, vocabulary: Pinned) -> DataFrame:
+    """A set with an unknown item is anchored at that item, so that it meets no basket."""
+    members = itemsets.withColumn("anchor", F.explode("itemset"))
+    counts = vocabulary.select("item", "freq").renamed(item="anchor", freq="anchor_freq")
+    return (
+        lookup_join(members, counts, ["anchor"], "left")
+        .fillna(0, ["anchor_freq"])
         .groupBy(*itemsets.columns)
-        .agg(F.min(F.struct("item_freq", "item"))["item"].alias("anchor"))
+        .agg(F.min(F.struct("anchor_freq", "anchor")).alias("rarest"))
+        .select(*itemsets.columns, "rarest.*")
     )
-    return fan_out_join(baskets.withColumn("anchor", F.explode("items")), anchored, ["anchor"])
 
 
 def _mask(items: str, vocabulary: list) -> Column:

@@ -9,6 +9,7 @@ from pairwell.operators.itemsets.containment import held_sets
 from pairwell.operators.itemsets.mining import MAX_SIZE, Search
 from pairwell.operators.itemsets.support import Support
 from pairwell.scale.joins import fan_out_join, lookup_join
+from pairwell.scale.pairs import merge_equal_baskets
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group
 
@@ -45,7 +46,7 @@ def candidate_fates(baskets: DataFrame, support: Support, max_size: int = MAX_SI
     candidates = pin(candidates.join(frequent.select("itemset", "freq"), "itemset", "left"))
     near_misses = candidates.frame.where(~F.col("pruned") & F.isnull("freq")).select("itemset")
     counted = (
-        held_sets(search.reduced.spread(search.reduced.rows), near_misses, search.items)
+        held_sets(search.reduced, near_misses, search.items)
         .groupBy("itemset")
         .agg(F.sum("copies").alias("counted"))
     )
@@ -97,20 +98,21 @@ def suggest_items(baskets: DataFrame, rules: DataFrame, items: Pinned, size: int
     """For each ``tid``, the items it lacks that the most confident applying rules point to.
 
     The rows of a ``tid`` are pooled. ``items`` are the frequent items that the rules are made of,
-    and a pool is cut down to those, so it stays small however often its id is reused.
+    and a pool is cut down to those, so it stays small however often its id is reused. Equal pools
+    are matched with the rules only once.
     """
     entries = baskets.dropna(subset="tid").select("tid", F.explode_outer("items").alias("item"))
     pools = pin(
         lookup_join(entries, items, ["item"], "left_semi")
         .groupBy("tid")
-        .agg(F.collect_set("item").alias("items"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
     conditions = rules.select(F.col("antecedent").alias("itemset"), "consequent", "confidence")
+    is_lacking = ~F.array_contains("items", F.col("consequent"))
     suggestions = (
-        held_sets(pools.spread(pools.rows), conditions, items)
-        .where(~F.array_contains("items", F.col("consequent")))
-        .groupBy("tid", F.col("consequent").alias("item_code"))
+        held_sets(merge_equal_baskets(pools.frame), conditions, items, only_if=is_lacking)
+        .groupBy("items", F.col("consequent").alias("item_code"))
         .agg(F.max("confidence").alias("confidence"))
     )
-    best = top_per_group(suggestions, ["tid"], [F.desc("confidence"), "item_code"], size)
-    return best.select("tid", "place", "item_code", "confidence")
+    best = top_per_group(suggestions, ["items"], [F.desc("confidence"), "item_code"], size)
+    return fan_out_join(pools, best, ["items"]).select("tid", "place", "item_code", "confidence")

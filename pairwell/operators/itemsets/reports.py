@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwell.operators.itemsets.containment import count_itemsets, held_sets
-from pairwell.operators.itemsets.mining import MAX_SIZE, Search, frequent_pairs
+from pairwell.operators.itemsets.mining import MAX_SIZE, Search, frequent_itemsets, frequent_pairs
 from pairwell.operators.itemsets.support import Support, item_counts, keep_items
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
@@ -53,10 +53,9 @@ def most_frequent(baskets: DataFrame, count: int, max_size: int = MAX_SIZE) -> D
 def drift(baskets: DataFrame, period: str, support: Support, max_size: int = MAX_SIZE) -> DataFrame:
     """Follow each set that is frequent in some period through all periods that have baskets."""
     baskets = baskets.where(F.col(period).isNotNull())
-    search = Search.at(baskets, support, by=[period])
-    followed = pin(search.itemsets(support, max_size).select("itemset").distinct()).frame
-    items = search.items.frame.groupBy("item").agg(F.sum("freq").alias("freq"))
-    counts = pin(count_itemsets(baskets, followed, [period], search.items.reduced_to(items))).frame
+    mined = frequent_itemsets(baskets, support, max_size, by=[period])
+    followed = pin(mined.select("itemset").distinct()).frame
+    counts = pin(count_itemsets(baskets, followed, by=[period])).frame
     totals = counts.where(F.size("itemset") == 0)
     calendar = totals.agg(F.collect_list(F.struct(period, F.col("freq").alias("n")))).scalar()
     series = followed.withColumn("calendar", calendar).select("itemset", F.inline("calendar"))
@@ -91,7 +90,7 @@ def sweep_support(
         )
     )
     best_held = (
-        _held_by_reduced(search, itemsets)
+        held_sets(search.reduced, itemsets.frame, search.items)
         .groupBy("basket", "copies", "k")
         .agg(F.max("percent").alias("percent"))
     )
@@ -119,7 +118,7 @@ def typicality(baskets: DataFrame, support: Support, max_size: int = MAX_SIZE) -
     itemsets = search.itemsets(support, max_size).select("itemset", "freq")
     itemsets = pin(itemsets, total=F.sum("freq"))
     held = (
-        _held_by_reduced(search, itemsets)
+        held_sets(search.reduced, itemsets.frame, search.items)
         .groupBy("basket")
         .agg(F.count("*").alias("n_held"), F.sum("freq").alias("held_freq"))
     )
@@ -132,11 +131,6 @@ def typicality(baskets: DataFrame, support: Support, max_size: int = MAX_SIZE) -
     )
 
 
-def _held_by_reduced(search: Search, itemsets: Pinned) -> DataFrame:
-    baskets = search.reduced.spread(search.reduced.rows * itemsets.rows)
-    return held_sets(baskets, itemsets.frame, search.items)
-
-
 def _top_pairs(baskets: DataFrame, count: int) -> tuple[Search, Pinned]:
     """The level of the most frequent pairs, with the ``lowest`` of their counts as a metric.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.operators.itemsets.containment import count_itemsets
-from pairwell.operators.itemsets.mining import ITEMSET_SCHEMA, MAX_SIZE, Search
+from pairwell.operators.itemsets.mining import ITEMSET_SCHEMA, MAX_SIZE, frequent_itemsets
 from pairwell.operators.itemsets.support import Support
 from pairwell.scale.pinning import pin
 from pairwell.sources.versioned import VersionedTable
@@ -40,37 +40,32 @@ def append_baskets(
     old_min, new_min = support.min_count(old_n), support.min_count(new_n)
     needed = new_min - old_min + 1
     if needed >= _LOWEST_BATCH_COUNT:
-        searched, threshold = batch, Support(at_least=needed)
+        risers = frequent_itemsets(batch, Support(at_least=needed), max_size)
     else:
-        searched, threshold = earlier.unionByName(batch), support
-    search = Search.at(searched, threshold)
-    risers = search.itemsets(threshold, max_size).select("itemset")
-    known = saved.read(batch_number - 1).select("itemset", F.col("freq").alias("saved"))
-    candidates = pin(known.join(risers, "itemset", "full"), unknown=F.count_if(F.isnull("saved")))
+        risers = frequent_itemsets(earlier.unionByName(batch), support, max_size)
 
-    gained = count_itemsets(batch, candidates.frame, counts=search.items)
-    to_scan = earlier if candidates.metrics["unknown"] else earlier.where(F.lit(False))
-    unknown = candidates.frame.where(F.isnull("saved"))
-    recounted = count_itemsets(to_scan, unknown, counts=search.items)
-    old_freq = F.coalesce("saved", "recounted", F.lit(0))
-    new_freq = old_freq + F.coalesce("gained", F.lit(0))
-    was, is_now = old_freq >= old_min, new_freq >= new_min
+    was, is_now = F.col("old_freq") >= old_min, F.col("new_freq") >= new_min
     status = F.when(was & is_now, "kept").when(is_now, "added").otherwise("dropped")
-    changes = pin(
-        candidates.frame.join(recounted.toDF("itemset", "recounted"), "itemset", "left")
-        .join(gained.toDF("itemset", "gained"), "itemset", "left")
-        .where(was | is_now)
-        .select(
-            "itemset",
-            old_freq.alias("old_freq"),
-            new_freq.alias("new_freq"),
-            status.alias("status"),
-        )
-    ).frame
+    counts = _count_before_and_after(saved.read(batch_number - 1), risers, earlier, batch)
+    changes = pin(counts.where(was | is_now).withColumn("status", status)).frame
 
-    current = changes.where(F.col("status") != "dropped").withColumnRenamed("new_freq", "freq")
-    saved.replace(
-        batch_number,
-        current.withColumns({"k": F.size("itemset"), "support": F.col("freq") / new_n}),
-    )
+    current = changes.where(is_now).withColumnRenamed("new_freq", "freq")
+    derived = {"k": F.size("itemset"), "support": F.col("freq") / new_n}
+    saved.replace(batch_number, current.withColumns(derived))
     return changes
+
+
+def _count_before_and_after(
+    saved: DataFrame, risers: DataFrame, earlier: DataFrame, batch: DataFrame
+) -> DataFrame:
+    """``(itemset, old_freq, new_freq)`` for the sets that are saved or may have risen."""
+    both = saved.select("itemset", "freq").join(risers.select("itemset"), "itemset", "full")
+    candidates = pin(both, unsaved=F.count_if(F.isnull("freq")))
+    gains = count_itemsets(batch, candidates.frame).toDF("itemset", "gain")
+    counts, old_freq = candidates.frame.join(gains, "itemset", "left"), F.col("freq")
+    if candidates.metrics["unsaved"]:
+        recounts = count_itemsets(earlier, candidates.frame.where(F.isnull("freq")))
+        counts = counts.join(recounts.toDF("itemset", "recount"), "itemset", "left")
+        old_freq = F.coalesce("freq", "recount", F.lit(0))
+    new_freq = old_freq + F.coalesce("gain", F.lit(0))
+    return counts.select("itemset", old_freq.alias("old_freq"), new_freq.alias("new_freq"))
