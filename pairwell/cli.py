@@ -1,7 +1,7 @@
 """The command line. Wrong arguments exit with status 2, a failed run with status 1."""
 
 import argparse
-import inspect
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -14,7 +14,7 @@ from pairwell.operators.itemsets.support import Support
 from pairwell.operators.parsing import InvalidLinesError
 from pairwell.plans import ingest, recommending, streams, text_jobs
 from pairwell.plans.inputs import DENSE_SUPPORT
-from pairwell.plans.registry import JOBS
+from pairwell.plans.registry import JOBS, describe, overview, parse_parameters
 from pairwell.session import build_session
 from pairwell.sources.sinks import replace_table
 from pairwell.sources.text import read_lines, read_numbered_lines
@@ -24,11 +24,18 @@ _REFUSALS = (InvalidLinesError, DifferentRunError, FileExistsError, FileNotFound
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print(describe(options.job) if options.job else overview())
         return 0
+    if options.command == "run":
+        try:
+            options.parameters = parse_parameters(options.job, options.set)
+        except ValueError as mistake:
+            parser.error(str(mistake))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("pairwell").setLevel(logging.INFO)
     try:
         options.run(build_session(f"pairwell {options.command}"), options)
     except _REFUSALS as refusal:
@@ -79,9 +86,7 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made job on a folder of tables and write its rows as Parquet."""
-    job = JOBS[options.job]
-    stores = {"output": options.store} if "output" in inspect.signature(job).parameters else {}
-    replace_table(job(spark, options.tables, **stores), options.output)
+    replace_table(JOBS[options.job](spark, options.tables, **options.parameters), options.output)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -132,12 +137,15 @@ def _parser() -> argparse.ArgumentParser:
     command("train", _train, ratings="table of ratings", model="table to replace")
     command("score", _score, profiles="table of ratings", model="saved model", output="table")
 
-    commands.add_parser("jobs", help="List the ready-made jobs.")
+    jobs = commands.add_parser("jobs", help="List the ready-made jobs, or describe one.")
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="one of `pairwell jobs`")
     run.add_argument("tables", help="folder of the input tables")
     run.add_argument("output", help="table to replace")
-    run.add_argument("--store", help="folder for what the job itself keeps, if anything")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
 
     watch = command("watch", _watch)
     watch.add_argument("job", choices=streams.LIVE_JOBS)

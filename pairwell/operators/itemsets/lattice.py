@@ -27,7 +27,8 @@ def generate_candidates(frequent: DataFrame) -> DataFrame:
     of the frequent ones produce it, so counting how often it is produced settles that.
     """
     splits = pin(one_item_less(frequent).select("subset", "item"))
-    unions = fan_out_join(splits, splits.renamed(item="other"), ["subset"])
+    meetings = splits.frame.groupBy("subset").count().agg(F.sum(F.pow("count", 2))).first()[0]
+    unions = fan_out_join(splits.spread(meetings or 0), splits.renamed(item="other"), ["subset"])
     itemset = F.sort_array(F.concat("subset", F.array("item", "other")))
     k = F.size("itemset")
     return (

@@ -8,6 +8,7 @@ count the combinations. A pass covers as many sizes as it can afford, most often
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 
@@ -104,7 +105,7 @@ class Search:
             costs = [cost for cost in branches.metrics["costs"] if cost]
             if not costs:
                 return
-            depth = self._affordable_depth(costs)
+            depth = self._affordable_depth(costs, branches.metrics["longest"])
             grown = _combinations(branches.spread(sum(costs[:depth])), depth + 1)
             found = pin(
                 grown.where(F.size("path") > size)
@@ -154,13 +155,17 @@ class Search:
             .agg(F.sum("copies").alias("copies"))
         )
         costs = [_choices_of_rest(taken) for taken in range(2, sizes_left + 2)]
-        return pin(branches, costs=F.array(*costs))
+        return pin(branches, costs=F.array(*costs), longest=F.max(F.size("rest")))
 
-    def _affordable_depth(self, costs: Sequence[float]) -> int:
+    def _affordable_depth(self, costs: Sequence[float], longest: int) -> int:
+        """How many sizes a pass can cover at a modest cost and without one row filling a task."""
         spark = self.items.spark
-        one_wave = ROWS_PER_TASK.of(spark) * spark.sparkContext.defaultParallelism
-        budget = max(one_wave, _LOOK_AHEAD_COST * costs[0])
-        return max(depth for depth in range(1, len(costs) + 1) if sum(costs[:depth]) <= budget)
+        one_task = ROWS_PER_TASK.of(spark)
+        budget = max(one_task * spark.sparkContext.defaultParallelism, _LOOK_AHEAD_COST * costs[0])
+        for depth in range(1, len(costs)):
+            if sum(costs[: depth + 1]) > budget or math.comb(longest, depth + 2) > one_task:
+                return depth
+        return len(costs)
 
 
 def frequent_itemsets(

@@ -10,6 +10,8 @@ from pairwell.operators.itemsets.support import Support
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
+_FOLLOWER = ["items", "times", "copies"]
+
 
 def frequent_sequences(events: DataFrame, support: Support, max_size: int = MAX_SIZE) -> DataFrame:
     """``(item_ids, k, freq, support)`` for sequences of two or more items that enough users follow.
@@ -17,7 +19,8 @@ def frequent_sequences(events: DataFrame, support: Support, max_size: int = MAX_
     ``events`` has one row ``(user_id, item_id, at)`` per user and item. A user follows a sequence
     if their times for its items strictly increase. Sequences grow one item per pass. A *follower*
     is a user on a frequent path, one column per step, with the ``items`` that can still extend it
-    and their ``times``, latest first.
+    and their ``times``, latest first. Times are kept as ranks and only if some are equal, so
+    that users who went the same way become one follower with several ``copies``.
     """
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, not {max_size}")
@@ -28,9 +31,9 @@ def frequent_sequences(events: DataFrame, support: Support, max_size: int = MAX_
     path, found = [], []
     for size in range(2, max_size + 1):
         path = [*path, f"step_{size - 1}"]
-        advanced = _advanced(followers, path[-1])
-        extensions = advanced.select(*path, F.explode("later").alias("next"))
-        level = pin(extensions.groupBy(*path, "next").count().where(is_frequent))
+        advanced = _advanced(followers, path)
+        extensions = advanced.withColumn("next", F.explode("later")).groupBy(*path, "next")
+        level = pin(extensions.agg(F.sum("copies").alias("count")).where(is_frequent))
         found.append(level.frame.select(F.array(*path, "next"), F.lit(size), "count"))
         if level.rows < 2:
             break
@@ -42,21 +45,31 @@ def frequent_sequences(events: DataFrame, support: Support, max_size: int = MAX_
 def _timelines(events: Pinned, frequent_items: DataFrame) -> DataFrame:
     """A timeline is no longer than the list of frequent items, however active its user is."""
     latest_first = F.sort_array(F.collect_list(F.struct("at", "item_id")), asc=False)
+    ranks = F.transform("at", lambda at: F.array_position("at", at))
     return (
         lookup_join(events, frequent_items, ["item_id"], "left_semi")
         .repartition("user_id")
         .groupBy("user_id")
         .agg(latest_first.alias("events"))
-        .select(F.col("events.item_id").alias("items"), F.col("events.at").alias("times"))
+        .select("events.item_id", "events.at")
+        .select("item_id", ranks, F.lit(1))
+        .toDF(*_FOLLOWER)
     )
 
 
-def _advanced(followers: DataFrame, step: str) -> DataFrame:
+def _advanced(followers: DataFrame, path: list[str]) -> DataFrame:
     """Move each follower on to each of their items, with the items that come strictly ``later``."""
-    stored = pin(followers.where(F.size("items") > 1), work=F.sum(F.pow(F.size("items"), 2) / 2))
-    moves = stored.spread(stored.metrics["work"] or 0)
+    *so_far, step = path
+    has_ties = F.size(F.array_distinct("times")) < F.size("times")
+    merged = pin(
+        followers.where(F.size("items") > 1)
+        .groupBy(*so_far, "items", F.when(has_ties, F.col("times")).alias("times"))
+        .agg(F.sum("copies").alias("copies")),
+        pairs=F.sum(F.pow(F.size("items"), 2) / 2),
+    )
+    moves = merged.spread(merged.metrics["pairs"] or 0)
     moves = moves.select("*", F.posexplode("items").alias("position", step))
-    n_later = F.array_position("times", F.get("times", "position")) - 1
+    n_later = F.coalesce(F.array_position("times", F.get("times", "position")) - 1, "position")
     return moves.withColumn("later", F.slice("items", 1, n_later.cast("int")))
 
 
@@ -69,4 +82,5 @@ def _still_promising(followers: DataFrame, level: Pinned, path: list[str]) -> Da
         "left", lambda item: F.element_at("times", F.array_position("items", item).cast("int"))
     )
     narrowed = joined.withColumn("left", F.array_intersect("later", "options"))
-    return narrowed.select(*path, "left", times).toDF(*path, "items", "times")
+    columns = ["left", F.when(F.col("times").isNotNull(), times), "copies"]
+    return narrowed.select(*path, *columns).toDF(*path, *_FOLLOWER)

@@ -1,4 +1,4 @@
-"""The ratings as a graph: its islands, its central items, its dense core and its communities."""
+"""The ratings as a graph: its islands, its central items and its dense core."""
 
 from itertools import count
 
@@ -14,6 +14,28 @@ from pairwell.scale.pinning import Pinned, Rows, pin, pin_as_table
 _STEPS_PER_CHECKPOINT = 5
 
 
+def as_graph(model: Pinned) -> Pinned:
+    """The model as weighted edges. The diagonal stays with weight 0, so that no item gets lost."""
+    weight = F.when(on_diagonal(), 0).otherwise(F.col("n"))
+    return model.reduced_to(model.frame.withColumn("n", weight))
+
+
+def with_degrees(graph: Pinned) -> tuple[Pinned, Pinned]:
+    """The nodes with their ``degree``, and the edges with the degree of their ``item_id``."""
+    nodes = pin(
+        graph.frame.groupBy("item_id").agg(F.sum("n").alias("degree")),
+        total=F.sum("degree"),
+        isolated=F.count_if(F.col("degree") == 0),
+    )
+    return nodes, pin(lookup_join(graph, nodes, ["item_id"]))
+
+
+def relabelled(rows: Rows, column: str, labels: Pinned) -> DataFrame:
+    """Replace the items in ``column`` by their label in a table ``(item_id, label)``, if any."""
+    joined = lookup_join(rows, labels.renamed(item_id=column, label="_new"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
 def components(ratings: Pinned) -> DataFrame:
     """Group items that chains of shared raters connect; ``component_id`` is the smallest item.
 
@@ -21,10 +43,10 @@ def components(ratings: Pinned) -> DataFrame:
     pairs would, with one link per rating.
     """
     firsts = pin(ratings.frame.groupBy("user_id").agg(F.min("item_id").alias("other_id")))
-    links = pin(lookup_join(ratings, firsts, ["user_id"]).select(*CELL).distinct()).frame
+    links = pin(lookup_join(ratings, firsts, ["user_id"]).select(*CELL).distinct())
     users = firsts.frame.groupBy(F.col("other_id").alias("item_id")).count()
-    labelled = pin(_connected_labels(links).join(users, "item_id", "left")).frame
-    sizes = labelled.groupBy("label").agg(
+    labelled = pin(_connected_labels(links).join(users, "item_id", "left"))
+    sizes = labelled.frame.groupBy("label").agg(
         F.min("item_id").alias("component_id"),
         F.count("*").alias("n_items"),
         F.sum("count").alias("n_users"),
@@ -36,21 +58,20 @@ def pagerank(model: Pinned, iterations: int, damping: float) -> DataFrame:
     """PageRank of the items, along co-occurrences in proportion to their counts.
 
     The graph is symmetric, so an item without edges also receives nothing. All such items have
-    the same rank, ``base``, which follows a scalar recurrence and needs no pass over the data.
+    the same rank, ``base``, so what they give back needs no sum over the graph.
     """
-    items, edges = _weighted_graph(model)
+    items, edges = with_degrees(as_graph(model))
     size, isolated = max(items.rows, 1), items.metrics["isolated"]
     base = (1 - damping + damping * isolated * F.first("base")) / size
     received = F.sum(F.col("centrality") * F.col("n") / F.greatest("degree", F.lit(1)))
-    step_sums = [base.alias("base"), (base + damping * received).alias("centrality")]
-    ranks = items.frame.select("item_id", F.lit(1 / size), F.lit(1 / size))
+    columns, centrality = ["item_id", "base", "centrality"], base + damping * received
+    ranks = items.frame.select("item_id", F.lit(1 / size), F.lit(1 / size)).toDF(*columns)
     with repeated_lookup(edges, "item_id", "other_id", items.rows, words_per_source=2) as along:
         for step in range(1, iterations + 1):
-            ranks = along(ranks.toDF("item_id", "base", "centrality"))
-            ranks = ranks.groupBy("other_id").agg(*step_sums)
+            ranks = along(ranks).groupBy("other_id").agg(base, centrality).toDF(*columns)
             if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
                 ranks = pin(ranks).frame
-    return ranks.toDF("item_id", "base", "centrality").drop("base")
+    return ranks.drop("base")
 
 
 def dense_core(ratings: Pinned, min_ratings: int) -> DataFrame:
@@ -68,89 +89,26 @@ def dense_core(ratings: Pinned, min_ratings: int) -> DataFrame:
             return ratings.frame.select(*PAIR, "pref")
 
 
-def communities(model: Pinned, max_sweeps: int = 12, settled_share: float = 0.01) -> DataFrame:
-    """Group items that share more raters than their popularity explains.
-
-    This is the local moving step of the Louvain method. In each sweep every item finds the
-    neighbouring community whose modularity it would raise most. A changing part of the items stays
-    put, so that neighbours do not swap for ever. It ends when at most ``settled_share`` of the
-    items want to move. ``community_id`` is the smallest item of a community, and ``inside_share``
-    the part of an item's co-occurrences that lies within it.
-    """
-    items, edges = _weighted_graph(model)
-    total = items.metrics["total"] or 1
-    degree, label, is_home = F.col("degree"), F.col("label"), F.col("is_home")
-    others = F.col("volume") - F.when(is_home, degree).otherwise(0)
-    gain = F.col("weight") - degree * (others / total)
-    ties = [F.sum("n").alias("weight"), F.bool_or(on_diagonal()).alias("is_home")]
-    choice = [
-        F.max(F.struct(gain, is_home, label))["label"].alias("best"),
-        F.max(F.when(is_home, label)).alias("home"),
-        F.max(F.when(is_home, F.try_divide("weight", degree))).alias("inside_share"),
-    ]
-    restless = F.count_if(F.col("best") != F.col("home"))
-
-    members = items.frame.withColumn("label", F.col("item_id"))
-    with repeated_lookup(edges, "other_id", "item_id", items.rows, words_per_source=2) as along:
-        for sweep in range(max_sweeps + 1):
-            volumes = items.reduced_to(members.groupBy("label").agg(F.sum(degree).alias("volume")))
-            placed = lookup_join(members.drop("degree"), volumes, ["label"])
-            near = along(placed.withColumnRenamed("item_id", "other_id"))
-            options = near.groupBy("item_id", "degree", "label", "volume").agg(*ties)
-            choices = pin_as_table(options.groupBy("item_id", "degree").agg(*choice), n=restless)
-            if choices.metrics["n"] <= settled_share * items.rows:
-                break
-            rests = F.pmod(F.xxhash64("item_id", F.lit(sweep)), 4) == 0
-            moved = F.when(rests, F.col("home")).otherwise(F.col("best"))
-            members = choices.frame.select("item_id", "degree", moved.alias("label"))
-
-    names = choices.frame.groupBy("home").agg(
-        F.min("item_id").alias("community_id"), F.count("*").alias("n_items")
-    )
-    named = lookup_join(choices, names, ["home"])
-    return named.select("item_id", "community_id", "n_items", "inside_share")
-
-
-def _weighted_graph(model: Pinned) -> tuple[Pinned, Pinned]:
-    """The items with their ``degree``, and the cells with the degree of their ``item_id``.
-
-    The diagonal stays with weight 0, so that every item is among its own neighbours.
-    """
-    cells = model.frame.withColumn("n", F.when(on_diagonal(), 0).otherwise(F.col("n")))
-    items = pin(
-        cells.groupBy("item_id").agg(F.sum("n").alias("degree")),
-        total=F.sum("degree"),
-        isolated=F.count_if(F.col("degree") == 0),
-    )
-    return items, pin(lookup_join(model.reduced_to(cells), items, ["item_id"]))
-
-
-def _connected_labels(links: DataFrame) -> DataFrame:
+def _connected_labels(links: Pinned) -> DataFrame:
     """``(item_id, label)`` with one label per component, by contracting the graph to single nodes.
 
     In each step every node merges into the first of its neighbours and itself. Ordering by id
     folds stars at once; a fresh random order every other step shrinks long chains by a constant
     factor, so the number of steps is logarithmic.
     """
-    is_edge = ~on_diagonal()
-    labels = links.select("item_id", F.col("item_id").alias("label")).distinct()
-    edges = pin(links.where(is_edge))
+    labels = links.frame.select("item_id", F.col("item_id").alias("label")).distinct()
+    edges = links.where(~on_diagonal())
     for step in count():
         if not edges.rows:
             return labels
         first = F.min(F.least(_ranked("item_id", step), _ranked("other_id", step)))["node"]
-        merges = pin(mirrored(edges.frame).groupBy("item_id").agg(first.alias("merged")))
-        labels = _relabelled(labels, "label", merges)
-        moved = _relabelled(_relabelled(edges, "item_id", merges), "other_id", merges)
-        ends = moved.where(is_edge).select(F.greatest(*CELL), F.least(*CELL))
+        merges = pin(mirrored(edges.frame).groupBy("item_id").agg(first.alias("label")))
+        labels = relabelled(labels, "label", merges)
+        moved = relabelled(relabelled(edges, "item_id", merges), "other_id", merges)
+        ends = moved.where(~on_diagonal()).select(F.greatest(*CELL), F.least(*CELL))
         edges = pin_as_table(ends.toDF(*CELL).distinct())
 
 
 def _ranked(node: str, step: int) -> Column:
     rank = F.xxhash64(node, F.lit(step)) if step % 2 else F.col(node)
     return F.struct(rank.alias("rank"), F.col(node).alias("node"))
-
-
-def _relabelled(rows: Rows, node: str, merges: Pinned) -> DataFrame:
-    joined = lookup_join(rows, merges.renamed(item_id=node), [node], "left")
-    return joined.withColumn(node, F.coalesce("merged", node)).drop("merged")

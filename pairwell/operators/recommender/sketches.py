@@ -1,6 +1,4 @@
-"""Estimates from small summaries of the ratings: reach, similar items and similar users."""
-
-import math
+"""Estimates from small summaries of each item's audience: its reach, and similar items."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,17 +6,11 @@ from pyspark.sql import functions as F
 from pairwell.functions.calendar import period_start
 from pairwell.operators.recommender.cooccurrence import CELL, co_rating_terms
 from pairwell.operators.recommender.ratings import PAIR, timed_rows
-from pairwell.scale.joins import fan_out_join, lookup_join
-from pairwell.scale.limits import task_count
-from pairwell.scale.pairs import group_pair_terms
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
 # 2**14 registers give a HyperLogLog sketch a standard error of 0.8 %.
 _SKETCH_BITS = 14
-# The chance that MinHash misses a pair that lies exactly on the threshold.
-_MISS_CHANCE = 0.005
-# How alike two unrelated active users are taken to be when the bands are sized.
-_BACKGROUND_JACCARD = 0.3
 
 
 def monthly_sketches(log: DataFrame) -> DataFrame:
@@ -58,67 +50,3 @@ def estimate_cosines(ratings: Pinned, min_cosine: float, sketch_size: int = 4000
     estimate = F.least(F.lit(1.0), F.sum(own * other / chance))
     cosines = co_rating_terms(sample, "unit").groupBy(*CELL).agg(estimate.alias("est_cosine"))
     return cosines.where(F.col("est_cosine") >= min_cosine)
-
-
-def similar_users(ratings: Pinned, min_items: int, min_jaccard: float) -> DataFrame:
-    """Pairs of users with at least ``min_items`` items each whose sets nearly coincide.
-
-    Users with equal sets are found by a 128-bit digest and searched as one. MinHash bands propose
-    pairs of different sets, and every proposal is counted exactly.
-    """
-    digest = [F.bit_xor(F.xxhash64(F.lit(n), "item_id")).alias(f"digest{n}") for n in (0, 1)]
-    users = ratings.frame.groupBy("user_id").agg(F.count("*").alias("size"), *digest)
-    users = pin(users.where(F.col("size") >= min_items)).frame
-    same_set = ["size", "digest0", "digest1"]
-    sets = pin(users.groupBy(*same_set).agg(F.min("user_id").alias("set_id")))
-    entries = lookup_join(ratings.frame.select(*PAIR).toDF("set_id", "item_id"), sets, ["set_id"])
-    entries = pin(entries.select("set_id", "size", "item_id"))
-
-    near = _counted(_proposals(entries, sets.rows, min_jaccard), entries)
-    equal = sets.frame.select("set_id", F.col("set_id"), "size", F.lit(1.0))
-    links = near.where(F.col("jaccard") >= min_jaccard).union(equal)
-
-    members = pin(lookup_join(users, sets, same_set).select("set_id", "user_id"))
-    others = members.renamed(set_id="other_set_id", user_id="other_user_id")
-    halves = pin(fan_out_join(links, members, ["set_id"]))
-    pairs = fan_out_join(halves.spread(halves.rows), others, ["other_set_id"])
-    both = ["user_id", "other_user_id"]
-    once = (F.col("set_id") != F.col("other_set_id")) | (F.col("user_id") < F.col("other_user_id"))
-    return pairs.where(once).select(
-        F.least(*both).alias("user_id"),
-        F.greatest(*both).alias("other_user_id"),
-        "n_shared",
-        "jaccard",
-    )
-
-
-def _proposals(entries: Pinned, sets: int, min_jaccard: float) -> DataFrame:
-    """Pairs of sets that agree on a whole band of MinHash values.
-
-    Bands get longer with the number of sets, so that chance agreements stay proportional to it.
-    """
-    length = max(4, math.ceil(math.log(max(sets, 1), 1 / _BACKGROUND_JACCARD)))
-    bands = math.ceil(-math.log(_MISS_CHANCE) / min_jaccard**length)
-    minima = [F.min(F.xxhash64(F.lit(slot), "band", "item_id")) for slot in range(length)]
-    buckets = pin(
-        entries.frame.repartition(task_count(entries.spark, entries.rows * bands), "set_id")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-    )
-    terms = group_pair_terms(buckets, "bucket", F.struct("size", "set_id"))
-    comparable = terms.where(F.col("low.size") / F.col("high.size") >= min_jaccard)
-    return comparable.select("low.set_id", F.col("high.set_id").alias("other_set_id")).distinct()
-
-
-def _counted(proposals: DataFrame, entries: Pinned) -> DataFrame:
-    """``(set_id, other_set_id, n_shared, jaccard)``, exactly."""
-    both = ["set_id", "other_set_id"]
-    spread = proposals.repartition(task_count(entries.spark, entries.rows), *both)
-    others = entries.renamed(set_id="other_set_id", size="other_size")
-    own_items = fan_out_join(spread, entries, ["set_id"])
-    shared = lookup_join(own_items, others, ["other_set_id", "item_id"])
-    n_shared = F.count("*")
-    either = F.max(F.col("size") + F.col("other_size")) - n_shared
-    jaccard = n_shared / either
-    return shared.groupBy(*both).agg(n_shared.alias("n_shared"), jaccard.alias("jaccard"))

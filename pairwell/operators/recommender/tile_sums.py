@@ -14,6 +14,8 @@ SCHEMA = "user_id bigint, item_id bigint, weighted_sum double, weight double, ca
 
 # A tile is summed for some users at a time, which bounds its memory however many sums it has.
 _STEP_PRODUCTS = 1_000_000
+# A dense matrix is used where it has no more than this many entries per product.
+_ROOM_PER_PRODUCT = 4
 # A dense matrix product does this many multiplications in the time that one sparse product takes.
 _DENSE_SPEEDUP = 256
 # Scores further than this many half stars from 0 count as tied, which only lengthens a shortlist.
@@ -106,21 +108,23 @@ def _multiply(ratings: _Entries, cells: _Entries) -> tuple[np.ndarray, ...]:
     height, depth, width = (1 + int(codes.max()) for codes in (ratings.ids, cells.vias, cells.ids))
     lengths = np.bincount(cells.vias)
     meetings = lengths[ratings.vias]
-    dense_size = (height * depth + depth * width + height * width) / 3
-    if max(dense_size, height * depth * width / _DENSE_SPEEDUP) <= meetings.sum():
+    room = _ROOM_PER_PRODUCT * meetings.sum()
+    sizes = height * depth, depth * width, height * width
+    slots = None
+    if max(sizes) <= room and height * depth * width <= _DENSE_SPEEDUP * meetings.sum():
         (prefs, rated), counts = np.zeros((2, height, depth)), np.zeros((depth, width))
         prefs[ratings.ids, ratings.vias], rated[ratings.ids, ratings.vias] = ratings.values, 1
         counts[cells.vias, cells.ids] = cells.values
-        sums, weights = prefs @ counts, rated @ counts
-        users, items = np.indices(weights.shape)
+        sums, weights = (prefs @ counts).ravel(), (rated @ counts).ravel()
     else:
-        met = cells.take(_ranges(_offsets(lengths)[ratings.vias], meetings))
-        slots, slot_of_product = _coded(np.repeat(ratings.ids * width, meetings) + met.ids)
-        sums = np.bincount(slot_of_product, np.repeat(ratings.values, meetings) * met.values)
-        weights = np.bincount(slot_of_product, met.values)
-        users, items = np.divmod(slots, width)
-    has_weight = weights > 0
-    return tuple(column[has_weight] for column in (users, items, sums, weights))
+        met = _ranges(_offsets(lengths)[ratings.vias], meetings)
+        bins, counts = np.repeat(ratings.ids * width, meetings) + cells.ids[met], cells.values[met]
+        if height * width > room:
+            slots, bins = _coded(bins)
+        sums = np.bincount(bins, np.repeat(ratings.values, meetings) * counts)
+        weights = np.bincount(bins, counts)
+    found = np.flatnonzero(weights > 0)
+    return *np.divmod(found if slots is None else slots[found], width), sums[found], weights[found]
 
 
 def _shortlisted(batch: pa.RecordBatch, shortlist: Shortlist) -> pa.RecordBatch:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwell.operators.recommender import graph, similarity
+from pairwell.operators.recommender.communities import find_communities
 from pairwell.operators.recommender.cooccurrence import fit_model
 from pairwell.plans import inputs
 from pairwell.plans import sql_parts as sql
@@ -155,4 +156,4 @@ def item_communities(spark: SparkSession, tables: str) -> DataFrame:
     ``(item_id, community_id, n_items, inside_share)``; a low share marks a film that lies between
     communities.
     """
-    return graph.communities(fit_model(inputs.ratings(spark, tables)))
+    return find_communities(fit_model(inputs.ratings(spark, tables)))

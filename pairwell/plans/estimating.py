@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwell.operators.itemsets import approximate
-from pairwell.operators.recommender import sketches
+from pairwell.operators.recommender import lookalikes, sketches
 from pairwell.plans import inputs
 from pairwell.sources.folders import fresh_folder
 from pairwell.sources.sinks import replace_table
@@ -59,6 +59,6 @@ def approx_similar_users(
 
     Such accounts count twice in the matrix. Returns
     ``(user_id, other_user_id, n_shared, jaccard)``. The values are exact; a pair near the threshold
-    is missed about once in 200 times.
+    is missed about once in 1,000 times.
     """
-    return sketches.similar_users(inputs.ratings(spark, tables), min_items, min_jaccard)
+    return lookalikes.similar_users(inputs.ratings(spark, tables), min_items, min_jaccard)

@@ -2,10 +2,13 @@
 
 import inspect
 from collections.abc import Callable
+from dataclasses import replace
 from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from pairwell.operators.itemsets.support import Support
 from pairwell.plans import (
     basket_patterns,
     catalogue,
@@ -55,3 +58,44 @@ JOBS = {name: job for module in MODULES for name, job in jobs_in(module).items()
 def sql_of(name: str) -> str | None:
     """The SQL statement beside a job, if its result can be stated exactly."""
     return getattr(inspect.getmodule(JOBS[name]), f"{name.upper()}_SQL", None)
+
+
+def overview() -> str:
+    """One line per job."""
+    return "\n".join(f"{name:30}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+
+
+def describe(name: str) -> str:
+    """What a job does, and its parameters with their defaults."""
+    parameters = [f"  {parameter} = {value}" for parameter, value in _defaults(name).items()]
+    return "\n".join([inspect.getdoc(JOBS[name]), *parameters])
+
+
+def parse_parameters(name: str, assignments: list[str]) -> dict[str, Any]:
+    """Read texts ``NAME=VALUE`` as arguments of a job, each of the same type as its default."""
+    defaults, values = _defaults(name), {}
+    for parameter, _, text in (assignment.partition("=") for assignment in assignments):
+        if parameter not in defaults:
+            raise ValueError(f"{name} has no parameter {parameter}, only {list(defaults)}")
+        values[parameter] = _parsed_like(defaults[parameter], text)
+    return values
+
+
+def _defaults(name: str) -> dict[str, Any]:
+    optional = list(inspect.signature(JOBS[name]).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in optional}
+
+
+def _parsed_like(default: Any, text: str) -> Any:
+    match default:
+        case bool() if text not in ("true", "false"):
+            raise ValueError(f"{text} is neither true nor false")
+        case bool():
+            return text == "true"
+        case int() | float():
+            return type(default)(text)
+        case Support():
+            return replace(default, share=float(text))
+        case tuple():
+            return tuple(_parsed_like(default[0], part) for part in text.split(","))
+    return text

@@ -2,7 +2,8 @@
 
 import pytest
 
-from pairwell import cli
+from pairwell import Support, cli
+from pairwell.plans.registry import parse_parameters
 from tests.comparing import assert_rows
 from tests.made_up import write_lines
 
@@ -82,6 +83,22 @@ def test_listed_jobs_can_be_run(spark, run, odd_tables, tmp_path, capsys):
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
+def test_job_parameters_take_the_type_of_their_default(run, capsys):
+    assert run("jobs", "frequent_itemsets") == 0
+    assert "max_size = 8" in capsys.readouterr().out
+    parsed = parse_parameters("frequent_itemsets", ["support=0.2", "max_size=3", "output=a=b"])
+    assert parsed == {"support": Support(0.2, at_least=10), "max_size": 3, "output": "a=b"}
+    assert parse_parameters("support_sweep", ["percents=70,90"]) == {"percents": (70, 90)}
+    assert parse_parameters("ratings_ingest", ["strict=false"]) == {"strict": False}
+
+
+@pytest.mark.parametrize("assignment", ["size=3", "strict=maybe"])
+def test_a_wrong_job_parameter_is_a_usage_error(assignment):
+    with pytest.raises(SystemExit) as stop:
+        cli.main(["run", "ratings_ingest", "tables", "output", "--set", assignment])
+    assert stop.value.code == 2
+
+
 def test_watch_catches_up_with_a_folder(run, tmp_path):
     write_lines(tmp_path / "in" / "ratings.dat", RATING_LINES)
     assert run("watch", "ratings-ingest", tmp_path / "in", tmp_path / "state") == 0

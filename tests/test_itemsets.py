@@ -56,9 +56,10 @@ def test_top_itemsets_equal_brute_force(spark, count):
     assert_rows(reports.most_frequent(baskets_of(spark, lists), count), expected[:count])
 
 
-def test_sequences_with_many_equal_times_equal_brute_force(spark):
+def test_sequences_with_equal_times_and_equal_users_equal_brute_force(spark):
     rng = random.Random(4)
-    users = [[(rng.randrange(5), item) for item in rng.sample(range(9), 7)] for _ in range(30)]
+    users = [[(rng.randrange(5), item) for item in rng.sample(range(9), 7)] for _ in range(25)]
+    users += [[(start + step, 8 - step) for step in range(5)] for start in range(5)]
     counts = Counter(
         tuple(item for _, item in chosen)
         for events in users
