@@ -18,10 +18,12 @@ def to_itemset(items: Column | str) -> Column:
 
 
 def holds_all(items: str, itemset: str) -> Column:
-    """True if every member of the non-empty ``itemset`` is among ``items``."""
-    # Its two ends settle most cases before a hash set has to be built for the rest.
-    first, last = (F.array_contains(items, F.element_at(itemset, end)) for end in (1, -1))
-    return first & last & ((F.size(itemset) <= 2) | (F.size(F.array_except(itemset, items)) == 0))
+    """True if every member of ``itemset`` is among ``items``."""
+    size = F.size(itemset)
+    # The two ends settle most cases before a hash set has to be built for the rest.
+    first, last = (F.array_contains(items, F.get(itemset, end)) for end in (0, size - 1))
+    middle = (size <= 2) | (F.size(F.array_except(itemset, items)) == 0)
+    return (size == 0) | (first & last & middle)
 
 
 def extended(items: Column | str, item: Column | str) -> Column:

@@ -1,25 +1,25 @@
 """The exact search for frequent itemsets.
 
 Items are counted first. The baskets are cut down to the frequent ones, equal baskets are merged,
-and pairs are counted. From there the search goes by *families*: frequent sets of one size that
-differ only in their last item. Any larger frequent set is a family's common prefix plus several of
-those last items, so a pass only has to see which of them each basket with the prefix holds, and
-count the combinations. A pass covers as many sizes as it can afford, most often all the rest.
+and pairs are counted. Larger sets grow from the frequent pairs as ``branches`` describes, in passes
+that each cover as many sizes as they can afford, most often all the rest.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.itemsets import after, extended, holds_all
+from pairwell.operators.itemsets.branches import (
+    affordable_depth,
+    combinations,
+    narrow_branches,
+    root_branches,
+)
 from pairwell.operators.itemsets.support import Support, item_counts, keep_items
-from pairwell.scale.joins import fan_out_join, lookup_join
-from pairwell.scale.limits import ROWS_PER_TASK
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.pairs import basket_pair_counts, merge_equal_baskets
 from pairwell.scale.pinning import Pinned, pin
 
@@ -28,8 +28,6 @@ _log = logging.getLogger(__name__)
 MAX_SIZE = 8
 ITEMSET_SCHEMA = "itemset array<string>, k int, freq bigint, support double"
 
-# A pass takes on further sizes while they cost no more than this many times the first.
-_LOOK_AHEAD_COST = 4
 # Up to this length, counting all of a basket's pairs is cheaper than taking it apart.
 _SHORT_BASKET = 32
 
@@ -100,23 +98,25 @@ class Search:
         self, level: Pinned, size: int, support: Support, max_size: int
     ) -> Iterator[tuple[int, DataFrame]]:
         """Continue ``levels`` from all the frequent sets of one ``size`` of 2 or more."""
+        branches, path_length = root_branches(self.reduced, self.by), 1
         while size < max_size:
-            branches = self._branches(level, max_size - size)
-            costs = [cost for cost in branches.metrics["costs"] if cost]
-            if not costs:
+            narrowed = narrow_branches(branches, path_length, level, self.by)
+            if not narrowed.rows:
                 return
-            depth = self._affordable_depth(costs, branches.metrics["longest"])
-            grown = _combinations(branches.spread(sum(costs[:depth])), depth + 1)
+            depth = min(affordable_depth(narrowed), max_size - size)
+            branches = narrowed.spread(sum(narrowed.metrics["costs"][:depth]))
             found = pin(
-                grown.where(F.size("path") > size)
+                combinations(branches, depth + 1)
+                .where(F.size("path") > size)
                 .groupBy(*self.by, "n", "path")
                 .agg(F.sum("copies").alias("freq"))
-                .where(support.is_met())
+                .where(support.is_met()),
+                largest=F.max(F.size("path")),
             )
             _log.info("%d frequent sets of sizes %d to %d", found.rows, size + 1, size + depth)
-            size += depth
+            size, path_length = size + depth, size - 1
             yield size, found.frame
-            if depth == len(costs):
+            if found.metrics["largest"] != size or narrowed.metrics["longest"] == depth + 1:
                 return
             level = found.where(F.size("path") == size)
 
@@ -130,43 +130,6 @@ class Search:
             (F.col("freq") / F.col("n")).alias("support"),
         )
 
-    def _branches(self, level: Pinned, sizes_left: int) -> Pinned:
-        """Per family prefix (``path``), the last items that baskets hold with it (``rest``).
-
-        The metric ``costs`` says how many combinations each further size would have to count.
-        """
-        keys = [*self.by, "n", "path"]
-        # A family has no more members than there are frequent items.
-        families = level.reduced_to(
-            level.frame.groupBy(*self.by, "n", F.expr("slice(path, 1, size(path) - 1) AS prefix"))
-            .agg(F.sort_array(F.collect_list(F.element_at("path", -1))).alias("lasts"))
-            .where(F.size("lasts") > 1)
-            .withColumnRenamed("prefix", "path")
-            .withColumn("anchor", F.get("path", 0))
-        )
-        baskets = self.reduced.spread(self.reduced.metrics["pairs"]).where(F.size("items") > 2)
-        probes = baskets.withColumn("anchor", F.explode("items"))
-        branches = (
-            fan_out_join(probes, families, [*self.by, "anchor"])
-            .where((F.size("path") == 1) | holds_all("items", "path"))
-            .select(*keys, F.array_intersect("lasts", "items").alias("rest"), "copies")
-            .where(F.size("rest") > 1)
-            .groupBy(*keys, "rest")
-            .agg(F.sum("copies").alias("copies"))
-        )
-        costs = [_choices_of_rest(taken) for taken in range(2, sizes_left + 2)]
-        return pin(branches, costs=F.array(*costs), longest=F.max(F.size("rest")))
-
-    def _affordable_depth(self, costs: Sequence[float], longest: int) -> int:
-        """How many sizes a pass can cover at a modest cost and without one row filling a task."""
-        spark = self.items.spark
-        one_task = ROWS_PER_TASK.of(spark)
-        budget = max(one_task * spark.sparkContext.defaultParallelism, _LOOK_AHEAD_COST * costs[0])
-        for depth in range(1, len(costs)):
-            if sum(costs[: depth + 1]) > budget or math.comb(longest, depth + 2) > one_task:
-                return depth
-        return len(costs)
-
 
 def frequent_itemsets(
     baskets: DataFrame, support: Support, max_size: int = MAX_SIZE, by: Sequence[str] = ()
@@ -189,25 +152,6 @@ def frequent_pairs(baskets: DataFrame, items: Pinned, support: Support) -> DataF
     return _pairs_among(merge_equal_baskets(thinned), items, support)
 
 
-def fp_growth_itemsets(baskets: DataFrame, support: Support, max_size: int = MAX_SIZE) -> DataFrame:
-    """The same result by MLlib's FP-growth, as a second opinion.
-
-    It finds sets of every size before the large ones are dropped, and builds the tree of one item
-    in one task, so it suits data without long patterns or very common items.
-    """
-    n = max(baskets.count(), 1)
-    min_count = support.min_count(n)
-    # Half a basket less keeps floating point from raising the threshold.
-    miner = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_count - 0.5) / n))
-    found = miner.fit(baskets.select("items")).freqItemsets
-    return found.where((F.size("items") <= max_size) & (F.col("freq") >= min_count)).select(
-        F.sort_array("items").alias("itemset"),
-        F.size("items").alias("k"),
-        "freq",
-        (F.col("freq") / n).alias("support"),
-    )
-
-
 def _pairs_among(
     merged: Pinned, items: Pinned, support: Support, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -216,21 +160,3 @@ def _pairs_among(
     highs = items.select(*by, "item", "freq").renamed(item="high", freq="high_freq")
     pairs = lookup_join(counts, lows, [*by, "low"]).where(support.is_met())
     return lookup_join(pairs, highs, [*by, "high"])
-
-
-def _choices_of_rest(taken: int) -> Column:
-    """An aggregate: the ways to take that many items of ``rest``, over all rows."""
-    factors = [f"((size(rest) - {step}) / {step + 1})" for step in range(taken)]
-    return F.expr(f"sum({' * '.join(factors)})")
-
-
-def _combinations(branches: DataFrame, most: int) -> DataFrame:
-    """Extend ``path`` by every choice of up to ``most`` items of ``rest``, in their order."""
-    others = [name for name in branches.columns if name not in ("path", "rest")]
-    # The null at the end stands for taking no more; nothing is left after it.
-    options = F.posexplode(extended("rest", F.lit(None))).alias("position", "next")
-    path = F.when(F.isnull("next"), F.col("path")).otherwise(extended("path", "next"))
-    step = [path.alias("path"), after("rest", F.col("position")).alias("rest")]
-    for _ in range(most):
-        branches = branches.select("*", options).select(*others, *step)
-    return branches

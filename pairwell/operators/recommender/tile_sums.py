@@ -105,26 +105,42 @@ def _steps(ratings: _Entries, lengths: np.ndarray, least_targets: np.ndarray) ->
 
 def _multiply(ratings: _Entries, cells: _Entries) -> tuple[np.ndarray, ...]:
     """``(users, items, sums, weights)`` for entries numbered from 0, the cells in order of vias."""
-    height, depth, width = (1 + int(codes.max()) for codes in (ratings.ids, cells.vias, cells.ids))
-    lengths = np.bincount(cells.vias)
-    meetings = lengths[ratings.vias]
-    room = _ROOM_PER_PRODUCT * meetings.sum()
-    sizes = height * depth, depth * width, height * width
-    slots = None
-    if max(sizes) <= room and height * depth * width <= _DENSE_SPEEDUP * meetings.sum():
-        (prefs, rated), counts = np.zeros((2, height, depth)), np.zeros((depth, width))
-        prefs[ratings.ids, ratings.vias], rated[ratings.ids, ratings.vias] = ratings.values, 1
-        counts[cells.vias, cells.ids] = cells.values
-        sums, weights = (prefs @ counts).ravel(), (rated @ counts).ravel()
+    users, vias, items = (1 + int(codes.max()) for codes in (ratings.ids, cells.vias, cells.ids))
+    products = np.bincount(cells.vias)[ratings.vias].sum()
+    is_compact = max(users * vias, vias * items, users * items) <= _ROOM_PER_PRODUCT * products
+    if is_compact and users * vias * items <= _DENSE_SPEEDUP * products:
+        slots, sums, weights = _dense_product(ratings, cells, users, vias, items)
     else:
-        met = _ranges(_offsets(lengths)[ratings.vias], meetings)
-        bins, counts = np.repeat(ratings.ids * width, meetings) + cells.ids[met], cells.values[met]
-        if height * width > room:
-            slots, bins = _coded(bins)
-        sums = np.bincount(bins, np.repeat(ratings.values, meetings) * counts)
-        weights = np.bincount(bins, counts)
+        slots, sums, weights = _sparse_product(ratings, cells, users, items)
     found = np.flatnonzero(weights > 0)
-    return *np.divmod(found if slots is None else slots[found], width), sums[found], weights[found]
+    return *np.divmod(slots[found], items), sums[found], weights[found]
+
+
+def _dense_product(
+    ratings: _Entries, cells: _Entries, users: int, vias: int, items: int
+) -> tuple[np.ndarray, ...]:
+    """Sums and weights for every slot ``user * items + item``, by matrix multiplication."""
+    (prefs, rated), counts = np.zeros((2, users, vias)), np.zeros((vias, items))
+    prefs[ratings.ids, ratings.vias] = ratings.values
+    rated[ratings.ids, ratings.vias] = 1
+    counts[cells.vias, cells.ids] = cells.values
+    return np.arange(users * items), (prefs @ counts).ravel(), (rated @ counts).ravel()
+
+
+def _sparse_product(
+    ratings: _Entries, cells: _Entries, users: int, items: int
+) -> tuple[np.ndarray, ...]:
+    """The same for at least the slots in use, by forming each product and adding it to its slot."""
+    lengths = np.bincount(cells.vias)
+    repeats = lengths[ratings.vias]
+    met = _ranges(_offsets(lengths)[ratings.vias], repeats)
+    bins, counts = np.repeat(ratings.ids * items, repeats) + cells.ids[met], cells.values[met]
+    if users * items > _ROOM_PER_PRODUCT * len(bins):
+        slots, bins = _coded(bins)
+    else:
+        slots = np.arange(users * items)
+    sums = np.bincount(bins, np.repeat(ratings.values, repeats) * counts)
+    return slots, sums, np.bincount(bins, counts)
 
 
 def _shortlisted(batch: pa.RecordBatch, shortlist: Shortlist) -> pa.RecordBatch:
@@ -150,8 +166,10 @@ def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the given runs, one run after the other."""
     return np.repeat(starts - _offsets(lengths), lengths) + np.arange(lengths.sum())
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
+    """Where runs of these lengths start when laid end to end."""
     return np.cumsum(lengths) - lengths

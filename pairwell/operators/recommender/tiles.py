@@ -22,7 +22,7 @@ from pairwell.operators.recommender import tile_sums
 from pairwell.operators.recommender.tile_sums import Shortlist, sum_tile
 from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.limits import ROWS_PER_TASK, TILE_CELLS, task_count
-from pairwell.scale.pinning import Pinned, Rows, pin
+from pairwell.scale.pinning import Pinned, pin
 
 _log = logging.getLogger(__name__)
 
@@ -35,27 +35,15 @@ _ROWS_PER_RATING = 4
 def sum_in_tiles(profiles: Pinned, model: Pinned, shortlist: Shortlist | None = None) -> DataFrame:
     """Per user and target item, the sums of ``n * pref`` and of ``n``; see ``sum_tile``."""
     spark, work = profiles.spark, _ROWS_PER_RATING * profiles.rows
-    tasks = task_count(spark, work)
-    blocks = max(tasks, math.ceil(work / ROWS_PER_TASK.of(spark)))
-    raters: Rows = (
-        profiles.frame.withColumn("block", _hashed("user_id", blocks))
-        .repartitionById(tasks, "block")
-        .groupBy("block", "item_id")
-        .agg(*_packed("user_id", "pref", names=("users", "prefs")))
-    )
-    stripes = 1
-    if model.rows > TILE_CELLS.of(spark):
+    raters, stripes = _raters_by_block(profiles, work), 1
+    is_large = model.rows > TILE_CELLS.of(spark)
+    if is_large:
         raters = pin(raters)
         stripes = math.ceil(_most_cells_needed(raters, model) / TILE_CELLS.of(spark))
-    _log.info("scoring %d ratings in %d blocks by %d stripes", profiles.rows, blocks, stripes)
-    rows = pin(
-        model.frame.withColumn("stripe", _hashed("other_id", stripes))
-        .repartition(task_count(spark, model.rows), "item_id", "stripe")
-        .groupBy("item_id", "stripe")
-        .agg(*_packed("other_id", "n", names=("targets", "counts")))
-    )
-    tiles = fan_out_join(raters, rows, ["item_id"])
-    if isinstance(raters, Pinned) or not rows.fits_broadcast:
+    _log.info("scoring %d ratings with %d cells in %d stripes", profiles.rows, model.rows, stripes)
+    cells = pin(_cells_by_stripe(model, stripes))
+    tiles = fan_out_join(raters, cells, ["item_id"])
+    if is_large or not cells.fits_broadcast:
         # The blocks are no longer together. Renumbering them sends each stripe to another task.
         tiles = tiles.withColumn("block", F.col("block") + F.col("stripe"))
         tiles = tiles.repartitionById(task_count(spark, work * stripes), "block")
@@ -66,6 +54,28 @@ def sum_in_tiles(profiles: Pinned, model: Pinned, shortlist: Shortlist | None =
     return tiles.groupBy("block", "stripe").applyInArrow(summed, tile_sums.SCHEMA)
 
 
+def _raters_by_block(profiles: Pinned, work: int) -> DataFrame:
+    """``(block, item_id, users, prefs)``, with each block in one partition."""
+    tasks = task_count(profiles.spark, work)
+    blocks = max(tasks, math.ceil(work / ROWS_PER_TASK.of(profiles.spark)))
+    return (
+        profiles.frame.withColumn("block", _hashed("user_id", blocks))
+        .repartitionById(tasks, "block")
+        .groupBy("block", "item_id")
+        .agg(*_packed("user_id", "pref", names=("users", "prefs")))
+    )
+
+
+def _cells_by_stripe(model: Pinned, stripes: int) -> DataFrame:
+    """``(item_id, stripe, targets, counts)``."""
+    return (
+        model.frame.withColumn("stripe", _hashed("other_id", stripes))
+        .repartition(task_count(model.spark, model.rows), "item_id", "stripe")
+        .groupBy("item_id", "stripe")
+        .agg(*_packed("other_id", "n", names=("targets", "counts")))
+    )
+
+
 def _hashed(key: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 

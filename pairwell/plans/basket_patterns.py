@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.calendar import period_start
-from pairwell.operators.itemsets import lattice, mining, reports
+from pairwell.operators.itemsets import fp_growth, lattice, mining, reports
 from pairwell.operators.itemsets.containment import watched_support
 from pairwell.operators.itemsets.mining import MAX_SIZE, Search
 from pairwell.operators.itemsets.sequences import frequent_sequences
@@ -46,7 +46,7 @@ def fp_growth_itemsets(
 
     Returns the rows of ``frequent_itemsets``.
     """
-    return mining.fp_growth_itemsets(baskets(spark, tables), support, max_size)
+    return fp_growth.fp_growth_itemsets(baskets(spark, tables), support, max_size)
 
 
 FP_GROWTH_ITEMSETS_SQL = FREQUENT_ITEMSETS_SQL

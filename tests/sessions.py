@@ -6,24 +6,26 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from pairwell.session import SETTINGS
+
+_TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "4",
+    "spark.driver.memory": "4g",
+    "spark.driver.host": "127.0.0.1",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "OFF",
+}
+
 
 def local_session(scratch: Path) -> SparkSession:
     """Get the session, with all its files under ``scratch``."""
     return (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.default.parallelism", "4")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.host", "127.0.0.1")
+        .config(map={**SETTINGS, **_TEST_SETTINGS})
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.sql.codegen.cache.maxEntries", "10000")
-        .config("spark.sql.codegen.useIdInClassName", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "OFF")
         .getOrCreate()
     )
 

@@ -9,7 +9,7 @@ import pytest
 from pairwell import Support, frequent_itemsets, to_basket
 from pairwell.functions.itemsets import itemset_line
 from pairwell.operators.itemsets import reports
-from pairwell.operators.itemsets.mining import fp_growth_itemsets
+from pairwell.operators.itemsets.fp_growth import fp_growth_itemsets
 from pairwell.operators.itemsets.sequences import frequent_sequences
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of

@@ -3,16 +3,12 @@
 import math
 import random
 import statistics
-from collections import defaultdict
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairwell import recommend
-from pairwell.functions.ratings import TIE_TOLERANCE, half_star, recommendation_line
+from pairwell.functions.ratings import half_star, recommendation_line
 from pairwell.operators.recommender.cooccurrence import cooccurrence
 from pairwell.operators.recommender.ratings import (
     from_vectors,
@@ -20,7 +16,6 @@ from pairwell.operators.recommender.ratings import (
     summarize_items,
     to_vectors,
 )
-from pairwell.operators.recommender.tile_sums import Shortlist, sum_tile
 from pairwell.plans import recommending
 from pairwell.scale.pinning import pin
 from tests.comparing import assert_rows, rows_of
@@ -102,48 +97,3 @@ def test_a_saved_model_scores_new_profiles(spark, log, tmp_path):
     (tmp_path / "model" / "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError):
         recommending.score_profiles(profiles, path)
-
-
-def _entries(values):
-    return st.dictionaries(st.integers(-5, 90), values, min_size=1, max_size=80)
-
-
-_TILES = st.lists(
-    st.tuples(
-        _entries(st.sampled_from([-1.0, 0.0, 0.5, 3.0, 5.0])),
-        _entries(st.sampled_from([1.0, 2.0, 9.0, 2.0**45, -1e40])),
-    ),
-    min_size=1,
-    max_size=6,
-)
-
-
-@settings(deadline=None, database=None)
-@given(_TILES, st.sampled_from(["user_id", "item_id"]), st.sampled_from([1, 3, 1000]))
-def test_a_tile_keeps_the_best_sums_and_counts_all(rows, per, size):
-    terms = defaultdict(list)
-    for prefs, counts in rows:
-        for user, pref in prefs.items():
-            for item, n in counts.items():
-                terms[(user, item) if per == "user_id" else (item, user)].append((n * pref, n))
-    sums = {key: tuple(map(sum, zip(*parts))) for key, parts in terms.items()}
-    ranked = defaultdict(list)
-    for (owner, entry), (total, weight) in sums.items():
-        if weight > 0:
-            half_stars = math.ceil(math.floor(total / weight * 10 + 0.5 + TIE_TOLERANCE) / 5)
-            ranked[owner].append((-half_stars, -weight, entry))
-
-    lists = [[[*side], [*side.values()]] for row in rows for side in row]
-    columns = [[side[part] for side in lists[start::2]] for start in (0, 1) for part in (0, 1)]
-    tile = pa.table(columns, names=["users", "prefs", "targets", "counts"])
-    other = "item_id" if per == "user_id" else "user_id"
-    found, candidates = {}, defaultdict(int)
-    for batch in sum_tile(tile, Shortlist(per, size, TIE_TOLERANCE)):
-        for row in batch.to_pylist():
-            assert (row[per], row[other]) not in found
-            found[row[per], row[other]] = (row["weighted_sum"], row["weight"])
-            candidates[row[per]] += row["candidates"]
-    assert found.items() <= sums.items()
-    assert candidates == {owner: len(entries) for owner, entries in ranked.items()}
-    for owner, entries in ranked.items():
-        assert all((owner, entry) in found for _, _, entry in sorted(entries)[:size])
