@@ -93,6 +93,8 @@ class RatingStore:
 
     def steps(self, old: int, new: int) -> DataFrame:
         """The input of ``cooccurrence_shift`` for the users with a change between two versions."""
+        if not self.states.has_history_from(old):
+            raise LookupError(f"the changes since version {old} were compacted; build afresh")
         users = users_in(self.states.appended_after(old))
         before, after = (
             self.ratings(version, users).select(*PAIR, F.lit(step).alias("step"))

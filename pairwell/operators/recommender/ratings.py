@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pairwell.functions.ratings import has_ids, is_finite
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.limits import ROWS_PER_TASK
-from pairwell.scale.pinning import Pinned, Rows, pin
+from pairwell.scale.pinning import Pinned, Rows, frame_of, pin
 from pairwell.scale.ranking import with_running_total
 
 PAIR = ["user_id", "item_id"]
@@ -47,8 +47,12 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
 
 
 def ratings_of(ratings: Rows, users: Pinned) -> DataFrame:
-    """The rows of the users in a table of distinct ``user_id`` values."""
-    return lookup_join(ratings, users, ["user_id"], "left_semi")
+    """The ratings of the users in a table of distinct ``user_id`` values.
+
+    Without repeats, no user has more rows than there are items, so this join needs no salt.
+    """
+    wanted = F.broadcast(users.frame) if users.fits_broadcast else users.frame
+    return frame_of(ratings).join(wanted, "user_id", "left_semi")
 
 
 def users_in(rows: DataFrame) -> Pinned:

@@ -39,6 +39,7 @@ def sum_in_tiles(profiles: Pinned, model: Pinned, shortlist: Shortlist | None =
     is_large = model.rows > TILE_CELLS.of(spark)
     if is_large:
         raters = pin(raters)
+        model = _rows_in_use(model, raters)
         stripes = math.ceil(_most_cells_needed(raters, model) / TILE_CELLS.of(spark))
     _log.info("scoring %d ratings with %d cells in %d stripes", profiles.rows, model.rows, stripes)
     cells = pin(_cells_by_stripe(model, stripes))
@@ -86,6 +87,14 @@ def _packed(ids: str, values: str, names: tuple[str, str]) -> list[Column]:
     return [F.collect_list(column).alias(name) for column, name in zip(columns, names)]
 
 
+def _rows_in_use(model: Pinned, raters: Pinned) -> Pinned:
+    """A few profiles, such as those of a micro-batch, need not have the whole model packed."""
+    rated = pin(raters.frame.select("item_id").distinct())
+    if not rated.fits_broadcast:
+        return model
+    return model.reduced_to(lookup_join(model, rated, ["item_id"], "left_semi"))
+
+
 def _most_cells_needed(raters: Pinned, model: Pinned) -> int:
     """The size of the largest part of the model that one block of users reads."""
     row_lengths = model.frame.groupBy("item_id").count()

@@ -70,6 +70,11 @@ class VersionedTable:
             rows = self._merge(rows)
         return rows.select(*self._columns)
 
+    def has_history_from(self, version: int) -> bool:
+        """Whether that version and all later ones are still there, none lost to a compaction."""
+        present = {part.version for part in self._parts()}
+        return present.issuperset(range(version, self.latest() + 1))
+
     def appended_after(self, version: int) -> DataFrame:
         """The unmerged rows of all appends after ``version``."""
         later = [part for part in self._parts() if part.version > version and part.kind == "delta"]

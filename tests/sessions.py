@@ -1,10 +1,12 @@
 """A local session that is quick on tiny tables."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pairwell.session import SETTINGS
 
@@ -48,14 +50,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, after the block, holds the physical plan of every query that ran in it."""
-    store = spark._jsparkSession.sharedState().statusStore()
+    """A list that gains the ``explain`` text of every DataFrame that is stored or fetched."""
+    plans, frames = [], type(spark.range(0))
 
-    def last_id() -> int:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return store.executionsList().last().executionId() if store.executionsCount() else -1
+    def explained(action: Callable) -> Callable:
+        def run(frame: DataFrame):
+            with redirect_stdout(StringIO()) as text:
+                frame.explain()
+            plans.append(text.getvalue())
+            return action(frame)
 
-    plans, before = [], last_id()
-    yield plans
-    executions = map(store.execution, range(before + 1, last_id() + 1))
-    plans.extend(found.get().physicalPlanDescription() for found in executions if found.isDefined())
+        return run
+
+    actions = {name: explained(getattr(frames, name)) for name in ("checkpoint", "toArrow")}
+    with patch.multiple(frames, write=property(explained(frames.write.fget)), **actions):
+        yield plans

@@ -77,3 +77,4 @@ def test_compaction_removes_only_what_the_same_object_wrote(spark, rows, tmp_pat
     assert_rows(table.read(), [("a", 5)])
     assert_rows(table.read(3), [("a", 4)])
     assert {int(path.name[-2:]) for path in tmp_path.iterdir()} == {0, 2, 3, 4}
+    assert table.has_history_from(2) and not table.has_history_from(0)
