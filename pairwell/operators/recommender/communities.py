@@ -1,70 +1,106 @@
 """Communities of items that share more raters than their popularity explains.
 
-This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. Nodes join the
-neighbouring community that raises modularity most; then each community becomes one node of a much
-smaller graph, and the same is done there.
+This is the Louvain method (Blondel et al., 2008) with many nodes moving at once. Nodes join the
+neighbouring community that raises modularity most, for as long as modularity rises. Then each
+community becomes one node of a much smaller graph and the same is done there, until a level merges
+nothing.
 """
 
+import logging
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.recommender.cooccurrence import CELL, on_diagonal
-from pairwell.operators.recommender.graph import as_graph, relabelled, with_degrees
+from pairwell.operators.recommender.graph import as_graph, with_degrees
+from pairwell.scale.components import relabelled
 from pairwell.scale.joins import lookup_join, repeated_lookup
-from pairwell.scale.pinning import Pinned, pin, pin_as_table
+from pairwell.scale.pinning import Pinned, pin, step_tables
+
+_log = logging.getLogger(__name__)
 
-# In each sweep one node in so many stays put, so that two neighbours do not swap for ever.
-_RESTING_ONE_IN = 4
+# Not all nodes move in a sweep, or two neighbours would swap places for ever.
+_MOVING_SHARE = 0.75
 
 
-def find_communities(model: Pinned, levels: int = 2, sweeps: int = 6) -> DataFrame:
+def find_communities(model: Pinned, min_gain: float = 1e-4) -> DataFrame:
     """``(item_id, community_id, n_items, inside_share)`` for every item of the model.
 
     A community is named after its smallest item. ``inside_share`` is the part of an item's
-    co-occurrences that lies within its community, null if it has none.
+    co-occurrences that lies within its community, null if it has none. The search ends when all
+    possible moves together promise less than ``min_gain`` in modularity.
     """
     graph = cells = as_graph(model)
-    members = merges = _move_nodes(graph, sweeps)
-    for _ in range(1, levels):
-        ends = relabelled(relabelled(graph, "item_id", merges), "other_id", merges)
-        graph = pin_as_table(ends.groupBy(*CELL).agg(F.sum("n").alias("n")))
-        merges = _move_nodes(graph, sweeps)
-        members = pin(relabelled(members, "label", merges))
+    members = merges = _move_nodes(graph, min_gain)
+    with step_tables(model.spark) as pin_step:
+        while merges.metrics["merged"]:
+            ends = relabelled(relabelled(graph, "item_id", merges), "other_id", merges)
+            graph = pin_step(ends.groupBy(*CELL).agg(F.sum("n").alias("n")))
+            merges = _move_nodes(graph, min_gain)
+            members = pin(relabelled(members, "label", merges).select("item_id", "label"))
     return _described(members, cells)
 
 
-def _move_nodes(graph: Pinned, sweeps: int) -> Pinned:
-    """``(item_id, label)`` after some sweeps in which each node picks its best community."""
+def _move_nodes(graph: Pinned, min_gain: float) -> Pinned:
+    """``(item_id, label)`` once moving single nodes no longer raises modularity.
+
+    Moves that are each good can be bad together, so after a sweep that gains nothing fewer nodes
+    move at a time. The node with the best move always does, and alone it is sure to gain.
+    """
     nodes, edges = with_degrees(graph)
-    ties = [
-        F.sum(F.when(on_diagonal(), 0).otherwise(F.col("n"))).alias("weight"),
-        F.bool_or(on_diagonal()).alias("is_home"),
-    ]
-    home = F.max(F.when(F.col("is_home"), F.col("label")))
-    best = _best_label(nodes.metrics["total"] or 1)
+    total, share, reached = nodes.metrics["total"] or 1, _MOVING_SHARE, -1.0
     state = nodes.reduced_to(nodes.frame.withColumn("label", F.col("item_id")))
-    with repeated_lookup(edges, "other_id", "item_id", nodes.rows, words_per_source=2) as along:
-        for sweep in range(sweeps):
-            volumes = state.frame.groupBy("label").agg(F.sum("degree").alias("volume"))
-            labels = state.select("item_id", "label").renamed(item_id="other_id")
-            neighbours = along(lookup_join(labels, nodes.reduced_to(volumes), ["label"]))
-            options = neighbours.groupBy("item_id", "degree", "label", "volume").agg(*ties)
-            rests = F.pmod(F.xxhash64("item_id", F.lit(sweep)), _RESTING_ONE_IN) == 0
-            moves = options.groupBy("item_id", "degree").agg(
-                F.when(rests, home).otherwise(best).alias("label"), (best != home).alias("restless")
+    with (
+        repeated_lookup(edges, "other_id", "item_id", nodes.rows, words_per_source=2) as along,
+        step_tables(graph.spark) as pin_step,
+    ):
+        for sweep in count():
+            choices = pin_step(
+                _choices(state, along, total),
+                modularity=F.coalesce(F.sum("held") / total, F.lit(0.0)),
+                promise=F.coalesce(2 * F.sum("gain") / total, F.lit(0.0)),
+                keenest=F.max(F.struct("gain", "item_id"))["item_id"],
             )
-            state = pin_as_table(moves, restless=F.count_if("restless"))
-            if not state.metrics["restless"]:
-                break
-    return state.select("item_id", "label")
-
-
-def _best_label(total_degree: int) -> Column:
-    """An aggregate over a node's options: the largest gain in modularity, and home in a tie."""
-    degree = F.col("degree")
-    others = F.col("volume") - F.when(F.col("is_home"), degree).otherwise(0)
-    gain = F.col("weight") - degree * (others / total_degree)
-    return F.max(F.struct(gain, "is_home", "label"))["label"]
+            modularity, promise = choices.metrics["modularity"], choices.metrics["promise"]
+            _log.info("%d nodes, sweep %d: modularity %.6f", nodes.rows, sweep, modularity)
+            if promise < min_gain:
+                merged = F.count_if(F.col("item_id") != F.col("label"))
+                return pin(choices.frame.select("item_id", "label"), merged=merged)
+            if modularity <= reached:
+                share /= 2
+            reached = max(reached, modularity)
+            drawn = F.pmod(F.xxhash64("item_id", F.lit(sweep)), 2**20) < share * 2**20
+            moves = drawn | (F.col("item_id") == choices.metrics["keenest"])
+            label = F.when(moves, F.col("best")).otherwise(F.col("label")).alias("label")
+            state = nodes.reduced_to(choices.frame.select("item_id", "degree", label))
+
+
+def _choices(state: Pinned, along: Callable[[DataFrame], DataFrame], total: int) -> DataFrame:
+    """Per node its ``best`` community, the ``gain`` of moving there and the modularity ``held``."""
+    volumes = state.frame.groupBy("label").agg(F.sum("degree").alias("volume"))
+    labels = state.select("item_id", "label").renamed(item_id="other_id")
+    neighbours = along(lookup_join(labels, state.reduced_to(volumes), ["label"]))
+    options = neighbours.groupBy("item_id", "degree", "label", "volume").agg(
+        F.sum(F.when(on_diagonal(), 0).otherwise(F.col("n"))).alias("weight"),
+        F.sum(F.when(on_diagonal(), F.col("n"))).alias("loop"),
+    )
+    degree, is_home = F.col("degree"), F.col("loop").isNotNull()
+    others = F.col("volume") - F.when(is_home, degree).otherwise(0)
+    pull = F.col("weight") - degree * (others / total)
+    best = F.max(F.struct(pull.alias("pull"), is_home, "label"))
+    held = F.col("weight") + F.col("loop") - degree * (F.col("volume") / total)
+
+    def at_home(value: Column) -> Column:
+        return F.max(F.when(is_home, value))
+
+    return options.groupBy("item_id", "degree").agg(
+        at_home(F.col("label")).alias("label"),
+        best["label"].alias("best"),
+        (best["pull"] - at_home(pull)).alias("gain"),
+        at_home(held).alias("held"),
+    )
 
 
 def _described(members: Pinned, cells: Pinned) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.recommender.cooccurrence import CELL, mirrored, on_diagonal
+from pairwell.operators.recommender.cooccurrence import CELL, on_diagonal
 from pairwell.operators.recommender.ratings import PAIR
+from pairwell.scale.components import connected_labels
 from pairwell.scale.joins import lookup_join, repeated_lookup
-from pairwell.scale.pinning import Pinned, Rows, pin, pin_as_table
+from pairwell.scale.pinning import Pinned, pin
 
 # Iterations that are planned together before the lineage is cut.
 _STEPS_PER_CHECKPOINT = 5
@@ -30,12 +31,6 @@ def with_degrees(graph: Pinned) -> tuple[Pinned, Pinned]:
     return nodes, pin(lookup_join(graph, nodes, ["item_id"]))
 
 
-def relabelled(rows: Rows, column: str, labels: Pinned) -> DataFrame:
-    """Replace the items in ``column`` by their label in a table ``(item_id, label)``, if any."""
-    joined = lookup_join(rows, labels.renamed(item_id=column, label="_new"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
 def components(ratings: Pinned) -> DataFrame:
     """Group items that chains of shared raters connect; ``component_id`` is the smallest item.
 
@@ -45,7 +40,8 @@ def components(ratings: Pinned) -> DataFrame:
     firsts = pin(ratings.frame.groupBy("user_id").agg(F.min("item_id").alias("other_id")))
     links = pin(lookup_join(ratings, firsts, ["user_id"]).select(*CELL).distinct())
     users = firsts.frame.groupBy(F.col("other_id").alias("item_id")).count()
-    labelled = pin(_connected_labels(links).join(users, "item_id", "left"))
+    labels = connected_labels(links.renamed(item_id="node", other_id="other"))
+    labelled = pin(labels.withColumnRenamed("node", "item_id").join(users, "item_id", "left"))
     sizes = labelled.frame.groupBy("label").agg(
         F.min("item_id").alias("component_id"),
         F.count("*").alias("n_items"),
@@ -87,28 +83,3 @@ def dense_core(ratings: Pinned, min_ratings: int) -> DataFrame:
             ratings = pin(lookup_join(ratings, sparse, [key], "left_anti"))
         elif turn:
             return ratings.frame.select(*PAIR, "pref")
-
-
-def _connected_labels(links: Pinned) -> DataFrame:
-    """``(item_id, label)`` with one label per component, by contracting the graph to single nodes.
-
-    In each step every node merges into the first of its neighbours and itself. Ordering by id
-    folds stars at once; a fresh random order every other step shrinks long chains by a constant
-    factor, so the number of steps is logarithmic.
-    """
-    labels = links.frame.select("item_id", F.col("item_id").alias("label")).distinct()
-    edges = links.where(~on_diagonal())
-    for step in count():
-        if not edges.rows:
-            return labels
-        first = F.min(F.least(_ranked("item_id", step), _ranked("other_id", step)))["node"]
-        merges = pin(mirrored(edges.frame).groupBy("item_id").agg(first.alias("label")))
-        labels = relabelled(labels, "label", merges)
-        moved = relabelled(relabelled(edges, "item_id", merges), "other_id", merges)
-        ends = moved.where(~on_diagonal()).select(F.greatest(*CELL), F.least(*CELL))
-        edges = pin_as_table(ends.toDF(*CELL).distinct())
-
-
-def _ranked(node: str, step: int) -> Column:
-    rank = F.xxhash64(node, F.lit(step)) if step % 2 else F.col(node)
-    return F.struct(rank.alias("rank"), F.col(node).alias("node"))

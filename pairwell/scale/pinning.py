@@ -7,7 +7,8 @@ broadcast and a shuffle by facts instead of estimates.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pairwell.scale.limits import BROADCAST_BYTES, task_count
-from pairwell.sources.folders import fresh_folder, shared_root
+from pairwell.sources.folders import OwnFolders, fresh_folder, shared_root
 
 # In memory, a number takes one word, and a string, array or struct two words beside its content.
 WORD_BYTES = 8
@@ -78,20 +79,31 @@ def pin(frame: DataFrame, **metrics: Column) -> Pinned:
     return _measured(frame, lambda rows: rows.checkpoint(), metrics)
 
 
-def pin_as_table(frame: DataFrame, **metrics: Column) -> Pinned:
-    """``pin`` by way of a Parquet table, for a loop that joins its result with itself.
+@contextmanager
+def step_tables(spark: SparkSession) -> Iterator[Callable[..., Pinned]]:
+    """A ``pin`` by way of Parquet tables, for a loop in which each state replaces the last.
 
-    A checkpoint inherits the optimizer's size estimate, which such a loop squares in every step
-    until planning stalls. A table starts again from its real size.
+    A checkpoint inherits the optimizer's size estimate, which a loop that joins its state with
+    itself squares in every step until planning stalls. A table starts again from its real size.
+    Each table is removed once its successor is written, and the last one when the block ends, so
+    ``pin`` whatever is needed after it.
     """
-    spark = frame.sparkSession
-    path = fresh_folder(spark, "step")
+    own, written = OwnFolders(spark), []
 
     def store(rows: DataFrame) -> DataFrame:
+        path = fresh_folder(spark, "step")
+        own.claim(path)
+        written.append(path)
         rows.write.parquet(path)
+        if len(written) > 1:
+            own.release(written.pop(0))
         return spark.read.schema(rows.schema).parquet(path)
 
-    return _measured(frame, store, metrics)
+    try:
+        yield lambda frame, **metrics: _measured(frame, store, metrics)
+    finally:
+        for path in written:
+            own.release(path)
 
 
 def pinned(rows: Rows) -> Pinned:

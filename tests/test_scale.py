@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pairwell.scale import limits
 from pairwell.scale.joins import fan_out_join, lookup_join, repeated_lookup, tiered_lookup_join
 from pairwell.scale.pairs import basket_pair_counts, group_pair_terms, merge_equal_baskets
-from pairwell.scale.pinning import pin, pin_as_table
+from pairwell.scale.pinning import pin, step_tables
 from pairwell.scale.ranking import top_per_group, with_running_total
+from pairwell.sources.folders import entries, shared_root
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
 from tests.sessions import executed_plans, settings
@@ -34,7 +35,25 @@ def labels(spark):
     return spark.range(60).selectExpr("id AS key", "if(id = 0, 3000, 30 + id) AS demand")
 
 
-@pytest.mark.parametrize("store", [pin, pin_as_table])
+@pytest.fixture(params=["checkpoint", "table"])
+def store(spark, request):
+    with step_tables(spark) as pin_step:
+        yield pin if request.param == "checkpoint" else pin_step
+
+
+def test_a_loop_keeps_one_step_table_and_leaves_none(spark):
+    def stored():
+        return [name for name in entries(spark, shared_root(spark)) if name.startswith("step-")]
+
+    state = spark.range(3)
+    with step_tables(spark) as pin_step:
+        for _ in range(3):
+            state = pin_step(state.selectExpr("id + 1 AS id")).frame
+            assert len(stored()) == 1
+        assert_rows(state, [(3,), (4,), (5,)])
+    assert not stored()
+
+
 def test_pinning_measures_rows_bytes_and_metrics(spark, store):
     rows = [(1, "é" * 500, [("abc", [1.0, 2.0])]), (2, None, None)]
     schema = "id int, text string, parts array<struct<name: string, values: array<double>>>"
