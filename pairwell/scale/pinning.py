@@ -44,6 +44,11 @@ class Pinned:
         """Whether the measured size allows a copy on every executor."""
         return self.bytes <= BROADCAST_BYTES.of(self.spark)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows for a join on keys that are not hot, marked for a broadcast if they fit one."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
     def reduced_to(self, frame: DataFrame) -> Pinned:
         """Rows derived from these and no larger, for which the measures are upper bounds."""
         return replace(self, frame=frame)
@@ -106,6 +111,12 @@ def step_tables(spark: SparkSession) -> Iterator[Callable[..., Pinned]]:
             own.release(path)
 
 
+def pinned_in_place(table: DataFrame) -> Pinned:
+    """A stored table of numbers, which needs no copy and is measured by its footers alone."""
+    rows, row_size = table.count(), WORD_BYTES * (len(table.columns) + 1)
+    return Pinned(table, rows, rows * row_size, max(len(table.inputFiles()), 1), {})
+
+
 def pinned(rows: Rows) -> Pinned:
     """Pin the rows unless they are pinned already."""
     return rows if isinstance(rows, Pinned) else pin(rows)
