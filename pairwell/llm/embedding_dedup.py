@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.llm.classes import FINDINGS_SCHEMA, Block, findings, fold_copies, with_classes
-from pairwell.llm.tasks import make_importable
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.limits import BLOCK_SIZE, task_count
 from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.workers import make_importable
 
 # Comparing a vector with this many others costs about as much as shuffling it once more.
 _BUCKET_VECTORS = 1024

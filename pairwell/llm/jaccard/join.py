@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     linked = _classes(docs, threshold, width).where(F.col("n_links") > 0)
     groups = pin(linked.select("row_key", "content", "component_id").distinct())
     rows = docs.select(F.struct("*").alias("row"), _row_key())
-    rows = rows.join(_hinted(groups), "row_key", "left")
+    rows = rows.join(groups.hinted, "row_key", "left")
     # Without any id in a component, its rows can be told apart by their content only.
     group = F.struct("component_id", F.when(F.isnull("component_id"), F.col("content")))
     is_first = F.col("row_key.doc_id").eqNullSafe(F.col("component_id"))
@@ -102,16 +102,11 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
 
 
 def _row_key() -> Column:
-    """Finds a row again in a later scan, even if its id is null or shared."""
+    """Finds a row again in a later scan, even if its id is null or shared. It is never hot."""
     text_hash = F.xxhash64(text_or_empty()).alias("text_hash")
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash).alias("row_key")
 
 
-def _hinted(keys: Pinned) -> DataFrame:
-    """Row keys are as good as unique, so a join with the texts needs no salt and no checkpoint."""
-    return F.broadcast(keys.frame) if keys.fits_broadcast else keys.frame
-
-
 def _profile(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     sets = shingle_sets(batch["text"], width)
     sizes, digests = [len(tokens) for tokens in sets], [set_digest(tokens) for tokens in sets]
@@ -160,7 +155,7 @@ def _token_groups(texts: DataFrame, partition: Pinned, width: int) -> DataFrame:
         group = TokenGroup.of(nodes.to_numpy(), copies.to_numpy(), sets)
         return pa.record_batch({"group_id": [group_id], "group": group.stored()})
 
-    placed = texts.join(_hinted(partition), "row_key")
+    placed = texts.join(partition.hinted, "row_key")
     gathered = placed.groupBy("group_id").agg(F.collect_set(F.struct("node", "copies", "text")))
     return map_rows(gathered, built, f"group_id bigint, group {GROUP_TYPE}")
 

@@ -9,9 +9,10 @@ from pairwell.llm.arrays import offsets_of
 from pairwell.llm.expressions import text_or_empty
 from pairwell.llm.quality.attention import AttentionModel, Training
 from pairwell.llm.quality.passages import FEATURES, Bags, describe_passages
-from pairwell.llm.tasks import BATCH_BYTES, id_and_text, make_importable, map_texts, text_slices
+from pairwell.llm.tasks import BATCH_BYTES, id_and_text, map_texts, text_slices
 from pairwell.scale.pinning import pin
 from pairwell.scale.ranking import with_running_total
+from pairwell.scale.workers import make_importable
 
 
 def fit_quality_model(

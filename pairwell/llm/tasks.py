@@ -1,18 +1,17 @@
 """Running NumPy code inside Spark tasks, on batches of bounded size."""
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from pairwell.llm.expressions import text_or_empty
 from pairwell.scale.limits import Limit, task_count
+from pairwell.scale.workers import make_importable
 
 # The text that a task holds in memory at a time. A longer document is a batch by itself.
 BATCH_BYTES = Limit("spark.pairwell.llm.batchBytes", 4 * 1024 * 1024)
@@ -60,16 +59,3 @@ def text_slices(texts: pa.Array, limit: int) -> list[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // limit, prepend=-1)).tolist()
     return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(texts)])]
-
-
-def make_importable(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the session's own process found it.
-
-    That is all a local session needs. On a cluster, install the package on the executors or pass
-    it with ``--py-files``.
-    """
-    home = str(Path(__file__).resolve().parents[2])
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if home not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
