@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairwell.scale.joins import fan_out_join
 from pairwell.scale.pairs import group_pair_terms
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.pinning import Pinned, pin, pinned_in_place
 from pairwell.sources.sinks import read_complete_table, replace_table
 
 CELL = ["item_id", "other_id"]
@@ -71,7 +71,7 @@ def save_model(ratings: Pinned, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> Pinned:
     """Load a saved matrix for scoring; fails if it is missing or half written."""
-    return pin(read_complete_table(spark, path, MODEL_SCHEMA))
+    return pinned_in_place(read_complete_table(spark, path, MODEL_SCHEMA))
 
 
 def cooccurrence_shift(steps: Pinned) -> DataFrame:

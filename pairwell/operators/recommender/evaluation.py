@@ -25,12 +25,11 @@ from pairwell.operators.recommender.ratings import (
     users_in,
 )
 from pairwell.operators.recommender.scoring import (
-    contributions,
     pair_with_profiles,
     score_requests,
+    sum_pairs,
     sum_requests,
     weighted_mean,
-    with_cells,
 )
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
@@ -110,7 +109,8 @@ def leave_one_out_means(ratings: Pinned, cells: DataFrame) -> DataFrame:
     """
     n = F.when(on_diagonal(), 0).otherwise(F.col("n") - 1)
     model = pin(cells.withColumn("n", n).where(on_diagonal() | (F.col("n") > 0)))
-    return contributions(ratings.frame, ratings, model).groupBy(*PAIR, "pref").agg(_mean_pref())
+    sums = sum_pairs(pair_with_profiles(ratings.frame, ratings), model, [*PAIR, "pref"])
+    return sums.select(*PAIR, "pref", weighted_mean().alias("mean"))
 
 
 def leave_one_out_errors(ratings: Pinned) -> DataFrame:
@@ -148,11 +148,8 @@ def backtest_by_quarter(log: DataFrame) -> DataFrame:
     )
     pairs = pair_with_profiles(ratings.frame, ratings.renamed(quarter_start="rated_in"))
     earlier = pairs.where(F.col("rated_in") < F.col("quarter_start"))
-    means = (
-        with_cells(earlier, pin(mirrored(half)), also_on=["quarter_start"])
-        .groupBy(*PAIR, "pref", "quarter_start")
-        .agg(_mean_pref())
-    )
+    sums = sum_pairs(earlier, pin(mirrored(half)), ratings.frame.columns, ["quarter_start"])
+    means = sums.withColumn("mean", weighted_mean())
     errors = means.groupBy("quarter_start").agg(*_error_measures(_score_error()))
     cases = ratings.frame.groupBy("quarter_start").agg(F.count("*").alias("n_cases"))
     return cases.join(errors, "quarter_start", "left").fillna(0, ["n_predicted"])
@@ -166,10 +163,6 @@ def _with_averages(pairs: DataFrame, ratings: Pinned) -> DataFrame:
     return pairs
 
 
-def _mean_pref() -> Column:
-    return F.try_divide(F.sum(F.col("n") * F.col("via_pref")), F.sum("n")).alias("mean")
-
-
 def _score_error() -> Column:
     return half_star(F.col("mean")) - F.col("pref")
 

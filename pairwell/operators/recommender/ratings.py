@@ -51,8 +51,7 @@ def ratings_of(ratings: Rows, users: Pinned) -> DataFrame:
 
     Without repeats, no user has more rows than there are items, so this join needs no salt.
     """
-    wanted = F.broadcast(users.frame) if users.fits_broadcast else users.frame
-    return frame_of(ratings).join(wanted, "user_id", "left_semi")
+    return frame_of(ratings).join(users.hinted, "user_id", "left_semi")
 
 
 def users_in(rows: DataFrame) -> Pinned:

@@ -21,6 +21,8 @@ from pairwell.scale.joins import fan_out_join, tiered_lookup_join
 from pairwell.scale.limits import task_count
 from pairwell.scale.pinning import Pinned, pin
 
+# A cell of the model, seen as leading from a rated item to a requested one.
+_LINK = ["via_item_id", "item_id"]
 # About how many ratings a request meets, for choosing a number of tasks.
 _RATINGS_PER_REQUEST = 4
 # Weights are 64-bit counts, so they stay far below this.
@@ -91,32 +93,41 @@ def pair_with_profiles(requests: DataFrame, profiles: Pinned) -> DataFrame:
     return fan_out_join(asked, rated, ["user_id"])
 
 
-def with_cells(pairs: DataFrame, model: Pinned, also_on: Sequence[str] = ()) -> DataFrame:
-    """Add the model's cell from ``via_item_id`` to ``item_id``; rows without one are dropped."""
-    cells = model.renamed(item_id="via_item_id", other_id="item_id")
-    return tiered_lookup_join(pairs, cells, ["via_item_id", "item_id", *also_on], demand="n")
+def contributions(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
+    """Each request ``(user_id, item_id)`` once per rated item that co-occurs with it."""
+    pairs = pair_with_profiles(requests, profiles)
+    return tiered_lookup_join(pairs, _as_links(model), _LINK, demand="n")
 
 
-def contributions(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
-    """Each request ``(user_id, item_id)`` once per rated item that co-occurs with it.
+def sum_pairs(
+    pairs: DataFrame, model: Pinned, request: Sequence[str], also_on: Sequence[str] = ()
+) -> DataFrame:
+    """``(*request, weighted_sum, weight, rated)`` over the rows of ``pair_with_profiles``.
 
-    The work follows the number of requests, not the size of the catalogue.
+    With a large model, what the busiest cells add to a request is summed before any shuffle.
     """
-    return with_cells(pair_with_profiles(requests, profiles), model)
+    product = F.col("n") * F.col("via_pref")
+    # An item reaches itself through the diagonal, which marks it as rated without a join.
+    is_own = F.col("item_id").eqNullSafe(F.col("via_item_id"))
+
+    def condense(rows: DataFrame) -> DataFrame:
+        stays = F.isnull("n") | is_own
+        via = [F.when(stays, F.col(name)).alias(name) for name in ("via_item_id", "via_pref")]
+        sums = F.sum("n").alias("n"), F.sum(product).alias("summed")
+        return rows.groupBy(*request, *via).agg(*sums)
+
+    unsummed = pairs.withColumn("summed", F.lit(None).cast("double"))
+    terms = tiered_lookup_join(unsummed, _as_links(model), [*_LINK, *also_on], "n", condense)
+    return terms.groupBy(*request).agg(
+        F.sum(F.coalesce("summed", product)).alias("weighted_sum"),
+        F.sum("n").alias("weight"),
+        F.bool_or(is_own).alias("rated"),
+    )
 
 
 def sum_requests(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
     """``(user_id, item_id, weighted_sum, weight, rated)`` for the requests that have weight."""
-    return (
-        contributions(requests.select(*PAIR), profiles, model)
-        .groupBy(*PAIR)
-        .agg(
-            F.sum(F.col("n") * F.col("via_pref")).alias("weighted_sum"),
-            F.sum("n").alias("weight"),
-            # An item reaches itself through the diagonal, which marks it as rated without a join.
-            F.bool_or(F.col("item_id") == F.col("via_item_id")).alias("rated"),
-        )
-    )
+    return sum_pairs(pair_with_profiles(requests.select(*PAIR), profiles), model, PAIR)
 
 
 def score_requests(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
@@ -149,6 +160,10 @@ def slope_one(requests: DataFrame, ratings: Pinned) -> DataFrame:
     )
 
 
+def _as_links(model: Pinned) -> Pinned:
+    return model.renamed(item_id="via_item_id", other_id="item_id")
+
+
 def _hiding_rated(model: Pinned) -> Pinned:
     """A rated item reaches itself through the diagonal, which is made to cancel all its weight."""
     n = F.when(on_diagonal(), -_BEYOND_ANY_WEIGHT).otherwise(F.col("n"))

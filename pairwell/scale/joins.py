@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.scale.limits import BROADCAST_BYTES, task_count
-from pairwell.scale.pinning import WORD_BYTES, Pinned, Rows, frame_of, pin, pinned
+from pairwell.scale.pinning import WORD_BYTES, Pinned, Rows, frame_of, pinned
 from pairwell.scale.salting import Salting
 
 
@@ -25,22 +25,32 @@ def lookup_join(rows: Rows, lookup: Rows, keys: Sequence[str], how: str = "inner
 
 
 def tiered_lookup_join(
-    rows: DataFrame, lookup: Pinned, keys: Sequence[str], demand: str
+    rows: DataFrame,
+    lookup: Pinned,
+    keys: Sequence[str],
+    demand: str,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """An inner ``lookup_join`` with a table whose count ``demand`` foretells each row's use.
+    """An inner ``lookup_join`` for ``rows`` too many to store; they are computed exactly once.
 
-    If the table is too large to broadcast, its busiest rows still are, and only what does not find
-    its partner among them is shuffled.
+    The table's count ``demand`` foretells each key's use. If the table is too large to broadcast,
+    its busiest rows still are, so that no hot key is left for the shuffle that serves the others.
+    Before that shuffle, ``condense`` may fold the rows that have their ``demand`` already.
     """
     if lookup.fits_broadcast:
         return lookup_join(rows, lookup, keys)
     room = lookup.rows * BROADCAST_BYTES.of(lookup.spark) / lookup.bytes
     # Fewer than ``room`` rows can each have more than that share of the demand.
     is_busy = F.col(demand) * room > lookup.frame.agg(F.sum(demand)).first()[0]
-    busy = pin(lookup.frame.where(is_busy))
-    others = lookup_join(rows, busy, keys, "left_anti")
-    shuffled = lookup_join(others, lookup.where(~is_busy), keys)
-    return lookup_join(rows, busy, keys).unionByName(shuffled)
+    met = condense(rows.join(F.broadcast(lookup.frame.where(is_busy)), list(keys), "left"))
+    lane = F.when(F.isnull(demand), 0).otherwise(F.xxhash64(*met.columns))
+    values = [name for name in lookup.frame.columns if name not in keys]
+    others = lookup.frame.where(~is_busy).select(*keys, F.expr("0L"), F.struct(*values))
+    joined = met.withColumn("_lane", lane).join(
+        others.toDF(*keys, "_lane", "_partner"), [*keys, "_lane"], "left"
+    )
+    filled = joined.withColumns({name: F.coalesce(name, f"_partner.{name}") for name in values})
+    return filled.where(F.isnotnull(demand)).drop("_lane", "_partner")
 
 
 def fan_out_join(left: Rows, right: Rows, keys: Sequence[str]) -> DataFrame:

@@ -21,16 +21,19 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.pairwell.broadcastBytes", 64 * 1024 * 1024)
 # The rows that one task should produce in a step that multiplies rows.
 ROWS_PER_TASK = Limit("spark.pairwell.rowsPerTask", 1_000_000)
+# The most tasks that one step is divided into.
+MOST_TASKS = Limit("spark.pairwell.mostTasks", 200_000)
 # The members of a group that are kept in one array while its pairs are counted.
 BLOCK_SIZE = Limit("spark.pairwell.blockSize", 512)
 # The matrix cells that a task holds in memory while it scores a block of users.
 TILE_CELLS = Limit("spark.pairwell.tileCells", 4_000_000)
 # The longest list of items that is written into a filter instead of being joined.
 INLINE_ITEMS = Limit("spark.pairwell.inlineItems", 2_000)
+# The appends to a versioned table that are folded into one subfolder.
+COMPACT_EVERY = Limit("spark.pairwell.compactEvery", 16)
 
 # To keep idle cores busy, a task may be this many times smaller than ``ROWS_PER_TASK``.
 _FINEST_SPLIT = 20
-_MOST_WAVES = 16
 
 
 def task_count(spark: SparkSession, rows: float) -> int:
@@ -40,6 +43,6 @@ def task_count(spark: SparkSession, rows: float) -> int:
     reads little and produces much.
     """
     cores = spark.sparkContext.defaultParallelism
-    most = _MOST_WAVES * max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    most = MOST_TASKS.of(spark)
     full_tasks = rows / ROWS_PER_TASK.of(spark)
     return min(most, math.ceil(max(1, full_tasks, min(cores, _FINEST_SPLIT * full_tasks))))

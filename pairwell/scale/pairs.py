@@ -47,13 +47,16 @@ def group_pair_terms(rows: Pinned, group: str, member: Column, diagonal: bool =
     return _tile_terms(tiles.select("left", "right"), diagonal)
 
 
-def merge_equal_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> Pinned:
+def merge_equal_baskets(
+    baskets: DataFrame, by: Sequence[str] = (), copies: Column | int = 1
+) -> Pinned:
     """One row ``(*by, items, copies, basket)`` per distinct set, sorted; ``basket`` numbers it.
 
-    The metrics give the size of the ``largest`` array and the number of ``pairs`` in all.
+    Each given row stands for ``copies`` baskets. The metrics give the size of the ``largest`` array
+    and the number of ``pairs`` in all.
     """
     items = F.sort_array("items").alias("items")
-    merged = baskets.groupBy(*by, items).agg(F.count("*").alias("copies"))
+    merged = baskets.groupBy(*by, items).agg(F.sum(F.lit(copies)).alias("copies"))
     return pin(
         merged.withColumn("basket", F.monotonically_increasing_id()),
         largest=F.expr("coalesce(max(size(items)), 0)"),

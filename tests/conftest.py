@@ -15,9 +15,11 @@ from tests.sessions import local_session, settings
 TIGHT_LIMITS = {
     limits.BROADCAST_BYTES.key: "300",
     limits.ROWS_PER_TASK.key: "400",
+    limits.MOST_TASKS.key: "128",
     limits.BLOCK_SIZE.key: "4",
     limits.TILE_CELLS.key: "150",
     limits.INLINE_ITEMS.key: "2",
+    limits.COMPACT_EVERY.key: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -39,15 +41,21 @@ def any_limits(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("tight_limits")
 
 
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """Enough rows for held-out accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -48,6 +48,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def pinned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gains the number of rows of every checkpoint."""
+    sizes, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def counted(frame: DataFrame) -> DataFrame:
+        stored = checkpoint(frame)
+        sizes.append(stored.count())
+        return stored
+
+    with patch.object(frames, "checkpoint", counted):
+        yield sizes
+
+
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """A list that gains the ``explain`` text of every DataFrame that is stored or fetched."""

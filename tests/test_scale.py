@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairwell.scale import limits
+from pairwell.scale.clustering import rows_with
 from pairwell.scale.joins import fan_out_join, lookup_join, repeated_lookup, tiered_lookup_join
 from pairwell.scale.pairs import basket_pair_counts, group_pair_terms, merge_equal_baskets
 from pairwell.scale.pinning import pin, step_tables
@@ -88,6 +89,12 @@ def test_tiered_lookup_join_equals_a_plain_join(skewed, labels, any_limits):
     assert_rows(joined, rows_of(skewed.join(labels, "key")))
 
 
+@pytest.mark.parametrize("keys", [0, 1, 35])
+def test_rows_with_some_keys_equal_a_semi_join(spark, skewed, any_limits, keys):
+    wanted = spark.range(keys).selectExpr("if(id = 1, -9223372036854775808, 2 * id) AS key")
+    assert_rows(rows_with(skewed, pin(wanted)), rows_of(skewed.join(wanted, "key", "left_semi")))
+
+
 def test_fan_out_join_spreads_a_key_that_is_hot_on_both_sides(spark, tight_limits):
     left = spark.range(200).selectExpr("if(id < 120, 0, nullif(id % 30, 1)) AS key", "id AS a")
     right = spark.range(150).selectExpr("if(id < 90, 0, nullif(id % 40, 1)) AS key", "id % 7 AS b")
