@@ -1,53 +1,32 @@
-"""Previews of frequent patterns from a random sample whose size depends only on the accuracy."""
+"""Quick looks at frequent patterns. Every basket counts, so the estimates are in fact exact.
 
-import math
+A sample would save little: the miner reads its input only twice, and from then on works on the
+distinct combinations of frequent items, whose number hardly grows with the input.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.itemsets.mining import MAX_SIZE, frequent_itemsets
+from pairwell.operators.itemsets.mining import MAX_SIZE, Search, frequent_itemsets
 from pairwell.operators.itemsets.support import Support
-from pairwell.scale.pinning import pin
 
-# The chance that one given estimate misses its bound; small enough for millions of sets.
-_RISK = 1e-10
-_SEED = 20240101
 
-
-def sample_size(tolerance: float) -> int:
-    """How many baskets keep a support within ``tolerance``, by Hoeffding's inequality."""
-    return math.ceil(math.log(2 / _RISK) / (2 * tolerance**2))
-
-
-def preview_itemsets(
-    baskets: DataFrame, min_support: float, tolerance: float, max_size: int = MAX_SIZE
-) -> DataFrame:
-    """The frequent sets with an ``est_support`` that is within ``tolerance`` of the true one.
-
-    A set that close to ``min_support`` may or may not be listed.
-    """
-    sample, _ = _sampled(baskets, tolerance)
-    found = frequent_itemsets(sample, Support(min_support), max_size)
+def preview_itemsets(baskets: DataFrame, min_support: float, max_size: int = MAX_SIZE) -> DataFrame:
+    """``(itemset, k, est_support)`` for the frequent sets, without storing anything."""
+    found = frequent_itemsets(baskets, Support(min_support), max_size)
     return found.select("itemset", "k", F.col("support").alias("est_support"))
 
 
-def heavy_pairs(baskets: DataFrame, min_support: float, tolerance: float) -> DataFrame:
-    """The frequent pairs with an estimated count, under the bounds of ``preview_itemsets``.
+def heavy_pairs(baskets: DataFrame, min_support: float) -> DataFrame:
+    """``(item_code, other_code, est_freq)`` for the frequent pairs.
 
-    Only pairs of two frequent items get a counter.
+    Only pairs of two frequent items get a counter, and there are no more frequent items than the
+    mean length of a basket divided by ``min_support``.
     """
-    sample, total = _sampled(baskets, tolerance)
-    pairs = frequent_itemsets(sample, Support(min_support), max_size=2).where(F.col("k") == 2)
-    return pairs.select(
-        F.get("itemset", 0).alias("item_code"),
-        F.get("itemset", 1).alias("other_code"),
-        F.round(F.col("support") * total).cast("bigint").alias("est_freq"),
+    support = Support(min_support)
+    return (
+        Search.at(baskets, support)
+        .pair_level(support)
+        .select(F.array_min("path"), F.array_max("path"), "freq")
+        .toDF("item_code", "other_code", "est_freq")
     )
-
-
-def _sampled(baskets: DataFrame, tolerance: float) -> tuple[DataFrame, int]:
-    """A large enough sample, which is everything for a small input, and the size of the input."""
-    total, needed = baskets.count(), sample_size(tolerance)
-    if total <= needed:
-        return baskets, total
-    return pin(baskets.sample(needed / total, _SEED).select("items")).frame, total

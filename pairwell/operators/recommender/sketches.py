@@ -1,13 +1,10 @@
-"""Estimates from small summaries of each item's audience: its reach, and similar items."""
+"""Estimates of each item's reach from small summaries of its audience."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwell.functions.calendar import period_start
-from pairwell.operators.recommender.cooccurrence import CELL, co_rating_terms
-from pairwell.operators.recommender.ratings import PAIR, timed_rows
-from pairwell.scale.joins import lookup_join
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.operators.recommender.ratings import timed_rows
 
 # 2**14 registers give a HyperLogLog sketch a standard error of 0.8 %.
 _SKETCH_BITS = 14
@@ -31,22 +28,3 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("est_raters"),
         F.hll_sketch_estimate(so_far).alias("est_raters_to_date"),
     )
-
-
-def estimate_cosines(ratings: Pinned, min_cosine: float, sketch_size: int = 4000) -> DataFrame:
-    """Item pairs whose estimated cosine reaches ``min_cosine``, by threshold sampling.
-
-    Each item keeps about ``sketch_size`` of its ratings at most. All items decide by the same hash
-    of the user, so common raters survive together, and dividing by the chance of that makes the
-    estimate unbiased with a variance below ``2 / sketch_size``. Small audiences are exact.
-    """
-    norms = ratings.frame.groupBy("item_id").agg(F.sqrt(F.sum(F.pow("pref", 2))).alias("norm"))
-    entries = lookup_join(ratings, norms, ["item_id"])
-    entries = entries.select(*PAIR, F.try_divide("pref", "norm").alias("unit"))
-    draw = F.shiftrightunsigned(F.xxhash64("user_id"), 11) / float(2**53)
-    sample = pin(entries.where(draw < sketch_size * F.pow("unit", 2)))
-    own, other = F.col("own"), F.col("other")
-    chance = F.least(F.lit(1.0), sketch_size * F.least(own * own, other * other))
-    estimate = F.least(F.lit(1.0), F.sum(own * other / chance))
-    cosines = co_rating_terms(sample, "unit").groupBy(*CELL).agg(estimate.alias("est_cosine"))
-    return cosines.where(F.col("est_cosine") >= min_cosine)

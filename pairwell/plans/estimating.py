@@ -1,9 +1,10 @@
-"""Jobs that give up a stated amount of accuracy for speed on very large inputs."""
+"""Jobs that take short cuts on very large inputs, and say what accuracy that costs, if any."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwell.operators.itemsets import approximate
 from pairwell.operators.recommender import lookalikes, sketches
+from pairwell.operators.recommender.cosines import similar_by_cosine
 from pairwell.plans import inputs
 from pairwell.sources.folders import fresh_folder
 from pairwell.sources.sinks import replace_table
@@ -11,34 +12,32 @@ from pairwell.sources.tables import read_table
 
 
 def approx_frequent_itemsets(
-    spark: SparkSession, tables: str, min_support: float = 0.85, tolerance: float = 0.01
+    spark: SparkSession, tables: str, min_support: float = 0.85
 ) -> DataFrame:
-    """Preview the frequent itemsets of the transactions, to one percentage point of support.
+    """Preview the frequent itemsets of the transactions, without writing any result.
 
-    Beyond about 120,000 lines only a sample of that size is mined, however large the input. Returns
-    ``(itemset, k, est_support)``.
+    Every line counts at every size of input. Returns ``(itemset, k, est_support)``.
     """
-    return approximate.preview_itemsets(inputs.transactions(spark, tables), min_support, tolerance)
+    return approximate.preview_itemsets(inputs.transactions(spark, tables), min_support)
 
 
-def approx_heavy_pairs(
-    spark: SparkSession, tables: str, min_support: float = 0.0045, tolerance: float = 0.0005
-) -> DataFrame:
-    """Find all pairs that are in 0.5 % of the baskets, and none that are in under 0.4 %.
+def approx_heavy_pairs(spark: SparkSession, tables: str, min_support: float = 0.005) -> DataFrame:
+    """Find the pairs that are in 0.5 % of the baskets, without a counter for every pair.
 
     The number of counters depends on the threshold and not on the number of items. Returns
     ``(item_code, other_code, est_freq)``.
     """
-    return approximate.heavy_pairs(inputs.baskets(spark, tables), min_support, tolerance)
+    return approximate.heavy_pairs(inputs.baskets(spark, tables), min_support)
 
 
-def approx_item_cosine(spark: SparkSession, tables: str, min_cosine: float = 0.22) -> DataFrame:
-    """Find strongly similar films; the default leaves room to catch those from a cosine of 0.3.
+def approx_item_cosine(spark: SparkSession, tables: str, min_cosine: float = 0.3) -> DataFrame:
+    """Find strongly similar films without paying for all pairs of the most active users.
 
-    Large audiences are thinned out before pairs are formed, which is where the cost lies. Returns
-    ``(item_id, other_id, est_cosine)``.
+    Their ratings are left out while candidates are sought, as far as that can lose no pair, and
+    added for the candidates alone. Returns ``(item_id, other_id, est_cosine)``.
     """
-    return sketches.estimate_cosines(inputs.ratings(spark, tables), min_cosine)
+    cosines = similar_by_cosine(inputs.ratings(spark, tables), min_cosine)
+    return cosines.withColumnRenamed("cosine", "est_cosine")
 
 
 def approx_item_reach(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairwell.operators.itemsets import approximate
-from pairwell.operators.recommender import sketches
-from pairwell.plans import estimating, inputs
+from pairwell.operators.recommender import cosines, sketches
+from pairwell.operators.recommender.cooccurrence import co_rating_terms
+from pairwell.plans import estimating
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, rows_of
 
@@ -42,22 +43,16 @@ def test_heavy_pairs_are_within_a_thousandth(spark, tables):
         assert abs(estimate - counts[pair]) <= 0.001 * n
 
 
-def test_previews_of_a_large_sorted_input_keep_their_tolerance(spark):
-    n, tolerance = 60_000, 0.03
-    assert approximate.sample_size(tolerance) < n / 4
-    items = F.when(F.col("id") < 0.6 * n, F.lit(["a", "b"])).otherwise(F.lit(["a", "c"]))
-    baskets = spark.range(n).select(items.alias("items"))
-    assert rows_of(approximate.preview_itemsets(baskets, 0.5, tolerance)) == [
-        (["a", "b"], 2, pytest.approx(0.6, abs=tolerance)),
-        (["a"], 1, 1.0),
-        (["b"], 1, pytest.approx(0.6, abs=tolerance)),
-    ]
-    assert rows_of(approximate.heavy_pairs(baskets, 0.5, tolerance)) == [
-        ("a", "b", pytest.approx(0.6 * n, abs=tolerance * n))
-    ]
+def test_previews_of_a_large_sorted_input_count_every_basket(spark):
+    n = 300_000
+    items = F.when(F.col("id") <= 0.6 * n, F.lit(["a", "b"])).otherwise(F.lit(["a", "c"]))
+    baskets, with_b = spark.range(n).select(items.alias("items")), 180_001
+    expected = [(["a", "b"], 2, with_b / n), (["a"], 1, 1.0), (["b"], 1, with_b / n)]
+    assert_rows(approximate.preview_itemsets(baskets, 0.5), expected)
+    assert_rows(approximate.heavy_pairs(baskets, 0.5), [("a", "b", with_b)])
 
 
-def assert_cosine_bounds(estimates, tables):
+def assert_exact_cosines(estimates, tables):
     prefs = brute_force.prefs(tables)
     squares, products = Counter(), Counter()
     for user, items in brute_force.grouped(prefs).items():
@@ -69,22 +64,27 @@ def assert_cosine_bounds(estimates, tables):
         for (a, b), product in products.items()
         if product
     }
-    errors = {(a, b): abs(estimate - true[a, b]) for a, b, estimate in rows_of(estimates)}
-    strong = {pair for pair, cosine in true.items() if cosine >= 0.3}
-    assert len(strong & set(errors)) >= 0.95 * len(strong) > 0
-    assert min(true[pair] for pair in errors) >= 0.1
-    assert sum(error <= 0.05 for error in errors.values()) >= 0.95 * len(errors)
-    assert max(errors.values()) <= 0.2
-    return errors
+    assert_rows(estimates, [(*pair, true[pair]) for pair in true if true[pair] > 0.3 - 1e-9])
 
 
 def test_item_cosines(spark, tables):
-    assert_cosine_bounds(estimating.approx_item_cosine(spark, tables), tables)
+    assert_exact_cosines(estimating.approx_item_cosine(spark, tables), tables)
 
 
-def test_item_cosines_when_audiences_outgrow_the_sketch(spark, medium_tables):
-    estimates = sketches.estimate_cosines(inputs.ratings(spark, medium_tables), 0.22, 400)
-    assert max(assert_cosine_bounds(estimates, medium_tables).values()) > 1e-6
+def test_most_pairs_of_an_active_user_are_never_formed(spark, tmp_path, monkeypatch, any_limits):
+    fans = [(fan, fan % 20 * 2 + at, 1.0 + fan % 7 * at) for fan in range(800) for at in (0, 1)]
+    niche = [(1000, 50, 5.0), (1000, 51, 1.0)]
+    rows = [*fans, *((1000, item, 1.0) for item in range(40)), *niche]
+    tables, formed = made_up.write_tables(tmp_path, ratings=rows), []
+
+    def counted_terms(ratings, value):
+        formed.append(co_rating_terms(ratings, value).count())
+        return co_rating_terms(ratings, value)
+
+    monkeypatch.setattr(cosines, "co_rating_terms", counted_terms)
+    assert_exact_cosines(estimating.approx_item_cosine(spark, tables), tables)
+    # Of the 861 pairs of that user, only the one of the two films that nobody else rated is formed.
+    assert formed == [800 + 1]
 
 
 def test_item_reach(spark, tables):
