@@ -1,27 +1,81 @@
-"""Frequent itemsets by MLlib, as a second opinion on the search in ``mining``."""
+"""Frequent itemsets by pattern growth, as a second opinion on the search in ``mining``.
 
-from pyspark.ml.fpm import FPGrowth
+The baskets are dealt evenly into shards, whatever their items, so no common item makes a task
+large. A frequent set reaches its share of the threshold in some shard (Savasere et al., 1995). Each
+shard is searched depth first through conditional pattern bases (Han et al., 2000), no deeper than
+the largest size wanted, and the sets that any shard proposes are then counted in all baskets.
+"""
+
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.itemsets.mining import MAX_SIZE
+from pairwell.operators.itemsets.containment import held_sets
+from pairwell.operators.itemsets.mining import MAX_SIZE, Search
 from pairwell.operators.itemsets.support import Support
+from pairwell.scale.limits import task_count
+from pairwell.scale.pinning import Pinned
+from pairwell.scale.workers import make_importable
+
+# With a lower threshold, a shard would propose many sets by chance.
+_LEAST_SHARD_COUNT = 50
 
 
 def fp_growth_itemsets(baskets: DataFrame, support: Support, max_size: int = MAX_SIZE) -> DataFrame:
-    """The result of ``frequent_itemsets`` by FP-growth.
+    """The result of ``frequent_itemsets`` by FP-growth."""
+    make_importable(baskets.sparkSession)
+    search = Search.at(baskets, support)
+    n = search.items.frame.agg(F.max("n")).first()[0] or 1
+    min_count, merged = support.min_count(n), search.reduced
+    tasks = task_count(merged.spark, merged.metrics["pairs"])
+    shards = max(1, min(tasks, min_count // _LEAST_SHARD_COUNT))
 
-    It finds sets of every size before the large ones are dropped, and builds the tree of one item
-    in one task, so it suits data without long patterns or very common items.
-    """
-    n = max(baskets.count(), 1)
-    min_count = support.min_count(n)
-    # Half a basket less keeps floating point from raising the threshold.
-    miner = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_count - 0.5) / n))
-    found = miner.fit(baskets.select("items")).freqItemsets
-    return found.where((F.size("items") <= max_size) & (F.col("freq") >= min_count)).select(
-        F.sort_array("items").alias("itemset"),
-        F.size("items").alias("k"),
-        "freq",
-        (F.col("freq") / n).alias("support"),
+    def proposals(shard: pa.Table) -> pa.Table:
+        paths = dict(zip(map(tuple, shard["items"].to_pylist()), shard["copies"].to_pylist()))
+        grown = map(sorted, _grown(paths, math.ceil(min_count / shards), max_size))
+        return pa.table({"itemset": pa.array(grown, shard["items"].type)})
+
+    schema = merged.frame.select(F.col("items").alias("itemset")).schema
+    proposed = _dealt(merged, shards).groupBy("shard").applyInArrow(proposals, schema).distinct()
+    return (
+        held_sets(merged, proposed, search.items)
+        .groupBy("itemset", F.size("itemset").alias("k"))
+        .agg(F.sum("copies").alias("freq"), (F.sum("copies") / n).alias("support"))
+        .where(F.col("freq") >= min_count)
+    )
+
+
+def _dealt(merged: Pinned, shards: int) -> DataFrame:
+    """Deal the copies of each basket out in turn, beginning at a random shard."""
+    turns = F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(shards)) - 1))
+    dealt = merged.frame.withColumn("turn", turns).select(
+        F.pmod(F.hash("items") + F.col("turn"), shards).cast("int").alias("shard"),
+        "items",
+        F.expr(f"(copies - turn - 1) div {shards} + 1 AS copies"),
     )
+    return dealt.repartitionById(shards, "shard")
+
+
+def _grown(paths: dict[tuple, int], min_count: int, room: int) -> Iterator[tuple]:
+    """The frequent sets of up to ``room`` items in paths with their counts.
+
+    Putting common items first makes many prefixes equal, and those are merged.
+    """
+    counts = Counter()
+    for path, copies in paths.items():
+        for item in path:
+            counts[item] += copies
+    ranks = {item: at for at, (item, freq) in enumerate(counts.most_common()) if freq >= min_count}
+    yield from zip(ranks)
+    if room > 1 and len(ranks) > 1:
+        bases = defaultdict(Counter)
+        for path, copies in paths.items():
+            kept = tuple(sorted(filter(ranks.__contains__, path), key=ranks.get))
+            for at in range(1, len(kept)):
+                bases[kept[at]][kept[:at]] += copies
+        for item, base in bases.items():
+            yield from ((*others, item) for others in _grown(base, min_count, room - 1))

@@ -5,6 +5,8 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import functions as F
 
 from pairwell import Support, frequent_itemsets, to_basket
 from pairwell.functions.itemsets import itemset_line
@@ -47,6 +49,19 @@ def test_the_largest_size_is_a_parameter(spark, mine, max_size):
     assert_rows(found, expected_itemsets(lists, 25, max_size))
 
 
+def test_pattern_growth_stops_at_the_largest_size(spark):
+    baskets = baskets_of(spark, [[f"i{n}" for n in range(32)]] * 10)
+    assert fp_growth_itemsets(baskets, Support(1.0), max_size=3).count() == 32 + 496 + 4960
+
+
+def test_pattern_growth_in_shards_equals_mllib(spark, tight_limits):
+    lists = random_lists(5, 9, 0.5, count=1200) + [["i1", "i2", "i3", "hot"]] * 600
+    baskets = baskets_of(spark, lists)
+    mllib = FPGrowth(minSupport=0.15).fit(baskets).freqItemsets
+    found = fp_growth_itemsets(baskets, Support(0.15)).select("itemset", "freq")
+    assert_rows(found, rows_of(mllib.select(F.sort_array("items"), "freq")))
+
+
 @pytest.mark.parametrize("count", [1, 6, 40, 500])
 def test_top_itemsets_equal_brute_force(spark, count):
     # The most frequent items never meet, so the top pairs lie among rarer ones.
