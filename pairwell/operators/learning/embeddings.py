@@ -9,8 +9,10 @@ from pairwell.operators.itemsets.support import Support, item_counts
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import pin
 
-# A pair that met only once says nothing.
-_EVIDENCE = Support(at_least=2)
+# Taken off every pair's count, since a single meeting says little.
+_DISCOUNT = 0.75
+# What a pair counts for at least, so that every item learns from whatever company it has.
+_LEAST_EXCESS = 0.05
 # Added to the counts of both items, so that rare items do not get strong links by chance.
 _SMOOTHING = 20
 
@@ -25,12 +27,16 @@ def embed_items(
     an iterated random projection (Chen et al., 2019).
     """
     vocabulary = pin(item_counts(baskets).where(F.col("freq") >= min_baskets))
-    items, pairs = vocabulary.frame, frequent_pairs(baskets, vocabulary, _EVIDENCE)
+    items, pairs = vocabulary.frame, frequent_pairs(baskets, vocabulary, Support())
     freq, low, high = F.col("freq"), F.col("low_freq").cast("double"), F.col("high_freq")
-    weight = (freq - low * high / F.col("n")) / F.sqrt((low + _SMOOTHING) * (high + _SMOOTHING))
+    excess = F.greatest(freq - _DISCOUNT - low * high / F.col("n"), F.lit(_LEAST_EXCESS))
+    weight = excess / F.sqrt((low + _SMOOTHING) * (high + _SMOOTHING))
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "target")
-    links = pairs.where(weight > 0).select(both_ways, weight.alias("weight"))
-    loops = items.select("item", F.col("item").alias("target"), freq / (freq + _SMOOTHING))
+    links = pin(pairs.select(both_ways, weight.alias("weight"))).frame
+    company = links.groupBy("item").agg(F.sum("weight").alias("company"))
+    # An item's own random start never outweighs all its links together.
+    own_weight = F.least(freq / (freq + _SMOOTHING), "company")
+    loops = items.join(company, "item", "left").select("item", "item", own_weight)
     edges = pin(links.union(loops))
 
     vectors = items.select("item", hashed_vector("item", dimensions).alias("embedding"))

@@ -1,5 +1,7 @@
 """Audiences: k-means on the users' sets of items, with the centres kept as a table."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from pairwell.operators.learning.alternating import alternating_lookups, extent_
 from pairwell.operators.recommender.ratings import PAIR
 from pairwell.scale.pinning import Pinned, pin
 
+_log = logging.getLogger(__name__)
+
 # Centres are whole multiples of 1 / _SCALE. Their sums then do not depend on the order of the
 # rows, so users with the same items always get the same segment.
 _SCALE = float(2**40)
@@ -34,6 +38,8 @@ def segment_users(
             centres = _centres(with_members(members.frame), members)
             if _total_distance(members, centres) >= (1 - min_improvement) * before:
                 break
+        else:
+            _log.warning("the segments were still improving after %d iterations", max_iterations)
         distances = with_centres(centres.frame).groupBy("user_id")
         distances = pin(distances.agg(F.array(*_distances(centres)).alias("distances"))).frame
     own = F.greatest(F.lit(0.0), F.get("distances", F.col("segment")))

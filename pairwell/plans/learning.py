@@ -45,13 +45,16 @@ UNION ALL SELECT 'item', * FROM items10
 """
 
 
-def factor_predictions(spark: SparkSession, tables: str) -> DataFrame:
+def factor_predictions(
+    spark: SparkSession, tables: str, rank: int = 6, iterations: int = 5
+) -> DataFrame:
     """Learn latent user and film factors and predict the held-out pairs with them.
 
     It shows how much accuracy the co-occurrence score gives away for its simplicity. Returns
     ``(user_id, item_id, cold, prediction)``.
     """
-    return fit_factors(inputs.ratings(spark, tables)).predict(inputs.requests(spark, tables))
+    model = fit_factors(inputs.ratings(spark, tables), rank, iterations)
+    return model.predict(inputs.requests(spark, tables))
 
 
 def implicit_top_recommendations(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,21 +77,27 @@ def blended_predictions(spark: SparkSession, tables: str) -> DataFrame:
     return blend(inputs.requests(spark, tables), *inputs.ratings_and_model(spark, tables))
 
 
-def user_segments(spark: SparkSession, tables: str, segments: int = 8) -> DataFrame:
+def user_segments(
+    spark: SparkSession, tables: str, segments: int = 8, max_iterations: int = 10
+) -> DataFrame:
     """Cluster the users into audiences by the films they rated.
 
     Returns ``(user_id, n_items, segment, sq_distance)``; the smaller the distance, the more typical
     a user is of their segment.
     """
-    return segment_users(inputs.ratings(spark, tables), segments)
+    return segment_users(inputs.ratings(spark, tables), segments, max_iterations)
 
 
 def item_embeddings(
-    spark: SparkSession, tables: str, min_baskets: int = 5, dimensions: int = 16
+    spark: SparkSession,
+    tables: str,
+    min_baskets: int = 5,
+    dimensions: int = 16,
+    iterations: int = 3,
 ) -> DataFrame:
     """Learn a short vector for each basket item from the company that it is bought in.
 
     Near vectors mark goods that go together, and feed other models. Returns
     ``(item_code, freq, embedding)``.
     """
-    return embed_items(inputs.baskets(spark, tables), min_baskets, dimensions)
+    return embed_items(inputs.baskets(spark, tables), min_baskets, dimensions, iterations)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pairwell.operators.learning.embeddings import embed_items
 from pairwell.operators.learning.least_squares import ridge_fit
 from pairwell.plans import learning
 from tests import brute_force, made_up
@@ -169,6 +170,15 @@ def test_nearest_embeddings_are_bought_together(spark, medium_tables):
     assert share_of_lifted_neighbours(spark, medium_tables) >= 0.6
 
 
+def test_items_that_meet_each_partner_only_once_still_learn(spark):
+    def embedding_of_rare(partners):
+        lists = [["rare", partner] for partner in partners] + [list("abcde"), list("vwxyz")] * 9
+        vectors = embed_items(spark.createDataFrame(zip(lists), "items array<string>"), 5, 16)
+        return np.array(vectors.where("item_code = 'rare'").first().embedding)
+
+    assert embedding_of_rare("abcde") @ embedding_of_rare("vwxyz") < 0.99
+
+
 def test_odd_codes_get_embeddings(spark, odd_tables):
     checked_embeddings(spark, odd_tables)
 
