@@ -51,22 +51,14 @@ def significant_pairs(ratings: Pinned, min_llr: float) -> DataFrame:
 
 def pref_correlations(ratings: Pinned, min_raters: int) -> DataFrame:
     """Pearson correlation of two items' prefs over their common raters; null if one is constant."""
-    # Sums of squares lose precision far from zero, so prefs are measured from the item's median.
-    middle = F.percentile_approx("pref", 0.5, 20)
-    centres = ratings.frame.groupBy("item_id").agg(middle.alias("mid"))
-    centred = lookup_join(ratings, centres, ["item_id"])
-    centred = centred.select("user_id", "item_id", (F.col("pref") - F.col("mid")).alias("pref"))
     own, other, n = F.col("own"), F.col("other"), F.count("*")
-
-    def co_moment(first: Column, second: Column) -> Column:
-        return F.sum(first * second) - F.sum(first) * F.sum(second) / n
-
-    spread = F.sqrt(co_moment(own, own) * co_moment(other, other))
-    ratio = F.try_divide(co_moment(own, other), spread)
+    # Both are summed around running means, which keeps prefs that differ very little precise.
+    # Unlike ``corr``, they do not fail on a constant.
+    ratio = F.signum(F.covar_pop(own, other)) * F.sqrt(F.regr_r2(own, other))
     both_vary = (F.min(own) < F.max(own)) & (F.min(other) < F.max(other))
     correlation = F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
     return (
-        co_rating_terms(pin(centred), "pref")
+        co_rating_terms(ratings, "pref")
         .groupBy(*CELL)
         .agg(n.alias("n"), correlation.alias("correlation"))
         .where(F.col("n") >= min_raters)

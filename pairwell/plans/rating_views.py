@@ -43,13 +43,16 @@ FROM r GROUP BY ALL
 """
 
 
-def item_prefs(spark: SparkSession, tables: str) -> DataFrame:
-    """Turn the user vectors around into one row per film and rater.
+def item_prefs(spark: SparkSession, tables: str, vectors: str | None = None) -> DataFrame:
+    """List the ratings by film, as ``(item_id, user_id, pref)``, the form that scoring joins.
 
-    It is the way back from exported vectors to rows that can be scored:
-    ``(item_id, user_id, pref)``.
+    They come from the rating log or, if ``vectors`` names a stored result of ``user_vectors``, from
+    that, without any shuffle.
     """
-    return ratings.from_vectors(user_vectors(spark, tables))
+    if vectors:
+        return ratings.from_vectors(spark.read.parquet(vectors))
+    kept = ratings.kept_ratings(read_table(spark, tables, "ratings"))
+    return kept.select("item_id", "user_id", "pref")
 
 
 ITEM_PREFS_SQL = f"WITH {sql.kept()} SELECT item_id, user_id, pref FROM r"

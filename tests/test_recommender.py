@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +17,14 @@ from pairwell.operators.recommender.ratings import (
     summarize_items,
     to_vectors,
 )
-from pairwell.plans import recommending
+from pairwell.operators.recommender.similarity import pref_correlations
+from pairwell.plans import rating_views, recommending
+from pairwell.plans.registry import JOBS
+from pairwell.scale.limits import BROADCAST_BYTES
 from pairwell.scale.pinning import pin
 from tests.comparing import assert_rows, rows_of
+from tests.made_up import write_tables
+from tests.sessions import pinned_rows, settings
 
 SCHEMA = "user_id bigint, item_id bigint, pref double"
 PROFILES = {
@@ -78,6 +84,31 @@ def test_medians_are_exact_for_prefs_on_no_scale(spark, any_limits):
     assert_rows(summary.select("item_id", "median_pref"), medians)
 
 
+@pytest.mark.parametrize("step", [1e-4, 1e-7])
+def test_correlation_is_precise_for_prefs_that_differ_very_little(spark, step):
+    both = [(user, item, 5 + (-1) ** item * user * step) for user in range(6) for item in (1, 2)]
+    others = [(user, 1 + user % 2, 1.0) for user in range(10, 50)]
+    found = pref_correlations(pin(spark.createDataFrame(both + others, SCHEMA)), min_raters=5)
+    assert rows_of(found) == [(1, 2, 6, pytest.approx(-1, abs=1e-9))]
+
+
+def test_stored_vectors_are_listed_by_item(spark, odd_tables, tmp_path):
+    rating_views.user_vectors(spark, odd_tables).write.parquet(str(tmp_path / "vectors"))
+    listed = rating_views.item_prefs(spark, odd_tables, str(tmp_path / "vectors"))
+    assert_rows(listed, rows_of(rating_views.item_prefs(spark, odd_tables)))
+
+
+@pytest.mark.parametrize(
+    "name", ["leave_one_out_error", "quarterly_backtest", "blended_predictions"]
+)
+def test_the_pairs_of_profiles_are_never_stored(spark, tmp_path, name):
+    days = [datetime(2024, 1 + item, 1) for item in range(12)]
+    rows = [(user, item, 3.0, day, day) for user in range(40) for item, day in enumerate(days)]
+    with settings(spark, {BROADCAST_BYTES.key: "2000"}), pinned_rows(spark) as sizes:
+        JOBS[name](spark, write_tables(tmp_path, ratings=rows)).collect()
+    assert max(sizes) == len(rows)
+
+
 def test_half_stars_and_their_text(spark):
     texts = {3.0: "3.0", 3.04: "3.0", 3.05: "3.5", 3.55: "4.0", 0.01: "0.0", -0.3: "0.0"}
     texts |= {-0.45: "0.0", -0.46: "-0.5", -1.0: "-1.0", 2e7: "20000000.0", 1e20: f"{10**20}.0"}
