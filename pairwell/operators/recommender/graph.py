@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.recommender.cooccurrence import CELL, on_diagonal
-from pairwell.operators.recommender.ratings import PAIR
+from pairwell.operators.recommender.ratings import PAIR, ratings_of
 from pairwell.scale.components import connected_labels
 from pairwell.scale.joins import lookup_join, repeated_lookup
 from pairwell.scale.pinning import Pinned, pin
@@ -73,13 +73,22 @@ def pagerank(model: Pinned, iterations: int, damping: float) -> DataFrame:
 def dense_core(ratings: Pinned, min_ratings: int) -> DataFrame:
     """The largest subset in which every user and every item has ``min_ratings`` ratings.
 
-    Sparse users and sparse items are peeled off in turn until a turn finds none.
+    Sparse users and sparse items are peeled off in turn until there are none. A turn only lowers
+    the counts of those who lose ratings by it; the ratings themselves are filtered once, at the
+    end.
     """
+    is_sparse = F.col("count") < min_ratings
+    counts = {key: pin(ratings.frame.groupBy(key).count()) for key in PAIR}
     for turn in count():
-        key = PAIR[turn % 2]
-        counts = ratings.frame.groupBy(key).count()
-        sparse = pin(counts.where(F.col("count") < min_ratings).select(key))
-        if sparse.rows:
-            ratings = pin(lookup_join(ratings, sparse, [key], "left_anti"))
+        key, other = PAIR[turn % 2], PAIR[1 - turn % 2]
+        peeled = pin(counts[key].frame.where(is_sparse).select(key))
+        if peeled.rows:
+            lost = lookup_join(ratings, peeled, [key], "left_semi").select(other, F.lit(-1))
+            lowered = counts[other].frame.union(lost).groupBy(other).agg(F.sum("count"))
+            # Whoever was peeled off before has no count left to lower, and comes out below zero.
+            left = pin(lowered.toDF(other, "count").where(F.col("count") > 0))
+            counts = {key: counts[key].where(~is_sparse), other: left}
         elif turn:
-            return ratings.frame.select(*PAIR, "pref")
+            of_users = ratings_of(ratings, counts["user_id"].select("user_id"))
+            core = lookup_join(of_users, counts["item_id"], ["item_id"], "left_semi")
+            return core.select(*PAIR, "pref")

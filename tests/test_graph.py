@@ -7,9 +7,11 @@ from itertools import pairwise
 
 import pytest
 
+from pairwell.operators.recommender import communities
 from pairwell.plans import catalogue
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, rows_of
+from tests.sessions import pinned_rows
 
 
 def tables_of(folder, profiles):
@@ -34,6 +36,13 @@ def test_peeling_follows_a_cascade_to_its_end(spark, tmp_path):
     assert_rows(catalogue.rating_core(spark, tables, min_ratings=2), expected)
 
 
+def test_a_cascade_writes_the_ratings_once(spark, tmp_path):
+    tables = tables_of(tmp_path, [*[range(10)] * 20, *pairwise(range(9, 14))])
+    with pinned_rows(spark) as sizes:
+        assert catalogue.rating_core(spark, tables, min_ratings=2).count() == 200
+    assert len(sizes) > 10 and [size for size in sizes if size > 30] == [208]
+
+
 def test_centrality_sums_to_one_and_peaks_at_the_hub(spark, tmp_path):
     tables = tables_of(tmp_path, [*([1, spoke] for spoke in range(2, 7)), [50], [60]])
     ranks = dict(rows_of(catalogue.item_pagerank(spark, tables, iterations=6)))
@@ -50,6 +59,16 @@ def test_planted_communities_are_found(spark, tmp_path, any_limits):
     assert_rows(found, [(item, genre[0], 6) for genre in genres for item in genre] + [(99, 99, 1)])
 
 
+def test_communities_are_sought_until_modularity_stops_rising(spark, tmp_path, caplog):
+    rng = random.Random(5)
+    fans = [[start, *(start + rng.randrange(25) for _ in range(2))] for start in [*range(150)] * 4]
+    with caplog.at_level("INFO", communities.__name__):
+        reached = checked_modularity(spark, tables_of(tmp_path, fans))
+    sweeps = [record.args for record in caplog.records if record.name == communities.__name__]
+    assert max(sweep for _, sweep, _ in sweeps) > 6 and reached > 0.55
+    assert reached == pytest.approx(max(modularity for _, _, modularity in sweeps))
+
+
 def checked_modularity(spark, tables):
     sets = brute_force.grouped(brute_force.prefs(tables))
     rows = rows_of(catalogue.item_communities(spark, tables))
