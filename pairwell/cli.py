@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from pairwell.operators.itemsets.mining import MAX_SIZE
-from pairwell.operators.itemsets.resuming import DifferentRunError, mine_resumably
+from pairwell.operators.itemsets.resuming import DifferentRunError
 from pairwell.operators.itemsets.support import Support
 from pairwell.operators.parsing import InvalidLinesError
 from pairwell.plans import ingest, recommending, streams, text_jobs
@@ -17,7 +17,7 @@ from pairwell.plans.inputs import DENSE_SUPPORT
 from pairwell.plans.registry import JOBS, describe, overview, parse_parameters
 from pairwell.session import build_session
 from pairwell.sources.sinks import replace_table
-from pairwell.sources.text import read_lines, read_numbered_lines
+from pairwell.sources.text import read_numbered_lines
 
 _REFUSALS = (InvalidLinesError, DifferentRunError, FileExistsError, FileNotFoundError)
 
@@ -53,13 +53,15 @@ def _recommend(spark: SparkSession, options: Namespace) -> None:
 
 def _mine(spark: SparkSession, options: Namespace) -> None:
     """Mine transaction text files into one folder of itemsets per size."""
-    if options.resumable:
-        lines = read_lines(spark, options.input)
-        mine_resumably(lines, options.output, options.min_support, options.max_size)
-    else:
-        text_jobs.mine_files(
-            spark, options.input, options.output, options.min_support, options.max_size
-        )
+    text_jobs.mine_files(
+        spark,
+        options.input,
+        options.output,
+        options.min_support,
+        options.max_size,
+        options.min_partitions,
+        options.resumable,
+    )
 
 
 def _load_ratings(spark: SparkSession, options: Namespace) -> None:
@@ -130,8 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     mine = command("mine", _mine, input="folder of transaction files", output="parent of result-K")
     mine.add_argument("--min-support", type=_share, default=DENSE_SUPPORT, help="share (0.85)")
     mine.add_argument("--max-size", type=int, default=MAX_SIZE, help="largest itemset (8)")
+    mine.add_argument("--min-partitions", type=int, default=0, help="fewest parts of the input")
     mine.add_argument(
-        "--resumable", action="store_true", help="write Parquet levels and continue a stopped run"
+        "--resumable", action="store_true", help="save size by size and continue a stopped run"
     )
 
     command("train", _train, ratings="table of ratings", model="table to replace")

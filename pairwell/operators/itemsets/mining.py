@@ -37,11 +37,14 @@ class Search:
 
     ``items`` holds the rows of ``item_counts`` that are to be searched. Each step gives a *level*,
     rows ``(*by, n, path, freq)``. A path lists the items of a set, and sets with a common prefix
-    list their further items in ascending order.
+    list their further items in ascending order. Baskets that are ``merged`` come with their number
+    of ``copies``.
     """
 
-    def __init__(self, baskets: DataFrame, items: Pinned, by: Sequence[str] = ()):
-        self._baskets = baskets
+    def __init__(
+        self, baskets: DataFrame, items: Pinned, by: Sequence[str] = (), merged: bool = False
+    ):
+        self._baskets = baskets.select(*by, "items", "copies" if merged else F.expr("1 AS copies"))
         self.items = items
         self.by = list(by)
 
@@ -69,16 +72,18 @@ class Search:
     @cached_property
     def reduced(self) -> Pinned:
         """The baskets cut down to the searched items, equal ones merged."""
-        baskets = self._baskets.select(*self.by, "items")
-        return merge_equal_baskets(keep_items(baskets, self.items, self.by), self.by)
+        baskets = keep_items(self._baskets, self.items, self.by)
+        return merge_equal_baskets(baskets, self.by, F.col("copies"))
 
     def itemsets(self, support: Support, max_size: int = MAX_SIZE) -> DataFrame:
         """All frequent sets as ``(*by, itemset, k, freq, support)``."""
         levels = [level for _, level in self.levels(support, max_size)]
         return self.as_itemsets(reduce(DataFrame.unionByName, levels))
 
-    def levels(self, support: Support, max_size: int) -> Iterator[tuple[int, DataFrame]]:
-        """Yield the frequent sets pass by pass, each time with the size reached."""
+    def levels(
+        self, support: Support, max_size: int, stepwise: bool = False
+    ) -> Iterator[tuple[int, DataFrame]]:
+        """Yield the frequent sets of each pass with the size reached; one size if ``stepwise``."""
         if max_size < 1:
             raise ValueError(f"max_size must be at least 1, not {max_size}")
         yield 1, self.items.frame.select(*self.by, "n", F.array("item").alias("path"), "freq")
@@ -86,7 +91,7 @@ class Search:
             pairs = pin(self.pair_level(support))
             _log.info("%d frequent items and %d frequent pairs", self.items.rows, pairs.rows)
             yield 2, pairs.frame
-            yield from self.levels_above(pairs, 2, support, max_size)
+            yield from self.levels_above(pairs, 2, support, max_size, stepwise)
 
     def pair_level(self, support: Support) -> DataFrame:
         """The level of size 2. Paths start at the rarer item, which keeps the families small."""
@@ -95,7 +100,7 @@ class Search:
         return pairs.select(*self.by, "n", F.expr(path), "freq")
 
     def levels_above(
-        self, level: Pinned, size: int, support: Support, max_size: int
+        self, level: Pinned, size: int, support: Support, max_size: int, stepwise: bool = False
     ) -> Iterator[tuple[int, DataFrame]]:
         """Continue ``levels`` from all the frequent sets of one ``size`` of 2 or more."""
         branches, path_length = root_branches(self.reduced, self.by), 1
@@ -103,7 +108,7 @@ class Search:
             narrowed = narrow_branches(branches, path_length, level, self.by)
             if not narrowed.rows:
                 return
-            depth = min(affordable_depth(narrowed), max_size - size)
+            depth = 1 if stepwise else min(affordable_depth(narrowed), max_size - size)
             branches = narrowed.spread(sum(narrowed.metrics["costs"][:depth]))
             found = pin(
                 combinations(branches, depth + 1)

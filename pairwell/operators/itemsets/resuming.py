@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairwell.functions.itemsets import itemset_line
 from pairwell.operators.itemsets.mining import ITEMSET_SCHEMA, MAX_SIZE, Search
 from pairwell.operators.itemsets.support import Support
 from pairwell.operators.parsing import parse_transaction_lines
@@ -14,66 +15,74 @@ from pairwell.sources.sinks import (
     level_folder,
     read_complete_table,
     replace_table,
+    replace_text,
     require_no_levels,
 )
 from pairwell.sources.tables import empty_table
 
 
 class DifferentRunError(ValueError):
-    """The output folder was begun with other lines or another support."""
+    """The output folder was begun with other lines, another support or another kind of output."""
 
 
 def mine_resumably(
-    lines: DataFrame, output: str, support: Support, max_size: int = MAX_SIZE
+    lines: DataFrame, output: str, support: Support, max_size: int = MAX_SIZE, as_text: bool = False
 ) -> DataFrame:
-    """Mine transaction lines into the Parquet folders ``output/result-<size>`` and read them back.
+    """Mine transaction lines into the folders ``output/result-<size>`` and return all their sets.
 
-    Levels that an earlier run finished are built on and left untouched, and a half-written one is
-    done again. The first run notes a digest of the lines and the support; a later one with other
-    values raises ``DifferentRunError``.
+    The folders hold Parquet or, with ``as_text``, lines ``a,b:support``, for which a single item is
+    counted by its occurrences. Such lines cannot be taken apart again if items hold commas, so the
+    sets are then also kept under ``output/levels``.
+
+    Each size is written before the next is begun. Levels that an earlier run finished are built on
+    and left untouched, and a half-written one is done again. The first run notes a digest of the
+    lines and its settings; a later one with other values raises ``DifferentRunError``.
     """
     spark = lines.sparkSession
-    n = _join_run(lines, output, support, max_size)
-    paths = {size: level_folder(output, size) for size in range(1, max_size + 1)}
+    n = _join_run(lines, output, f"at {support}{' as text' * as_text}", max_size)
+    tables = f"{output}/levels" if as_text else output
+    paths = {size: level_folder(tables, size) for size in range(1, max_size + 1)}
     missing = [size for size, path in paths.items() if not folders.is_complete(spark, path)]
-    if missing:
-        baskets = parse_transaction_lines(lines)
-        passes = _passes(baskets, n, support, output, missing[0] - 1, missing[-1])
-        for reached, itemsets in passes:
-            while missing and missing[0] <= reached:
-                size = missing.pop(0)
-                replace_table(itemsets.where(F.col("k") == size), paths[size])
-    for size in missing:
-        replace_table(empty_table(spark, ITEMSET_SCHEMA), paths[size])
+    finished = min(missing, default=max_size + 1) - 1
+    counted = "tokens" if as_text else "items"
+    levels = _levels(parse_transaction_lines(lines), counted, n, support, paths, finished)
+    for size, path in paths.items():
+        level = next(levels, empty_table(spark, ITEMSET_SCHEMA)) if size > finished else None
+        if size in missing:
+            replace_table(level, path)
+        if as_text and not folders.is_complete(spark, level_folder(output, size)):
+            itemsets = read_complete_table(spark, path, ITEMSET_SCHEMA)
+            replace_text(itemsets.select(itemset_line()), level_folder(output, size))
     return spark.read.schema(ITEMSET_SCHEMA).parquet(*paths.values())
 
 
-def _passes(
-    baskets: DataFrame, n: int, support: Support, output: str, finished: int, max_size: int
-) -> Iterator[tuple[int, DataFrame]]:
-    """The itemsets above the ``finished`` size, pass by pass, each time with the size reached."""
+def _levels(
+    baskets: DataFrame, counted: str, n: int, support: Support, paths: dict[int, str], finished: int
+) -> Iterator[DataFrame]:
+    """The itemsets of each size above ``finished``, computed only when they are asked for."""
 
     def stored(size: int) -> DataFrame:
-        path = level_folder(output, size)
-        level = read_complete_table(baskets.sparkSession, path, ITEMSET_SCHEMA)
+        level = read_complete_table(baskets.sparkSession, paths[size], ITEMSET_SCHEMA)
         return level.select(F.lit(n).cast("bigint"), "itemset", "freq").toDF("n", "path", "freq")
 
     if finished:
         search = Search(baskets, pin(stored(1).select("n", F.get("path", 0).alias("item"), "freq")))
     else:
-        search = Search.at(baskets, support)
+        search = Search.at(baskets, support, counted=counted)
     if finished < 2:
-        levels = search.levels(support, max_size)
+        levels = search.levels(support, len(paths), stepwise=True)
     else:
-        levels = search.levels_above(pin(stored(finished)), finished, support, max_size)
-    return ((reached, search.as_itemsets(level)) for reached, level in levels)
+        last = pin(stored(finished))
+        levels = search.levels_above(last, finished, support, len(paths), stepwise=True)
+    for _, level in levels:
+        yield search.as_itemsets(level)
 
 
-def _join_run(lines: DataFrame, output: str, support: Support, max_size: int) -> int:
+def _join_run(lines: DataFrame, output: str, settings: str, max_size: int) -> int:
     """Note or check what the run in ``output`` mines, and return the number of lines."""
     spark = lines.sparkSession
     n, digest = lines.agg(F.count("*"), F.sum(F.xxhash64("raw_line").cast("decimal(38,0)"))).first()
-    description = f"{n} lines of digest {digest} at {support}"
+    description = f"{n} lines of digest {digest} {settings}"
     note = f"{output}/run-info"
     if not folders.is_complete(spark, note):
         require_no_levels(spark, output, max(max_size, MAX_SIZE))

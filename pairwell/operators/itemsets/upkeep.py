@@ -1,16 +1,39 @@
-"""Keeping saved frequent itemsets up to date as batches of baskets arrive."""
+"""Keeping saved frequent itemsets up to date as batches of baskets arrive.
 
-from pyspark.sql import DataFrame, SparkSession
+Beside the frequent sets, counts are kept for their *negative border*: the infrequent sets all of
+whose subsets are frequent. No other set can become frequent unless one of the border does (Thomas
+et al., 1997). So a batch of any size is counted by itself, and the earlier baskets are read only if
+a border set has risen, once, for the few that hold such a set.
+"""
+
+import logging
+from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwell.operators.itemsets.containment import count_itemsets
-from pairwell.operators.itemsets.mining import ITEMSET_SCHEMA, MAX_SIZE, frequent_itemsets
-from pairwell.operators.itemsets.support import Support
-from pairwell.scale.pinning import pin
+from pairwell.operators.itemsets.containment import held_sets
+from pairwell.operators.itemsets.lattice import generate_candidates
+from pairwell.operators.itemsets.mining import ITEMSET_SCHEMA, MAX_SIZE, Search
+from pairwell.operators.itemsets.support import Support, keep_items, tally
+from pairwell.scale.pairs import basket_pair_counts, merge_equal_baskets
+from pairwell.scale.pinning import Pinned, pin
 from pairwell.sources.versioned import VersionedTable
 
-# At lower counts nearly every subset of a long basket would be a candidate.
-_LOWEST_BATCH_COUNT = 10
+_log = logging.getLogger(__name__)
+
+# The row of the empty set counts the baskets and describes the batch that led to this version.
+_COUNTS_SCHEMA = "itemset array<string>, old_freq bigint, new_freq bigint, batch array<string>"
+
+
+class _Batch(NamedTuple):
+    """Where a batch starts, the last arrival counted so far, and what identifies its baskets."""
+
+    start: str = ""
+    through: str = ""
+    digest: str = ""
 
 
 def itemset_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -18,54 +41,131 @@ def itemset_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, ITEMSET_SCHEMA)
 
 
-def append_baskets(
-    saved: VersionedTable,
-    batch_number: int,
-    earlier: DataFrame,
-    batch: DataFrame,
-    support: Support,
-    max_size: int = MAX_SIZE,
-) -> DataFrame:
-    """Update the sets saved for the ``earlier`` baskets with a ``batch`` of new ones.
-
-    Returns every set that is frequent before or after, with both counts and whether it was
-    ``kept``, ``added`` or ``dropped``. Repeating a batch number leaves the table as it is.
-
-    A set that was not frequent can become so only if the batch alone holds it often enough to make
-    up for the risen threshold (Cheung et al., 1996). The earlier baskets are scanned once for just
-    those sets, and not at all if there are none.
-    """
-    old_n = earlier.count()
-    new_n = old_n + batch.count()
-    old_min, new_min = support.min_count(old_n), support.min_count(new_n)
-    needed = new_min - old_min + 1
-    if needed >= _LOWEST_BATCH_COUNT:
-        risers = frequent_itemsets(batch, Support(at_least=needed), max_size)
-    else:
-        risers = frequent_itemsets(earlier.unionByName(batch), support, max_size)
-
-    was, is_now = F.col("old_freq") >= old_min, F.col("new_freq") >= new_min
-    status = F.when(was & is_now, "kept").when(is_now, "added").otherwise("dropped")
-    counts = _count_before_and_after(saved.read(batch_number - 1), risers, earlier, batch)
-    changes = pin(counts.where(was | is_now).withColumn("status", status)).frame
-
-    current = changes.where(is_now).withColumnRenamed("new_freq", "freq")
-    derived = {"k": F.size("itemset"), "support": F.col("freq") / new_n}
-    saved.replace(batch_number, current.withColumns(derived))
-    return changes
-
-
-def _count_before_and_after(
-    saved: DataFrame, risers: DataFrame, earlier: DataFrame, batch: DataFrame
-) -> DataFrame:
-    """``(itemset, old_freq, new_freq)`` for the sets that are saved or may have risen."""
-    both = saved.select("itemset", "freq").join(risers.select("itemset"), "itemset", "full")
-    candidates = pin(both, unsaved=F.count_if(F.isnull("freq")))
-    gains = count_itemsets(batch, candidates.frame).toDF("itemset", "gain")
-    counts, old_freq = candidates.frame.join(gains, "itemset", "left"), F.col("freq")
-    if candidates.metrics["unsaved"]:
-        recounts = count_itemsets(earlier, candidates.frame.where(F.isnull("freq")))
-        counts = counts.join(recounts.toDF("itemset", "recount"), "itemset", "left")
-        old_freq = F.coalesce("freq", "recount", F.lit(0))
-    new_freq = old_freq + F.coalesce("gain", F.lit(0))
-    return counts.select("itemset", old_freq.alias("old_freq"), new_freq.alias("new_freq"))
+class ItemsetStore:
+    """The frequent ``itemsets`` of all baskets so far, always with the same support and size."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, support: Support, max_size: int = MAX_SIZE
+    ):
+        self.itemsets = itemset_table(spark, folder)
+        self._counts = VersionedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA)
+        self._support, self._max_size = support, max_size
+
+    def append(self, baskets: DataFrame, start: datetime) -> DataFrame:
+        """Take in the batch of those ``baskets`` whose ``received_at`` is ``start`` or later.
+
+        Returns every set that is frequent before or after, with both counts and whether it was
+        ``kept``, ``added`` or ``dropped``. Baskets that came between the last batch and this one
+        are taken in first. The last batch may be given again: unchanged it changes nothing, and
+        with other baskets it takes the place of its earlier self.
+        """
+        last, first, arrival = self._last_batch(), str(start), F.col("received_at")
+        is_new = arrival >= _moment(first)
+        if first != last.start:
+            if first <= last.through:
+                raise ValueError(f"a new batch must start after {last.through}, not at {first}")
+            is_unseen = arrival > _moment(last.through) if last.through else F.lit(True)
+            if not baskets.where(is_unseen & ~is_new).isEmpty():
+                self._take_in(baskets.where(~is_new).withColumn("is_new", is_unseen), "between")
+        self._take_in(baskets.withColumn("is_new", is_new), first, again=first == last.start)
+        return self._publish()
+
+    def _last_batch(self) -> _Batch:
+        noted = self._counts.read().where(F.isnotnull("batch")).first()
+        return _Batch(*noted.batch) if noted else _Batch()
+
+    def _take_in(self, baskets: DataFrame, start: str, again: bool = False) -> None:
+        """Write the counts with the baskets that are ``is_new`` as one new version."""
+        last, batch = self._last_batch(), baskets.where("is_new")
+        hashes = F.xxhash64("received_at", F.sort_array("items")).cast("decimal(38,0)")
+        digest, through = batch.agg(F.sum(hashes), F.max("received_at").cast("string")).first()
+        noted = _Batch(start, max(through or "", last.through), str(digest))
+        if noted == last:
+            return
+        before = F.col("old_freq" if again else "new_freq").alias("old_freq")
+        counts = self._with_batch(self._counts.read().select("itemset", before), batch)
+        rows = self._with_new_border(counts, baskets.select("is_new", "items"))
+        note = F.when(F.size("itemset") == 0, F.lit(list(noted)))
+        self._counts.replace(self._counts.latest() + 1, rows.withColumn("batch", note))
+
+    def _with_batch(self, saved: DataFrame, batch: DataFrame) -> Pinned:
+        """The saved sets and all single items, counted before and after the batch."""
+        tallied = pin(tally(batch))
+        gains = tallied.frame.select(F.array_compact(F.array("item")).alias("itemset"), "freq")
+        larger = saved.where(F.size("itemset") > 1).select("itemset")
+        members = pin(larger.select(F.explode("itemset").alias("item")).distinct())
+        if members.rows:
+            merged = merge_equal_baskets(keep_items(batch.select("items"), members))
+            gains = gains.union(_counted(merged, larger, tallied.where(F.isnotnull("item"))))
+        empty_set = batch.sparkSession.range(0, 1, 1, 1).select(F.array(), F.lit(0))
+        terms = saved.unionByName(gains.union(empty_set), allowMissingColumns=True).fillna(0)
+        return _with_totals(
+            terms.groupBy("itemset").agg(
+                F.sum("old_freq").alias("old_freq"),
+                F.sum(F.col("old_freq") + F.col("freq")).alias("new_freq"),
+            )
+        )
+
+    def _with_new_border(self, counts: Pinned, baskets: DataFrame) -> DataFrame:
+        """Add the sets that risen ones make frequent or bring to the border.
+
+        Each of them contains a risen set, so the baskets that hold one are all that need be mined.
+        """
+        was, is_now = self._frequent(counts)
+        size = F.size("itemset")
+        risen = counts.frame.where(is_now & ~was & (size < self._max_size)).select("itemset")
+        if risen.isEmpty():
+            return counts.frame
+        _log.info("a set of the border has become frequent; reading the earlier baskets")
+        n = F.lit(counts.metrics["new_n"]).cast("bigint")
+        singles = counts.frame.where(is_now & (size == 1))
+        items = pin(singles.select(F.get("itemset", 0), "new_freq", n).toDF("item", "freq", "n"))
+        holders = merge_equal_baskets(keep_items(baskets, items), ["is_new"])
+        if counts.metrics["old_n"]:
+            holding = held_sets(holders, risen, items).drop("itemset").distinct()
+            holders = merge_equal_baskets(holding, ["is_new"], F.col("copies"))
+        mined = Search(holders.frame, items, merged=True).itemsets(self._support, self._max_size)
+        frequent = mined.select("itemset").union(counts.frame.where(is_now).select("itemset"))
+        candidates = generate_candidates(frequent.where(size < self._max_size).distinct())
+        unknown = candidates.where("NOT pruned").join(counts.frame, "itemset", "left_anti")
+        unknown = pin(unknown.select("itemset")).frame
+        terms = unknown.join(_counted(holders, unknown, items, ["is_new"]), "itemset", "left")
+        old_freq = F.sum(F.when(~F.col("is_new"), F.col("freq")))
+        added = terms.groupBy("itemset").agg(old_freq.alias("old"), F.sum("freq").alias("new"))
+        return counts.frame.union(added.fillna(0))
+
+    def _publish(self) -> DataFrame:
+        """Derive the table of frequent sets from the counts, unless that is done."""
+        counts = _with_totals(self._counts.read().drop("batch"))
+        was, is_now = self._frequent(counts)
+        current = counts.frame.where(is_now).withColumnRenamed("new_freq", "freq")
+        derived = {"k": F.size("itemset"), "support": F.col("freq") / counts.metrics["new_n"]}
+        self.itemsets.replace(self._counts.latest(), current.withColumns(derived))
+        status = F.when(was & is_now, "kept").when(is_now, "added").otherwise("dropped")
+        return counts.frame.where(was | is_now).withColumn("status", status)
+
+    def _frequent(self, counts: Pinned) -> list[Column]:
+        """Whether a set was frequent before the batch, and whether it is after."""
+        return [
+            (F.size("itemset") > 0)
+            & (F.col(f"{age}_freq") >= self._support.min_count(counts.metrics[f"{age}_n"]))
+            for age in ("old", "new")
+        ]
+
+
+def _with_totals(counts: DataFrame) -> Pinned:
+    return pin(counts, old_n=F.max("old_freq"), new_n=F.max("new_freq"))
+
+
+def _counted(merged: Pinned, sets: DataFrame, items: Pinned, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, itemset, freq)``. Most of a border is pairs, which are best counted all at once."""
+    pair = F.array("low", "high").alias("itemset")
+    pairs = basket_pair_counts(merged, by).select(*by, pair, "freq")
+    held = held_sets(merged, sets.where(F.size("itemset") > 2), items)
+    larger = held.groupBy(*by, "itemset").agg(F.sum("copies").alias("freq"))
+    return larger.unionByName(pairs.join(sets, "itemset", "left_semi"))
+
+
+def _moment(text: str) -> Column:
+    """As text, a time passes through Python untouched by any time zone."""
+    return F.lit(text).cast("timestamp_ntz")

@@ -133,12 +133,9 @@ def update_matrix(matrix: VersionedTable, store: RatingStore) -> DataFrame:
 
 def serving_table(spark: SparkSession, path: str) -> VersionedTable:
     """Stored list entries. An appended one replaces its place, or empties it if it has no item."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return newest_per("user_id", "place")(rows).where(F.col("item_id").isNotNull())
-
     schema = "user_id bigint, place int, item_id bigint, score double"
-    return VersionedTable(spark, path, schema, merge)
+    merge = newest_per("user_id", "place")
+    return VersionedTable(spark, path, schema, merge, deleted="item_id IS NULL")
 
 
 def apply_differences(serving: VersionedTable, differences: DataFrame) -> None:

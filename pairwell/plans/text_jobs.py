@@ -1,9 +1,13 @@
 """The recommender and the itemset miner from text files to text files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pairwell.functions.itemsets import itemset_line
 from pairwell.functions.ratings import recommendation_line
 from pairwell.operators.itemsets.mining import MAX_SIZE, Search
+from pairwell.operators.itemsets.resuming import mine_resumably
 from pairwell.operators.itemsets.support import Support
 from pairwell.operators.parsing import parse_transaction_lines, split_rating_lines
 from pairwell.operators.recommender.scoring import recommend
@@ -14,6 +18,7 @@ from pairwell.sources.sinks import (
     replace_quarantine,
     replace_text,
     require_no_levels,
+    restore_lines,
     write_itemset_levels,
 )
 from pairwell.sources.tables import read_table
@@ -46,14 +51,20 @@ def mine_files(
     output: str,
     support: Support = DENSE_SUPPORT,
     max_size: int = MAX_SIZE,
+    min_partitions: int = 0,
+    resumable: bool = False,
 ) -> DataFrame:
     """Mine transaction files and write ``a,b:support`` lines to ``output/result-<size>``.
 
     A single item is counted by its occurrences, so one that repeats inside lines can have a
-    support above 1. Fails without touching anything if a result folder exists.
+    support above 1. Fails without touching anything if a result folder exists, unless the run is
+    ``resumable`` and continues one on the same lines; that costs a pass for every size.
     """
+    lines = read_lines(spark, source, min_partitions)
+    if resumable:
+        return mine_resumably(lines, output, support, max_size, as_text=True)
     require_no_levels(spark, output, max_size)
-    transactions = parse_transaction_lines(read_lines(spark, source))
+    transactions = parse_transaction_lines(lines)
     itemsets = Search.at(transactions, support, counted="tokens").itemsets(support, max_size)
     write_itemset_levels(itemsets, output, max_size)
     return itemsets
@@ -101,6 +112,31 @@ UNION ALL SELECT [item], 1, freq, freq / n FROM occurrences WHERE {sql.DENSE}
 """
 
 
+def frequent_itemsets_text_resume(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    first_run_size: int = 4,
+    min_partitions: int = 0,
+) -> DataFrame:
+    """Mine the restored transaction files into text folders in two runs, as after a stop.
+
+    The first run ends after ``first_run_size``, and the second builds on its levels. Returns the
+    rows of ``frequent_itemsets_from_text``, each with the ``out_line`` that was written for it.
+    """
+    output = output or fresh_folder(spark, "itemsets-resumed")
+    source = _restore_files(spark, tables, "transaction_lines", output)
+    mine = partial(mine_files, spark, source, output, min_partitions=min_partitions, resumable=True)
+    mine(max_size=first_run_size)
+    return mine().withColumn("out_line", itemset_line())
+
+
+FREQUENT_ITEMSETS_TEXT_RESUME_SQL = f"""
+SELECT *, array_to_string(itemset, ',') || ':' || support AS out_line
+FROM ({FREQUENT_ITEMSETS_FROM_TEXT_SQL})
+"""
+
+
 def itemset_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run ``frequent_itemsets_from_text`` and read its text folders back.
 
@@ -119,5 +155,5 @@ SELECT k, array_to_string(itemset, ',') AS items, support FROM ({FREQUENT_ITEMSE
 
 def _restore_files(spark: SparkSession, tables: str, name: str, output: str) -> str:
     folder = f"{output}/{name}"
-    replace_text(read_table(spark, tables, name).select("raw_line"), folder)
+    restore_lines(read_table(spark, tables, name), folder)
     return folder

@@ -1,14 +1,13 @@
 """Bringing stored results up to date without building them again."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pairwell.operators.itemsets.mining import frequent_itemsets
 from pairwell.operators.itemsets.resuming import mine_resumably
 from pairwell.operators.itemsets.support import Support
-from pairwell.operators.itemsets.upkeep import append_baskets, itemset_table
+from pairwell.operators.itemsets.upkeep import ItemsetStore
 from pairwell.operators.recommender import changes
-from pairwell.operators.recommender.cooccurrence import fit_model
 from pairwell.operators.recommender.lists import list_differences, top_lists
 from pairwell.operators.recommender.ratings import kept_ratings
 from pairwell.plans import inputs
@@ -72,10 +71,11 @@ def top_recommendations_refresh(
     output = output or fresh_folder(spark, "serving-store")
     store = _loaded_store(spark, tables, output)
     serving = changes.serving_table(spark, f"{output}/serving")
+    matrix = changes.matrix_table(spark, f"{output}/matrix")
 
     def current_lists() -> DataFrame:
-        ratings = pin(store.ratings().drop("origin"))
-        return top_lists(ratings, fit_model(ratings))
+        changes.update_matrix(matrix, store)
+        return top_lists(pin(store.ratings().drop("origin")), pin(matrix.read()))
 
     if serving.latest() < 0:
         serving.replace(0, current_lists())
@@ -100,16 +100,13 @@ def frequent_itemsets_append(
 ) -> DataFrame:
     """Save the itemsets of the baskets received before a day, then update them with the rest.
 
-    The old baskets are not mined again. Returns ``(itemset, old_freq, new_freq, status)`` for the
-    sets that were ``kept``, ``added`` or ``dropped``.
+    On the same ``output``, a later ``batch_from`` appends the next batch, and the same one takes in
+    what has been added to the batch since. Returns ``(itemset, old_freq, new_freq, status)`` for
+    the sets that were ``kept``, ``added`` or ``dropped``.
     """
-    saved = itemset_table(spark, output or fresh_folder(spark, "itemset-store"))
-    baskets = inputs.baskets(spark, tables)
-    is_new = F.col("received_at") >= F.lit(batch_from).cast("timestamp_ntz")
-    earlier, batch = baskets.where(~is_new), baskets.where(is_new)
-    if saved.latest() < 0:
-        saved.replace(0, frequent_itemsets(earlier, inputs.SPARSE_SUPPORT))
-    return append_baskets(saved, 1, earlier, batch, inputs.SPARSE_SUPPORT)
+    folder = output or fresh_folder(spark, "itemset-store")
+    store = ItemsetStore(spark, folder, inputs.SPARSE_SUPPORT)
+    return store.append(inputs.baskets(spark, tables), datetime.fromisoformat(batch_from))
 
 
 FREQUENT_ITEMSETS_APPEND_SQL = f"""

@@ -12,6 +12,9 @@ from pairwell.sources import folders
 
 _log = logging.getLogger(__name__)
 
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_PARTITION = 2**33
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of the earlier table at ``path`` and return them as stored."""
@@ -40,6 +43,20 @@ def replace_text(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
+def restore_lines(lines: DataFrame, path: str) -> None:
+    """Write the column ``raw_line`` as text files from which exactly those lines are read again.
+
+    Readers drop a byte order mark at the start of a file, so a first line that begins with that
+    character is given another.
+    """
+    line = F.col("raw_line")
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    mark = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    _require_replaceable(lines.sparkSession, path)
+    writer = lines.select(F.concat(mark, line)).write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").text(path)
+
+
 def level_folder(output: str, size: int) -> str:
     """Where the itemsets of one size go."""
     return f"{output}/result-{size}"

@@ -9,9 +9,14 @@ from pairwell.scale.ranking import with_running_total
 from pairwell.sources.sinks import level_folder
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under ``path`` as ``(file_name, raw_line)``."""
-    return _named_lines(spark.read.text(path))
+def read_lines(spark: SparkSession, path: str, min_partitions: int = 0) -> DataFrame:
+    """Every line of the files under ``path`` as ``(file_name, raw_line)``.
+
+    Files that split into fewer than ``min_partitions`` are dealt out into that many.
+    """
+    lines = _named_lines(spark.read.text(path))
+    too_few = min_partitions and lines.rdd.getNumPartitions() < min_partitions
+    return lines.repartition(min_partitions) if too_few else lines
 
 
 def stream_lines(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:

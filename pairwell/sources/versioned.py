@@ -1,6 +1,7 @@
 """Parquet tables that are updated in numbered steps, each of which happens once or not at all."""
 
 import logging
+import math
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairwell.scale.clustering import clustered
+from pairwell.scale.limits import COMPACT_EVERY
 from pairwell.sources import folders
 from pairwell.sources.tables import empty_table
 
@@ -16,21 +19,37 @@ _log = logging.getLogger(__name__)
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_PART_NAME = re.compile(r"(full|delta)-([0-9]+)")
+_PART_NAME = re.compile(r"(full|delta|run[0-9]+)-([0-9]+)")
 
 
 class _Part(NamedTuple):
+    """A subfolder that stands for the ``span`` versions up to ``version``."""
+
     version: int
-    kind: str
+    span: float
+
+    @classmethod
+    def named(cls, kind: str, version: str) -> "_Part":
+        span = {"full": math.inf, "delta": 1}.get(kind) or int(kind.removeprefix("run"))
+        return cls(int(version), span)
+
+    @property
+    def name(self) -> str:
+        kind = {math.inf: "full", 1: "delta"}.get(self.span, f"run{self.span}")
+        return f"{kind}-{self.version:010d}"
 
 
 class VersionedTable:
     """A folder with one Parquet subfolder per update.
 
-    ``append`` writes only the rows of an update, so its cost does not grow with the table;
-    ``replace`` writes a whole new state. Readers take the newest whole state and the appends after
-    it, and fold them with ``merge``, which sees each row's ``version``. Every ``compact_every``
-    appends are folded into a new whole state. Without ``merge`` the table is a plain log.
+    ``append`` writes only the rows of an update, and ``replace`` a whole new state. Readers take
+    the newest whole state and the appends after it, and fold them with ``merge``, which sees each
+    row's ``version``; without one the table is a plain log. Rows for which ``deleted`` holds are
+    not shown.
+
+    Every ``COMPACT_EVERY`` appends are folded into one subfolder, every that many of those into one
+    again, and so on. So both the subfolders read and the times that a row is rewritten grow only
+    with the logarithm of the updates. Rows are stored in the order of ``cluster_by``, if given.
 
     A subfolder counts only once its write has finished, and a finished version is never written
     again. A stopped writer therefore leaves the old table or the new one, and a replayed
@@ -43,13 +62,16 @@ class VersionedTable:
         path: str,
         schema: str,
         merge: Merge | None = None,
-        compact_every: int = 16,
+        cluster_by: str | None = None,
+        deleted: str = "false",
     ):
         self.spark = spark
         self.path = path
         self._schema = f"{schema}, version bigint"
-        self._merge = merge
-        self._compact_every = compact_every
+        self._merge = merge or (lambda rows: rows)
+        self._compact_every = max(2, COMPACT_EVERY.of(spark))
+        self._cluster_by = cluster_by
+        self._deleted = deleted
         self._own = folders.OwnFolders(spark)
         self._columns = StructType.fromDDL(schema).names
 
@@ -66,37 +88,53 @@ class VersionedTable:
         """
         parts = self._current_parts(version)
         rows = pick_keys(self._load(parts)) if pick_keys else self._load(parts)
-        if self._merge and any(part.kind == "delta" for part in parts):
-            rows = self._merge(rows)
+        if any(part.span < math.inf for part in parts):
+            rows = self._merge(rows).where(f"NOT ({self._deleted})")
         return rows.select(*self._columns)
 
     def has_history_from(self, version: int) -> bool:
-        """Whether that version and all later ones are still there, none lost to a compaction."""
-        present = {part.version for part in self._parts()}
-        return present.issuperset(range(version, self.latest() + 1))
+        """Whether that version and all later appends are still there, none lost to a compaction."""
+        parts = self._parts()
+        appends = (_Part(later, 1) for later in range(version + 1, self.latest() + 1))
+        return any(part.version == version for part in parts) and set(parts).issuperset(appends)
 
     def appended_after(self, version: int) -> DataFrame:
         """The unmerged rows of all appends after ``version``."""
-        later = [part for part in self._parts() if part.version > version and part.kind == "delta"]
+        later = [part for part in self._parts() if part.version > version and part.span == 1]
         return self._load([part for part in later if self._is_complete(part)]).drop("version")
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add the rows of one update."""
-        self._write(_Part(version, "delta"), rows)
-        if self._merge and len(self._current_parts(version)) > self._compact_every:
-            self.replace(version, self.read(version))
+        self._write(_Part(version, 1), rows)
+        span = 1
+        while (version + 1) % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        if span > 1:
+            parts = [part for part in self._current_parts(version) if part.version > version - span]
+            if parts[-1].span == math.inf:
+                self._write(_Part(version, math.inf), self.read(version))
+            else:
+                self._write(_Part(version, span), self._merge(self._load(parts)))
+        self._release_superseded()
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table.
+        """Make ``rows`` the whole table."""
+        self._write(_Part(version, math.inf), rows)
+        self._release_superseded()
+
+    def superseded(self) -> list[str]:
+        """The subfolders that neither the newest version nor the one before it needs.
 
-        The state before stays for readers that are still on it. Older subfolders are removed if
-        this object wrote them; those of earlier runs are left alone.
+        This object removes those that it wrote itself. Those of earlier runs it leaves alone.
         """
-        self._write(_Part(version, "full"), rows)
-        previous = self._current_parts(version - 1)
-        for part in self._parts():
-            if previous and part < min(previous):
-                self._own.release(self._folder(part))
+        latest = self.latest()
+        needed = self._current_parts(latest - 1)
+        older = (part for part in self._parts() if part.version < latest and part not in needed)
+        return [self._folder(part) for part in older]
+
+    def _release_superseded(self) -> None:
+        for folder in self.superseded():
+            self._own.release(folder)
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
         folder = self._folder(part)
@@ -104,8 +142,10 @@ class VersionedTable:
             _log.info("%s was finished before and stays as it is", folder)
             return
         self._own.claim(folder)
-        stamp = F.lit(part.version).cast("bigint").alias("version")
-        rows.select(*self._columns, stamp).write.mode("overwrite").parquet(folder)
+        rows = rows.select(*self._columns, F.lit(part.version).cast("bigint").alias("version"))
+        if key := self._cluster_by:
+            rows = clustered(rows, key) if part.span > 1 else rows.sortWithinPartitions(key)
+        rows.write.mode("overwrite").parquet(folder)
         _log.info("wrote %s", folder)
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
@@ -114,24 +154,23 @@ class VersionedTable:
         return self.spark.read.schema(self._schema).parquet(*map(self._folder, parts))
 
     def _current_parts(self, version: int | None = None) -> list[_Part]:
-        """The finished parts that make up a version, back to the newest whole state."""
-        parts = []
+        """The fewest finished parts that make up a version, the newest first."""
+        parts, wanted = [], math.inf if version is None else version
         for part in sorted(self._parts(), reverse=True):
-            if (version is None or part.version <= version) and self._is_complete(part):
+            if part.version <= wanted and self._is_complete(part):
                 parts.append(part)
-                if part.kind == "full":
-                    break
+                wanted = part.version - part.span
         return parts
 
     def _parts(self) -> list[_Part]:
         names = map(_PART_NAME.fullmatch, folders.entries(self.spark, self.path))
-        return [_Part(int(name[2]), name[1]) for name in names if name]
+        return [_Part.named(*name.groups()) for name in names if name]
 
     def _is_complete(self, part: _Part) -> bool:
         return folders.is_complete(self.spark, self._folder(part))
 
     def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{part.kind}-{part.version:010d}"
+        return f"{self.path}/{part.name}"
 
 
 def newest_per(*keys: str) -> Merge:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pairwell.scale.limits import task_count
 from pairwell.sources import folders
-from pairwell.sources.sinks import replace_table, replace_text
+from pairwell.sources.sinks import replace_table, restore_lines
 from pairwell.sources.tables import TEXT_TABLES, read_table
 from pairwell.streaming.job import StreamJob
 
@@ -17,7 +17,7 @@ def replay(job: StreamJob, tables: str, batches: int = 3) -> DataFrame:
     if not folders.is_complete(job.spark, landing):
         rows = _in_enough_files(read_table(job.spark, tables, job.reads), batches)
         if job.reads in TEXT_TABLES:
-            replace_text(rows.select("raw_line"), landing)
+            restore_lines(rows, landing)
         else:
             replace_table(rows, landing)
     files = sum(name.startswith("part-") for name in folders.entries(job.spark, landing))

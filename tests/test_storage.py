@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pairwell.plans import basket_patterns
+from pairwell.plans import basket_patterns, streams, text_jobs
 from pairwell.sources import folders
-from pairwell.sources.sinks import replace_table
+from pairwell.sources.sinks import replace_table, restore_lines
+from pairwell.sources.tables import read_table
+from pairwell.sources.text import read_lines
 from pairwell.sources.versioned import VersionedTable, newest_per, summed_per
 from tests.comparing import assert_rows
+from tests.made_up import write_lines, write_tables
 
 SCHEMA = "key string, amount bigint"
 
@@ -69,12 +72,41 @@ def test_a_failed_write_leaves_the_old_table(spark, rows, tmp_path, write):
     assert_rows(table.read(), [("a", 5), ("b", 6)])
 
 
-def test_compaction_removes_only_what_the_same_object_wrote(spark, rows, tmp_path):
+def test_compaction_removes_only_what_the_same_object_wrote(spark, rows, tmp_path, tight_limits):
     VersionedTable(spark, str(tmp_path), SCHEMA).append(0, rows(a=1))
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, summed_per("key"), compact_every=2)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, summed_per("key"))
     for version in range(1, 5):
         table.append(version, rows(a=1))
     assert_rows(table.read(), [("a", 5)])
     assert_rows(table.read(3), [("a", 4)])
-    assert {int(path.name[-2:]) for path in tmp_path.iterdir()} == {0, 2, 3, 4}
-    assert table.has_history_from(2) and not table.has_history_from(0)
+    assert {int(path.name[-2:]) for path in tmp_path.iterdir()} == {0, 3, 4}
+    assert table.superseded() == [str(tmp_path / "delta-0000000000")]
+    assert table.has_history_from(3) and not table.has_history_from(0)
+
+
+def test_appends_are_folded_in_tiers_that_keep_deletions(spark, rows, tmp_path, tight_limits):
+    def reopened():
+        return VersionedTable(spark, str(tmp_path), SCHEMA, newest_per("key"), deleted="amount < 0")
+
+    reopened().replace(0, rows(a=0, b=0, c=0))
+    for version in range(1, 7):
+        reopened().append(version, rows(a=version, b=-1) if version == 4 else rows(a=version))
+    assert_rows(reopened().read(), [("a", 6), ("c", 0)])
+    folders_read = {path.split("/")[-2] for path in reopened().read().inputFiles()}
+    assert folders_read == {"full-0000000003", "run2-0000000005", "delta-0000000006"}
+
+
+def test_restored_lines_keep_a_leading_byte_order_mark(spark, tmp_path):
+    # The line that starts with the mark is made up for the test; it is invalid wherever it stands.
+    lines = ["\ufeff1,10,5", "1,20,3", "2,10,4", "\ufeff\ufeff"]
+    tables = write_tables(tmp_path, rating_lines=[(at, "f", line) for at, line in enumerate(lines)])
+    restore_lines(read_table(spark, tables, "rating_lines").repartition(4), str(tmp_path / "text"))
+    assert_rows(read_lines(spark, str(tmp_path / "text")).select("raw_line"), list(zip(lines)))
+    assert text_jobs.recommend_from_text(spark, tables).isEmpty()
+    assert_rows(streams.stream_ratings_ingest(spark, tables), [(1, 20, 3.0, 1), (2, 10, 4.0, 1)])
+
+
+def test_a_least_number_of_partitions_can_be_asked_for(spark, tmp_path):
+    write_lines(tmp_path / "lines", ["T a"] * 30)
+    lines = read_lines(spark, str(tmp_path), min_partitions=12)
+    assert (lines.rdd.getNumPartitions(), lines.count()) == (12, 30)

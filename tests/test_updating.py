@@ -1,19 +1,26 @@
 """Stored results end equal to fresh ones, and a repeated or interrupted update does no harm."""
 
+import random
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from pairwell import Support, frequent_itemsets
+from pairwell import Support
+from pairwell.operators.itemsets import mining
+from pairwell.operators.itemsets.branches import narrow_branches
 from pairwell.operators.itemsets.resuming import DifferentRunError, mine_resumably
-from pairwell.operators.itemsets.upkeep import append_baskets, itemset_table
+from pairwell.operators.itemsets.upkeep import ItemsetStore, itemset_table
 from pairwell.operators.recommender import changes
 from pairwell.operators.recommender.cooccurrence import fit_model
 from pairwell.operators.recommender.lists import top_lists
-from pairwell.plans import basket_patterns, updating
+from pairwell.plans import basket_patterns, text_jobs, updating
 from pairwell.scale.pinning import pin
 from pairwell.sources.tables import read_table
+from pairwell.sources.text import read_lines
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.made_up import write_lines
 
 
 def file_times(folder, pattern):
@@ -55,18 +62,84 @@ def test_appended_itemsets_equal_a_fresh_run(spark, odd_tables, tmp_path):
     assert_matches_sql(saved, basket_patterns.FREQUENT_ITEMSETS_SQL, odd_tables)
 
 
+def arrivals(spark, batches):
+    """The baskets of the first batch arrive on the first of January, and so on."""
+    rows = [(items, datetime(2024, 1, day)) for day, own in enumerate(batches, 1) for items in own]
+    return spark.createDataFrame(rows, "items array<string>, received_at timestamp_ntz").coalesce(2)
+
+
+def assert_equals_a_fresh_run(store, batches, support):
+    sets = [set(items) for batch in batches for items in batch]
+    counts = brute_force.itemset_counts(sets, support.min_count(len(sets)))
+    fresh = [(list(items), len(items), freq, freq / len(sets)) for items, freq in counts.items()]
+    assert_rows(store.itemsets.read(), fresh)
+
+
 def test_a_large_batch_adds_and_drops_sets(spark, tmp_path):
     old = [["a", "b"]] * 50 + [["b", "c", "d"]] * 35 + [[]] * 15
     new = [["c", "d"]] * 45 + [["a"]] * 30 + [["e"]] * 25
-    earlier, batch = (spark.createDataFrame(zip(x), "items array<string>") for x in (old, new))
-    saved, support = itemset_table(spark, str(tmp_path)), Support(0.4)
-    saved.replace(0, frequent_itemsets(earlier, support))
+    store = ItemsetStore(spark, str(tmp_path), Support(0.4))
     kept = [(["a"], 50, 80, "kept"), (["b"], 85, 85, "kept")]
     added = [(itemset, 35, 80, "added") for itemset in (["c"], ["d"], ["c", "d"])]
     dropped = [(["a", "b"], 50, 50, "dropped")]
-    assert_rows(append_baskets(saved, 1, earlier, batch, support), kept + added + dropped)
-    fresh = brute_force.itemset_counts([set(items) for items in old + new], 80)
-    assert {tuple(row.itemset): row.freq for row in saved.read().collect()} == fresh
+    changed = store.append(arrivals(spark, [old, new]), datetime(2024, 1, 2))
+    assert_rows(changed, kept + added + dropped)
+    assert_equals_a_fresh_run(store, [old, new], Support(0.4))
+
+
+def test_batch_after_batch_equals_brute_force(spark, tmp_path):
+    rng, support = random.Random(1), Support(0.2)
+    large = [rng.sample("abcdefg", rng.randrange(6)) for _ in range(40)] + [list("wxyz")] * 9
+    batches = [large, [list("wxyz")], [list("abcz")] * 25, [list("dwxy")] * 14]
+    late_additions = [*batches[:3], batches[3] + [["q"]] * 30]
+    for so_far in (batches[:2], batches[:3], batches[:3], batches, late_additions):
+        store = ItemsetStore(spark, str(tmp_path), support)
+        store.append(pin(arrivals(spark, so_far)).frame, datetime(2024, 1, len(so_far)))
+        assert_equals_a_fresh_run(store, so_far, support)
+    with pytest.raises(ValueError, match="must start after"):
+        store.append(arrivals(spark, batches), datetime(2024, 1, 2))
+
+
+def test_a_tiny_batch_that_raises_no_set_leaves_the_history_unread(spark, tmp_path):
+    batches = [[["a", "b"]] * 9 + [["c"]], [["a"]], [["a", "b", "c"]]]
+    store = ItemsetStore(spark, str(tmp_path), Support(0.5))
+    store.append(arrivals(spark, batches[:2]), datetime(2024, 1, 2))
+    guarded = F.expr("if(day(received_at) < 3, raise_error('the history was read'), items)")
+    store.append(arrivals(spark, batches).withColumn("items", guarded), datetime(2024, 1, 3))
+    assert_equals_a_fresh_run(store, batches, Support(0.5))
+
+
+def test_text_mining_that_stops_during_a_size_keeps_the_smaller_ones(
+    spark, odd_tables, tmp_path, monkeypatch
+):
+    def text_levels(folder):
+        return sorted(
+            (part.parent.name, line)
+            for part in folder.glob("result-*/part-*")
+            for line in part.read_text().splitlines()
+        )
+
+    def stop_at_five(branches, path_length, level, by):
+        if len(level.frame.first().path) == 4:
+            raise InterruptedError
+        return narrow_branches(branches, path_length, level, by)
+
+    text_jobs.frequent_itemsets_from_text(spark, odd_tables, str(tmp_path / "whole"))
+    source, output = str(tmp_path / "whole" / "transaction_lines"), tmp_path / "resumed"
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(mining, "narrow_branches", stop_at_five)
+        text_jobs.mine_files(spark, source, str(output), resumable=True)
+    kept = file_times(output, "result-*/*")
+    assert len(list(output.glob("result-*/_SUCCESS"))) == 4
+    # The fragment of a stopped writer is made up for the test.
+    write_lines(output / "result-5" / "part-00077", ["c1,c2"])
+    text_jobs.mine_files(spark, source, str(output), min_partitions=5, resumable=True)
+    assert text_levels(output) == text_levels(tmp_path / "whole")
+    assert file_times(output, "result-[1-4]/*") == kept
+    with pytest.raises(DifferentRunError):
+        mine_resumably(read_lines(spark, source), str(output), Support(0.85))
+    with pytest.raises(FileExistsError):
+        text_jobs.mine_files(spark, source, str(tmp_path / "whole"), resumable=True)
 
 
 @pytest.mark.parametrize("finished", [0, 1, 2, 5])
