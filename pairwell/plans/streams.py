@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairwell.plans import inputs
 from pairwell.plans import sql_parts as sql
 from pairwell.sources.folders import fresh_folder
+from pairwell.sources.tables import read_table
 from pairwell.streaming import baskets, ratings
 from pairwell.streaming.job import StreamJob
 from pairwell.streaming.replay import replay
@@ -22,10 +23,10 @@ LIVE_JOBS: dict[str, Callable[[SparkSession, str, str], StreamJob]] = {
     "rating-changes": lambda spark, folder, _: ratings.ChangeMerge(spark, folder),
     "cooccurrence": lambda spark, folder, _: ratings.LiveCooccurrence(spark, folder),
     "predictions": lambda spark, folder, tables: ratings.LivePredictions(
-        spark, folder, *inputs.ratings_and_model(spark, tables)
+        spark, folder, read_table(spark, tables, "ratings")
     ),
     "top-lists": lambda spark, folder, tables: ratings.LiveTopLists(
-        spark, folder, *inputs.ratings_and_model(spark, tables)
+        spark, folder, read_table(spark, tables, "ratings")
     ),
     "weekly-activity": lambda spark, folder, _: ratings.WeeklyActivity(spark, folder),
     "frequent-items": lambda spark, folder, _: baskets.LiveFrequentItems(

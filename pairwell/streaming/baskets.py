@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from pairwell.functions.calendar import period_start
 from pairwell.functions.itemsets import to_basket
 from pairwell.operators.itemsets.containment import count_itemsets
-from pairwell.operators.itemsets.mining import frequent_itemsets
+from pairwell.operators.itemsets.mining import ITEMSET_SCHEMA, Search
 from pairwell.operators.itemsets.support import Support, tally
-from pairwell.operators.itemsets.upkeep import itemset_table
 from pairwell.operators.parsing import parse_transaction_lines
 from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.pinning import pin
@@ -84,26 +83,53 @@ class LiveWatchedSupport(StreamJob):
 
 
 class RecentItemsets(StreamJob):
-    """Baskets into the frequent itemsets of the last ``days`` days up to the latest sale."""
+    """Baskets into the frequent itemsets of the last ``days`` days up to the latest sale.
+
+    A batch appends its own baskets, equal ones merged, and its item counts per day. The frequent
+    items follow from those counts, so mining reads the stored baskets only once. Days leave the
+    tables together, in the batch that moves the window past them.
+    """
 
     reads = "baskets"
 
     def __init__(self, spark: SparkSession, folder: str, support: Support, days: int):
         super().__init__(spark, folder)
         self._support, self._days = support, days
-        self.window = self._table("window", "day date, items array<string>")
-        self.published = itemset_table(spark, f"{folder}/itemsets")
+        self.window = self._table("window", "day int, items array<string>, copies bigint")
+        self.counts = self._table(
+            "counts", "day int, item string, freq bigint", summed_per("day", "item")
+        )
+        self.published = self._table("itemsets", ITEMSET_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("sold_at").isNotNull()).select(
-            F.col("sold_at").cast("date").alias("day"), to_basket("item_codes").alias("items")
-        )
+        day = F.unix_date(F.col("sold_at").cast("date")).alias("day")
+        return stream.dropna(subset="sold_at").select(day, to_basket("item_codes").alias("items"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        baskets = self.window.read(number - 1).unionByName(batch)
-        first_day = baskets.agg(F.date_sub(F.max("day"), self._days - 1)).scalar()
-        self.window.replace(number, baskets.where(F.col("day") >= first_day))
-        self.published.replace(number, frequent_itemsets(self.window.read(number), self._support))
+        stored = self.counts.read(number - 1).where(F.isnull("item")).select("day", F.lit(True))
+        days = stored.union(batch.select("day", F.lit(False))).toDF("day", "is_stored")
+        oldest, newest = days.agg(F.expr("min(day) FILTER (WHERE is_stored)"), F.max("day")).first()
+        if newest is None:
+            return
+        in_window = F.col("day") > newest - self._days
+        arrived = batch.where(in_window)
+        merged = arrived.groupBy("day", F.sort_array("items").alias("items")).count()
+        for table, rows in (
+            (self.window, merged.withColumnRenamed("count", "copies")),
+            (self.counts, tally(arrived, ["day"])),
+        ):
+            if oldest is not None and oldest <= newest - self._days:
+                table.replace(number, table.read(number - 1).where(in_window).unionByName(rows))
+            else:
+                table.append(number, rows)
+        self.published.replace(number, self._search(number).itemsets(self._support))
 
     def result(self) -> DataFrame:
         return self.published.read()
+
+    def _search(self, number: int) -> Search:
+        totals = self.counts.read(number).groupBy("item").agg(F.sum("freq").alias("freq"))
+        totals = pin(totals, n=F.max("freq"))
+        items = totals.frame.dropna().withColumn("n", F.lit(totals.metrics["n"]).cast("bigint"))
+        frequent = pin(items.where(self._support.is_met()))
+        return Search(self.window.read(number), frequent, merged=True)

@@ -1,15 +1,22 @@
 """What all streaming jobs share: a folder for their state, and micro-batches that apply once."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pairwell.scale.clustering import clustered
+from pairwell.sources.folders import is_complete
+from pairwell.sources.sinks import replace_table
 from pairwell.sources.tables import TEXT_TABLES, stream_table
 from pairwell.sources.text import stream_lines
 from pairwell.sources.versioned import Merge, VersionedTable
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A streaming job whose tables and progress live in one ``folder``.
@@ -26,6 +33,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[VersionedTable] = []
 
     def watch(self, landing: str, files_per_batch: int) -> DataFrame:
         """The job's input, as the stream of the files that arrive in a folder."""
@@ -58,7 +66,24 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        if leftovers := self.leftovers():
+            _log.warning("earlier runs left folders that can be removed: %s", " ".join(leftovers))
         return self.result()
 
-    def _table(self, name: str, schema: str, merge: Merge | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge)
+    def leftovers(self) -> list[str]:
+        """Subfolders that no table needs any more. A run removes its own, but no earlier run's."""
+        return [folder for table in self._tables for folder in table.superseded()]
+
+    def _table(
+        self, name: str, schema: str, merge: Merge | None = None, cluster_by: str | None = None
+    ) -> VersionedTable:
+        path = f"{self.folder}/{name}"
+        self._tables.append(VersionedTable(self.spark, path, schema, merge, cluster_by=cluster_by))
+        return self._tables[-1]
+
+    def _fixed_table(self, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table that the job's first start builds, stored for looking up a few ``key`` values."""
+        path = f"{self.folder}/{name}"
+        if not is_complete(self.spark, path):
+            return replace_table(clustered(build(), key), path)
+        return self.spark.read.parquet(path)

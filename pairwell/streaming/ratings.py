@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from pairwell.functions.calendar import period_start
 from pairwell.operators.parsing import split_rating_lines
 from pairwell.operators.recommender.changes import RatingStore, matrix_table
-from pairwell.operators.recommender.cooccurrence import cooccurrence_shift
+from pairwell.operators.recommender.cooccurrence import cooccurrence_shift, fit_model
 from pairwell.operators.recommender.lists import top_lists
 from pairwell.operators.recommender.ratings import (
     PAIR,
     kept_ratings,
-    ratings_of,
     requested_pairs,
     timed_rows,
     usable_rows,
     users_in,
 )
 from pairwell.operators.recommender.scoring import score_requests
+from pairwell.scale.clustering import rows_with
 from pairwell.scale.joins import lookup_join
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.pinning import pin, pinned_in_place
 from pairwell.sources.tables import SCHEMAS
 from pairwell.sources.versioned import newest_per, summed_per
 from pairwell.streaming.job import StreamJob
@@ -81,12 +81,12 @@ class LiveCooccurrence(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = self._table("history", _PAIR, lambda rows: rows.select(*PAIR))
+        self.history = self._table("history", _PAIR, cluster_by="user_id")
         self.matrix = matrix_table(spark, f"{folder}/matrix")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = usable_rows(batch).select(*PAIR, F.lit(1).alias("step"))
-        known = ratings_of(self.history.read(number - 1), users_in(arrived))
+        known = rows_with(self.history.read(number - 1), users_in(arrived))
         both = arrived.union(known.select(*PAIR, F.lit(0)))
         steps = pin(both.groupBy(*PAIR).agg(F.min("step").alias("step")))
         self.history.append(number, steps.frame.where(F.col("step") == 1))
@@ -96,44 +96,60 @@ class LiveCooccurrence(StreamJob):
         return self.matrix.read()
 
 
-class LivePredictions(StreamJob):
-    """Requests into one answer each, from fixed ratings and a fixed model."""
+class _Scoring(StreamJob):
+    """A job that scores with the ratings of a fixed ``log`` and their model.
+
+    Both are stored when the job first starts, in the order in which it looks them up. A batch then
+    reads only the ratings of its users and the cells of its items.
+    """
 
     reads = "test_ratings"
 
-    def __init__(self, spark: SparkSession, folder: str, ratings: Pinned, model: Pinned):
+    def __init__(self, spark: SparkSession, folder: str, log: DataFrame, model_key: str):
         super().__init__(spark, folder)
-        self._ratings, self._model = ratings, model
+        self._ratings = self._fixed_table("fixed-ratings", "user_id", lambda: kept_ratings(log))
+        self._model = self._fixed_table(
+            "fixed-model", model_key, lambda: fit_model(pinned_in_place(self._ratings)).frame
+        )
+
+
+class LivePredictions(_Scoring):
+    """Requests into one answer each, from fixed ratings and a fixed model."""
+
+    def __init__(self, spark: SparkSession, folder: str, log: DataFrame):
+        super().__init__(spark, folder, log, model_key="other_id")
         self.answers = self._table("answers", f"{_PAIR}, score double")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        scores = score_requests(requested_pairs(batch), self._ratings, self._model)
+        requests = pin(requested_pairs(batch)).frame
+        targets = pin(requests.select(F.col("item_id").alias("other_id")).distinct())
+        profiles = pin(rows_with(self._ratings, users_in(requests)))
+        scores = score_requests(requests, profiles, pin(rows_with(self._model, targets)))
         self.answers.append(number, lookup_join(batch.select(*PAIR), scores, PAIR, "left"))
 
     def result(self) -> DataFrame:
         return self.answers.read()
 
 
-class LiveTopLists(StreamJob):
+class LiveTopLists(_Scoring):
     """New ratings into fresh lists for their users, from a fixed model."""
 
-    reads = "test_ratings"
     _ENTRIES = "array<struct<place:int, item_id:bigint, score:double, weight:bigint>>"
 
-    def __init__(self, spark: SparkSession, folder: str, ratings: Pinned, model: Pinned):
-        super().__init__(spark, folder)
-        self._ratings, self._model = ratings, model
-        self.history = self._table("history", _RATING, kept_ratings)
+    def __init__(self, spark: SparkSession, folder: str, log: DataFrame):
+        super().__init__(spark, folder, log, model_key="item_id")
+        self.history = self._table("history", _RATING, kept_ratings, cluster_by="user_id")
         self.serving = self._table(
-            "serving", f"user_id bigint, entries {self._ENTRIES}", newest_per("user_id")
+            "serving", f"user_id bigint, entries {self._ENTRIES}", newest_per("user_id"), "user_id"
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.history.append(number, kept_ratings(batch))
         users = users_in(self.history.appended_after(number - 1))
-        streamed = self.history.read(number, lambda rows: ratings_of(rows, users))
-        profiles = kept_ratings(streamed.unionByName(ratings_of(self._ratings, users)))
-        lists = top_lists(pin(profiles), self._model)
+        streamed = self.history.read(number, lambda rows: rows_with(rows, users))
+        profiles = pin(kept_ratings(streamed.unionByName(rows_with(self._ratings, users))))
+        rated = pin(profiles.frame.select("item_id").distinct())
+        lists = top_lists(profiles, pin(rows_with(self._model, rated)))
         entries = F.sort_array(F.collect_list(F.struct("place", "item_id", "score", "weight")))
         packed = lists.groupBy("user_id").agg(entries.alias("entries"))
         # A user with nothing left to recommend gets a row too, which clears their old list.
@@ -147,18 +163,20 @@ class WeeklyActivity(StreamJob):
     """Ratings into counts per item and week, without resent rows; ``late`` rows are set aside.
 
     A row is late by its own two timestamps. A watermark would make that depend on the order of
-    arrival, so copies are found in a table of the events instead. A batch reads only the files
-    whose times overlap its own, which for a stream that is roughly in order is the last week.
+    arrival, so copies are found in a table of the events instead. That is stored by day, and a
+    batch reads only the days on which it has events itself.
     """
 
     reads = "ratings"
-    _EVENT = [*PAIR, "pref", "rated_at"]
+    _EVENT = [*PAIR, "pref", "rated_at", "day"]
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 168):
         super().__init__(spark, folder)
         self._late_after_hours = late_after_hours
         self.late = self._table("late", SCHEMAS["ratings"])
-        self.events = self._table("events", f"{_RATING}, rated_at timestamp_ntz")
+        self.events = self._table(
+            "events", f"{_RATING}, rated_at timestamp_ntz, day bigint", cluster_by="day"
+        )
         self.weeks = self._table(
             "weeks",
             "item_id bigint, week_start date, n_events bigint, pref_sum double",
@@ -171,11 +189,9 @@ class WeeklyActivity(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.late.append(number, batch.where("is_late"))
-        arrived = batch.where("NOT is_late").select(*self._EVENT)
-        # As text, the two times pass through Python untouched by any time zone.
-        span = arrived.agg(*[end("rated_at").cast("string") for end in (F.min, F.max)]).first()
-        overlaps = F.col("rated_at").between(*[F.lit(end).cast("timestamp_ntz") for end in span])
-        known = self.events.read(number - 1).where(overlaps)
+        day = F.unix_date(F.col("rated_at").cast("date")).cast("bigint")
+        arrived = batch.where("NOT is_late").withColumn("day", day).select(*self._EVENT)
+        known = rows_with(self.events.read(number - 1), pin(arrived.select("day").distinct()))
         self.events.append(number, arrived.distinct().join(known, self._EVENT, "left_anti"))
         weeks = (
             self.events.appended_after(number - 1)

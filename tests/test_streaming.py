@@ -7,10 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from pairwell import Support
 from pairwell.plans import streams
+from pairwell.scale.limits import BROADCAST_BYTES, COMPACT_EVERY
 from pairwell.streaming import baskets, ratings
 from pairwell.streaming.replay import replay
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import write_lines, write_table
+from tests.sessions import executed_plans, pinned_rows, settings
 
 FINAL_RESULTS = {
     "ratings-ingest": streams.STREAM_RATINGS_INGEST_SQL,
@@ -36,7 +38,9 @@ def deliver(job, landing, rows):
 
 
 @pytest.mark.parametrize("name", streams.LIVE_JOBS)
-def test_a_stop_between_writing_and_committing_a_batch(spark, odd_tables, tmp_path, name):
+def test_a_stop_between_writing_and_committing_a_batch(
+    spark, odd_tables, tmp_path, tight_limits, name
+):
     stopped = streams.LIVE_JOBS[name](spark, str(tmp_path), odd_tables)
     write_batch = stopped.apply
 
@@ -85,6 +89,54 @@ def test_baskets_that_leave_the_window_are_let_go(spark, tmp_path):
     assert job.window.read().count() == 2
 
 
+def test_a_batch_stores_only_its_own_baskets_and_expired_ones_leave_the_disk(spark, tmp_path):
+    def stored():
+        return spark.read.parquet(*map(str, tmp_path.glob("job/window/*"))).drop("day")
+
+    job = baskets.RecentItemsets(spark, str(tmp_path / "job"), Support(0.5), days=3)
+    for code, day in (("old", 1), ("edge", 2), ("new", 4), ("newer", 4)):
+        deliver(job, tmp_path / "in", [("B", [code], 1, *[datetime(2024, 1, day)] * 2)] * 5)
+        if code == "edge":
+            assert_rows(stored(), [(["old"], 5, 0), (["edge"], 5, 1)])
+    assert_rows(stored(), [(["edge"], 5, 2), (["new"], 5, 2), (["newer"], 5, 3)])
+
+
+def test_one_request_reads_only_its_users_ratings_and_its_items_cells(spark, tmp_path):
+    log = spark.range(3000).selectExpr("id div 5 AS user_id", "id % 200 AS item_id", "3D AS pref")
+    job = ratings.LivePredictions(spark, str(tmp_path), log)
+    request = spark.createDataFrame([(7, 11)], "user_id bigint, item_id bigint")
+    with settings(spark, {BROADCAST_BYTES.key: "1000"}), executed_plans(spark) as plans:
+        with pinned_rows(spark) as sizes:
+            job.apply(request, 0)
+    assert max(sizes) == 5
+    assert "EqualTo(user_id,7)" in "".join(plans) and "EqualTo(other_id,11)" in "".join(plans)
+
+
+@pytest.mark.parametrize(
+    "name, table, pushed",
+    [
+        ("cooccurrence", "history", "EqualTo(user_id,1006)"),
+        ("top-lists", "history", "EqualTo(user_id,1006)"),
+        ("weekly-activity", "events", "EqualTo(day,6)"),
+    ],
+)
+def test_many_restarts_leave_few_folders_to_read_and_scans_are_pruned(
+    spark, odd_tables, tmp_path, name, table, pushed
+):
+    with settings(spark, {COMPACT_EVERY.key: "2"}):
+        for number in range(7):
+            job = streams.LIVE_JOBS[name](spark, str(tmp_path), odd_tables)
+            batch = spark.sql(
+                f"SELECT {1000 + number}L user_id, 10L item_id, 4D pref,"
+                f" timestamp_ntz'1970-01-0{1 + number}' rated_at, rated_at received_at"
+            )
+            with executed_plans(spark) as plans:
+                job.apply(job.prepare(batch), number)
+    assert len({path.split("/")[-2] for path in getattr(job, table).read().inputFiles()}) == 3
+    assert pushed in "".join(plans)
+    assert str(tmp_path / table / "delta-0000000000") in job.leftovers()
+
+
 def test_resent_ratings_count_once_and_late_ones_go_aside(spark, tmp_path):
     sunday = datetime(2024, 3, 10, 23)
 
