@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.calendar import period_start
-from pairwell.operators.itemsets import fp_growth, lattice, mining, reports
+from pairwell.operators.itemsets import fp_growth, lattice, mining, recovery, reports
 from pairwell.operators.itemsets.containment import watched_support
 from pairwell.operators.itemsets.mining import MAX_SIZE, Search
 from pairwell.operators.itemsets.sequences import frequent_sequences
-from pairwell.operators.itemsets.support import Support
+from pairwell.operators.itemsets.support import Support, item_counts
 from pairwell.operators.recommender.ratings import LIKED_FROM, PAIR, timed_rows, usable_rows
 from pairwell.plans import sql_parts as sql
 from pairwell.plans.inputs import SPARSE_SUPPORT, baskets, watches
+from pairwell.scale.pairs import merge_equal_baskets
 from pairwell.scale.pinning import pin
 from pairwell.sources.folders import fresh_folder
 from pairwell.sources.sinks import replace_table
@@ -42,7 +43,7 @@ FREQUENT_ITEMSETS_SQL = f"WITH {sql.SPARSE_SETS} {sql.ITEMSET_ROWS}"
 def fp_growth_itemsets(
     spark: SparkSession, tables: str, support: Support = SPARSE_SUPPORT, max_size: int = MAX_SIZE
 ) -> DataFrame:
-    """Mine the baskets with MLlib's FP-growth, as an independent check on the main miner.
+    """Mine the baskets by depth-first pattern growth, as a check on the main miner.
 
     Returns the rows of ``frequent_itemsets``.
     """
@@ -84,7 +85,7 @@ def association_rules(
     return lattice.derive_rules(itemsets, min_confidence)
 
 
-_RULES = f"""{sql.SPARSE_SETS},
+_RULES = """
 rules AS (
     SELECT part.itemset AS antecedent, one.itemset[1] AS consequent, whole.freq, whole.support,
         whole.freq / part.freq AS confidence, confidence / one.support AS lift
@@ -93,7 +94,7 @@ rules AS (
     JOIN frequent whole ON whole.itemset = list_sort(part.itemset || one.itemset)
     WHERE 5 * whole.freq >= 3 * part.freq)"""
 
-ASSOCIATION_RULES_SQL = f"WITH {_RULES} FROM rules"
+ASSOCIATION_RULES_SQL = f"WITH {sql.SPARSE_SETS}, {_RULES} FROM rules"
 
 
 def basket_completion(
@@ -115,7 +116,7 @@ def basket_completion(
 
 
 BASKET_COMPLETION_SQL = f"""
-WITH {_RULES},
+WITH {sql.SPARSE_SETS}, {_RULES},
 pools AS (SELECT tid, flatten(list(items)) AS pool FROM b WHERE tid IS NOT NULL GROUP BY ALL),
 offers AS (
     SELECT tid, consequent AS item_code, max(confidence) AS confidence
@@ -127,6 +128,62 @@ FROM offers QUALIFY place <= 3
 """
 
 
+def basket_completion_quality(
+    spark: SparkSession,
+    tables: str,
+    test_from: str = "2024-10-01",
+    support: Support = SPARSE_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    size: int = 3,
+) -> DataFrame:
+    """Test the rules of earlier sales on later ones, beside simply suggesting best sellers.
+
+    Each item of each later basket of two or more is hidden in turn. Returns
+    ``(method, n_cases, n_served, n_hits)``: how often ``rules`` and ``popular`` suggest anything,
+    and how often the hidden item.
+    """
+    sales = baskets(spark, tables)
+    is_later = F.col("sold_at") >= F.lit(test_from).cast("timestamp_ntz")
+    counts = item_counts(sales.where(~is_later))
+    search = Search(sales.where(~is_later), pin(counts.where(support.is_met())))
+    rules = lattice.derive_rules(pin(search.itemsets(support)), min_confidence)
+    later = merge_equal_baskets(sales.where(is_later & (F.size("items") > 1)))
+    n_cases = later.frame.agg(F.sum(F.size("items") * F.col("copies"))).scalar()
+
+    def summary(method: str, outcomes: DataFrame) -> DataFrame:
+        totals = outcomes.agg(F.sum("served").alias("n_served"), F.sum("hits").alias("n_hits"))
+        return totals.select(F.lit(method).alias("method"), n_cases.alias("n_cases"), "*")
+
+    by_rules = summary("rules", recovery.recovered_by_rules(later, rules, search.items, size))
+    by_chart = summary("popular", recovery.recovered_by_chart(later, counts, size))
+    return by_rules.union(by_chart).fillna(0)
+
+
+BASKET_COMPLETION_QUALITY_SQL = f"""
+WITH {sql.BASKETS}, training AS (FROM b WHERE sold_at < TIMESTAMP '2024-10-01'),
+{sql.frequent("training", sql.SPARSE)}, {_RULES},
+cases AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, hidden, list_filter(items, lambda x: x <> hidden) AS shown
+    FROM b, unnest(items) t(hidden) WHERE sold_at >= TIMESTAMP '2024-10-01' AND len(items) > 1),
+chart AS (
+    SELECT item, row_number() OVER (ORDER BY count(*) DESC, item) AS place
+    FROM training, unnest(items) t(item) GROUP BY item),
+offers AS (
+    SELECT 'rules' AS method, id, hidden, consequent AS item, max(confidence) AS merit
+    FROM cases JOIN rules
+        ON list_has_all(shown, antecedent) AND NOT list_contains(shown, consequent)
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'popular', id, hidden, item, -place
+    FROM cases JOIN chart ON place <= len(shown) + 3 WHERE NOT list_contains(shown, item)),
+listed AS (
+    FROM offers QUALIFY row_number() OVER (PARTITION BY method, id ORDER BY merit DESC, item) <= 3)
+SELECT method, (SELECT count(*) FROM cases) AS n_cases, count(DISTINCT id) AS n_served,
+    count(*) FILTER (item = hidden) AS n_hits
+FROM (VALUES ('rules'), ('popular')) methods(method) LEFT JOIN listed USING (method) GROUP BY method
+"""
+
+
 def basket_pair_lift(spark: SparkSession, tables: str, min_baskets: int = 5) -> DataFrame:
     """Find the items that are bought together, down to a handful of baskets.
 

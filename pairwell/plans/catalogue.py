@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairwell.operators.recommender import graph, similarity
+from pairwell.operators.recommender import graph, sessions, similarity
 from pairwell.operators.recommender.communities import find_communities
 from pairwell.operators.recommender.cooccurrence import fit_model
 from pairwell.plans import inputs
 from pairwell.plans import sql_parts as sql
+from pairwell.scale.pinning import pin
+from pairwell.sources.tables import read_table
 
 _PAIRS = f"""{sql.MODEL},
 pairs AS (
@@ -71,6 +73,40 @@ FROM r a JOIN r z USING (user_id) WHERE a.item_id < z.item_id GROUP BY ALL HAVIN
 """
 
 
+def session_next_items(
+    spark: SparkSession, tables: str, max_gap_minutes: int = 30, size: int = 10
+) -> DataFrame:
+    """List what is rated right after each film, within sessions that a longer pause ends.
+
+    This serves guests and shared accounts, whose profiles say nothing. Returns
+    ``(item_id, place, next_item_id, n_sessions, share)``, the share being of the film's sessions.
+    """
+    steps = sessions.session_steps(read_table(spark, tables, "ratings"), max_gap_minutes)
+    return sessions.next_items(pin(steps), size)
+
+
+SESSION_NEXT_ITEMS_SQL = f"""
+WITH moments AS (
+    SELECT user_id, rated_at, list(DISTINCT item_id) AS items,
+        rated_at > lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) + INTERVAL 30 MINUTE
+            AS after_pause
+    FROM ratings WHERE {sql.USABLE} AND rated_at IS NOT NULL GROUP BY user_id, rated_at),
+steps AS (
+    SELECT [user_id, count(*) FILTER (after_pause) OVER so_far] AS visit,
+        row_number() OVER so_far AS step, unnest(items) AS item_id
+    FROM moments WINDOW so_far AS (PARTITION BY user_id ORDER BY rated_at)),
+followed AS (
+    SELECT a.item_id, z.item_id AS next_item_id, count(DISTINCT a.visit) AS n_sessions
+    FROM steps a JOIN steps z ON z.visit = a.visit AND z.step = a.step + 1
+    WHERE a.item_id <> z.item_id GROUP BY ALL),
+held AS (SELECT item_id, count(DISTINCT visit) AS visits FROM steps GROUP BY ALL)
+SELECT item_id,
+    row_number() OVER (PARTITION BY item_id ORDER BY n_sessions DESC, next_item_id)::INT AS place,
+    next_item_id, n_sessions, n_sessions / visits AS share
+FROM followed JOIN held USING (item_id) QUALIFY place <= 10
+"""
+
+
 def item_components(spark: SparkSession, tables: str) -> DataFrame:
     """Find the islands of the catalogue, between which no recommendation can cross.
 
@@ -149,11 +185,11 @@ SELECT user_id, item_id, pref FROM peeled WHERE settled
 """
 
 
-def item_communities(spark: SparkSession, tables: str) -> DataFrame:
+def item_communities(spark: SparkSession, tables: str, min_gain: float = 1e-4) -> DataFrame:
     """Group the films into communities that share an audience.
 
     They serve as genres that nobody had to label. Returns
     ``(item_id, community_id, n_items, inside_share)``; a low share marks a film that lies between
-    communities.
+    communities. Films are moved until less than ``min_gain`` in modularity is left to win.
     """
-    return find_communities(fit_model(inputs.ratings(spark, tables)))
+    return find_communities(fit_model(inputs.ratings(spark, tables)), min_gain)
