@@ -11,7 +11,6 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairwell.llm.arrays import distinct, run_starts
 from pairwell.llm.jaccard.shingles import set_digest, shingle_sets
@@ -22,6 +21,8 @@ _SLOT_BITS = 25
 _OWNER_BITS = 38
 # Stands for the several sets of one batch that share a slot.
 _SEVERAL = 0
+# Shared cells are counted in lanes by their owner; only a part of all cells gets that far.
+_SHARDS_PER_LANE = 4
 
 
 def owner_code(digest: bytes) -> int:
@@ -41,8 +42,14 @@ def shared_token_bounds(texts: DataFrame, width: int, tokens: int) -> DataFrame:
         lambda batch: _cells(batch["text"], width, shards),
         "shard int, cells binary, settled binary",
     )
-    counts = by_shard(cells, tokens).applyInArrow(_count_shared, "owner bigint, shared bigint")
-    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    lanes = math.ceil(shards / _SHARDS_PER_LANE)
+
+    def sharing(shard: pa.Table) -> pa.Table:
+        return _sharing_owners(shard, lanes)
+
+    owners = by_shard(cells, tokens).applyInArrow(sharing, "shard int, owners binary")
+    by_lane = by_shard(owners, tokens // _SHARDS_PER_LANE)
+    return by_lane.applyInArrow(_counted, "owner bigint, shared bigint")
 
 
 def _cells(texts: pa.Array, width: int, shards: int) -> pa.RecordBatch:
@@ -70,10 +77,19 @@ def _cells(texts: pa.Array, width: int, shards: int) -> pa.RecordBatch:
     )
 
 
-def _count_shared(shard: pa.Table) -> pa.Table:
+def _sharing_owners(shard: pa.Table, lanes: int) -> pa.Table:
+    """The owner of every shared cell of a shard, in one row per lane of owners."""
     slots, owners = np.divmod(distinct(_joined(shard["cells"])), 1 << _OWNER_BITS)
-    sharing = owners[_in_long_runs(slots) & (owners != _SEVERAL)]
-    owner, shared = np.unique(np.append(sharing, _joined(shard["settled"])), return_counts=True)
+    owners = owners[_in_long_runs(slots) & (owners != _SEVERAL)]
+    owners = np.append(owners, _joined(shard["settled"]))
+    lane, owners = np.divmod(np.sort(owners % lanes << _OWNER_BITS | owners), 1 << _OWNER_BITS)
+    starts = run_starts(lane)
+    parts = _as_binary(np.split(owners, starts)[1:])
+    return pa.table({"shard": lane[starts].astype(np.int32), "owners": parts})
+
+
+def _counted(lane: pa.Table) -> pa.Table:
+    owner, shared = np.unique(_joined(lane["owners"]), return_counts=True)
     return pa.table({"owner": owner, "shared": shared})
 
 
