@@ -1,13 +1,18 @@
 """Ready-made jobs on the tables ``documents``, ``labels``, ``embeddings`` and ``pages``.
 
-Each applies one operator to a whole table and reports on every row.
+Each applies one operator to a whole table and reports on every row. Where DuckDB SQL can state the
+result, it stands beside the job.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.llm.backoff import score_against_rest
 from pairwell.llm.embedding_dedup import embedding_duplicates
+from pairwell.llm.expressions import WORD
+from pairwell.llm.fingerprints import with_fingerprints
 from pairwell.llm.jaccard import jaccard_join
 from pairwell.llm.licenses import NAMES, NOTICES, scan_licenses
 from pairwell.llm.mixing import mix_sources
@@ -46,6 +51,35 @@ def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard_join(read(spark, tables, "documents"))
 
 
+_COMPONENTS = """
+reached AS (
+    SELECT id, id AS other FROM members
+    UNION SELECT reached.id, links.other FROM reached JOIN links ON links.id = reached.other),
+classes AS (
+    SELECT id, min(other) AS component_id,
+        (SELECT count(*) FROM links WHERE links.id = reached.id) AS n_links
+    FROM reached GROUP BY id)"""
+
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+WITH RECURSIVE members AS (
+    SELECT doc_id AS id,
+        regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}')
+            AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT id, words[place:place + 4] AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS place FROM members)
+    WHERE len(words) > 0),
+sizes AS (SELECT id, count(shingle) AS size FROM members LEFT JOIN shingles USING (id) GROUP BY id),
+sized AS (FROM shingles JOIN sizes USING (id)),
+links AS (
+    SELECT a.id, z.id AS other FROM sized a JOIN sized z USING (shingle) WHERE a.id <> z.id
+    GROUP BY a.id, z.id, a.size, z.size HAVING 5 * count(*) >= 4 * (a.size + z.size - count(*))),
+{_COMPONENTS}
+SELECT id AS doc_id, size AS n_shingles, component_id, n_links FROM classes JOIN sizes USING (id)
+"""
+
+
 def license_report(spark: SparkSession, tables: str) -> DataFrame:
     """Tell which licences each document names or quotes.
 
@@ -72,6 +106,14 @@ def license_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Give each document 64 bytes by which its likeness to others can be estimated later.
+
+    Returns ``(doc_id, fingerprint)``; ``Fingerprinter().likeness`` compares two.
+    """
+    return with_fingerprints(read(spark, tables, "documents")).select("doc_id", "fingerprint")
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Mix the sources by ``rotating_weights`` to the corpus's own size, three epochs at most.
 
@@ -97,6 +139,20 @@ def embedding_classes(spark: SparkSession, tables: str) -> DataFrame:
     return embedding_duplicates(read(spark, tables, "embeddings"))
 
 
+EMBEDDING_CLASSES_SQL = f"""
+WITH RECURSIVE members AS (SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings),
+usable AS MATERIALIZED (
+    FROM members
+    WHERE list_count(vector) = len(vector) AND isfinite(list_sum(vector))
+        AND (list_min(vector) <> 0 OR list_max(vector) <> 0)),
+links AS (
+    SELECT a.id, z.id AS other FROM usable a, usable z
+    WHERE a.id <> z.id AND list_cosine_similarity(a.vector, z.vector) >= 0.9),
+{_COMPONENTS}
+SELECT id AS vec_id, n_links, component_id, id = component_id AS kept FROM classes
+"""
+
+
 def backoff_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score each document by a trigram model of all the others.
 
@@ -181,6 +237,29 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+URL_VERDICTS_SQL = f"""
+WITH parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages),
+sites AS (SELECT unnest({list(SITE_RULES)}) AS rule, unnest({list(SITE_RULES.values())}) AS says),
+words AS (SELECT unnest({list(BLOCKED_HOST_WORDS)}) AS word),
+judged AS (
+    SELECT *,
+        (SELECT max_by(rule, len(rule)) FROM sites
+            WHERE ends_with('.' || host, '.' || split_part(rule, '/', 1))
+                AND starts_with(path, rule[instr(rule, '/'):])) AS rule,
+        (SELECT max_by(word, (len(word), word)) FROM words
+            WHERE list_contains(regexp_extract_all(host, '[a-z0-9]+'), word)) AS word
+    FROM parts)
+SELECT page_id, host, path, rule, coalesce(says, if(word IS NULL, 'allow', 'block')) AS verdict,
+    if(rule IS NULL, '*^' || word || '^*', NULL) AS pattern
+FROM judged LEFT JOIN sites USING (rule)
+"""
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
