@@ -123,7 +123,7 @@ def test_one_request_reads_only_its_users_ratings_and_its_items_cells(spark, tmp
 def test_many_restarts_leave_few_folders_to_read_and_scans_are_pruned(
     spark, odd_tables, tmp_path, name, table, pushed
 ):
-    with settings(spark, {COMPACT_EVERY.key: "2"}):
+    with settings(spark, {COMPACT_EVERY.key: "2", "spark.sql.maxMetadataStringLength": "1000"}):
         for number in range(7):
             job = streams.LIVE_JOBS[name](spark, str(tmp_path), odd_tables)
             batch = spark.sql(
