@@ -12,6 +12,11 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def run_lengths(ordered: np.ndarray) -> np.ndarray:
+    """How often each value of a sorted array occurs."""
+    return np.diff(run_starts(ordered), append=len(ordered))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values. For hashes, sorting is many times faster than ``np.unique``."""
     ordered = np.sort(values)

@@ -22,7 +22,7 @@ from pairwell.llm.jaccard.groups import GROUP_TYPE, TokenGroup
 from pairwell.llm.jaccard.screen import owner_code, shared_token_bounds
 from pairwell.llm.jaccard.shingles import set_digest, shingle_sets
 from pairwell.llm.tasks import id_and_text, map_rows, map_texts
-from pairwell.scale.joins import fan_out_join, lookup_join
+from pairwell.scale.joins import fan_out_join, lookup_join, tiered_lookup_join
 from pairwell.scale.limits import BLOCK_SIZE
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group
@@ -31,6 +31,8 @@ from pairwell.scale.ranking import top_per_group
 _SAMPLE_SIZE = 9
 # A group has room for ``BLOCK_SIZE`` sets of this size, and for fewer longer ones.
 _USUAL_TOKENS = 500
+# Comparing two groups takes about as long as producing this many rows.
+_ROWS_PER_PAIR = 2_000
 
 _PROFILE_SCHEMA = (
     "doc_id bigint, row_key struct<doc_id bigint, text_hash bigint>, n_shingles bigint,"
@@ -102,7 +104,7 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
 
 
 def _row_key() -> Column:
-    """Finds a row again in a later scan, even if its id is null or shared. It is never hot."""
+    """Finds a row again in a later scan, even if its id is null or shared."""
     text_hash = F.xxhash64(text_or_empty()).alias("text_hash")
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash).alias("row_key")
 
@@ -170,9 +172,9 @@ def _with_probes(groups: Pinned, threshold: Fraction) -> DataFrame:
         return pa.record_batch({"group_id": [group_id], "group": group.stored(), "probes": probes})
 
     matrix = groups.frame.select("group_id", F.explode("group.tokens").alias("token"))
-    spread = matrix.groupBy("token").count().where(F.col("count") > 1)
+    spread = pin(matrix.groupBy("token").count().where(F.col("count") > 1))
     rows = F.sort_array(F.collect_list(F.struct("token", "count"))).alias("rows")
-    shared = lookup_join(matrix, spread, ["token"]).groupBy("group_id").agg(rows)
+    shared = tiered_lookup_join(matrix, spread, ["token"], "count").groupBy("group_id").agg(rows)
     schema = f"group_id bigint, group {GROUP_TYPE}, probes array<bigint>"
     return map_rows(groups.frame.join(shared, "group_id"), probed, schema).where("size(probes) > 0")
 
@@ -194,7 +196,6 @@ def _group_pairs(groups: Pinned, threshold: Fraction) -> DataFrame:
     )
     pairs = pin(pairs.distinct())
     stored = groups.select("group_id", "group")
-    dealt = pairs.reduced_to(pairs.spread(pairs.rows * _USUAL_TOKENS))
-    halves = lookup_join(dealt, stored, ["group_id"])
+    halves = lookup_join(pairs.spread(pairs.rows * _ROWS_PER_PAIR), stored, ["group_id"])
     others = stored.renamed(group_id="other_id", group="other")
     return lookup_join(halves, others, ["other_id"]).select("group", "other")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pairwell.llm.arrays import distinct, run_starts
+from pairwell.llm.arrays import distinct, run_lengths, run_starts
 from pairwell.llm.jaccard.shingles import set_digest, shingle_sets
 from pairwell.llm.tasks import by_shard, map_texts
 from pairwell.scale.limits import ROWS_PER_TASK, task_count
@@ -37,8 +37,9 @@ def shared_token_bounds(texts: DataFrame, width: int, tokens: int) -> DataFrame:
     """
     spark = texts.sparkSession
     shards = max(task_count(spark, tokens), math.ceil(tokens / ROWS_PER_TASK.of(spark)))
+    # What a shard receives depends on the batches, so a retried task must cut the same ones.
     cells = map_texts(
-        texts,
+        texts.sortWithinPartitions("text"),
         lambda batch: _cells(batch["text"], width, shards),
         "shard int, cells binary, settled binary",
     )
@@ -94,7 +95,7 @@ def _counted(lane: pa.Table) -> pa.Table:
 
 
 def _in_long_runs(ordered: np.ndarray) -> np.ndarray:
-    lengths = np.diff(run_starts(ordered), append=len(ordered))
+    lengths = run_lengths(ordered)
     return np.repeat(lengths > 1, lengths)
 
 
