@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.llm.expressions import let
+from pairwell.llm.pii.spans import Excerpt, with_excerpts
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
@@ -78,18 +79,19 @@ def _with_replacements(revealing: Pinned, policy: Policy) -> DataFrame:
 def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
     """``(entity, terms)`` per document and entity in it, with the terms near its mentions."""
 
-    def mention(one: Column) -> Column:
-        start = F.greatest(one.start - policy.window - 1, F.lit(0))
-        before = F.substring("text", start + 1, one.start - start)
-        after = F.substring("text", one.end + 1, F.lit(policy.window + 1))
+    def mention(one: Column, excerpt: Excerpt) -> Column:
+        before = excerpt(F.greatest(one.start - policy.window - 1, F.lit(0)), one.start)
+        after = excerpt(one.end, one.end + policy.window + 1)
         # Each side is read one character too far, and loses the term that touches that character.
         before = F.regexp_replace(F.lpad(before, policy.window + 1, " "), f"^{TERM}", "")
         after = F.regexp_replace(F.rpad(after, policy.window + 1, " "), rf"{TERM}\z", "")
-        value = F.substring("text", one.start + 1, one.end - one.start)
-        entity = F.xxhash64(one.kind, F.lower(value)).alias("entity")
+        entity = F.xxhash64(one.kind, F.lower(excerpt(one.start, one.end))).alias("entity")
         return F.struct(entity, terms_of(F.concat_ws(" ", before, after)).alias("terms"))
 
-    each = exposed.select("row_id", F.inline(F.transform("spans", mention)))
+    def mentions(excerpt: Excerpt) -> Column:
+        return F.transform("spans", lambda one: mention(one, excerpt))
+
+    each = exposed.select("row_id", F.inline(with_excerpts(F.col("text"), mentions)))
     merged = F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms")
     return each.groupBy("row_id", "entity").agg(merged).drop("row_id")
 

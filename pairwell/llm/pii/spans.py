@@ -1,5 +1,8 @@
 """Spans of a text: arrays of ``(start, end, kind, replacement)`` in code points, end exclusive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,10 @@ from pairwell.llm.expressions import let, running
 
 SPANS_TYPE = "array<struct<start int, end int, kind string, replacement string>>"
 
+Excerpt = Callable[[Column, Column], Column]
+
+_CHUNK = 256
+
 
 def no_spans() -> Column:
     """An empty array of spans."""
@@ -50,15 +57,33 @@ def reaches(ordered: Column) -> Column:
     return running(F.array_prepend(ends, 0), F.greatest)
 
 
+def with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
+    """``body(excerpt)``, where ``excerpt(start, end)`` is that part of the text.
+
+    ``substring`` walks from the beginning of its string, which for many spans of a long text would
+    take quadratic time. So the text is cut into chunks once, and an excerpt reads only its own.
+    """
+
+    def reading(chunks: Column) -> Column:
+        def excerpt(start: Column, end: Column) -> Column:
+            first, last = ((at / _CHUNK).cast("int") for at in (start, F.greatest(start, end)))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return F.substring(around, start % _CHUNK + 1, end - start)
+
+        return body(excerpt)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0), reading)
+
+
 def rewritten(text: Column, ordered: Column) -> Column:
     """The text with its spans replaced. A span that lies within earlier ones adds nothing."""
 
-    def joined(reach: Column) -> Column:
+    def joined(reach: Column, excerpt: Excerpt) -> Column:
         def up_to(one: Column, at: Column) -> Column:
-            kept = F.substring(text, reach[at] + 1, one.start - reach[at])
+            kept = excerpt(reach[at], one.start)
             return F.when(one.end > reach[at], F.concat(kept, one.replacement))
 
         rest = F.substr(text, F.element_at(reach, -1) + 1)
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
-    return let(reaches(ordered), joined)
+    return let(reaches(ordered), lambda reach: with_excerpts(text, partial(joined, reach)))

@@ -7,13 +7,14 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from pairwell.llm.jobs import personal_data_report
 from pairwell.llm.pii import IDENTIFIERS, Identifier, Policy, sanitise
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import ODD_DOCS, folder_of, runs_no_python, stored_rows, table
+from tests.llm.corpora import ODD_DOCS, folder_of, prose, runs_no_python, stored_rows, table
 from tests.sessions import executed_plans
 
 
@@ -62,8 +63,8 @@ def test_identifiers_equal_those_of_plain_patterns(spark, tmp_path, small_tables
 
 def test_very_long_runs_and_very_many_identifiers(spark):
     texts = ["a" * 300_000 + " @", "7" * 300_000, "1-" * 100_000, "a@b" + ".c" * 50_000]
-    texts.append("é 10.0.0.1 " * 3000)
-    expected = [*texts[:3], "<EMAIL>", "<REDACTED> <IP> " * 3000]
+    texts.append("é😀 10.0.0.1\n" * 20_000)
+    expected = [*texts[:3], "<EMAIL>", "<REDACTED>😀 <IP>\n" * 20_000]
     docs = [*enumerate(texts), (4, texts[-1])]
     found = sanitise(table(spark, docs)).select("doc_id", "text").distinct()
     assert_rows(found, list(enumerate(expected)))
@@ -103,6 +104,48 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark, letters, mar
     assert ("player" in found.where("doc_id = 0").first().text) == stays
 
 
+def test_terms_equal_those_of_counting_in_dictionaries(spark):
+    rng, window, texts = random.Random(2), 12, []
+    for _ in range(200):
+        words = prose(rng, rng.randrange(1, 90), vocabulary=400).split()
+        if rng.random() < 0.4:
+            person = rng.randrange(15)
+            company = ["qwxyz"[person % 5] + "fgh"[person % 3] + end for end in ("", "ing", "ful")]
+            words.insert(rng.randrange(len(words)), f"{rng.choice(company)} 10.0.0.{person}")
+            words.append(rng.choice(company))
+        texts.append(" ".join(words))
+
+    def terms_in(text, start=0, end=math.inf):
+        words = re.finditer("[a-z]+", text)
+        found = {word[0] for word in words if start <= word.start() and word.end() <= end}
+        return found | {f"{term[:2]}*" for term in found}
+
+    with_term, with_entity, with_both = Counter(), Counter(), Counter()
+    for text in texts:
+        with_term.update(terms_in(text))
+        if one := re.search("[0-9.]+", text):
+            with_entity[one[0]] += 1
+            near = terms_in(text, one.start() - window, one.end() + window)
+            with_both.update((one[0], term) for term in near)
+    revealing = {
+        term
+        for (entity, term), both in with_both.items()
+        if both >= 2
+        and math.log(200 * both / with_entity[entity] / with_term[term])
+        > 0.83 * math.log(200 / with_entity[entity])
+    }
+
+    def replacement(match):
+        broader = f"{match[0][:2]}*"
+        safe = (one for one in (match[0], broader, "<REDACTED>") if one not in revealing)
+        return "<IP>" if "." in match[0] else next(safe)
+
+    expected = [re.sub("[^ ]+", replacement, text) if "." in text else text for text in texts]
+    assert "<REDACTED>" in "".join(expected)
+    found = sanitise(table(spark, list(enumerate(texts))), policy=Policy(0.83, window=window))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_other_entities_can_be_protected_and_spans_may_overlap(spark):
     docs = [(1, "Has scurvy; call +1 4111 1111 1117.5 or 1.2.3.4@x.org now")]
     found = sanitise(table(spark, docs), [*IDENTIFIERS, Identifier("illness", r"(?i)\bscurvy\b")])
