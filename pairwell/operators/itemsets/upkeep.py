@@ -57,7 +57,7 @@ class ItemsetStore:
         Returns every set that is frequent before or after, with both counts and whether it was
         ``kept``, ``added`` or ``dropped``. Baskets that came between the last batch and this one
         are taken in first. The last batch may be given again: unchanged it changes nothing, and
-        with other baskets it takes the place of its earlier self.
+        with other baskets it takes the place of its earlier self. Older batches must not change.
         """
         last, first, arrival = self._last_batch(), str(start), F.col("received_at")
         is_new = arrival >= _moment(first)
