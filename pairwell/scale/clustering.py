@@ -16,7 +16,7 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
 
 
 def rows_with(table: DataFrame, keys: Pinned) -> DataFrame:
-    """The rows whose key is in a table of one column, found before anything is shuffled.
+    """The rows whose key is in a table of whole numbers, found before anything is shuffled.
 
     A short list of keys goes into the scan as a filter, and a longer one is broadcast if it fits.
     """
@@ -27,9 +27,13 @@ def rows_with(table: DataFrame, keys: Pinned) -> DataFrame:
 
 
 def _is_among(key: str, values: list[int]) -> Column:
+    """A binary search through sorted values, in comparisons that Parquet can use too."""
+
     def listed(some: list[int]) -> str:
         if len(some) <= _VALUES_PER_LIST:
             return f"`{key}` IN ({', '.join(f'{value:d}L' for value in some)})"
-        return f"({listed(some[: len(some) // 2])} OR {listed(some[len(some) // 2 :])})"
+        low, high = some[: len(some) // 2], some[len(some) // 2 :]
+        among_low = f"`{key}` <= {low[-1]:d}L AND {listed(low)}"
+        return f"({among_low} OR `{key}` >= {high[0]:d}L AND {listed(high)})"
 
     return F.expr(listed(values)) if values else F.lit(False)
