@@ -15,22 +15,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from pairwell.llm.arrays import look_up, numbers, owners_of, pack, places_in, run_starts, unpack
-from pairwell.llm.tasks import by_shard, id_and_text, map_rows, map_texts
+from pairwell.llm.arrays import look_up, owners_of, pack, places_in, run_lengths, run_starts, unpack
+from pairwell.llm.expressions import word_count
+from pairwell.llm.tasks import BATCH_BYTES, by_shard, id_and_text
 from pairwell.llm.words import Words, ngram_hashes
-from pairwell.scale.limits import ROWS_PER_TASK, task_count
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.limits import MOST_TASKS, ROWS_PER_TASK, task_count
+from pairwell.scale.pinning import pin
+from pairwell.scale.workers import make_importable
 
 # An n-gram is known by this many bits within its shard. Shards hold a million n-grams at most, so
 # fewer than one look-up in a million meets a stranger's count, whatever the size of the corpus.
 _KEY_BITS = 40
 _MOST_SHARDS = 2 ** (64 - _KEY_BITS) - 1
 
-_BLOCK_COLUMNS = ["lengths", "vocabulary", "words"]
 _SCORE_SCHEMA = "doc_id bigint, n_words bigint, n_backoffs bigint, log_score double"
 
 
@@ -45,10 +46,10 @@ class NgramCounts(NamedTuple):
 
 def count_ngrams(docs: DataFrame, order: int = 3) -> NgramCounts:
     """Count all n-grams of 1 to ``order`` words, with A-Z lower-cased. None spans two texts."""
-    blocks = _blocks(docs)
+    blocks = _Blocks.of(docs)
     shards = _shard_count(blocks, order)
     table = _summed(_exploded(blocks, order, shards), least=1)
-    return NgramCounts(pin(table).frame, shards, order, blocks.metrics["words"])
+    return NgramCounts(pin(table).frame, shards, order, blocks.words)
 
 
 def score_documents(docs: DataFrame, model: NgramCounts, penalty: float = 0.4) -> DataFrame:
@@ -63,7 +64,7 @@ def score_documents(docs: DataFrame, model: NgramCounts, penalty: float = 0.4) -
     ids and repeated rows each get their result. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    blocks = _blocks(docs)
+    blocks = _Blocks.of(docs)
     ngrams = _exploded(blocks, model.order, model.shards, model.words)
     return _scores(blocks, ngrams, model, penalty, leave_out_own=False)
 
@@ -73,57 +74,64 @@ def score_against_rest(docs: DataFrame, order: int = 3, penalty: float = 0.4) ->
 
     With its own counts in the model a text would never back off, and nonsense would score best.
     """
-    blocks = _blocks(docs)
+    blocks = _Blocks.of(docs)
     shards = _shard_count(blocks, order)
     ngrams = _exploded(blocks, order, shards)
     # An n-gram that occurs once is known to no other row, so leaving it out changes no score.
-    model = NgramCounts(_summed(ngrams, least=2), shards, order, blocks.metrics["words"])
+    model = NgramCounts(_summed(ngrams, least=2), shards, order, blocks.words)
     return _scores(blocks, ngrams, model, penalty, leave_out_own=True)
 
 
-def _blocks(docs: DataFrame) -> Pinned:
-    """One row per batch of documents, with their words as packed numbers."""
+class _Blocks(NamedTuple):
+    """Documents with so many ``words`` in all, grouped by ``block``.
 
-    def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.of(batch["text"])
-        doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
-        columns = [doc_ids, [words.lengths], [pack(words.vocabulary_hashes())], [pack(words.ids)]]
-        return pa.record_batch(columns, ["doc_ids", *_BLOCK_COLUMNS])
-
-    schema = "doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, words binary"
-    blocks = map_texts(id_and_text(docs), encoded, schema)
-    words = F.expr("coalesce(sum(aggregate(lengths, 0L, (total, one) -> total + one)), 0)")
-    return pin(blocks.withColumn("block", F.monotonically_increasing_id()), words=words)
+    A row's block follows from its content, so a retried task finds the same n-grams in it. The
+    texts are shuffled once, and that shuffle is read both for exploding and for scoring.
+    """
 
+    spark: SparkSession
+    grouped: GroupedData
+    tasks: int
+    words: int
 
-def _shard_count(blocks: Pinned, order: int) -> int:
+    @classmethod
+    def of(cls, docs: DataFrame) -> "_Blocks":
+        spark, texts = docs.sparkSession, id_and_text(docs)
+        make_importable(spark)
+        totals = F.sum(F.octet_length("text")), F.sum(word_count(F.col("text")))
+        size, words = texts.agg(*totals).fillna(0).first()
+        count = size // BATCH_BYTES.of(spark) + 1
+        tasks = min(count, MOST_TASKS.of(spark))
+        placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int"))
+        return cls(spark, placed.repartitionById(tasks, "block").groupBy("block"), tasks, words)
+
+
+def _shard_count(blocks: _Blocks, order: int) -> int:
     if order < 1:
         raise ValueError("order must be positive")
-    ngrams = order * blocks.metrics["words"]
+    ngrams = order * blocks.words
     needed = math.ceil(ngrams / ROWS_PER_TASK.of(blocks.spark))
     return min(max(needed, task_count(blocks.spark, ngrams)), _MOST_SHARDS)
 
 
-def _exploded(blocks: Pinned, order: int, shards: int, model_words: int = 0) -> GroupedData:
+def _exploded(blocks: _Blocks, order: int, shards: int, model_words: int = 0) -> GroupedData:
     """The distinct n-grams of each block with their counts there, grouped by shard."""
 
-    def exploded(block: pa.Scalar, *stored: pa.Scalar) -> pa.RecordBatch:
-        addresses = np.sort(_Ngrams.of(*stored, order, shards).addresses)
-        firsts = run_starts(addresses)
-        shard, keys = np.divmod(addresses[firsts], 1 << _KEY_BITS)
-        counts, starts = np.diff(firsts, append=len(addresses)), run_starts(shard)
-        return pa.record_batch(
+    def exploded(block: pa.Table) -> pa.Table:
+        addresses = np.sort(_Ngrams.of(block["text"], order, shards).addresses)
+        shard, keys = np.divmod(addresses[run_starts(addresses)], 1 << _KEY_BITS)
+        counts, starts = run_lengths(addresses), run_starts(shard)
+        return pa.table(
             {
                 "shard": shard[starts].astype(np.int32),
-                "block": pa.repeat(block, len(starts)),
+                "block": pa.repeat(block["block"][0], len(starts)),
                 "keys": pa.array(map(_pack_keys, np.split(keys, starts)[1:]), pa.binary()),
                 "counts": pa.array(map(pack, np.split(counts, starts)[1:]), pa.binary()),
             }
         )
 
-    stored = blocks.frame.select("block", *_BLOCK_COLUMNS)
-    rows = map_rows(stored, exploded, "shard int, block bigint, keys binary, counts binary")
-    return by_shard(rows, order * max(blocks.metrics["words"], model_words))
+    rows = blocks.grouped.applyInArrow(exploded, "shard int, block int, keys binary, counts binary")
+    return by_shard(rows, order * max(blocks.words, model_words))
 
 
 def _summed(ngrams: GroupedData, least: int) -> DataFrame:
@@ -143,26 +151,24 @@ def _summed(ngrams: GroupedData, least: int) -> DataFrame:
 
 
 def _scores(
-    blocks: Pinned, ngrams: GroupedData, model: NgramCounts, penalty: float, leave_out_own: bool
+    blocks: _Blocks, ngrams: GroupedData, model: NgramCounts, penalty: float, leave_out_own: bool
 ) -> DataFrame:
     _, shards, order, corpus_words = model
 
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
-        own = _Ngrams.of(*(block[name][0] for name in _BLOCK_COLUMNS), order, shards)
+        own = _Ngrams.of(block["text"], order, shards)
         parts = map(unpack, answers.sort_by("shard")["counts"].to_pylist())
         counts = own.counts_by_position(np.concatenate([*parts, []]), leave_out_own)
         others = corpus_words - own.lengths * leave_out_own
         backoffs, log_ratios = _backed_off(counts, own.lengths, others)
         log_scores = log_ratios + backoffs * math.log(penalty)
-        columns = [block["doc_ids"][0].values, own.lengths, backoffs, log_scores]
+        columns = [block["doc_id"], own.lengths, backoffs, log_scores]
         return pa.table(columns, ["doc_id", "n_words", "n_backoffs", "log_score"])
 
-    work = order * max(blocks.metrics["words"], corpus_words)
-    joined = ngrams.cogroup(by_shard(model.table, work))
-    answers = joined.applyInArrow(_answers, "block bigint, shard int, counts binary")
-    tasks = min(max(blocks.rows, 1), task_count(blocks.spark, work))
-    sides = (side.repartition(tasks, "block").groupBy("block") for side in (blocks.frame, answers))
-    scores = GroupedData.cogroup(*sides).applyInArrow(scored, _SCORE_SCHEMA)
+    joined = ngrams.cogroup(by_shard(model.table, order * max(blocks.words, corpus_words)))
+    answers = joined.applyInArrow(_answers, "block int, shard int, counts binary")
+    by_block = answers.repartitionById(blocks.tasks, "block").groupBy("block")
+    scores = blocks.grouped.cogroup(by_block).applyInArrow(scored, _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
@@ -184,26 +190,27 @@ class _Ngrams(NamedTuple):
     addresses: np.ndarray
 
     @classmethod
-    def of(
-        cls, lengths: pa.Scalar, vocabulary: pa.Scalar, words: pa.Scalar, order: int, shards: int
-    ) -> "_Ngrams":
-        hashes = unpack(vocabulary.as_py(), np.uint64)[unpack(words.as_py())]
-        exists = places_in(numbers(lengths)) >= np.arange(order)[:, None]
-        addresses = np.stack(ngram_hashes(hashes, order))[exists] % (shards << _KEY_BITS)
-        return cls(numbers(lengths), exists, addresses)
+    def of(cls, texts: pa.ChunkedArray, order: int, shards: int) -> "_Ngrams":
+        words = Words.of(texts)
+        levels = ngram_hashes(words.vocabulary_hashes()[words.ids], order)
+        exists = places_in(words.lengths) >= np.arange(order)[:, None]
+        return cls(words.lengths, exists, np.stack(levels)[exists] % (shards << _KEY_BITS))
 
     def counts_by_position(self, known: np.ndarray, leave_out_own: bool) -> np.ndarray:
         """Spread the counts of the distinct n-grams, in the order of their addresses."""
-        _, distinct_at = np.unique(self.addresses, return_inverse=True)
-        found = known[distinct_at]
+        by_address = np.argsort(self.addresses)
+        ngrams = owners_of(run_lengths(self.addresses[by_address]))
+        # Equal n-grams are put in the order of their positions, which brings a text's own together.
+        size, positions = self.exists.size, self.exists.shape[1]
+        cells = np.sort(ngrams * size + np.flatnonzero(self.exists)[by_address]) - ngrams * size
+        found = known[ngrams]
         if leave_out_own:
-            texts = np.broadcast_to(owners_of(self.lengths), self.exists.shape)[self.exists]
-            in_text = distinct_at * len(self.lengths) + texts
-            _, own_at, own = np.unique(in_text, return_inverse=True, return_counts=True)
-            found -= own[own_at]
-        counts = np.zeros(self.exists.shape)
-        counts[self.exists] = found
-        return counts
+            texts = owners_of(self.lengths)[cells % positions]
+            own = run_lengths(ngrams * len(self.lengths) + texts)
+            found -= np.repeat(own, own)
+        counts = np.zeros(size)
+        counts[cells] = found
+        return counts.reshape(self.exists.shape)
 
 
 def _backed_off(
