@@ -4,10 +4,6 @@ No task ever holds the model. The corpus is cut into *blocks* of documents, each
 into its n-grams, and those are hashed into *shards*. Summing a shard gives its part of the count
 table. Joining it with the exploded n-grams gives every block the counts that it needs, and the
 block sums the scores per document.
-
-There are several n-grams per word, so rows carry packed arrays: one row per block and shard, with
-each distinct n-gram once. However frequent an n-gram is, it weighs no more than one entry per
-block.
 """
 
 import math
@@ -19,19 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from pairwell.llm.arrays import look_up, owners_of, pack, places_in, run_lengths, run_starts, unpack
+from pairwell.llm.arrays import owners_of, places_in, run_lengths
+from pairwell.llm.count_tables import ExplodedNgrams, in_key_order, keys_of, shard_count
 from pairwell.llm.expressions import word_count
-from pairwell.llm.tasks import BATCH_BYTES, by_shard, id_and_text
+from pairwell.llm.tasks import BATCH_BYTES, id_and_text
 from pairwell.llm.words import Words, ngram_hashes
-from pairwell.scale.limits import MOST_TASKS, ROWS_PER_TASK, task_count
+from pairwell.scale.limits import MOST_TASKS
 from pairwell.scale.pinning import pin
 from pairwell.scale.workers import make_importable
 
-# An n-gram is known by this many bits within its shard. Shards hold a million n-grams at most, so
-# fewer than one look-up in a million meets a stranger's count, whatever the size of the corpus.
-_KEY_BITS = 40
-_MOST_SHARDS = 2 ** (64 - _KEY_BITS) - 1
-
 _SCORE_SCHEMA = "doc_id bigint, n_words bigint, n_backoffs bigint, log_score double"
 
 
@@ -47,8 +39,8 @@ class NgramCounts(NamedTuple):
 def count_ngrams(docs: DataFrame, order: int = 3) -> NgramCounts:
     """Count all n-grams of 1 to ``order`` words, with A-Z lower-cased. None spans two texts."""
     blocks = _Blocks.of(docs)
-    shards = _shard_count(blocks, order)
-    table = _summed(_exploded(blocks, order, shards), least=1)
+    shards = shard_count(blocks.spark, order * blocks.words)
+    table = blocks.exploded(order, shards).counted()
     return NgramCounts(pin(table).frame, shards, order, blocks.words)
 
 
@@ -65,7 +57,7 @@ def score_documents(docs: DataFrame, model: NgramCounts, penalty: float = 0.4) -
     an empty result.
     """
     blocks = _Blocks.of(docs)
-    ngrams = _exploded(blocks, model.order, model.shards, model.words)
+    ngrams = blocks.exploded(model.order, model.shards, model.words)
     return _scores(blocks, ngrams, model, penalty, leave_out_own=False)
 
 
@@ -75,10 +67,10 @@ def score_against_rest(docs: DataFrame, order: int = 3, penalty: float = 0.4) ->
     With its own counts in the model a text would never back off, and nonsense would score best.
     """
     blocks = _Blocks.of(docs)
-    shards = _shard_count(blocks, order)
-    ngrams = _exploded(blocks, order, shards)
+    shards = shard_count(blocks.spark, order * blocks.words)
+    ngrams = blocks.exploded(order, shards)
     # An n-gram that occurs once is known to no other row, so leaving it out changes no score.
-    model = NgramCounts(_summed(ngrams, least=2), shards, order, blocks.words)
+    model = NgramCounts(ngrams.counted(least=2), shards, order, blocks.words)
     return _scores(blocks, ngrams, model, penalty, leave_out_own=True)
 
 
@@ -105,104 +97,58 @@ class _Blocks(NamedTuple):
         placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int"))
         return cls(spark, placed.repartitionById(tasks, "block").groupBy("block"), tasks, words)
 
+    def exploded(self, order: int, shards: int, model_words: int = 0) -> ExplodedNgrams:
+        if order < 1:
+            raise ValueError("order must be positive")
 
-def _shard_count(blocks: _Blocks, order: int) -> int:
-    if order < 1:
-        raise ValueError("order must be positive")
-    ngrams = order * blocks.words
-    needed = math.ceil(ngrams / ROWS_PER_TASK.of(blocks.spark))
-    return min(max(needed, task_count(blocks.spark, ngrams)), _MOST_SHARDS)
-
-
-def _exploded(blocks: _Blocks, order: int, shards: int, model_words: int = 0) -> GroupedData:
-    """The distinct n-grams of each block with their counts there, grouped by shard."""
-
-    def exploded(block: pa.Table) -> pa.Table:
-        addresses = np.sort(_Ngrams.of(block["text"], order, shards).addresses)
-        shard, keys = np.divmod(addresses[run_starts(addresses)], 1 << _KEY_BITS)
-        counts, starts = run_lengths(addresses), run_starts(shard)
-        return pa.table(
-            {
-                "shard": shard[starts].astype(np.int32),
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "keys": pa.array(map(_pack_keys, np.split(keys, starts)[1:]), pa.binary()),
-                "counts": pa.array(map(pack, np.split(counts, starts)[1:]), pa.binary()),
-            }
-        )
-
-    rows = blocks.grouped.applyInArrow(exploded, "shard int, block int, keys binary, counts binary")
-    return by_shard(rows, order * max(blocks.words, model_words))
+        def explode(block: pa.Table) -> np.ndarray:
+            return _Ngrams.of(block["text"], order, shards).keys
 
-
-def _summed(ngrams: GroupedData, least: int) -> DataFrame:
-    """The count table: per shard, the n-grams that occur ``least`` times or more."""
-
-    def summed(shard: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpack_keys(part) for part in shard["keys"].to_pylist()])
-        counts = np.concatenate([unpack(part) for part in shard["counts"].to_pylist()])
-        by_key = np.argsort(keys)
-        firsts = run_starts(keys[by_key])
-        totals = np.add.reduceat(counts[by_key], firsts)
-        kept = totals >= least
-        keys, counts = _pack_keys(keys[by_key[firsts[kept]]]), pack(totals[kept])
-        return pa.table({"shard": shard["shard"][:1], "keys": [keys], "counts": [counts]})
-
-    return ngrams.applyInArrow(summed, "shard int, keys binary, counts binary")
+        size = order * max(self.words, model_words)
+        return ExplodedNgrams(self.spark, self.grouped, explode, shards, size)
 
 
 def _scores(
-    blocks: _Blocks, ngrams: GroupedData, model: NgramCounts, penalty: float, leave_out_own: bool
+    blocks: _Blocks, ngrams: ExplodedNgrams, model: NgramCounts, penalty: float, leave_out_own: bool
 ) -> DataFrame:
     _, shards, order, corpus_words = model
 
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
         own = _Ngrams.of(block["text"], order, shards)
-        parts = map(unpack, answers.sort_by("shard")["counts"].to_pylist())
-        counts = own.counts_by_position(np.concatenate([*parts, []]), leave_out_own)
+        counts = own.counts_by_position(in_key_order(answers), leave_out_own)
         others = corpus_words - own.lengths * leave_out_own
         backoffs, log_ratios = _backed_off(counts, own.lengths, others)
         log_scores = log_ratios + backoffs * math.log(penalty)
         columns = [block["doc_id"], own.lengths, backoffs, log_scores]
         return pa.table(columns, ["doc_id", "n_words", "n_backoffs", "log_score"])
 
-    joined = ngrams.cogroup(by_shard(model.table, order * max(blocks.words, corpus_words)))
-    answers = joined.applyInArrow(_answers, "block int, shard int, counts binary")
+    answers = ngrams.joined_with(model.table)
     by_block = answers.repartitionById(blocks.tasks, "block").groupBy("block")
     scores = blocks.grouped.cogroup(by_block).applyInArrow(scored, _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
-def _answers(ngrams: pa.Table, table: pa.Table) -> pa.Table:
-    """The join within one shard: each block's keys are replaced by their counts."""
-    keys = counts = np.zeros(0, np.int64)
-    if len(table):
-        keys, counts = _unpack_keys(table["keys"][0].as_py()), unpack(table["counts"][0].as_py())
-    wanted = map(_unpack_keys, ngrams["keys"].to_pylist())
-    found = pa.array((pack(look_up(keys, counts, one, default=0)) for one in wanted), pa.binary())
-    return ngrams.select(["block", "shard"]).append_column("counts", found)
-
-
 class _Ngrams(NamedTuple):
     """A block's n-grams. ``exists[n - 1, at]`` tells whether n words end at a position."""
 
     lengths: np.ndarray
     exists: np.ndarray
-    addresses: np.ndarray
+    keys: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.ChunkedArray, order: int, shards: int) -> "_Ngrams":
         words = Words.of(texts)
         levels = ngram_hashes(words.vocabulary_hashes()[words.ids], order)
         exists = places_in(words.lengths) >= np.arange(order)[:, None]
-        return cls(words.lengths, exists, np.stack(levels)[exists] % (shards << _KEY_BITS))
+        return cls(words.lengths, exists, keys_of(np.stack(levels)[exists], shards))
 
     def counts_by_position(self, known: np.ndarray, leave_out_own: bool) -> np.ndarray:
-        """Spread the counts of the distinct n-grams, in the order of their addresses."""
-        by_address = np.argsort(self.addresses)
-        ngrams = owners_of(run_lengths(self.addresses[by_address]))
+        """Spread the counts of the distinct n-grams, in the order of their keys."""
+        by_key = np.argsort(self.keys)
+        ngrams = owners_of(run_lengths(self.keys[by_key]))
         # Equal n-grams are put in the order of their positions, which brings a text's own together.
         size, positions = self.exists.size, self.exists.shape[1]
-        cells = np.sort(ngrams * size + np.flatnonzero(self.exists)[by_address]) - ngrams * size
+        cells = np.sort(ngrams * size + np.flatnonzero(self.exists)[by_key]) - ngrams * size
         found = known[ngrams]
         if leave_out_own:
             texts = owners_of(self.lengths)[cells % positions]

@@ -8,8 +8,10 @@ import pytest
 
 from pairwell.llm.backoff import count_ngrams, score_against_rest, score_documents
 from pairwell.llm.jobs import backoff_scores
+from pairwell.scale.limits import BLOCK_SIZE
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_DOCS, prose, stored_rows, table, words_of
+from tests.sessions import executed_plans, settings
 
 
 def counted(docs, order):
@@ -58,6 +60,12 @@ def test_each_document_is_scored_by_all_others(spark, docs, any_limits, order):
     assert_rows(score_against_rest(table(spark, docs), order), against_rest(docs, order))
 
 
+def test_several_levels_of_relays_change_no_score(spark, docs, tight_limits):
+    with settings(spark, {BLOCK_SIZE.key: "1"}), executed_plans(spark) as plans:
+        assert_rows(score_against_rest(table(spark, docs)), against_rest(docs, 3))
+    assert plans[-1].count("_answered_by_relay") == 3
+
+
 @pytest.mark.parametrize("training", [0, 40])
 def test_a_model_scores_other_documents(spark, docs, tight_limits, training):
     model, counts = count_ngrams(table(spark, docs[:training])), counted(docs[:training], 3)
