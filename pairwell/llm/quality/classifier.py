@@ -9,10 +9,9 @@ from pairwell.llm.arrays import offsets_of
 from pairwell.llm.expressions import text_or_empty
 from pairwell.llm.quality.attention import AttentionModel, Training
 from pairwell.llm.quality.passages import FEATURES, Bags, describe_passages
-from pairwell.llm.tasks import BATCH_BYTES, id_and_text, map_texts, text_slices
+from pairwell.llm.tasks import BATCH_BYTES, id_and_text, map_texts, prepare_workers, text_slices
 from pairwell.scale.pinning import pin
 from pairwell.scale.ranking import with_running_total
-from pairwell.scale.workers import make_importable
 
 
 def fit_quality_model(
@@ -53,7 +52,7 @@ def with_quality(docs: DataFrame, model: AttentionModel, name: str = "quality")
     Only the text counts, all of it, and nothing is shuffled. A null text scores like an empty one.
     Every row stays, repeated or not, with all its columns except an older one called ``name``.
     """
-    make_importable(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     limit = BATCH_BYTES.of(docs.sparkSession)
 
     def judged(texts: pa.Array) -> pa.Array:

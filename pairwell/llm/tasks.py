@@ -5,16 +5,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
+from pairwell.llm.arrays import offsets_of
 from pairwell.llm.expressions import text_or_empty
 from pairwell.scale.limits import Limit, task_count
 from pairwell.scale.workers import make_importable
 
-# The text that a task holds in memory at a time. A longer document is a batch by itself.
+# The text that a task holds in memory at a time. Documents are never cut for that.
 BATCH_BYTES = Limit("spark.pairwell.llm.batchBytes", 4 * 1024 * 1024)
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
@@ -24,22 +26,34 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this package, and small batches unless the session chose their size.
+
+    By default Spark sends 10,000 documents at once. It buffers them twice outside its heap, and the
+    worker holds them a third time.
+    """
+    make_importable(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES.default)
+
+
 def map_texts(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """Apply ``function`` to batches of whole rows that hold about ``BATCH_BYTES`` of ``text``."""
-    make_importable(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     limit = BATCH_BYTES.of(rows.sparkSession)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], limit):
                 yield function(batch[part])
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(mapped, schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
     """Call ``function`` with the Arrow scalars of each row, for rows that pack whole arrays."""
-    make_importable(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,6 +70,6 @@ def by_shard(rows: DataFrame, entries: int) -> GroupedData:
 
 def text_slices(texts: pa.Array, limit: int) -> list[slice]:
     """Cut an array of texts, between texts only, into runs of about ``limit`` bytes."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // limit, prepend=-1)).tolist()
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    starts = np.flatnonzero(np.diff(offsets // limit, prepend=-1)).tolist()
     return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(texts)])]

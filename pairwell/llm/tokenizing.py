@@ -49,8 +49,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], _IDS)
+        self._words = pa.chunked_array([], pa.large_binary())
+        self._word_ids = pa.chunked_array([], _IDS)
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = (self._tokenizer.encode(one, add_special_tokens=False) for one in texts.tolist())
@@ -63,17 +63,19 @@ class _Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.cumsum(words.lengths)]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        in_batch = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        """The ids of each of some distinct words, of which only the new ones are tokenized."""
+        in_batch = pc.index_in(self._words, words)
+        known, is_new = in_batch.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
+        new = words.filter(is_new)
         starts = range(0, len(new), _WORDS_PER_CALL)
         parts = [self._tokenized(new[start : start + _WORDS_PER_CALL]) for start in starts]
-        word_ids = pa.concat_arrays([self._word_ids, *parts])
-        if self._words.nbytes + new.nbytes + word_ids.nbytes <= _MEMO_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(places)
+        remembered = self._word_ids.filter(in_batch.is_valid())
+        ids = pa.chunked_array([*remembered.chunks, *parts], _IDS).combine_chunks()
+        if parts and self._words.nbytes + self._word_ids.nbytes < _MEMO_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._word_ids = pa.chunked_array([*self._word_ids.chunks, *parts], _IDS)
+        return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
     def _tokenized(self, words: pa.Array) -> pa.Array:
         strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
