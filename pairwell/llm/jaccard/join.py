@@ -22,7 +22,7 @@ from pairwell.llm.jaccard.groups import GROUP_TYPE, TokenGroup
 from pairwell.llm.jaccard.screen import owner_code, shared_token_bounds
 from pairwell.llm.jaccard.shingles import set_digest, shingle_sets
 from pairwell.llm.tasks import id_and_text, map_rows, map_texts
-from pairwell.scale.joins import fan_out_join, lookup_join, tiered_lookup_join
+from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.limits import BLOCK_SIZE
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group
@@ -174,7 +174,9 @@ def _with_probes(groups: Pinned, threshold: Fraction) -> DataFrame:
     matrix = groups.frame.select("group_id", F.explode("group.tokens").alias("token"))
     spread = pin(matrix.groupBy("token").count().where(F.col("count") > 1))
     rows = F.sort_array(F.collect_list(F.struct("token", "count"))).alias("rows")
-    shared = tiered_lookup_join(matrix, spread, ["token"], "count").groupBy("group_id").agg(rows)
+    # Both sides grow with the corpus. Even a token that every group has is but one of each group's
+    # hundreds, and adaptive execution splits its partition.
+    shared = matrix.join(spread.frame.hint("merge"), "token").groupBy("group_id").agg(rows)
     schema = f"group_id bigint, group {GROUP_TYPE}, probes array<bigint>"
     return map_rows(groups.frame.join(shared, "group_id"), probed, schema).where("size(probes) > 0")
 
