@@ -74,8 +74,7 @@ def _levels(
     else:
         last = pin(stored(finished))
         levels = search.levels_above(last, finished, support, len(paths), stepwise=True)
-    for _, level in levels:
-        yield search.as_itemsets(level)
+    yield from (search.as_itemsets(level) for size, level in levels if size > finished)
 
 
 def _join_run(lines: DataFrame, output: str, settings: str, max_size: int) -> int:
