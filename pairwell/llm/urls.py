@@ -41,12 +41,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     target = F.concat(ascii_lower(host), path).alias("target")
     rows = pages.select(F.struct("*").alias("row"), target)
-    targets = pin(rows.select("target").distinct())
-    tokens = F.array_append(F.regexp_extract_all("target", F.lit(_TOKEN), 0), _ANY_URL)
-    probes = targets.frame.select("target", F.explode(F.array_distinct(tokens)).alias("token"))
-    candidates = fan_out_join(probes, index_rules(rules, probes), ["token"])
-    best = F.max(F.struct("priority", F.length("rule"), "verdict", "rule")).alias("best")
-    decided = candidates.where(F.regexp_like("target", "regex")).groupBy("target").agg(best)
+    index = index_rules(rules, rows.select(F.explode(_tokens(F.col("target"))).alias("token")))
+    decide = _decide_in_place if index.fits_broadcast else _decide_by_join
     added = {
         "host": _host(F.col("target")),
         "path": _path(F.col("target")),
@@ -57,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     row = F.col("row")
     for name, value in added.items():
         row = row.withField(name, value)
-    return lookup_join(rows, decided, ["target"], "left").select(row.alias("row")).select("row.*")
+    return decide(rows, index).select(row.alias("row")).select("row.*")
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> Pinned:
@@ -87,6 +83,48 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> Pinned:
     return pin(counted.groupBy("rule", "verdict", "priority", "regex").agg(rarest))
 
 
+def _decide_in_place(rows: DataFrame, index: Pinned) -> DataFrame:
+    """Add the ``best`` rule from a hash table that every task gets, so that no page is shuffled."""
+    slots = max(index.rows, 1)
+
+    def slot_of(token: Column) -> Column:
+        return F.pmod(F.xxhash64(token), slots)
+
+    filed = index.frame.withColumn("id", slot_of(F.col("token")))
+    entry = F.when(F.isnotnull("rule"), F.struct("token", "regex", _standing()))
+    chains = index.spark.range(slots).join(filed, "id", "left").groupBy("id")
+    chains = chains.agg(F.collect_list(entry).alias("chain"))
+    hash_table = chains.agg(F.sort_array(F.collect_list(F.struct("id", "chain")))["chain"])
+
+    def fitting(token: Column) -> Column:
+        candidates = F.filter(F.col("hash_table")[slot_of(token)], lambda one: one.token == token)
+        return F.filter(candidates, lambda one: F.regexp_like("target", one.regex))
+
+    fits = F.flatten(F.transform(_tokens(F.col("target")), fitting))
+    # The generator keeps the table out of the projection below, which would copy it into every row.
+    fenced = rows.withColumn("target", F.explode(F.array("target")))
+    with_table = fenced.withColumn("hash_table", hash_table.scalar())
+    return with_table.select(*rows.columns, F.array_max(fits["standing"]).alias("best"))
+
+
+def _decide_by_join(rows: DataFrame, index: Pinned) -> DataFrame:
+    """Add the ``best`` rule from an index of any size, trying each distinct target once."""
+    targets = rows.select("target").distinct()
+    probes = targets.withColumn("token", F.explode(_tokens(F.col("target"))))
+    fits = fan_out_join(probes, index, ["token"]).where(F.regexp_like("target", "regex"))
+    decided = fits.groupBy("target").agg(F.max(_standing()).alias("best"))
+    return lookup_join(rows, decided, ["target"], "left")
+
+
+def _standing() -> Column:
+    length = F.length("rule").alias("length")
+    return F.struct("priority", length, "verdict", "rule").alias("standing")
+
+
+def _tokens(target: Column) -> Column:
+    return F.array_union(F.regexp_extract_all(target, F.lit(_TOKEN), 0), F.lit([_ANY_URL]))
+
+
 def _host(target: Column) -> Column:
     return F.substring_index(target, "/", 1)
 

@@ -95,6 +95,17 @@ def test_a_rule_is_filed_under_its_rarest_complete_token(spark):
     assert dict(rows_of(index.frame.select("rule", "token"))) == filed
 
 
+def test_many_rules_meet_many_pages_without_moving_them(spark):
+    rules = spark.sql(
+        "SELECT 's' || id || '.org/' AS rule, 'block' AS verdict, 0 AS priority FROM range(30000)"
+    )
+    pages = spark.range(0, 90_000, 1, 3).selectExpr("id", "'http://www.s' || id || '.org/a' AS url")
+    counts = judge_urls(pages, rules).groupBy(F.spark_partition_id(), "verdict").count()
+    with executed_plans(spark) as plans:
+        assert_rows(counts, [(0, "block", 30_000), (1, "allow", 30_000), (2, "allow", 30_000)])
+    assert "AS hash_table" not in plans[0]
+
+
 def test_no_pages_and_no_rules(spark):
     no_rules = table(spark, [], RULES)
     assert not rows_of(judge_urls(table(spark, [], PAGES), no_rules))
