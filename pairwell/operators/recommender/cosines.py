@@ -1,9 +1,9 @@
 """Similar items by cosine, without forming most pairs of the most active users.
 
-Each item sets aside its *head*: the ratings of its most active raters, as many as keep the head's
-length below a share of the threshold. What heads add to a cosine is bounded by that length (Bayardo
-et al., 2007), so the other ratings alone name every pair that can reach the threshold. Only for
-those pairs are the heads looked up. No pair is lost, and the cosines are exact.
+Each item sets aside its *head*: the ratings of its most active raters, as many as can add no more
+than a share of the threshold to any of its cosines (Bayardo et al., 2007). The other ratings alone
+then name every pair that can reach the threshold, and only for those pairs are the heads looked up.
+No pair is lost, and the cosines are exact.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,8 +17,9 @@ from pairwell.scale.pinning import Pinned, pin
 # Longer heads leave fewer pairs to form and more to look up.
 _HEAD_SHARE = 2 / 3
 _ROUNDING = 1e-9
-# Users are ranked in levels by the logarithm of their number of ratings. Nobody has this one.
-_ABOVE_ALL_LEVELS = 64
+# Users are ranked in levels by the logarithm of their number of ratings.
+_LEVELS_PER_DOUBLING = 4
+_ABOVE_ALL_LEVELS = 64 * _LEVELS_PER_DOUBLING
 
 
 def similar_by_cosine(ratings: Pinned, min_cosine: float) -> DataFrame:
@@ -35,7 +36,7 @@ def similar_by_cosine(ratings: Pinned, min_cosine: float) -> DataFrame:
     pairs = lookup_join(pairs, heads.renamed(item_id="other_id", head="other_head"), ["other_id"])
     # All raters that a pair has missed lie in the head that starts at the lower level.
     lead = F.expr("if(head <= other_head, item_id, other_id)")
-    reachable = F.col("part") + F.least("head", "other_head")["length"] >= min_cosine - _ROUNDING
+    reachable = F.col("part") + F.least("head", "other_head")["bound"] >= min_cosine - _ROUNDING
     candidates = pin(pairs.where(reachable).select(*CELL, "part", lead.alias("lead")))
     missed = _head_parts(candidates, marked.where(in_head), units)
     parts = candidates.frame.drop("lead").union(missed)
@@ -44,25 +45,30 @@ def similar_by_cosine(ratings: Pinned, min_cosine: float) -> DataFrame:
 
 
 def _unit_ratings(ratings: Pinned) -> DataFrame:
-    """The ratings scaled to length 1 per item, with the ``level`` of their user."""
+    """The ratings scaled to length 1 per item, with the ``level`` and ``peak`` of their user."""
     norms = ratings.frame.groupBy("item_id").agg(F.sqrt(F.sum(F.pow("pref", 2))).alias("norm"))
-    levels = ratings.frame.groupBy("user_id").agg(F.floor(F.log2(F.count("*"))).alias("level"))
-    joined = lookup_join(ratings, norms.where("norm > 0"), ["item_id"])
-    joined = lookup_join(joined, levels, ["user_id"])
-    return joined.select(*PAIR, (F.col("pref") / F.col("norm")).alias("unit"), "level")
+    normed = lookup_join(ratings, norms.where("norm > 0"), ["item_id"])
+    units = normed.select(*PAIR, (F.col("pref") / F.col("norm")).alias("unit"))
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.count("*")))
+    users = units.groupBy("user_id").agg(level.alias("level"), F.max(F.abs("unit")).alias("peak"))
+    return lookup_join(units, users, ["user_id"])
 
 
-def _heads(units: DataFrame, max_length: float) -> DataFrame:
-    """Per item, the ``level`` at which its head starts and the head's ``length``."""
+def _heads(units: DataFrame, max_bound: float) -> DataFrame:
+    """Per item, the ``level`` at which its head starts and a ``bound`` on what it adds to a cosine.
+
+    That is its length, or its product with each rater's largest rating, whichever is less.
+    """
     downwards = Window.partitionBy("item_id").orderBy(F.desc("level"))
-    lengths = (
+    length, product = F.sqrt(F.sum("mass").over(downwards)), F.sum("product").over(downwards)
+    bounds = (
         units.groupBy("item_id", "level")
-        .agg(F.sum(F.pow("unit", 2)).alias("mass"))
-        .withColumn("length", F.sqrt(F.sum("mass").over(downwards)))
+        .agg(F.expr("sum(unit * unit) AS mass"), F.expr("sum(abs(unit) * peak) AS product"))
+        .withColumn("bound", F.least(length, product))
     )
-    no_head = F.struct(F.lit(_ABOVE_ALL_LEVELS).alias("level"), F.lit(0.0).alias("length"))
-    head = F.when(F.col("length") <= max_length, F.struct("level", "length")).otherwise(no_head)
-    return lengths.groupBy("item_id").agg(F.min(head).alias("head"))
+    no_head = F.struct(F.lit(_ABOVE_ALL_LEVELS).alias("level"), F.lit(0.0).alias("bound"))
+    head = F.when(F.col("bound") <= max_bound, F.struct("level", "bound")).otherwise(no_head)
+    return bounds.groupBy("item_id").agg(F.min(head).alias("head"))
 
 
 def _head_parts(candidates: Pinned, head_ratings: Pinned, units: Pinned) -> DataFrame:
