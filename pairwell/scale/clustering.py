@@ -8,6 +8,8 @@ from pairwell.scale.pinning import Pinned
 
 # Of a longer list of values, Parquet would use only the smallest and the largest.
 _VALUES_PER_LIST = 10
+# Planning and compiling a filter for more keys than this takes seconds.
+_MOST_PUSHED_KEYS = 256
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
@@ -21,7 +23,7 @@ def rows_with(table: DataFrame, keys: Pinned) -> DataFrame:
     A short list of keys goes into the scan as a filter, and a longer one is broadcast if it fits.
     """
     (key,) = keys.frame.columns
-    if keys.rows <= INLINE_ITEMS.of(keys.spark):
+    if keys.rows <= min(_MOST_PUSHED_KEYS, INLINE_ITEMS.of(keys.spark)):
         return table.where(_is_among(key, sorted(row[0] for row in keys.frame.collect())))
     return table.join(keys.hinted, key, "left_semi")
 
