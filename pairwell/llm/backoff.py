@@ -173,11 +173,3 @@ def _backed_off(
     steps = np.minimum(places_in(lengths) + 1, len(counts)) - matched
     backoffs = np.bincount(texts, steps, len(lengths)).astype(np.int64)
     return backoffs, np.bincount(texts, np.log(ratios), len(lengths))
-
-
-def _pack_keys(ordered: np.ndarray) -> bytes:
-    return pack(np.diff(ordered.astype(np.int64), prepend=0))
-
-
-def _unpack_keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed))
