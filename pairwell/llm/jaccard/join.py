@@ -7,7 +7,8 @@
 5. Each member is a query against those groups: its overlap with the union bounds its overlap with
    every set inside, and the group is opened and compared exactly only if that bound qualifies.
 
-The partition decides only how much work is done. Any partition gives the same links.
+The partition decides only how much work is done. Any partition gives the same links. Where only the
+components are wanted, the groups of one crowd of near copies are not compared with each other.
 """
 
 from fractions import Fraction
@@ -19,18 +20,22 @@ from pyspark.sql import functions as F
 from pairwell.llm.classes import FINDINGS_SCHEMA, fold_copies, with_classes
 from pairwell.llm.expressions import text_or_empty
 from pairwell.llm.jaccard.groups import GROUP_TYPE, TokenGroup
+from pairwell.llm.jaccard.partition import (
+    crowd_links,
+    gather_crowds,
+    links_within,
+    partition,
+    token_groups,
+)
 from pairwell.llm.jaccard.screen import owner_code, shared_token_bounds
 from pairwell.llm.jaccard.shingles import set_digest, shingle_sets
 from pairwell.llm.tasks import id_and_text, map_rows, map_texts
-from pairwell.scale.joins import fan_out_join, lookup_join
-from pairwell.scale.limits import BLOCK_SIZE
+from pairwell.scale.joins import fan_out_join
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group
 
 # The smallest tokens of a set, a random sample that similar sets largely agree on.
 _SAMPLE_SIZE = 9
-# A group has room for ``BLOCK_SIZE`` sets of this size, and for fewer longer ones.
-_USUAL_TOKENS = 500
 # Comparing two groups takes about as long as producing this many rows.
 _ROWS_PER_PAIR = 2_000
 
@@ -52,7 +57,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Dat
     other and each get a result. A null id stays null and never names a component that has another
     id. Other columns are ignored, and an empty table gives an empty result.
     """
-    classes = _classes(docs, threshold, width)
+    classes = _classes(docs, threshold, width, count_links=True)
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -60,9 +65,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     """Keep one row, with all its columns, of each component of ``jaccard_join``.
 
     That is the row with the smallest id, and just one of them if it is repeated. Rows that are
-    linked with nothing, such as those without words, all stay.
+    linked with nothing, such as those without words, all stay. Links need not be counted for this,
+    so a crowd of near copies costs time in proportion to its size, not to the square of it.
     """
-    linked = _classes(docs, threshold, width).where(F.col("n_links") > 0)
+    linked = _classes(docs, threshold, width, count_links=False).where(F.col("n_links") > 0)
     groups = pin(linked.select("row_key", "content", "component_id").distinct())
     rows = docs.select(F.struct("*").alias("row"), _row_key())
     rows = rows.join(groups.hinted, "row_key", "left")
@@ -74,7 +80,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return rows.where(F.isnull("content")).select("row.*").union(kept.select("row.*"))
 
 
-def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
+def _classes(docs: DataFrame, threshold: float, width: int, count_links: bool) -> DataFrame:
+    """The class of every row. Without ``count_links``, ``n_links`` tells only if there are any."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie in (0, 1] and width must be positive")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -87,13 +94,11 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     nodes = fold_copies(profiles.frame, "doc_id", *kept)
     bounds = shared_token_bounds(texts.select("text"), width, profiles.metrics["tokens"])
     may_link = F.col("shared") * ratio.denominator >= F.col("n_shingles") * ratio.numerator
-    candidates = pin(nodes.frame.join(bounds, "owner").where(may_link))
-    groups = pin(_token_groups(texts, pin(_partition(candidates)), width))
-    within = map_rows(
-        groups.frame.where(F.size("group.nodes") > 1).select("group"),
-        lambda group: TokenGroup.read(group).links_within(ratio),
-        FINDINGS_SCHEMA,
-    )
+    members = partition(pin(nodes.frame.join(bounds, "owner").where(may_link)))
+    if not count_links:
+        members = gather_crowds(texts, members, width, ratio)
+    groups = pin(token_groups(texts, members, width))
+    within = links_within(groups.frame, ratio).union(crowd_links(members))
     between = map_rows(
         _group_pairs(pin(_with_probes(groups, ratio)), ratio),
         lambda one, two: TokenGroup.read(one).links_with(TokenGroup.read(two), ratio),
@@ -124,52 +129,14 @@ def _profile(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     )
 
 
-def _partition(nodes: Pinned) -> DataFrame:
-    """``(row_key, node, copies, group_id)``: similar sets mostly get the same bounded group.
-
-    A set's *anchor* is its smallest token that is about as popular as its tokens usually are, which
-    passes over tokens that an edit brought in. Sets with the same anchor are dealt into as many
-    groups as they need.
-    """
-    samples = nodes.frame.select("node", F.explode("sample").alias("anchor"))
-    votes = samples.groupBy("anchor").agg(F.count("*").alias("votes"))
-    popular = F.filter(
-        F.collect_list(F.struct("anchor", "votes")), lambda one: 2 * one.votes >= F.median("votes")
-    )
-    choices = lookup_join(samples, votes, ["anchor"]).groupBy("node")
-    anchors = choices.agg(F.array_min(popular)["anchor"].alias("anchor"))
-    anchored = nodes.frame.join(anchors, "node")
-    members = pin(anchored.select("node", "row_key", "copies", "n_shingles", "anchor"))
-    places = F.sum(F.greatest(F.col("n_shingles") / _USUAL_TOKENS, F.lit(1)))
-    parts = F.ceil(places / BLOCK_SIZE.of(nodes.spark)).alias("parts")
-    sizes = members.reduced_to(members.frame.groupBy("anchor").agg(parts))
-    group_id = F.xxhash64("anchor", F.pmod(F.xxhash64("row_key"), F.col("parts")))
-    placed = lookup_join(members, sizes, ["anchor"])
-    return placed.select("row_key", "node", "copies", group_id.alias("group_id"))
-
-
-def _token_groups(texts: DataFrame, partition: Pinned, width: int) -> DataFrame:
-    """``(group_id, group)``. Members travel as texts, which are smaller than their tokens."""
-
-    def built(group_id: pa.Scalar, members: pa.ListScalar) -> pa.RecordBatch:
-        nodes, copies, member_texts = members.values.flatten()
-        sets = shingle_sets(member_texts, width)
-        group = TokenGroup.of(nodes.to_numpy(), copies.to_numpy(), sets)
-        return pa.record_batch({"group_id": [group_id], "group": group.stored()})
-
-    placed = texts.join(partition.hinted, "row_key")
-    gathered = placed.groupBy("group_id").agg(F.collect_set(F.struct("node", "copies", "text")))
-    return map_rows(gathered, built, f"group_id bigint, group {GROUP_TYPE}")
-
-
 def _with_probes(groups: Pinned, threshold: Fraction) -> DataFrame:
-    """``(group_id, group, probes)`` for the groups that may be linked with others."""
+    """``(crowd, group, probes)`` for the groups that may be linked with others."""
 
-    def probed(group_id: pa.Scalar, stored: pa.StructScalar, rows: pa.ListScalar) -> pa.RecordBatch:
+    def probed(crowd: pa.Scalar, stored: pa.StructScalar, rows: pa.ListScalar) -> pa.RecordBatch:
         group = TokenGroup.read(stored)
         tokens, counts = (field.to_numpy() for field in rows.values.flatten())
         probes = pa.array([group.probes(tokens, counts, threshold)], pa.list_(pa.int64()))
-        return pa.record_batch({"group_id": [group_id], "group": group.stored(), "probes": probes})
+        return pa.record_batch({"crowd": [crowd], "group": group.stored(), "probes": probes})
 
     matrix = groups.frame.select("group_id", F.explode("group.tokens").alias("token"))
     spread = pin(matrix.groupBy("token").count().where(F.col("count") > 1))
@@ -177,27 +144,29 @@ def _with_probes(groups: Pinned, threshold: Fraction) -> DataFrame:
     # Both sides grow with the corpus. Even a token that every group has is but one of each group's
     # hundreds, and adaptive execution splits its partition.
     shared = matrix.join(spread.frame.hint("merge"), "token").groupBy("group_id").agg(rows)
-    schema = f"group_id bigint, group {GROUP_TYPE}, probes array<bigint>"
-    return map_rows(groups.frame.join(shared, "group_id"), probed, schema).where("size(probes) > 0")
+    with_rows = groups.frame.join(shared, "group_id").select("crowd", "group", "rows")
+    schema = f"crowd bigint, group {GROUP_TYPE}, probes array<bigint>"
+    return map_rows(with_rows, probed, schema).where("size(probes) > 0")
 
 
 def _group_pairs(groups: Pinned, threshold: Fraction) -> DataFrame:
-    """The two groups of each pair that shares a probe and has members of compatible sizes."""
+    """The pairs of groups from two crowds that share a probe and have sets of compatible sizes."""
     summary = F.struct(
-        "group_id",
-        (F.array_min("group.sizes") * threshold.numerator).alias("needs"),
-        (F.array_max("group.sizes") * threshold.denominator).alias("offers"),
+        "crowd",
+        (F.min("smallest") * threshold.numerator).alias("needs"),
+        (F.max("largest") * threshold.denominator).alias("offers"),
     )
-    summaries = groups.frame.withColumn("one", summary)
-    probes = pin(summaries.select("one", F.explode("probes").alias("token")))
+    sizes = {"smallest": F.array_min("group.sizes"), "largest": F.array_max("group.sizes")}
+    each = groups.frame.withColumns(sizes).withColumn("token", F.explode("probes"))
+    probes = pin(each.groupBy("crowd", "token").agg(summary.alias("one")).drop("crowd"))
     pairs = (
         fan_out_join(probes, probes.renamed(one="two"), ["token"])
-        .where("one.group_id < two.group_id")
+        .where("one.crowd < two.crowd")
         .where("one.needs <= two.offers AND two.needs <= one.offers")
-        .selectExpr("one.group_id", "two.group_id AS other_id")
+        .selectExpr("one.crowd", "two.crowd AS other_crowd")
     )
     pairs = pin(pairs.distinct())
-    stored = groups.select("group_id", "group")
-    halves = lookup_join(pairs.spread(pairs.rows * _ROWS_PER_PAIR), stored, ["group_id"])
-    others = stored.renamed(group_id="other_id", group="other")
-    return lookup_join(halves, others, ["other_id"]).select("group", "other")
+    stored = groups.select("crowd", "group")
+    halves = fan_out_join(pairs.spread(pairs.rows * _ROWS_PER_PAIR), stored, ["crowd"])
+    others = stored.renamed(crowd="other_crowd", group="other")
+    return fan_out_join(halves, others, ["other_crowd"]).select("group", "other")

@@ -10,12 +10,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pairwell.llm.jaccard import drop_near_duplicates, jaccard_join
+from pairwell.llm.jaccard import drop_near_duplicates, jaccard_join, join
 from pairwell.llm.jaccard.groups import TokenGroup
 from pairwell.llm.jaccard.shingles import shingle_sets
 from pairwell.llm.jobs import near_duplicate_classes
+from pairwell.scale.limits import BLOCK_SIZE
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import ODD_DOCS, classes_of, edited, prose, shingles_of, stored_rows, table
+from tests.sessions import settings
 
 
 def expected_classes(docs, percent=80, width=5):
@@ -80,6 +82,43 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, docs):
     assert_rows(kept.select("doc_id", "text"), list(firsts))
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """A list that gains, for each join, the number of pairs of groups that it compares."""
+    counts, group_pairs = [], join._group_pairs
+
+    def counted(*arguments):
+        pairs = group_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(join, "_group_pairs", counted)
+    return counts
+
+
+def test_the_groups_of_a_crowd_are_not_compared_to_drop_its_copies(spark, compared):
+    original = prose(random.Random(4), 300)
+    docs = [(at, f"{original} ending{at}") for at in range(640)]
+    with settings(spark, {BLOCK_SIZE.key: "16"}):
+        assert_rows(drop_near_duplicates(table(spark, docs)).select("doc_id"), [(0,)])
+    assert compared == [0]
+
+
+def test_crowds_keep_their_few_links_with_outsiders_and_each_other(spark, tight_limits):
+    """Windows of 104 words are linked up to 11 words apart, and with an ending of their own, 10."""
+    ribbon = prose(random.Random(5), 200).split()
+
+    def window(start, *ending):
+        return " ".join([*ribbon[start : start + 104], *ending])
+
+    texts = [window(start, f"end{start}-{at}") for start in (11, 22, 34) for at in range(44)]
+    texts += [window(start) for start in (0, 11, 22, 34, 46)]
+    docs = list(enumerate(texts))
+    firsts = {(found[2],) for found in expected_classes(docs)}
+    assert len(firsts) == 3
+    assert_rows(drop_near_duplicates(table(spark, docs)).select("doc_id"), list(firsts))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_any_word(spark, rows):
     assert rows_of(jaccard_join(table(spark, rows))) == [(one, 0, one, 0) for one, _ in rows]
