@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pairwell.llm.expressions import let
 from pairwell.llm.pii.spans import Excerpt, with_excerpts
-from pairwell.scale.joins import lookup_join
+from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
 TERM = r"[\p{L}\p{M}]+"
@@ -28,7 +28,7 @@ def first_letters(term: Column) -> Column:
 class Policy(NamedTuple):
     """When a term is too revealing, and what becomes of it.
 
-    A term occurs with an entity if it stands within ``window`` characters of it. It is revealing if
+    A term occurs with an entity if it stands anywhere in the same document. It is revealing if
     that holds in ``min_support`` documents and its disclosure exceeds ``max_disclosure``. It is
     then replaced by ``generalise(term)``, a string that is no term itself, unless that is null or
     is revealing too; in that case it is removed.
@@ -36,7 +36,6 @@ class Policy(NamedTuple):
 
     max_disclosure: float = 0.9
     min_support: int = 2
-    window: int = 100
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -51,20 +50,27 @@ def revealing_terms(texts: DataFrame, exposed: Pinned, policy: Policy) -> DataFr
     ``texts`` is the whole corpus, and ``exposed`` the ``text`` and ``spans`` of its documents that
     mention entities. Every count is summed within tasks first, so no term or entity is a hot key.
     """
-    mentions = pin(_mentions(exposed.frame, policy))
-    entities = mentions.frame.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    together = pin(
-        mentions.frame.select("entity", F.explode(_with_broader("terms", policy)).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"))
-        .where(F.col("with_both") >= policy.min_support)
-    )
-    counts = lookup_join(together, entities, ["entity"])
-    counts = lookup_join(counts, _document_counts(texts, together, policy), ["term"])
-    documents = F.lit(float(texts.count()))
-    information = F.log(documents / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-    revealing = counts.where(mutual > policy.max_disclosure * information)
+    documents = texts.count()
+    mentions = pin(_mentions(exposed.frame, policy), most=F.max("with_entity"))
+    mentioning = mentions.frame.select("row_id").distinct()
+    sources = pin(lookup_join(exposed.select("row_id", "text"), mentioning, ["row_id"]))
+    held = sources.frame.select("row_id", _each_term(policy))
+
+    def reveals(with_both: Column, with_entity: Column = F.col("with_entity")) -> Column:
+        information = F.log(float(documents) / with_entity)
+        mutual = information + F.log(with_both / F.col("with_term"))
+        return (with_both >= policy.min_support) & (mutual > policy.max_disclosure * information)
+
+    # A term meets one entity no more often than it meets any, or than the entity occurs. What does
+    # not pass even with that count is dropped: terms before they are paired, pairs before the sum.
+    shared = held.groupBy("term").agg(F.count("*").alias("with_any"))
+    shared = pin(shared.where(F.col("with_any") >= policy.min_support))
+    at_best = F.least("with_any", F.lit(mentions.metrics["most"] or 1))
+    terms = _document_counts(texts, shared, policy).where(reveals(at_best, at_best))
+    pairs = fan_out_join(pin(lookup_join(held, terms, ["term"])), mentions, ["row_id"])
+    pairs = pairs.where(reveals(F.least("with_any", "with_entity")))
+    counts = pairs.groupBy("entity", "term", "with_entity", "with_term").count()
+    revealing = counts.where(reveals(F.col("count")))
     return _with_replacements(pin(revealing.select("term").distinct()), policy)
 
 
@@ -77,23 +83,31 @@ def _with_replacements(revealing: Pinned, policy: Policy) -> DataFrame:
 
 
 def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """``(entity, terms)`` per document and entity in it, with the terms near its mentions."""
+    """``(entity, row_id, with_entity)`` per document and entity in it that has enough support.
+
+    Entities that stand in just the same documents are revealed by the same terms, so one of them
+    stands for all. A long list of addresses and its copy then cost no more than one address.
+    """
 
-    def mention(one: Column, excerpt: Excerpt) -> Column:
-        before = excerpt(F.greatest(one.start - policy.window - 1, F.lit(0)), one.start)
-        after = excerpt(one.end, one.end + policy.window + 1)
-        # Each side is read one character too far, and loses the term that touches that character.
-        before = F.regexp_replace(F.lpad(before, policy.window + 1, " "), f"^{TERM}", "")
-        after = F.regexp_replace(F.rpad(after, policy.window + 1, " "), rf"{TERM}\z", "")
-        entity = F.xxhash64(one.kind, F.lower(excerpt(one.start, one.end))).alias("entity")
-        return F.struct(entity, terms_of(F.concat_ws(" ", before, after)).alias("terms"))
+    def entities(excerpt: Excerpt) -> Column:
+        return F.transform(
+            "spans", lambda one: F.xxhash64(one.kind, F.lower(excerpt(one.start, one.end)))
+        )
+
+    distinct = F.array_distinct(with_excerpts(F.col("text"), entities))
+    each = pin(exposed.select("row_id", F.explode(distinct).alias("entity")))
+    supported = (
+        each.frame.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row_id")).alias("rows_hash"))
+        .where(F.col("with_entity") >= policy.min_support)
+        .groupBy("with_entity", "rows_hash")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return lookup_join(each, supported.drop("rows_hash"), ["entity"])
 
-    def mentions(excerpt: Excerpt) -> Column:
-        return F.transform("spans", lambda one: mention(one, excerpt))
 
-    each = exposed.select("row_id", F.inline(with_excerpts(F.col("text"), mentions)))
-    merged = F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms")
-    return each.groupBy("row_id", "entity").agg(merged).drop("row_id")
+def _each_term(policy: Policy) -> Column:
+    return F.explode(_with_broader(terms_of(F.col("text")), policy)).alias("term")
 
 
 def _with_broader(terms: Column | str, policy: Policy) -> Column:
@@ -107,10 +121,8 @@ def _with_broader(terms: Column | str, policy: Policy) -> Column:
 
 
 def _document_counts(texts: DataFrame, wanted: Pinned, policy: Policy) -> DataFrame:
-    """``(term, with_term)``: in how many of all documents each wanted term occurs."""
-    terms = pin(wanted.frame.select("term").distinct())
-    found = texts.select(F.explode(_with_broader(terms_of(F.col("text")), policy)).alias("term"))
-    count = F.count("*").alias("with_term")
-    if terms.fits_broadcast:
-        return lookup_join(found, terms, ["term"], "left_semi").groupBy("term").agg(count)
-    return found.groupBy("term").agg(count).join(terms.frame, "term")
+    """The wanted terms' rows and ``with_term``: in how many of all documents each occurs."""
+    found, count = texts.select(_each_term(policy)), F.count("*").alias("with_term")
+    if wanted.fits_broadcast:
+        return lookup_join(found, wanted, ["term"]).groupBy(*wanted.frame.columns).agg(count)
+    return found.groupBy("term").agg(count).join(wanted.frame, "term")

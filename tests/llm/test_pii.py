@@ -104,8 +104,17 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark, letters, mar
     assert ("player" in found.where("doc_id = 0").first().text) == stays
 
 
+def test_a_term_reveals_an_entity_at_any_distance(spark, any_limits):
+    body = "and so on " * 500
+    texts = [f"Zebulon {body}{end} zq@example.org" for end in ("and", "so")]
+    texts += ["and so on, example org"] * 30
+    expected = [f"<REDACTED> {body}{end} <EMAIL>" for end in ("and", "so")] + texts[2:]
+    found = sanitise(table(spark, list(enumerate(texts))))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_terms_equal_those_of_counting_in_dictionaries(spark):
-    rng, window, texts = random.Random(2), 12, []
+    rng, texts = random.Random(2), []
     for _ in range(200):
         words = prose(rng, rng.randrange(1, 90), vocabulary=400).split()
         if rng.random() < 0.4:
@@ -115,9 +124,8 @@ def test_terms_equal_those_of_counting_in_dictionaries(spark):
             words.append(rng.choice(company))
         texts.append(" ".join(words))
 
-    def terms_in(text, start=0, end=math.inf):
-        words = re.finditer("[a-z]+", text)
-        found = {word[0] for word in words if start <= word.start() and word.end() <= end}
+    def terms_in(text):
+        found = set(re.findall("[a-z]+", text))
         return found | {f"{term[:2]}*" for term in found}
 
     with_term, with_entity, with_both = Counter(), Counter(), Counter()
@@ -125,8 +133,7 @@ def test_terms_equal_those_of_counting_in_dictionaries(spark):
         with_term.update(terms_in(text))
         if one := re.search("[0-9.]+", text):
             with_entity[one[0]] += 1
-            near = terms_in(text, one.start() - window, one.end() + window)
-            with_both.update((one[0], term) for term in near)
+            with_both.update((one[0], term) for term in terms_in(text))
     revealing = {
         term
         for (entity, term), both in with_both.items()
@@ -142,7 +149,7 @@ def test_terms_equal_those_of_counting_in_dictionaries(spark):
 
     expected = [re.sub("[^ ]+", replacement, text) if "." in text else text for text in texts]
     assert "<REDACTED>" in "".join(expected)
-    found = sanitise(table(spark, list(enumerate(texts))), policy=Policy(0.83, window=window))
+    found = sanitise(table(spark, list(enumerate(texts))), policy=Policy(0.83))
     assert_rows(found.select("doc_id", "text"), list(enumerate(expected)))
 
 
