@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.llm.expressions import let
+from pairwell.llm.pii.evidence import independently_supported
 from pairwell.llm.pii.spans import Excerpt, with_excerpts
 from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.pinning import Pinned, pin
@@ -19,6 +20,8 @@ from pairwell.scale.pinning import Pinned, pin
 TERM = r"[\p{L}\p{M}]+"
 REMOVED = "<REDACTED>"
 
+_PAIR = ["entity", "term"]
+
 
 def first_letters(term: Column) -> Column:
     """Generalise a term to all that begin with the same two letters."""
@@ -32,11 +35,16 @@ class Policy(NamedTuple):
     that holds in ``min_support`` documents and its disclosure exceeds ``max_disclosure``. It is
     then replaced by ``generalise(term)``, a string that is no term itself, unless that is null or
     is revealing too; in that case it is removed.
+
+    Copying a document ties every rare word in it to its entities. So a term is *confirmed*, and
+    replaced in documents without an entity too, only if it has ``min_support`` with near copies
+    counted once: texts whose runs of three words have a Jaccard similarity of ``copy_likeness``.
     """
 
     max_disclosure: float = 0.9
     min_support: int = 2
     generalise: Callable[[Column], Column] = first_letters
+    copy_likeness: float = 0.5
 
 
 def terms_of(text: Column) -> Column:
@@ -45,7 +53,7 @@ def terms_of(text: Column) -> Column:
 
 
 def revealing_terms(texts: DataFrame, exposed: Pinned, policy: Policy) -> DataFrame:
-    """``(term, replacement)`` for the terms that reveal some entity.
+    """``(term, replacement, confirmed)`` for the terms that reveal some entity.
 
     ``texts`` is the whole corpus, and ``exposed`` the ``text`` and ``spans`` of its documents that
     mention entities. Every count is summed within tasks first, so no term or entity is a hot key.
@@ -69,17 +77,23 @@ def revealing_terms(texts: DataFrame, exposed: Pinned, policy: Policy) -> DataFr
     terms = _document_counts(texts, shared, policy).where(reveals(at_best, at_best))
     pairs = fan_out_join(pin(lookup_join(held, terms, ["term"])), mentions, ["row_id"])
     pairs = pairs.where(reveals(F.least("with_any", "with_entity")))
-    counts = pairs.groupBy("entity", "term", "with_entity", "with_term").count()
-    revealing = counts.where(reveals(F.col("count")))
-    return _with_replacements(pin(revealing.select("term").distinct()), policy)
+    counts = pairs.groupBy(*_PAIR, "with_entity", "with_term").count()
+    revealing = pin(counts.where(reveals(F.col("count"))).select(*_PAIR))
+    witnesses = lookup_join(pairs.select(*_PAIR, "row_id"), revealing, _PAIR, "left_semi")
+    confirmed = independently_supported(
+        witnesses, _PAIR, sources, policy.min_support, policy.copy_likeness
+    )
+    judged = revealing.frame.select("term", F.lit(False).alias("confirmed"))
+    judged = judged.union(confirmed.select("term", F.lit(True))).groupBy("term")
+    return _with_replacements(pin(judged.agg(F.max("confirmed").alias("confirmed"))), policy)
 
 
 def _with_replacements(revealing: Pinned, policy: Policy) -> DataFrame:
     terms = revealing.frame.withColumn("broader", policy.generalise(F.col("term")))
-    unsafe = revealing.frame.toDF("broader").withColumn("instead", F.lit(REMOVED))
+    unsafe = revealing.frame.select(F.col("term").alias("broader"), F.lit(REMOVED).alias("instead"))
     judged = lookup_join(terms, revealing.reduced_to(unsafe), ["broader"], "left")
     replacement = F.coalesce("instead", "broader", F.lit(REMOVED))
-    return judged.select("term", replacement.alias("replacement"))
+    return judged.select("term", replacement.alias("replacement"), "confirmed")
 
 
 def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.llm.expressions import let, text_or_empty
-from pairwell.llm.pii.disclosure import TERM, Policy, revealing_terms
+from pairwell.llm.pii.disclosure import TERM, Policy, revealing_terms, terms_of
 from pairwell.llm.pii.identifiers import IDENTIFIERS, Identifier, identifier_spans
 from pairwell.llm.pii.spans import by_start, matches, no_spans, reaches, rewritten, span
 from pairwell.scale.joins import lookup_join
@@ -20,9 +20,10 @@ def sanitise(
 ) -> DataFrame:
     """Every row with its ``text`` sanitised, and the ``spans`` of the old text that were replaced.
 
-    Identifiers become their kind, such as ``<EMAIL>``. In the documents that had any, the terms
-    that the corpus shows to reveal one of them are generalised or removed as well (see ``Policy``),
-    in spans of the kind ``term``. All other documents pass through unchanged and are not shuffled.
+    Identifiers become their kind, such as ``<EMAIL>``. The terms that the corpus shows to reveal
+    one of them are generalised or removed as well, in spans of the kind ``term``. That holds for
+    all documents, except that terms which only copies of one text bear out stay in those without an
+    identifier (see ``Policy``). Documents with nothing to replace pass through unchanged.
 
     A null text stays null and has no spans. Texts of any length are searched whole. Repeated rows
     each count as a document and each get their result. All other columns stay as they are, null or
@@ -31,25 +32,40 @@ def sanitise(
     rows = docs.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
     marked = rows.withColumn("spans", identifier_spans(F.col("text"), identifiers))
     is_clean = F.size("spans") == 0
+    exposed = _numbered(marked.where(~is_clean))
+    terms = pin(revealing_terms(rows.select("text"), exposed, policy))
+    changed, clean = _sanitised(exposed, terms), marked.where(is_clean)
+    confirmed = pin(terms.frame.where("confirmed"))
+    if confirmed.rows:
+        content = F.xxhash64("text").alias("content")
+        held = rows.select(content, F.explode(terms_of(F.col("text"))).alias("term"))
+        hits = pin(lookup_join(held, confirmed, ["term"]).select("content").distinct())
+        clean = clean.select("row", "text", no_spans().alias("spans"), content)
+        telling = _numbered(lookup_join(clean, hits, ["content"], "left_semi"))
+        changed = changed.union(_sanitised(telling, confirmed))
+        clean = lookup_join(clean, hits, ["content"], "left_anti")
+    both = clean.select("row", no_spans().alias("spans")).union(changed)
+    return both.select(F.col("row").withField("spans", F.col("spans")).alias("row")).select("row.*")
+
+
+def _numbered(marked: DataFrame) -> Pinned:
+    """Store documents under a ``row_id``, with their text only once."""
     without_text = F.col("row").withField("text", F.lit(None).cast("string"))
-    exposed = pin(
-        marked.where(~is_clean).withColumns(
-            {"row": without_text, "row_id": F.monotonically_increasing_id()}
-        )
-    )
-    terms = revealing_terms(rows.select("text"), exposed, policy)
-    joined = lookup_join(exposed, _term_spans(exposed, terms), ["row_id"], "left")
+    return pin(marked.withColumns({"row": without_text, "row_id": F.monotonically_increasing_id()}))
+
+
+def _sanitised(docs: Pinned, terms: Pinned) -> DataFrame:
+    """The new ``(row, spans)`` of documents, with their identifiers and these terms replaced."""
+    joined = lookup_join(docs, _term_spans(docs, terms), ["row_id"], "left")
     spans = by_start(F.concat("spans", F.coalesce("term_spans", no_spans())))
     changed = joined.withColumn("spans", let(spans, _without_covered_terms))
     new_row = F.col("row").withField("text", rewritten(F.col("text"), F.col("spans")))
-    both = marked.where(is_clean).select("row", no_spans().alias("spans"))
-    both = both.union(changed.select(new_row, "spans"))
-    return both.select(F.col("row").withField("spans", F.col("spans")).alias("row")).select("row.*")
+    return changed.select(new_row, "spans")
 
 
-def _term_spans(exposed: Pinned, terms: DataFrame) -> DataFrame:
+def _term_spans(docs: Pinned, terms: Pinned) -> DataFrame:
     """``(row_id, term_spans)`` for the documents in which revealing terms occur."""
-    places = exposed.frame.select("row_id", F.explode(matches(F.col("text"), TERM)).alias("place"))
+    places = docs.frame.select("row_id", F.explode(matches(F.col("text"), TERM)).alias("place"))
     found = lookup_join(places.withColumn("term", F.lower("place.value")), terms, ["term"])
     spans = F.collect_list(span(F.col("place"), F.lit(TERM_KIND), F.col("replacement")))
     return found.groupBy("row_id").agg(spans.alias("term_spans"))

@@ -113,6 +113,19 @@ def test_a_term_reveals_an_entity_at_any_distance(spark, any_limits):
     assert_rows(found.select("doc_id", "text"), list(enumerate(expected)))
 
 
+def test_terms_go_from_all_documents_unless_only_copies_bear_them_out(spark, any_limits):
+    body = prose(random.Random(3), 60)
+    texts = ["ask Zebulon at 10.0.0.1", "10.0.0.1 is for Zebulon", "Zebulon is at Quince or Yarrow"]
+    texts += [f"Quince {body} 10.0.0.2"] * 3
+    texts += [f"Yarrow {body} {word} 10.0.0.3" for word in ("at", "or", "for")]
+    texts += [f"{body} ask at is for or"] * 200
+    expected = [re.sub("[0-9.]+", "<IP>", re.sub(r"[A-Z]\w+", "<REDACTED>", one)) for one in texts]
+    expected[2] = "<REDACTED> is at Quince or Yarrow"
+    found = sanitise(table(spark, list(enumerate(texts)) + ODD_DOCS))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(expected)) + ODD_DOCS)
+    assert [tuple(span[:3]) for span in found.where("doc_id = 2").first().spans] == [(0, 7, "term")]
+
+
 def test_terms_equal_those_of_counting_in_dictionaries(spark):
     rng, texts = random.Random(2), []
     for _ in range(200):
@@ -147,7 +160,7 @@ def test_terms_equal_those_of_counting_in_dictionaries(spark):
         safe = (one for one in (match[0], broader, "<REDACTED>") if one not in revealing)
         return "<IP>" if "." in match[0] else next(safe)
 
-    expected = [re.sub("[^ ]+", replacement, text) if "." in text else text for text in texts]
+    expected = [re.sub("[^ ]+", replacement, text) for text in texts]
     assert "<REDACTED>" in "".join(expected)
     found = sanitise(table(spark, list(enumerate(texts))), policy=Policy(0.83))
     assert_rows(found.select("doc_id", "text"), list(enumerate(expected)))
