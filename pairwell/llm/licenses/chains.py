@@ -1,5 +1,6 @@
 """Chaining exact matches into spans that cover a template."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -9,7 +10,8 @@ class Chain(NamedTuple):
     """Matches that follow each other in both text and template. One match is the shortest chain.
 
     It spans the text's words from ``start`` to ``end`` (exclusive), has come to ``template_end``
-    in its template, and ``covered`` so many of the template's words.
+    in its template, and ``covered`` so many of the template's words. ``chained`` marks those as
+    the bits of ``places``.
     """
 
     template: int
@@ -17,6 +19,12 @@ class Chain(NamedTuple):
     end: int
     template_end: int
     covered: int
+    places: int = 0
+
+
+def places_before(end: int, count: int) -> int:
+    """One bit for each of the last ``count`` words before ``end``."""
+    return (1 << end) - (1 << (end - count))
 
 
 def chained(matches: Iterable[Chain], max_gap: int) -> Iterator[Chain]:
@@ -27,21 +35,37 @@ def chained(matches: Iterable[Chain], max_gap: int) -> Iterator[Chain]:
     recent: dict[int, list[Chain]] = defaultdict(list)
     for match in sorted(matches, key=lambda one: (one.start, one.end)):
         near = [chain for chain in recent[match.template] if match.start - chain.end <= max_gap]
-        best = match
+        best = match._replace(places=places_before(match.template_end, match.covered))
         for chain in near:
             advance = match.template_end - chain.template_end
             added = min(match.covered, advance, match.end - chain.end)
             fits = added > 0 and advance - match.covered <= max_gap
             if fits and chain.covered + added > best.covered:
-                best = match._replace(start=chain.start, covered=chain.covered + added)
+                best = match._replace(
+                    start=chain.start,
+                    covered=chain.covered + added,
+                    places=chain.places | places_before(match.template_end, added),
+                )
         recent[match.template] = [*near, best]
         yield best
 
 
-def strongest(chains: Iterable[Chain], words: int) -> Iterator[Chain]:
-    """Of chains that overlap in a text, the one that covers most; related notices share much."""
-    claimed = bytearray(words)
+def strongest(chains: Iterable[Chain], claimed: bytearray) -> Iterator[Chain]:
+    """Of chains that overlap in a text, the one that covers most; related notices share much.
+
+    ``claimed`` has a byte for each word of the text, which is set once a chain has won that word.
+    """
     for chain in sorted(chains, key=lambda one: (-one.covered, one.start, one.template)):
         if not any(claimed[chain.start : chain.end]):
             claimed[chain.start : chain.end] = b"\1" * (chain.end - chain.start)
             yield chain
+
+
+def unclaimed(matches: Iterable[Chain], claimed: bytearray, min_match: int) -> Iterator[Chain]:
+    """The stretches of at least ``min_match`` words of the matches that no chain has won."""
+    free = re.compile(rb"\x00{%d,}" % min_match)
+    for match in matches:
+        for stretch in free.finditer(claimed, match.start, match.end):
+            start, end = stretch.span()
+            template_end = match.template_end - (match.end - end)
+            yield Chain(match.template, start, end, template_end, end - start)

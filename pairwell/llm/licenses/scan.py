@@ -1,7 +1,7 @@
 """Streaming documents through the automaton. The scan is one pass without a shuffle."""
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from pairwell.llm.arrays import offsets_of
 from pairwell.llm.licenses.automaton import SuffixAutomaton
-from pairwell.llm.licenses.chains import Chain, chained, strongest
+from pairwell.llm.licenses.chains import Chain, chained, places_before, strongest, unclaimed
 from pairwell.llm.licenses.templates import NAMES, NOTICES, Template
 from pairwell.llm.tasks import id_and_text, map_texts
 from pairwell.llm.words import Words, folding
@@ -39,9 +39,10 @@ def scan_licenses(
     A span has the template's ``label``, its ``start`` and ``end`` in words (from 0, end exclusive),
     the share of the template that it covers and the ``template``'s position in ``templates``. Every
     full occurrence of a name is a span. For notices, matches of at least ``min_match`` words are
-    chained across gaps of up to ``max_gap`` words and must reach ``min_coverage``; where notices
-    overlap, the one with most words covered wins, and the earlier in a tie. ASCII punctuation and
-    the case of A-Z do not matter.
+    chained across gaps of up to ``max_gap`` words and must reach ``min_coverage`` of one of the
+    notice's passages; the span's coverage is still that of the whole notice. Where notices overlap,
+    the one with most words covered wins those words, and the earlier in a tie. ASCII punctuation
+    and the case of A-Z do not matter.
 
     A null text is empty and has no spans. Texts of any length are scanned whole. Ids are only
     passed on, so null ids and repeated rows each get their result. Other columns are ignored, and
@@ -51,6 +52,12 @@ def scan_licenses(
     return map_texts(id_and_text(docs), scanner.scan, _SCHEMA)
 
 
+def _passages(template: Template) -> list[int]:
+    """The places of the words of each of a template's passages."""
+    lengths = Words.of(pa.array(template.text.split("\n\n")), _WORD_BYTES).lengths.tolist()
+    return [places_before(end, size) for end, size in zip(accumulate(lengths), lengths) if size]
+
+
 class _Scanner:
     """The templates in searchable form. Its size depends on them alone; it travels with tasks."""
 
@@ -62,6 +69,7 @@ class _Scanner:
             raise ValueError("give templates, and matches, of at least two words")
         self._templates, self._lengths = templates, words.lengths.tolist()
         self._min_coverage, self._min_match, self._max_gap = min_coverage, min_match, max_gap
+        self._passages = [_passages(one) for one in templates]
         self._vocabulary = words.vocabulary
         sequences = np.split(words.ids.astype(np.int64), np.cumsum(words.lengths)[:-1])
         self._automaton = SuffixAutomaton([sequence.tolist() for sequence in sequences])
@@ -96,11 +104,26 @@ class _Scanner:
                     for template, template_end in self._automaton.ends[state]
                     if not self._templates[template].is_name
                 ]
-        chains = chained(matches, self._max_gap)
-        notices = (chain for chain in chains if self._coverage(chain) >= self._min_coverage)
-        found = [*names, *strongest(notices, len(symbols))]
+        found = [*names, *self._notices(matches, len(symbols))]
         return [self._span(chain) for chain in sorted(found, key=lambda one: (one.start, one))]
 
+    def _notices(self, matches: list[Chain], words: int) -> Iterator[Chain]:
+        """A match may run on into the next notice, so what the winners leave is chained again."""
+        claimed = bytearray(words)
+        while matches:
+            quotes = filter(self._quotes_a_passage, chained(matches, self._max_gap))
+            winners = list(strongest(quotes, claimed))
+            if not winners:
+                return
+            yield from winners
+            matches = list(unclaimed(matches, claimed, self._min_match))
+
+    def _quotes_a_passage(self, chain: Chain) -> bool:
+        return any(
+            (chain.places & passage).bit_count() / passage.bit_count() >= self._min_coverage
+            for passage in self._passages[chain.template]
+        )
+
     def _statistics(self, symbols: np.ndarray, goes_on: np.ndarray) -> Iterator[tuple]:
         """``(end, state, length, is_maximal)`` wherever a match can be longer than one word.
 

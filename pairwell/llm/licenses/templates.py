@@ -4,7 +4,11 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that points to a licence. A name counts only in full, a notice also in large part."""
+    """A text that points to a licence.
+
+    A name counts only in full. Blank lines divide a notice into passages, and it counts wherever a
+    large part of one of them is quoted.
+    """
 
     label: str
     text: str
@@ -19,57 +23,131 @@ NAMES = (
     Template("mit", "mit license", is_name=True),
 )
 
-# The opening passages of the standard notices that these licences ask authors to attach.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are"
+    " permitted provided that the following conditions are met: Redistributions of source code must"
+    " retain the above copyright notice, this list of conditions and the following disclaimer."
+    "\n\nRedistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided"
+    " with the distribution."
+)
+_BSD_NO_ENDORSEMENT = (
+    "\n\nNeither the name of the copyright holder nor the names of its contributors may be used to"
+    " endorse or promote products derived from this software without specific prior written"
+    " permission."
+)
+_BSD_DISCLAIMER = (
+    '\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY'
+    " EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF"
+    " MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE"
+    " COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,"
+    " EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE"
+    " GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED"
+    " AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING"
+    " NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED"
+    " OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+# The standard notices that these licences ask authors to attach. An opening is often quoted alone,
+# so it is a passage by itself even where its sentence goes on.
 NOTICES = (
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
-        " publish, distribute, sublicense, and/or sell copies of the Software",
+        " publish, distribute, sublicense, and/or sell copies of the Software"
+        "\n\nand to permit persons to whom the Software is furnished to do so, subject to the"
+        " following conditions:"
+        "\n\nThe above copyright notice and this permission notice shall be included in all copies"
+        " or substantial portions of the Software."
+        '\n\nTHE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,'
+        " INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR"
+        " PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE"
+        " FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR"
+        " OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER"
+        " DEALINGS IN THE SOFTWARE.",
     ),
     Template(
         "apache",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
-        " except in compliance with the License. You may obtain a copy of the License at",
+        " except in compliance with the License. You may obtain a copy of the License at"
+        "\n\nhttp://www.apache.org/licenses/LICENSE-2.0"
+        "\n\nUnless required by applicable law or agreed to in writing, software distributed under"
+        ' the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY'
+        " KIND, either express or implied. See the License for the specific language governing"
+        " permissions and limitations under the License.",
     ),
     Template(
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of"
-        " the GNU General Public License as published by the Free Software Foundation",
+        " the GNU General Public License as published by the Free Software Foundation"
+        "\n\neither version 3 of the License, or (at your option) any later version."
+        "\n\nThis program is distributed in the hope that it will be useful, but WITHOUT ANY"
+        " WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A"
+        " PARTICULAR PURPOSE. See the GNU General Public License for more details."
+        "\n\nYou should have received a copy of the GNU General Public License along with this"
+        " program. If not, see <https://www.gnu.org/licenses/>.",
     ),
     Template(
         "lgpl",
         "This library is free software; you can redistribute it and/or modify it under the terms of"
-        " the GNU Lesser General Public License as published by the Free Software Foundation",
+        " the GNU Lesser General Public License as published by the Free Software Foundation"
+        "\n\neither version 2.1 of the License, or (at your option) any later version."
+        "\n\nThis library is distributed in the hope that it will be useful, but WITHOUT ANY"
+        " WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A"
+        " PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details."
+        "\n\nYou should have received a copy of the GNU Lesser General Public License along with"
+        " this library; if not, write to the Free Software Foundation, Inc., 51 Franklin Street,"
+        " Fifth Floor, Boston, MA 02110-1301 USA.",
     ),
     Template(
         "agpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of"
-        " the GNU Affero General Public License as published by the Free Software Foundation",
-    ),
-    Template(
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met: Redistributions of source code"
-        " must retain the above copyright notice, this list of conditions and the following"
-        " disclaimer.",
+        " the GNU Affero General Public License as published by the Free Software Foundation"
+        "\n\neither version 3 of the License, or (at your option) any later version."
+        "\n\nThis program is distributed in the hope that it will be useful, but WITHOUT ANY"
+        " WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A"
+        " PARTICULAR PURPOSE. See the GNU Affero General Public License for more details."
+        "\n\nYou should have received a copy of the GNU Affero General Public License along with"
+        " this program. If not, see <https://www.gnu.org/licenses/>.",
     ),
+    Template("bsd", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted, provided that the above copyright notice and this"
-        " permission notice appear in all copies.",
+        " permission notice appear in all copies."
+        '\n\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD'
+        " TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO"
+        " EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL"
+        " DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN"
+        " AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN"
+        " CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ),
     Template(
         "mpl",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
-        " copy of the MPL was not distributed with this file, You can obtain one at",
+        " copy of the MPL was not distributed with this file, You can obtain one at"
+        "\n\nhttp://mozilla.org/MPL/2.0/.",
     ),
     Template(
         "unlicense",
         "This is free and unencumbered software released into the public domain. Anyone is free to"
-        " copy, modify, publish, use, compile, sell, or distribute this software",
+        " copy, modify, publish, use, compile, sell, or distribute this software"
+        "\n\neither in source code form or as a compiled binary, for any purpose, commercial or"
+        " non-commercial, and by any means."
+        "\n\nIn jurisdictions that recognize copyright laws, the author or authors of this"
+        " software dedicate any and all copyright interest in the software to the public domain. We"
+        " make this dedication for the benefit of the public at large and to the detriment of our"
+        " heirs and successors. We intend this dedication to be an overt act of relinquishment in"
+        " perpetuity of all present and future rights to this software under copyright law."
+        '\n\nTHE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,'
+        " INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR"
+        " PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM,"
+        " DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING"
+        " FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE"
+        " SOFTWARE. For more information, please refer to <https://unlicense.org/>",
     ),
     Template(
         "cc-by",
@@ -88,4 +166,17 @@ NOTICES = (
     Template("cc-by-nc", "CC BY-NC", is_name=True),
     Template("cc-by-sa", "CC BY-SA", is_name=True),
     Template("all-rights-reserved", "All rights reserved.", is_name=True),
+    Template("bsd", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    Template(
+        "gpl",
+        "This program is free software; you can redistribute it and/or modify it under the terms"
+        " of the GNU General Public License as published by the Free Software Foundation;"
+        "\n\neither version 2 of the License, or (at your option) any later version."
+        "\n\nThis program is distributed in the hope that it will be useful, but WITHOUT ANY"
+        " WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A"
+        " PARTICULAR PURPOSE. See the GNU General Public License for more details."
+        "\n\nYou should have received a copy of the GNU General Public License along with this"
+        " program; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth"
+        " Floor, Boston, MA 02110-1301 USA.",
+    ),
 )

@@ -72,6 +72,41 @@ def test_each_notice_is_told_from_its_relatives(spark):
         assert [(one["template"], one["start"], one["coverage"]) for one in spans] == [(at, 3, 1)]
 
 
+def notice_spans(spark, texts):
+    notices = [notice for notice in NOTICES if not notice.is_name]
+    scanned = scan_licenses(table(spark, list(enumerate(texts))), notices).orderBy("doc_id")
+    return [[tuple(span[:4]) for span in row.spans] for row in scanned.collect()]
+
+
+def test_spans_and_coverage_describe_the_whole_notice(spark):
+    notice = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+        ' software and associated documentation files (the "Software"), to deal in the Software'
+        " without restriction, including without limitation the rights to use, copy, modify, merge,"
+        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+        " persons to whom the Software is furnished to do so, subject to the following conditions:"
+        " The above copyright notice and this permission notice shall be included in all copies or"
+        ' substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY'
+        " OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF"
+        " MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL"
+        " THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,"
+        " WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN"
+        " CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+    )
+    words = re.findall("[A-Za-z]+", notice)
+    quotes = [words, words[:49], words[:30], words[words.index("THE") :]]
+    found = notice_spans(spark, [" ".join(quote) for quote in [*quotes, words[-10:]]])
+    assert found == [*([("mit", 0, len(one), len(one) / len(words))] for one in quotes), []]
+
+
+def test_a_quote_that_seems_to_go_on_into_the_next_notice_is_kept(spark):
+    gpl, lgpl = (next(one.text for one in NOTICES if one.label == name) for name in ("gpl", "lgpl"))
+    opening = gpl.partition("This program is distributed")[0]
+    cut, whole, following = (len(re.findall(r"\w+", text)) for text in (opening, gpl, lgpl))
+    expected = [("gpl", 0, cut, cut / whole), ("lgpl", cut, cut + following, 1)]
+    assert notice_spans(spark, [f"{opening} {lgpl}"]) == [expected]
+
+
 def test_matches_chain_across_small_edits_only(spark):
     words = [f"w{number}" for number in range(20)]
     texts = {
