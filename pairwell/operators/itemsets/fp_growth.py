@@ -1,81 +1,70 @@
 """Frequent itemsets by pattern growth, as a second opinion on the search in ``mining``.
 
-The baskets are dealt evenly into shards, whatever their items, so no common item makes a task
-large. A frequent set reaches its share of the threshold in some shard (Savasere et al., 1995). Each
-shard is searched depth first through conditional pattern bases (Han et al., 2000), no deeper than
-the largest size wanted, and the sets that any shard proposes are then counted in all baskets.
+The conditional pattern bases (Han et al., 2000) of all frequent sets of one size are one table of
+``(suffix, prefix, copies)``: so many baskets hold the set ``suffix`` and can extend it by the items
+of ``prefix``. Each step counts those items and grows the bases of the next size, no deeper than the
+largest size wanted. No base is ever gathered in one task, so the work is spread whatever the
+threshold, and no common item makes a task large.
 """
 
-import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.itemsets.containment import held_sets
 from pairwell.operators.itemsets.mining import MAX_SIZE, Search
 from pairwell.operators.itemsets.support import Support
+from pairwell.scale.joins import lookup_join
 from pairwell.scale.limits import task_count
-from pairwell.scale.pinning import Pinned
-from pairwell.scale.workers import make_importable
-
-# With a lower threshold, a shard would propose many sets by chance.
-_LEAST_SHARD_COUNT = 50
+from pairwell.scale.pinning import Pinned, pin, step_tables
 
 
 def fp_growth_itemsets(baskets: DataFrame, support: Support, max_size: int = MAX_SIZE) -> DataFrame:
     """The result of ``frequent_itemsets`` by FP-growth."""
-    make_importable(baskets.sparkSession)
+    if max_size < 1:
+        raise ValueError(f"max_size must be at least 1, not {max_size}")
     search = Search.at(baskets, support)
     n = search.items.frame.agg(F.max("n")).first()[0] or 1
-    min_count, merged = support.min_count(n), search.reduced
-    tasks = task_count(merged.spark, merged.metrics["pairs"])
-    shards = max(1, min(tasks, min_count // _LEAST_SHARD_COUNT))
-
-    def proposals(shard: pa.Table) -> pa.Table:
-        paths = dict(zip(map(tuple, shard["items"].to_pylist()), shard["copies"].to_pylist()))
-        grown = map(sorted, _grown(paths, math.ceil(min_count / shards), max_size))
-        return pa.table({"itemset": pa.array(grown, shard["items"].type)})
-
-    schema = merged.frame.select(F.col("items").alias("itemset")).schema
-    proposed = _dealt(merged, shards).groupBy("shard").applyInArrow(proposals, schema).distinct()
-    return (
-        held_sets(merged, proposed, search.items)
-        .groupBy("itemset", F.size("itemset").alias("k"))
-        .agg(F.sum("copies").alias("freq"), (F.sum("copies") / n).alias("support"))
-        .where(F.col("freq") >= min_count)
-    )
+    found = reduce(DataFrame.union, _levels(search.reduced, support.min_count(n), max_size))
+    path = F.array_append("suffix", F.col("item"))
+    return search.as_itemsets(found.withColumns({"path": path, "n": F.lit(n)}))
 
 
-def _dealt(merged: Pinned, shards: int) -> DataFrame:
-    """Deal the copies of each basket out in turn, beginning at a random shard."""
-    turns = F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(shards)) - 1))
-    dealt = merged.frame.withColumn("turn", turns).select(
-        F.pmod(F.hash("items") + F.col("turn"), shards).cast("int").alias("shard"),
-        "items",
-        F.expr(f"(copies - turn - 1) div {shards} + 1 AS copies"),
-    )
-    return dealt.repartitionById(shards, "shard")
+def _levels(merged: Pinned, min_count: int, max_size: int) -> Iterator[DataFrame]:
+    """For each size, ``(suffix, item, freq)`` of the items that are frequent in a suffix's base."""
+    roots = ["slice(items, 1, 0) AS suffix", "items AS prefix", "copies", "basket AS row_id"]
+    bases = merged.reduced_to(merged.frame.selectExpr(*roots))
+    with step_tables(merged.spark) as store:
+        for size in range(1, max_size + 1):
+            work = bases.metrics["pairs"]
+            entries = bases.spread(work).withColumn("item", F.explode("prefix")).drop("prefix")
+            counts = entries.groupBy("suffix", "item").agg(F.sum("copies").alias("freq"))
+            frequent = pin(counts.where(F.col("freq") >= min_count))
+            yield frequent.frame
+            if size == max_size or frequent.rows < 2:
+                return
+            grown = _grown(entries, frequent, task_count(merged.spark, work))
+            bases = store(grown, pairs=F.expr("sum(pow(size(prefix), 2) / 2)"))
+            if not bases.rows:
+                return
 
 
-def _grown(paths: dict[tuple, int], min_count: int, room: int) -> Iterator[tuple]:
-    """The frequent sets of up to ``room`` items in paths with their counts.
+def _grown(entries: DataFrame, frequent: Pinned, tasks: int) -> DataFrame:
+    """The next bases: each frequent item of a prefix joins the suffix and keeps those before it.
 
     Putting common items first makes many prefixes equal, and those are merged.
     """
-    counts = Counter()
-    for path, copies in paths.items():
-        for item in path:
-            counts[item] += copies
-    ranks = {item: at for at, (item, freq) in enumerate(counts.most_common()) if freq >= min_count}
-    yield from zip(ranks)
-    if room > 1 and len(ranks) > 1:
-        bases = defaultdict(Counter)
-        for path, copies in paths.items():
-            kept = tuple(sorted(filter(ranks.__contains__, path), key=ranks.get))
-            for at in range(1, len(kept)):
-                bases[kept[at]][kept[:at]] += copies
-        for item, base in bases.items():
-            yield from ((*others, item) for others in _grown(base, min_count, room - 1))
+    ranked = F.sort_array(F.collect_list(F.struct("freq", "item")), asc=False)
+    kept = lookup_join(entries, frequent, ["suffix", "item"]).repartition(tasks, "row_id")
+    paths = kept.groupBy("row_id", "suffix", "copies").agg(ranked["item"].alias("path"))
+    return (
+        paths.select("*", F.posexplode("path").alias("at", "item"))
+        .where(F.col("at") > 0)
+        .groupBy(
+            F.array_append("suffix", F.col("item")).alias("suffix"),
+            F.slice("path", 1, F.col("at")).alias("prefix"),
+        )
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("row_id", F.monotonically_increasing_id())
+    )

@@ -1,6 +1,7 @@
 """The itemset miner against brute force and FP-growth, and its thresholds and text form."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -15,6 +16,7 @@ from pairwell.operators.itemsets.fp_growth import fp_growth_itemsets
 from pairwell.operators.itemsets.sequences import frequent_sequences
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
+from tests.sessions import executed_plans
 
 
 def baskets_of(spark, lists):
@@ -54,6 +56,16 @@ def test_pattern_growth_stops_at_the_largest_size(spark):
     assert fp_growth_itemsets(baskets, Support(1.0), max_size=3).count() == 32 + 496 + 4960
 
 
+def test_pattern_growth_is_spread_at_a_low_threshold(spark, tight_limits):
+    lists = random_lists(6, 12, 0.3, count=300)
+    with executed_plans(spark) as plans:
+        found = fp_growth_itemsets(baskets_of(spark, lists), Support(at_least=10))
+        assert_rows(found, expected_itemsets(lists, 10))
+    assert not any("FlatMapGroups" in plan for plan in plans)
+    tasks = re.findall(r"hashpartitioning\(row_id#\w+, (\d+)\)", "".join(plans))
+    assert int(tasks[0]) > 1
+
+
 def test_pattern_growth_in_shards_equals_mllib(spark, tight_limits):
     lists = random_lists(5, 9, 0.5, count=1200) + [["i1", "i2", "i3", "hot"]] * 600
     baskets = baskets_of(spark, lists)
