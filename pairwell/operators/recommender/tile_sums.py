@@ -51,13 +51,32 @@ class _Entries(NamedTuple):
         return _Entries(*(column[index] for column in self))
 
 
+class _Rows(NamedTuple):
+    """The rows of the model in a tile, end to end. ``targets`` are positions in ``item_ids``."""
+
+    item_ids: np.ndarray
+    targets: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, tile: pa.Table) -> "_Rows":
+        coded = pc.dictionary_encode(pc.list_flatten(tile["targets"])).combine_chunks()
+        columns = coded.dictionary, coded.indices, pc.list_flatten(tile["counts"])
+        lengths = pc.list_value_length(tile["targets"]).fill_null(0).to_numpy().astype(np.int64)
+        return cls(*(column.to_numpy() for column in columns), _offsets(lengths), lengths)
+
+
 def sum_tile(tile: pa.Table, shortlist: Shortlist | None) -> Iterator[pa.RecordBatch]:
     """Add up a tile, whose rows each pair ``users`` and ``prefs`` with ``targets`` and ``counts``.
 
     Sums without positive weight are left out. Over the rows of a user (or of an item, if the
     shortlist is per item), ``candidates`` adds up to the number of sums before the shortlist.
     """
-    ratings, cells = _Entries.of(tile, "users", "prefs"), _Entries.of(tile, "targets", "counts")
+    ratings, cells = _Entries.of(tile, "users", "prefs"), _Rows.of(tile)
+    # The packed arrays would otherwise stay in memory beside their copies.
+    del tile
     if not shortlist:
         yield from _sums(ratings, cells)
         return
@@ -70,21 +89,14 @@ def sum_tile(tile: pa.Table, shortlist: Shortlist | None) -> Iterator[pa.RecordB
     yield _shortlisted(pa.concat_batches(pending), shortlist)
 
 
-def _sums(ratings: _Entries, cells: _Entries) -> Iterator[pa.RecordBatch]:
-    lengths = np.bincount(cells.vias)
-    starts = _offsets(lengths)
-    for step in _steps(ratings, lengths, np.minimum.reduceat(cells.ids, starts)):
-        used, vias = _coded(step.vias)
-        needed = cells.take(_ranges(starts[used], lengths[used]))
-        (user_ids, users), (item_ids, items) = _coded(step.ids), _coded(needed.ids)
-        users, items, sums, weights = _multiply(
-            _Entries(users, vias, step.values),
-            _Entries(items, np.repeat(np.arange(len(used)), lengths[used]), needed.values),
-        )
+def _sums(ratings: _Entries, cells: _Rows) -> Iterator[pa.RecordBatch]:
+    for step in _steps(ratings, cells.lengths, np.minimum.reduceat(cells.targets, cells.starts)):
+        add_up = _sums_of_one if step.ids[0] == step.ids[-1] else _sums_of_several
+        users, items, sums, weights = add_up(step, cells)
         yield pa.record_batch(
             {
-                "user_id": user_ids[users],
-                "item_id": item_ids[items],
+                "user_id": users,
+                "item_id": cells.item_ids[items],
                 "weighted_sum": sums,
                 "weight": weights,
                 "candidates": np.ones_like(users),
@@ -92,15 +104,43 @@ def _sums(ratings: _Entries, cells: _Entries) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _sums_of_one(ratings: _Entries, cells: _Rows) -> tuple[np.ndarray, ...]:
+    """One user's sums, row by row, so that a long profile needs room only for its targets."""
+    sums, weights = np.zeros((2, len(cells.item_ids)))
+    for via, pref in zip(ratings.vias, ratings.values):
+        row = slice(cells.starts[via], cells.starts[via] + cells.lengths[via])
+        sums[cells.targets[row]] += pref * cells.counts[row]
+        weights[cells.targets[row]] += cells.counts[row]
+    found = np.flatnonzero(weights > 0)
+    return np.full(len(found), ratings.ids[0]), found, sums[found], weights[found]
+
+
+def _sums_of_several(ratings: _Entries, cells: _Rows) -> tuple[np.ndarray, ...]:
+    """The sums of some users, as one product with the rows that they need."""
+    used, vias = _coded(ratings.vias)
+    lengths = cells.lengths[used]
+    needed = _ranges(cells.starts[used], lengths)
+    (user_ids, users), (targets, items) = _coded(ratings.ids), _coded(cells.targets[needed])
+    users, items, sums, weights = _multiply(
+        _Entries(users, vias, ratings.values),
+        _Entries(items, np.repeat(np.arange(len(used)), lengths), cells.counts[needed]),
+    )
+    return user_ids[users], targets[items], sums, weights
+
+
 def _steps(ratings: _Entries, lengths: np.ndarray, least_targets: np.ndarray) -> Iterator[_Entries]:
-    """The ratings of some users at a time. Users who reach the same targets come together."""
+    """The ratings of some users at a time. Users who reach the same targets come together.
+
+    A user who has more products than a step should have comes alone.
+    """
     user_ids, users = _coded(ratings.ids)
     signatures = np.full(len(user_ids), least_targets.max())
     np.minimum.at(signatures, users, least_targets[ratings.vias])
     order = np.lexsort((users, signatures[users]))
     firsts = np.flatnonzero(np.diff(users[order], prepend=-1))
-    steps = _offsets(lengths[ratings.vias[order]])[firsts] // _STEP_PRODUCTS
-    return map(ratings.take, np.split(order, firsts[1:][np.diff(steps) > 0]))
+    products = np.add.reduceat(lengths[ratings.vias[order]], firsts)
+    opens = (np.diff(_offsets(products) // _STEP_PRODUCTS) > 0) | (products[1:] > _STEP_PRODUCTS)
+    return map(ratings.take, np.split(order, firsts[1:][opens]))
 
 
 def _multiply(ratings: _Entries, cells: _Entries) -> tuple[np.ndarray, ...]:

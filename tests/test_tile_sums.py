@@ -1,6 +1,7 @@
 """The NumPy arithmetic of a tile against plain loops, on generated tiles."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from unittest.mock import patch
 
@@ -78,3 +79,24 @@ def test_a_shortlist_keeps_the_best_and_counts_all(rows, tuning, per, size):
     for row in shortlisted:
         candidates[row[per]] += row["candidates"]
     assert candidates == {owner: len(options) for owner, options in ranked.items()}
+
+
+def bytes_per_cell_of_a_long_profile(shortlist):
+    """The peak of NumPy's memory while one user meets a full matrix and another one row of it."""
+    items = 1200
+    row = {"targets": list(range(items)), "counts": [1.0] * items}
+    raters = [[1, 2], *[[2]] * (items - 1)]
+    rows = [{"users": users, "prefs": [3.0] * len(users), **row} for users in raters]
+    tile = pa.Table.from_pylist(rows)
+    tracemalloc.start()
+    try:
+        sums = pa.Table.from_batches(sum_tile(tile, shortlist))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert Counter(sums["weighted_sum"].to_pylist()) == {3.0: items, 3.0 * items: items}
+    return peak / items**2
+
+
+def test_a_long_profile_is_summed_without_copies_of_its_cells():
+    assert bytes_per_cell_of_a_long_profile(None) < 8
