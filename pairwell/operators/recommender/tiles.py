@@ -1,17 +1,19 @@
 """The product of the users' ratings with the model, cut into tiles that tasks sum by themselves.
 
 A rating meets every cell in its item's row of the model, so there are hundreds of products per
-rating, and shuffling them would outweigh everything else. Instead, users are hashed into *blocks*
+rating, and shuffling them would outweigh everything else. Instead, users are dealt into *blocks*
 and target items into *stripes*. Per rated item, a block's ratings and a stripe's cells are packed
 into arrays and joined. A *tile*, one block by one stripe, then holds all that its sums need.
 
-A popular item is spread over all blocks, and a very active user over the stripes, so neither makes
-a tile large.
+A popular item is spread over many blocks, and a very active user over the stripes, so neither makes
+a tile large. With a large model, users of similar taste share a block, so that a row of the model
+goes to few blocks however many there are.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.recommender import tile_sums
+from pairwell.operators.recommender.blocks import blocks_by_taste, describe_rows
 from pairwell.operators.recommender.tile_sums import Shortlist, sum_tile
 from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.limits import ROWS_PER_TASK, TILE_CELLS, task_count
@@ -34,37 +37,65 @@ _ROWS_PER_RATING = 4
 
 def sum_in_tiles(profiles: Pinned, model: Pinned, shortlist: Shortlist | None = None) -> DataFrame:
     """Per user and target item, the sums of ``n * pref`` and of ``n``; see ``sum_tile``."""
-    spark, work = profiles.spark, _ROWS_PER_RATING * profiles.rows
-    raters, stripes = _raters_by_block(profiles, work), 1
-    is_large = model.rows > TILE_CELLS.of(spark)
-    if is_large:
-        raters = pin(raters)
-        model = _rows_in_use(model, raters)
-        stripes = math.ceil(_most_cells_needed(raters, model) / TILE_CELLS.of(spark))
-    _log.info("scoring %d ratings with %d cells in %d stripes", profiles.rows, model.rows, stripes)
-    cells = pin(_cells_by_stripe(model, stripes))
-    tiles = fan_out_join(raters, cells, ["item_id"])
-    if is_large or not cells.fits_broadcast:
-        # The blocks are no longer together. Renumbering them sends each stripe to another task.
-        tiles = tiles.withColumn("block", F.col("block") + F.col("stripe"))
-        tiles = tiles.repartitionById(task_count(spark, work * stripes), "block")
-
+    tiling = _Tiling(profiles, model)
+    tiles = tiling.rows if tiling.is_gathered else tiling.gather(tiling.rows)
+    return _per_tile(tiles, partial(sum_tile, shortlist=shortlist), tile_sums.SCHEMA)
+
+
+class _Tiling:
+    """Ratings and cells as ``rows`` of ``(block, stripe, item_id)`` and their four arrays."""
+
+    def __init__(self, profiles: Pinned, model: Pinned):
+        self._spark = spark = profiles.spark
+        self._work = _ROWS_PER_RATING * profiles.rows
+        self._homes, self.stripes = None, 1
+        is_large = model.rows > TILE_CELLS.of(spark)
+        if is_large:
+            used = describe_rows(profiles, model)
+            model = _rows_in_use(model, used.select("item_id"))
+            self._homes = blocks_by_taste(profiles, used, self._blocks, _ROWS_PER_RATING)
+        raters = self.by_block(profiles.frame, _packed("user_id", "pref", names=("users", "prefs")))
+        if is_large:
+            raters = pin(raters)
+            self.stripes = math.ceil(_most_cells_needed(raters, used) / TILE_CELLS.of(spark))
+        _log.info(
+            "scoring %d ratings with %d cells in %d stripes",
+            profiles.rows,
+            model.rows,
+            self.stripes,
+        )
+        cells = pin(_cells_by_stripe(model, self.stripes))
+        self.rows = fan_out_join(raters, cells, ["item_id"])
+        self.is_gathered = cells.fits_broadcast and not is_large
+
+    def by_block(self, pairs: DataFrame, arrays: list[Column]) -> DataFrame:
+        """Aggregate rows with a user and an item per block and item, a block in one partition."""
+        if self._homes:
+            placed = pairs.join(self._homes.hinted, "user_id")
+        else:
+            placed = pairs.withColumn("block", _hashed("user_id", self._blocks))
+        tasks = task_count(self._spark, self._work)
+        return placed.repartitionById(tasks, "block").groupBy("block", "item_id").agg(*arrays)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each tile together. Renumbering the blocks sends each stripe to another task."""
+        renumbered = rows.withColumn("block", F.col("block") + F.col("stripe"))
+        tasks = task_count(self._spark, self._work * self.stripes)
+        return renumbered.repartitionById(tasks, "block")
+
+    @property
+    def _blocks(self) -> int:
+        full_tasks = math.ceil(self._work / ROWS_PER_TASK.of(self._spark))
+        return max(task_count(self._spark, self._work), full_tasks)
+
+
+def _per_tile(
+    tiles: DataFrame, add_up: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return sum_tile(pa.Table.from_batches(batches), shortlist)
-
-    return tiles.groupBy("block", "stripe").applyInArrow(summed, tile_sums.SCHEMA)
-
+        return add_up(pa.Table.from_batches(batches))
 
-def _raters_by_block(profiles: Pinned, work: int) -> DataFrame:
-    """``(block, item_id, users, prefs)``, with each block in one partition."""
-    tasks = task_count(profiles.spark, work)
-    blocks = max(tasks, math.ceil(work / ROWS_PER_TASK.of(profiles.spark)))
-    return (
-        profiles.frame.withColumn("block", _hashed("user_id", blocks))
-        .repartitionById(tasks, "block")
-        .groupBy("block", "item_id")
-        .agg(*_packed("user_id", "pref", names=("users", "prefs")))
-    )
+    return tiles.groupBy("block", "stripe").applyInArrow(summed, schema)
 
 
 def _cells_by_stripe(model: Pinned, stripes: int) -> DataFrame:
@@ -87,17 +118,16 @@ def _packed(ids: str, values: str, names: tuple[str, str]) -> list[Column]:
     return [F.collect_list(column).alias(name) for column, name in zip(columns, names)]
 
 
-def _rows_in_use(model: Pinned, raters: Pinned) -> Pinned:
+def _rows_in_use(model: Pinned, rated: Pinned) -> Pinned:
     """A few profiles, such as those of a micro-batch, need not have the whole model packed."""
-    rated = pin(raters.frame.select("item_id").distinct())
     if not rated.fits_broadcast:
         return model
     return model.reduced_to(lookup_join(model, rated, ["item_id"], "left_semi"))
 
 
-def _most_cells_needed(raters: Pinned, model: Pinned) -> int:
+def _most_cells_needed(raters: Pinned, used: Pinned) -> int:
     """The size of the largest part of the model that one block of users reads."""
-    row_lengths = model.frame.groupBy("item_id").count()
+    row_lengths = used.select("item_id", "cells")
     needs = lookup_join(raters.select("block", "item_id"), row_lengths, ["item_id"])
-    per_block = needs.groupBy("block").agg(F.sum("count").alias("cells"))
+    per_block = needs.groupBy("block").agg(F.sum("cells").alias("cells"))
     return per_block.agg(F.max("cells")).first()[0] or 1
