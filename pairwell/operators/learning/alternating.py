@@ -30,11 +30,16 @@ def extent_of(ratings: Pinned) -> Extent:
 
 @contextmanager
 def alternating_lookups(
-    ratings: Pinned, extent: Extent, words: int
+    ratings: Pinned, extent: Extent, words: int, iterations: int
 ) -> Iterator[tuple[Lookup, Lookup]]:
-    """A ``repeated_lookup`` of ``words`` numbers per user, and another of as many per item."""
+    """A ``repeated_lookup`` of ``words`` numbers per user, and another of as many per item.
+
+    The users' values are broadcast only if those of all ``iterations`` together are small. Joining
+    them by a shuffle is cheap, since the sums per item that follow are few.
+    """
+    users = extent.users
     with (
-        repeated_lookup(ratings, "user_id", "item_id", extent.users, words) as with_users,
+        repeated_lookup(ratings, "user_id", "item_id", users, words, iterations) as with_users,
         repeated_lookup(ratings, "item_id", "user_id", extent.items, words) as with_items,
     ):
         yield with_users, with_items

@@ -24,7 +24,8 @@ def fit_biases(ratings: Pinned, extent: Extent, iterations: int) -> tuple[Pinned
     fit = [n.alias("n_ratings"), bias.alias("bias")]
     items = pin(ratings.frame.withColumn("bias", F.lit(0.0)).groupBy("item_id").agg(*fit))
     if iterations > 1:
-        with alternating_lookups(ratings, extent, words=2) as (with_users, with_items):
+        lookups = alternating_lookups(ratings, extent, words=2, iterations=iterations - 1)
+        with lookups as (with_users, with_items):
             latest = items.frame
             for done in range(2, iterations + 1):
                 users = with_items(latest).groupBy("user_id").agg(*fit)

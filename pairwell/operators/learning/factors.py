@@ -55,7 +55,8 @@ def fit_factors(
     penalty = regularization * F.count("*")
     vector = ridge_fit(coordinates("vector", rank), F.col("residual"), penalty).alias("vector")
     items = item_biases.frame.select("item_id", hashed_vector("item_id", rank).alias("vector"))
-    with alternating_lookups(pin(residuals), extent, rank + 2) as (with_users, with_items):
+    lookups = alternating_lookups(pin(residuals), extent, rank + 2, iterations)
+    with lookups as (with_users, with_items):
         for _ in range(iterations):
             users = with_items(items).groupBy("user_id").agg(vector)
             items = pin(with_users(users).groupBy("item_id").agg(vector)).frame

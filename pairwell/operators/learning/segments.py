@@ -29,7 +29,7 @@ def segment_users(
     pairs = ratings.select(*PAIR)
     sides = [F.sum(F.hash(F.lit(index), "item_id")) for index in range(segments)]
     members = _assign(pairs.frame, sides)
-    lookups = alternating_lookups(pairs, extent_of(ratings), segments + 2)
+    lookups = alternating_lookups(pairs, extent_of(ratings), segments + 2, max_iterations + 1)
     with lookups as (with_members, with_centres):
         centres = _centres(with_members(members.frame), members)
         for _ in range(max_iterations):

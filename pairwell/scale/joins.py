@@ -65,15 +65,17 @@ def fan_out_join(left: Rows, right: Rows, keys: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def repeated_lookup(
-    edges: Pinned, source: str, target: str, sources: int, words_per_source: int = 1
+    edges: Pinned, source: str, target: str, sources: int, words_per_source: int = 1, uses: int = 1
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """The join of an iterative job, which again and again sums values of ``source`` per ``target``.
 
     Gives a function that joins the edges with a table of at most ``sources`` rows, one per source,
     of ``words_per_source`` numbers each. The edges are partitioned once and cached until the block
     ends, so an iteration moves only the values. Pin the result before leaving the block.
+
+    Every broadcast is collected in one place, so the tables of ``uses`` iterations share one limit.
     """
-    if sources * (words_per_source + 2) * WORD_BYTES <= BROADCAST_BYTES.of(edges.spark):
+    if uses * sources * (words_per_source + 2) * WORD_BYTES <= BROADCAST_BYTES.of(edges.spark):
         # A target has at most one edge per source, so none is too large for a task, and the sums
         # need no further shuffle.
         by_target = edges.frame.repartition(task_count(edges.spark, edges.rows), target)

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from itertools import islice
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from pairwell.operators.learning.embeddings import embed_items
 from pairwell.operators.learning.least_squares import ridge_fit
 from pairwell.plans import learning
+from pairwell.scale.limits import BROADCAST_BYTES
 from tests import brute_force, made_up
 from tests.brute_force import rmse
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.sessions import settings
 
 
 def checked_factor_predictions(spark, tables):
@@ -191,3 +194,15 @@ def test_ridge_fit_equals_the_closed_form_in_each_group(spark):
     for half, weights in rows_of(fitted.groupBy("half").agg(fit)):
         x, y = points[half::2, :2], points[half::2, 2]
         assert weights == pytest.approx(np.linalg.solve(x.T @ x + 0.5 * np.eye(2), x.T @ y))
+
+
+def test_user_biases_that_fit_one_broadcast_are_not_broadcast_in_every_iteration(spark, tmp_path):
+    rows = [(user, (user + n) % 5, 1.0 + user * n % 4) for user in range(200) for n in range(3)]
+    tables = made_up.write_tables(tmp_path, ratings=rows)
+    with (
+        settings(spark, {BROADCAST_BYTES.key: "10000"}),
+        patch.object(F, "broadcast", wraps=F.broadcast) as broadcast,
+    ):
+        biases = learning.rating_biases(spark, tables)
+    assert_matches_sql(biases, learning.RATING_BIASES_SQL, tables)
+    assert {call.args[0].columns[0] for call in broadcast.call_args_list} == {"item_id"}
