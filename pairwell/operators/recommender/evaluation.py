@@ -31,6 +31,7 @@ from pairwell.operators.recommender.scoring import (
     sum_requests,
     weighted_mean,
 )
+from pairwell.operators.recommender.tiles import answer_in_tiles
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 
@@ -109,7 +110,7 @@ def leave_one_out_means(ratings: Pinned, cells: DataFrame) -> DataFrame:
     """
     n = F.when(on_diagonal(), 0).otherwise(F.col("n") - 1)
     model = pin(cells.withColumn("n", n).where(on_diagonal() | (F.col("n") > 0)))
-    sums = sum_pairs(pair_with_profiles(ratings.frame, ratings), model, [*PAIR, "pref"])
+    sums = answer_in_tiles(None, ratings, model)
     return sums.select(*PAIR, "pref", weighted_mean().alias("mean"))
 
 

@@ -11,6 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SCHEMA = "user_id bigint, item_id bigint, weighted_sum double, weight double, candidates bigint"
+ANSWER_SCHEMA = (
+    "user_id bigint, item_id bigint, weighted_sum double, weight bigint, n_contributors bigint,"
+    " pref double, via_item_id bigint, via_pref double, via_n bigint"
+)
 
 # A tile is summed for some users at a time, which bounds its memory however many sums it has.
 _STEP_PRODUCTS = 1_000_000
@@ -89,6 +93,76 @@ def sum_tile(tile: pa.Table, shortlist: Shortlist | None) -> Iterator[pa.RecordB
     yield _shortlisted(pa.concat_batches(pending), shortlist)
 
 
+def answer_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Add up a tile for requested pairs only, given by further rows as ``askers`` of ``item_id``.
+
+    A request that meets no cell is left out. ``pref`` is the user's own for the item, if they have
+    one, and the ``via_`` columns are those of the largest product, the smaller id winning a tie.
+    """
+    ratings, cells = _Entries.of(tile, "users", "prefs"), _Rows.of(tile)
+    row_items = tile["item_id"].to_numpy()
+    ratings = ratings.take(np.lexsort((row_items[ratings.vias], ratings.ids)))
+    targets, starts, lengths = _requests(tile, ratings.ids, cells.item_ids)
+    del tile
+    if not len(targets):
+        return
+    # A cell is found by its target and then its row, so that a step searches only near its targets.
+    rows = len(row_items)
+    keys = cells.targets.astype(np.int64) * rows + np.repeat(np.arange(rows), cells.lengths)
+    item_ids, counts = cells.item_ids, cells.counts[np.argsort(keys)]
+    keys.sort()
+    del cells
+    cuts = np.flatnonzero(np.diff(_offsets(lengths) // _STEP_PRODUCTS)) + 1
+    for step in np.split(np.arange(len(targets)), cuts):
+        requests, met = np.repeat(step, lengths[step]), _ranges(starts[step], lengths[step])
+        wanted = targets[requests] * rows + ratings.vias[met]
+        low, high = np.searchsorted(keys, (targets[step[[0, -1]]] + [0, 1]) * rows)
+        places = pc.index_in(wanted, pa.array(keys[low:high])).fill_null(-1).to_numpy()
+        if len(found := np.flatnonzero(places >= 0)):
+            requests, terms = requests[found], ratings.take(met[found])
+            firsts = np.flatnonzero(np.diff(requests, prepend=-1))
+            items = item_ids[targets[requests[firsts]]]
+            terms = terms._replace(vias=row_items[terms.vias])
+            yield _answers(items, firsts, terms, counts[low + places[found]])
+
+
+def _requests(tile: pa.Table, raters: np.ndarray, item_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per request, its target and the start and length of its user's run in the sorted ``raters``.
+
+    Requests come in order of targets, and those for an item outside ``item_ids`` are dropped.
+    """
+    users = pc.list_flatten(tile["askers"]).to_numpy()
+    row_targets = pc.index_in(tile["item_id"], pa.array(item_ids)).fill_null(-1).to_numpy()
+    targets = row_targets[pc.list_parent_indices(tile["askers"]).to_numpy()].astype(np.int64)
+    order = np.lexsort((users, targets))[np.count_nonzero(targets < 0) :]
+    starts, ends = (np.searchsorted(raters, users[order], side) for side in ("left", "right"))
+    return targets[order], starts, ends - starts
+
+
+def _answers(
+    items: np.ndarray, firsts: np.ndarray, terms: _Entries, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each run of ratings and counts that begins at one of ``firsts``."""
+    sizes, products = np.diff(firsts, append=len(counts)), counts * terms.values
+    largest = np.flatnonzero(products == np.repeat(np.maximum.reduceat(products, firsts), sizes))
+    strongest = largest[np.searchsorted(largest, firsts)]
+    own_prefs = np.where(terms.vias == np.repeat(items, sizes), terms.values, np.nan)
+    return pa.record_batch(
+        {
+            "user_id": terms.ids[firsts],
+            "item_id": items,
+            # Adding 0 takes the sign from a sum of negative zeros.
+            "weighted_sum": np.add.reduceat(products, firsts) + 0.0,
+            "weight": np.add.reduceat(counts, firsts).astype(np.int64),
+            "n_contributors": sizes,
+            "pref": pa.array(np.fmax.reduceat(own_prefs, firsts), from_pandas=True),
+            "via_item_id": terms.vias[strongest],
+            "via_pref": terms.values[strongest],
+            "via_n": counts[strongest].astype(np.int64),
+        }
+    )
+
+
 def _sums(ratings: _Entries, cells: _Rows) -> Iterator[pa.RecordBatch]:
     for step in _steps(ratings, cells.lengths, np.minimum.reduceat(cells.targets, cells.starts)):
         add_up = _sums_of_one if step.ids[0] == step.ids[-1] else _sums_of_several

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from pairwell.operators.recommender import tile_sums
 from pairwell.operators.recommender.blocks import blocks_by_taste, describe_rows
-from pairwell.operators.recommender.tile_sums import Shortlist, sum_tile
+from pairwell.operators.recommender.tile_sums import Shortlist, answer_tile, sum_tile
 from pairwell.scale.joins import fan_out_join, lookup_join
 from pairwell.scale.limits import ROWS_PER_TASK, TILE_CELLS, task_count
-from pairwell.scale.pinning import Pinned, pin
+from pairwell.scale.pinning import Pinned, frame_of, pin
 
 _log = logging.getLogger(__name__)
 
@@ -42,6 +42,24 @@ def sum_in_tiles(profiles: Pinned, model: Pinned, shortlist: Shortlist | None =
     return _per_tile(tiles, partial(sum_tile, shortlist=shortlist), tile_sums.SCHEMA)
 
 
+def answer_in_tiles(requests: DataFrame | None, profiles: Pinned, model: Pinned) -> DataFrame:
+    """The sums for distinct ``(user_id, item_id)`` pairs only; see ``answer_tile``.
+
+    Without ``requests``, every rating asks for its own pair. A request travels to the tile that
+    holds its user's ratings and its item's cells, so none of its terms is shuffled.
+    """
+    tiling = _Tiling(profiles, model)
+    asked = tiling.raters
+    if requests is not None:
+        users = F.collect_list(F.col("user_id").cast("bigint"))
+        asked = tiling.by_block(requests, [users.alias("users")])
+    stripe = _hashed("item_id", tiling.stripes).alias("stripe")
+    asked = asked.select("block", "item_id", stripe, F.col("users").alias("askers"))
+    rows = tiling.rows.unionByName(asked, allowMissingColumns=True)
+    tiles = tiling.gather(rows.withColumn("item_id", F.col("item_id").cast("bigint")))
+    return _per_tile(tiles, answer_tile, tile_sums.ANSWER_SCHEMA)
+
+
 class _Tiling:
     """Ratings and cells as ``rows`` of ``(block, stripe, item_id)`` and their four arrays."""
 
@@ -65,6 +83,7 @@ class _Tiling:
             self.stripes,
         )
         cells = pin(_cells_by_stripe(model, self.stripes))
+        self.raters = frame_of(raters)
         self.rows = fan_out_join(raters, cells, ["item_id"])
         self.is_gathered = cells.fits_broadcast and not is_large
 
@@ -109,7 +128,7 @@ def _cells_by_stripe(model: Pinned, stripes: int) -> DataFrame:
 
 
 def _hashed(key: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(parts)).cast("int")
 
 
 def _packed(ids: str, values: str, names: tuple[str, str]) -> list[Column]:

@@ -56,3 +56,13 @@ def assert_few_copies_of_the_model(spark, name, tables):
 
 def test_refreshing_lists_copies_few_rows_of_the_model(spark, tables):
     assert_few_copies_of_the_model(spark, "top_recommendations_refresh", tables)
+
+
+def test_left_out_ratings_are_predicted_inside_tiles(spark, tables):
+    assert_few_copies_of_the_model(spark, "leave_one_out_error", tables)
+
+
+def test_left_out_odd_ratings_are_predicted_across_stripes(spark, odd_tables):
+    name = "leave_one_out_error"
+    with settings(spark, {limits.TILE_CELLS.key: "50"}):
+        assert_matches_sql(JOBS[name](spark, odd_tables), sql_of(name), odd_tables)

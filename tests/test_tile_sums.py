@@ -6,12 +6,12 @@ from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from pairwell.functions.ratings import TIE_TOLERANCE
 from pairwell.operators.recommender import tile_sums
-from pairwell.operators.recommender.tile_sums import Shortlist, sum_tile
+from pairwell.operators.recommender.tile_sums import Shortlist, answer_tile, sum_tile
 
 
 def entries(*values):
@@ -100,3 +100,40 @@ def bytes_per_cell_of_a_long_profile(shortlist):
 
 def test_a_long_profile_is_summed_without_copies_of_its_cells():
     assert bytes_per_cell_of_a_long_profile(None) < 8
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.dictionaries(
+        st.integers(-5, 20),
+        st.tuples(entries(-1.0, 0.0, 0.5, 1.0), entries(0.0, 1.0, 2.0, 2.0**35)),
+        max_size=6,
+    ),
+    st.dictionaries(st.integers(-5, 20), st.sets(st.integers(-5, 20), min_size=1)),
+    TUNINGS,
+)
+def test_answers_to_requests(rows, requests, tuning):
+    assume(rows or requests)
+    expected = []
+    for item, user in ((item, user) for item, users in requests.items() for user in users):
+        terms = [
+            (via, prefs[user], cells[item])
+            for via, (prefs, cells) in sorted(rows.items())
+            if user in prefs and item in cells
+        ]
+        if terms:
+            total, weight = sum(pref * n for _, pref, n in terms), sum(n for _, _, n in terms)
+            own = next((pref for via, pref, _ in terms if via == item), None)
+            strongest = max(terms, key=lambda term: term[1] * term[2])
+            expected.append((user, item, total, weight, len(terms), own, *strongest))
+
+    ids, values = pa.list_(pa.int64()), pa.list_(pa.float64())
+    names = ["item_id", "users", "prefs", "targets", "counts", "askers"]
+    lists = [(via, [*p], [*p.values()], [*c], [*c.values()]) for via, (p, c) in rows.items()]
+    asked = [{"item_id": item, "askers": [*users]} for item, users in requests.items()]
+    schema = pa.schema(zip(names, [pa.int64(), ids, values, ids, values, ids]))
+    tile = pa.Table.from_pylist([*asked, *(dict(zip(names, row)) for row in lists)], schema)
+    with patch.multiple(tile_sums, **tuning):
+        batches = answer_tile(pa.Table.from_batches(tile.to_batches(2)))
+        found = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+    assert sorted(found) == sorted(expected)
