@@ -71,6 +71,8 @@ class _Tiling:
         if is_large:
             used = describe_rows(profiles, model)
             model = _rows_in_use(model, used.select("item_id"))
+            # Few ratings may need many cells, which then decide how many blocks there are.
+            self._work += used.metrics["cells"] or 0
             self._homes = blocks_by_taste(profiles, used, self._blocks, _ROWS_PER_RATING)
         raters = self.by_block(profiles.frame, _packed("user_id", "pref", names=("users", "prefs")))
         if is_large:

@@ -66,3 +66,13 @@ def test_left_out_odd_ratings_are_predicted_across_stripes(spark, odd_tables):
     name = "leave_one_out_error"
     with settings(spark, {limits.TILE_CELLS.key: "50"}):
         assert_matches_sql(JOBS[name](spark, odd_tables), sql_of(name), odd_tables)
+
+
+def test_few_profiles_on_a_large_model_get_small_tiles(spark, tmp_path):
+    name = "recommend_from_saved_model"
+    profiles = [(film, film, 4.0) for film in range(AUDIENCES * FILMS)]
+    fans = [(-1 - film % 8, film, 3.0) for film in range(AUDIENCES * FILMS)]
+    tables = write_tables(tmp_path, ratings=fans, test_ratings=profiles)
+    with settings(spark, LIMITS | {limits.TILE_CELLS.key: "4000"}), tile_cells() as products:
+        assert_matches_sql(JOBS[name](spark, tables), sql_of(name), tables)
+    assert max(products[0]) <= 1000
