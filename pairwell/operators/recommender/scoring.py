@@ -16,7 +16,7 @@ from pairwell.operators.recommender.cooccurrence import (
 )
 from pairwell.operators.recommender.ratings import PAIR, deduplicate, kept_ratings
 from pairwell.operators.recommender.tile_sums import Shortlist
-from pairwell.operators.recommender.tiles import sum_in_tiles
+from pairwell.operators.recommender.tiles import answer_in_tiles, sum_in_tiles
 from pairwell.scale.joins import fan_out_join, tiered_lookup_join
 from pairwell.scale.limits import task_count
 from pairwell.scale.pinning import Pinned, pin
@@ -126,8 +126,14 @@ def sum_pairs(
 
 
 def sum_requests(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
-    """``(user_id, item_id, weighted_sum, weight, rated)`` for the requests that have weight."""
-    return sum_pairs(pair_with_profiles(requests.select(*PAIR), profiles), model, PAIR)
+    """``(user_id, item_id, weighted_sum, weight, rated)`` for distinct requests that have weight.
+
+    A small model comes to the terms as a broadcast. With a large one they are summed in tiles.
+    """
+    if model.fits_broadcast:
+        return sum_pairs(pair_with_profiles(requests.select(*PAIR), profiles), model, PAIR)
+    sums = answer_in_tiles(requests.select(*PAIR), profiles, model)
+    return sums.select(*PAIR, "weighted_sum", "weight", F.isnotnull("pref").alias("rated"))
 
 
 def score_requests(requests: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:

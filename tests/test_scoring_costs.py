@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pairwell.plans.registry import JOBS, sql_of
 from pairwell.scale import limits
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import write_tables
 from tests.sessions import settings
 
@@ -76,3 +76,12 @@ def test_few_profiles_on_a_large_model_get_small_tiles(spark, tmp_path):
     with settings(spark, LIMITS | {limits.TILE_CELLS.key: "4000"}), tile_cells() as products:
         assert_matches_sql(JOBS[name](spark, tables), sql_of(name), tables)
     assert max(products[0]) <= 1000
+
+
+def test_blending_sums_its_examples_and_requests_inside_tiles(spark, tmp_path):
+    asked = [(user, film * AUDIENCES + user % AUDIENCES) for user in range(490) for film in (3, 8)]
+    tables = write_tables(tmp_path, ratings=RATINGS, test_ratings=[*asked, (0, 1)])
+    expected = rows_of(JOBS["blended_predictions"](spark, tables))
+    with settings(spark, LIMITS | {limits.BROADCAST_BYTES.key: "60000"}), tile_cells() as products:
+        assert_rows(JOBS["blended_predictions"](spark, tables), expected)
+    assert expected and [sum(tiles) < 2 * CELLS for tiles in products] == [True, True]
