@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.recommender.ratings import PAIR, item_raters, ratings_of
-from pairwell.operators.recommender.scoring import contributions, shortlist_unrated
+from pairwell.operators.recommender.scoring import shortlist_unrated
+from pairwell.operators.recommender.tiles import answer_in_tiles
 from pairwell.scale.joins import lookup_join
 from pairwell.scale.pinning import Pinned, pin
 from pairwell.scale.ranking import top_per_group, with_running_total
@@ -26,23 +27,11 @@ def top_audiences(ratings: Pinned, model: Pinned, size: int) -> DataFrame:
 
 def explain_lists(lists: DataFrame, profiles: Pinned, model: Pinned) -> DataFrame:
     """For each listed item, the rated item that contributed most to its score."""
-    strongest_first = F.struct(
-        (-F.col("n") * F.col("via_pref")).alias("loss"), "via_item_id", "via_pref", "n"
-    )
-    reasons = (
-        contributions(lists.select(*PAIR), profiles, model)
-        .groupBy(*PAIR)
-        .agg(
-            F.min(strongest_first).alias("strongest"),
-            F.sum("n").alias("weight"),
-            F.count("*").alias("n_contributors"),
-        )
-    )
-    return reasons.select(
+    return answer_in_tiles(lists.select(*PAIR), profiles, model).select(
         *PAIR,
-        "strongest.via_item_id",
-        "strongest.via_pref",
-        (F.col("strongest.n") / F.col("weight")).alias("weight_share"),
+        "via_item_id",
+        "via_pref",
+        (F.col("via_n") / F.col("weight")).alias("weight_share"),
         "n_contributors",
     )
 

@@ -85,3 +85,10 @@ def test_blending_sums_its_examples_and_requests_inside_tiles(spark, tmp_path):
     with settings(spark, LIMITS | {limits.BROADCAST_BYTES.key: "60000"}), tile_cells() as products:
         assert_rows(JOBS["blended_predictions"](spark, tables), expected)
     assert expected and [sum(tiles) < 2 * CELLS for tiles in products] == [True, True]
+
+
+def test_reasons_are_found_inside_tiles(spark, tables):
+    name = "recommendation_reasons"
+    with tile_cells() as products:
+        assert_matches_sql(JOBS[name](spark, tables), sql_of(name), tables)
+    assert [sum(tiles) < 2 * CELLS for tiles in products] == [True, True]
