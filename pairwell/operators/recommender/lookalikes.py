@@ -1,12 +1,13 @@
 """Users who rated nearly the same items, found without comparing everybody with everybody.
 
 Users with equal sets of items are recognised by a 128-bit digest and searched as one. MinHash bands
-propose pairs of different sets, and every proposal is then counted exactly.
+propose pairs of different sets. A few bits per set rule out most of those that lie below the
+threshold and none above it, and every other proposal is counted exactly.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.recommender.ratings import PAIR
@@ -21,6 +22,7 @@ _MISS_CHANCE = 0.001
 _BACKGROUND_JACCARD = 0.3
 
 _SAME_SET = ["size", "digest0", "digest1"]
+_PARITIES = ["parity0", "parity1"]
 _SET_PAIR = ["set_id", "other_set_id"]
 
 
@@ -34,45 +36,65 @@ def similar_users(ratings: Pinned, min_items: int, min_jaccard: float) -> DataFr
             F.min("user_id").alias("set_id"), F.count("*").alias("copies")
         ),
         equal_pairs=F.sum(F.pow("copies", 2)),
+        items=F.sum("size"),
     )
     entries = lookup_join(ratings.select(*PAIR).renamed(user_id="set_id"), sets, ["set_id"])
-    entries = pin(entries.select("set_id", "size", "item_id"))
+    by_set = entries.repartition(task_count(ratings.spark, sets.metrics["items"] or 0), "set_id")
+    items = F.collect_list("item_id").alias("items")
+    contents = pin(by_set.groupBy("set_id", "size").agg(items, *_parities()), items=F.sum("size"))
 
-    near = _counted(_proposals(entries, sets.rows, min_jaccard), entries)
+    near = _counted(_proposals(contents, min_jaccard), contents.select("set_id", "items"))
     equal = sets.frame.where(F.col("copies") > 1).select("set_id", "set_id", "size", F.lit(1.0))
     links = near.where(F.col("jaccard") >= min_jaccard).union(equal)
     members = pin(lookup_join(active, sets, _SAME_SET).select("set_id", "user_id"))
     return _between_users(links, members, sets.metrics["equal_pairs"] or 0)
 
 
-def _proposals(entries: Pinned, sets: int, min_jaccard: float) -> Pinned:
-    """Pairs of sets that agree on a whole band of MinHash values.
+def _parities() -> list[Column]:
+    """Aggregates in which each item flips one bit. Sets differ in no more bits than items."""
+    bit = f"pmod(xxhash64(item_id), {64 * len(_PARITIES)})"
+    return [
+        F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0)) AS {name}")
+        for word, name in enumerate(_PARITIES)
+    ]
+
+
+def _proposals(contents: Pinned, min_jaccard: float) -> Pinned:
+    """Pairs of sets that agree on a whole band of MinHash values and can reach ``min_jaccard``.
 
     Bands get longer with the number of sets, so that chance agreements stay proportional to it.
     """
-    length = max(4, math.ceil(math.log(max(sets, 1), 1 / _BACKGROUND_JACCARD)))
+    length = max(4, math.ceil(math.log(max(contents.rows, 1), 1 / _BACKGROUND_JACCARD)))
     bands = math.ceil(-math.log(_MISS_CHANCE) / min_jaccard**length)
     minima = [F.min(F.xxhash64(F.lit(slot), "band", "item_id")) for slot in range(length)]
+    traits = [F.max(name).alias(name) for name in ("size", *_PARITIES)]
+    tasks = task_count(contents.spark, (contents.metrics["items"] or 0) * bands)
     buckets = pin(
-        entries.frame.repartition(task_count(entries.spark, entries.rows * bands), "set_id")
+        contents.frame.repartition(tasks, "set_id")
+        .select("set_id", "size", *_PARITIES, F.explode("items").alias("item_id"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
+        .groupBy("set_id", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"), *traits)
+        .drop("band")
     )
-    terms = group_pair_terms(buckets, "bucket", F.struct("size", "set_id"))
-    comparable = terms.where(F.col("low.size") / F.col("high.size") >= min_jaccard)
+    terms = group_pair_terms(buckets, "bucket", F.struct("size", "set_id", *_PARITIES))
+    sizes = F.col("low.size") + F.col("high.size")
+    flipped = sum(F.expr(f"bit_count(low.{name} ^ high.{name})") for name in _PARITIES)
+    unshared = F.greatest(flipped, F.col("high.size") - F.col("low.size"))
+    comparable = terms.where((sizes - unshared) / (sizes + unshared) >= min_jaccard)
     pairs = comparable.select("low.set_id", "high.set_id", "low.size").toDF(*_SET_PAIR, "size")
     return pin(pairs.distinct(), items=F.sum("size")).select(*_SET_PAIR)
 
 
-def _counted(proposals: Pinned, entries: Pinned) -> DataFrame:
-    """``(set_id, other_set_id, n_shared, jaccard)``, exactly."""
-    own_items = fan_out_join(proposals.spread(proposals.metrics["items"] or 0), entries, ["set_id"])
-    others = entries.renamed(set_id="other_set_id", size="other_size")
-    shared = lookup_join(own_items, others, ["other_set_id", "item_id"])
-    n_shared = F.count("*")
-    jaccard = n_shared / (F.max(F.col("size") + F.col("other_size")) - n_shared)
-    return shared.groupBy(*_SET_PAIR).agg(n_shared.alias("n_shared"), jaccard.alias("jaccard"))
+def _counted(proposals: Pinned, contents: Pinned) -> DataFrame:
+    """``(set_id, other_set_id, n_shared, jaccard)``, exactly, from one row per proposal."""
+    own = lookup_join(proposals.spread(proposals.metrics["items"] or 0), contents, ["set_id"])
+    others = contents.renamed(set_id="other_set_id", items="other_items")
+    n_shared = F.size(F.array_intersect("items", "other_items")).cast("bigint")
+    jaccard = n_shared / (F.size("items") + F.size("other_items") - n_shared)
+    return lookup_join(own, others, ["other_set_id"]).select(
+        *_SET_PAIR, n_shared.alias("n_shared"), jaccard.alias("jaccard")
+    )
 
 
 def _between_users(links: DataFrame, members: Pinned, expected_pairs: float) -> DataFrame:

@@ -12,8 +12,10 @@ from pairwell.operators.itemsets import approximate
 from pairwell.operators.recommender import cosines, sketches
 from pairwell.operators.recommender.cooccurrence import co_rating_terms
 from pairwell.plans import estimating
+from pairwell.scale.limits import BROADCAST_BYTES
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, rows_of
+from tests.sessions import pinned_rows, settings
 
 
 @pytest.fixture(params=["odd_tables", "medium_tables"])
@@ -134,3 +136,10 @@ def test_similar_users_among_many_copies_of_one_account(spark, tmp_path, any_lim
     rows = [(user, item, 3.0) for user, items in enumerate(accounts) for item in items]
     odd = [(0, None, 1.0), (None, 1, 1.0), (1, 99, math.nan), *rows[:40]]
     assert_similar_user_bounds(spark, made_up.write_tables(tmp_path, ratings=rows + odd))
+
+
+def test_similar_users_are_compared_without_a_row_per_pair_and_item(spark, tmp_path):
+    rows = [(user, item, 3.0) for user in range(30) for item in range(40) if item != user]
+    with settings(spark, {BROADCAST_BYTES.key: "5000"}), pinned_rows(spark) as sizes:
+        assert_similar_user_bounds(spark, made_up.write_tables(tmp_path, ratings=rows))
+    assert max(sizes) == len(rows)
