@@ -92,3 +92,7 @@ def test_reasons_are_found_inside_tiles(spark, tables):
     with tile_cells() as products:
         assert_matches_sql(JOBS[name](spark, tables), sql_of(name), tables)
     assert [sum(tiles) < 2 * CELLS for tiles in products] == [True, True]
+
+
+def test_recommending_copies_few_rows_of_the_model(spark, tables):
+    assert_few_copies_of_the_model(spark, "recommendations", tables)
