@@ -96,3 +96,7 @@ def test_reasons_are_found_inside_tiles(spark, tables):
 
 def test_recommending_copies_few_rows_of_the_model(spark, tables):
     assert_few_copies_of_the_model(spark, "recommendations", tables)
+
+
+def test_summing_scores_copies_few_rows_of_the_model(spark, tables):
+    assert_few_copies_of_the_model(spark, "score_sums", tables)
