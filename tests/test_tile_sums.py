@@ -102,6 +102,10 @@ def test_a_long_profile_is_summed_without_copies_of_its_cells():
     assert bytes_per_cell_of_a_long_profile(None) < 8
 
 
+def test_a_long_profile_is_shortlisted_per_item_without_copies_of_its_cells():
+    assert bytes_per_cell_of_a_long_profile(Shortlist("item_id", 2, TIE_TOLERANCE)) < 8
+
+
 @settings(deadline=None, database=None)
 @given(
     st.dictionaries(
