@@ -3,11 +3,12 @@
 A rating meets every cell in its item's row of the model, so there are hundreds of products per
 rating, and shuffling them would outweigh everything else. Instead, users are dealt into *blocks*
 and target items into *stripes*. Per rated item, a block's ratings and a stripe's cells are packed
-into arrays and joined. A *tile*, one block by one stripe, then holds all that its sums need.
+into arrays. A *tile*, one block by one stripe, holds all the arrays that its sums need.
 
 A popular item is spread over many blocks, and a very active user over the stripes, so neither makes
 a tile large. With a large model, users of similar taste share a block, so that a row of the model
-goes to few blocks however many there are.
+goes to few blocks however many there are. Ratings and cells then travel apart and first meet in
+their tile, so that neither is shuffled for a join on the way.
 """
 
 import logging
@@ -37,8 +38,7 @@ _ROWS_PER_RATING = 4
 
 def sum_in_tiles(profiles: Pinned, model: Pinned, shortlist: Shortlist | None = None) -> DataFrame:
     """Per user and target item, the sums of ``n * pref`` and of ``n``; see ``sum_tile``."""
-    tiling = _Tiling(profiles, model)
-    tiles = tiling.rows if tiling.is_gathered else tiling.gather(tiling.rows)
+    tiles = _Tiling(profiles, model).tiles()
     return _per_tile(tiles, partial(sum_tile, shortlist=shortlist), tile_sums.SCHEMA)
 
 
@@ -55,13 +55,11 @@ def answer_in_tiles(requests: DataFrame | None, profiles: Pinned, model: Pinned)
         asked = tiling.by_block(requests, [users.alias("users")])
     stripe = _hashed("item_id", tiling.stripes).alias("stripe")
     asked = asked.select("block", "item_id", stripe, F.col("users").alias("askers"))
-    rows = tiling.rows.unionByName(asked, allowMissingColumns=True)
-    tiles = tiling.gather(rows.withColumn("item_id", F.col("item_id").cast("bigint")))
-    return _per_tile(tiles, answer_tile, tile_sums.ANSWER_SCHEMA)
+    return _per_tile(tiling.tiles(asked), answer_tile, tile_sums.ANSWER_SCHEMA)
 
 
 class _Tiling:
-    """Ratings and cells as ``rows`` of ``(block, stripe, item_id)`` and their four arrays."""
+    """Ratings packed by block and item, and cells packed by item and stripe."""
 
     def __init__(self, profiles: Pinned, model: Pinned):
         self._spark = spark = profiles.spark
@@ -84,25 +82,55 @@ class _Tiling:
             model.rows,
             self.stripes,
         )
-        cells = pin(_cells_by_stripe(model, self.stripes))
+        self._cells = pin(_cells_by_stripe(model, self.stripes))
         self.raters = frame_of(raters)
-        self.rows = fan_out_join(raters, cells, ["item_id"])
-        self.is_gathered = cells.fits_broadcast and not is_large
 
     def by_block(self, pairs: DataFrame, arrays: list[Column]) -> DataFrame:
-        """Aggregate rows with a user and an item per block and item, a block in one partition."""
+        """Aggregate rows with a user and an item per block and item.
+
+        A small model can come to the blocks as a broadcast, so each is put into one partition.
+        """
         if self._homes:
             placed = pairs.join(self._homes.hinted, "user_id")
         else:
             placed = pairs.withColumn("block", _hashed("user_id", self._blocks))
-        tasks = task_count(self._spark, self._work)
-        return placed.repartitionById(tasks, "block").groupBy("block", "item_id").agg(*arrays)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
+            placed = placed.repartitionById(task_count(self._spark, self._work), "block")
+        return placed.groupBy("block", "item_id").agg(*arrays)
+
+    def tiles(self, asked: DataFrame | None = None) -> DataFrame:
+        """One row per ``(block, stripe, item_id)`` with its arrays, a tile in one partition.
+
+        The arrays are ``users``, ``prefs``, ``targets``, ``counts`` and those of ``asked``.
+        """
+        rows, has_cells = self._arrays(), F.isnotnull("targets")
+        if asked is not None:
+            rows = rows.unionByName(asked, allowMissingColumns=True)
+            return self._gathered(rows).where(has_cells | F.isnotnull("askers"))
+        is_gathered = self._cells.fits_broadcast and not self._homes
+        return rows if is_gathered else self._gathered(rows).where(has_cells)
+
+    def _arrays(self) -> DataFrame:
+        """Ratings and cells once per tile that needs them; apart unless a broadcast joins them."""
+        if self._cells.fits_broadcast:
+            return fan_out_join(self.raters, self._cells, ["item_id"])
+        copies = fan_out_join(self._cells, self.raters.select("block", "item_id"), ["item_id"])
+        stripe = F.explode(F.sequence(F.lit(0), F.lit(self.stripes - 1))).alias("stripe")
+        return self.raters.select("*", stripe).unionByName(copies, allowMissingColumns=True)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each tile together. Renumbering the blocks sends each stripe to another task."""
-        renumbered = rows.withColumn("block", F.col("block") + F.col("stripe"))
-        tasks = task_count(self._spark, self._work * self.stripes)
-        return renumbered.repartitionById(tasks, "block")
+        keys = {
+            "block": F.col("block") + F.col("stripe"),
+            "stripe": F.col("stripe"),
+            "item_id": F.col("item_id").cast("bigint"),
+        }
+        names = [name for name in rows.columns if name not in keys]
+        return (
+            rows.withColumns(keys)
+            .repartitionById(task_count(self._spark, self._work * self.stripes), "block")
+            .groupBy(*keys)
+            .agg(*[F.first(name, ignorenulls=True).alias(name) for name in names])
+        )
 
     @property
     def _blocks(self) -> int:
@@ -120,12 +148,12 @@ def _per_tile(
 
 
 def _cells_by_stripe(model: Pinned, stripes: int) -> DataFrame:
-    """``(item_id, stripe, targets, counts)``."""
+    """``(item_id, stripe, targets, counts)``, in order of targets, so that copies compress well."""
     return (
-        model.frame.withColumn("stripe", _hashed("other_id", stripes))
-        .repartition(task_count(model.spark, model.rows), "item_id", "stripe")
-        .groupBy("item_id", "stripe")
+        model.frame.groupBy("item_id", _hashed("other_id", stripes).alias("stripe"))
         .agg(*_packed("other_id", "n", names=("targets", "counts")))
+        .withColumn("cells", F.sort_array(F.arrays_zip("targets", "counts")))
+        .select("item_id", "stripe", "cells.targets", "cells.counts")
     )
 
 

@@ -23,7 +23,9 @@ def recommendations(spark: SparkSession, tables: str, output: str | None = None)
     ``(user_id, item_id, weighted_sum, weight, score)`` without any limit per user.
     """
     scores = scoring.recommend(read_table(spark, tables, "ratings"))
-    return replace_table(scores, output or fresh_folder(spark, "recommendations"))
+    output = output or fresh_folder(spark, "recommendations")
+    # Sums and weights are short numbers that rarely repeat, which Snappy compresses poorly.
+    return replace_table(scores, output, compression="zstd")
 
 
 RECOMMENDATIONS_SQL = f"""

@@ -16,11 +16,16 @@ _BYTE_ORDER_MARK = "\ufeff"
 _IDS_PER_PARTITION = 2**33
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` in place of the earlier table at ``path`` and return them as stored."""
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
+    """Write ``rows`` in place of the earlier table at ``path`` and return them as stored.
+
+    Without a ``compression``, the session's Parquet codec is used.
+    """
     _require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

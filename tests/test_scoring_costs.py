@@ -12,7 +12,7 @@ from pairwell.plans.registry import JOBS, sql_of
 from pairwell.scale import limits
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import write_tables
-from tests.sessions import settings
+from tests.sessions import executed_plans, settings
 
 AUDIENCES, MEMBERS, FILMS = 40, 12, 8
 # Audiences have films of their own, and their ids are interleaved.
@@ -100,3 +100,22 @@ def test_recommending_copies_few_rows_of_the_model(spark, tables):
 
 def test_summing_scores_copies_few_rows_of_the_model(spark, tables):
     assert_few_copies_of_the_model(spark, "score_sums", tables)
+
+
+def test_packed_ratings_and_cells_reach_their_tiles_in_one_shuffle(spark, tables):
+    name = "recommendations"
+    with settings(spark, {limits.BROADCAST_BYTES.key: "30000"}), executed_plans(spark) as plans:
+        assert_matches_sql(JOBS[name](spark, tables), sql_of(name), tables)
+    (scoring,) = (plan for plan in plans if "FlatMapGroupsInArrow" in plan)
+    assert scoring.count(" Exchange ") == 1
+
+
+@pytest.mark.parametrize("name", ["recommendations", "recommendation_reasons"])
+def test_odd_ratings_meet_their_cells_across_stripes_without_a_broadcast(spark, odd_tables, name):
+    with settings(spark, {limits.TILE_CELLS.key: "50", limits.BROADCAST_BYTES.key: "3000"}):
+        assert_matches_sql(JOBS[name](spark, odd_tables), sql_of(name), odd_tables)
+
+
+def test_recommendations_are_stored_with_zstandard(spark, tables):
+    files = JOBS["recommendations"](spark, tables).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
