@@ -207,16 +207,28 @@ def _steps(ratings: _Entries, lengths: np.ndarray, least_targets: np.ndarray) ->
 
     A user who has more products than a step should have comes alone.
     """
-    user_ids, users = _coded(ratings.ids)
-    signatures = np.full(len(user_ids), least_targets.max())
-    np.minimum.at(signatures, users, least_targets[ratings.vias])
-    order = np.lexsort((users, signatures[users]))
+    users = _places_by_likeness(ratings, least_targets)
+    order = np.argsort(users, kind="stable")
     firsts = np.flatnonzero(np.diff(users[order], prepend=-1))
     products = np.add.reduceat(lengths[ratings.vias[order]], firsts)
     opens = (np.diff(_offsets(products) // _STEP_PRODUCTS) > 0) | (products[1:] > _STEP_PRODUCTS)
     return map(ratings.take, np.split(order, firsts[1:][opens]))
 
 
+def _places_by_likeness(ratings: _Entries, least_targets: np.ndarray) -> np.ndarray:
+    """For each rating, its user's place in an order by targets, then by items, then by prefs.
+
+    Users with the same items have the same weights, and with the same prefs also the same sums.
+    Side by side, such repeats take almost no room in a compressed file or shuffle.
+    """
+    user_ids, users = _coded(ratings.ids)
+    by_targets = np.full(len(user_ids), least_targets.max())
+    np.minimum.at(by_targets, users, least_targets[ratings.vias])
+    marks = np.random.default_rng(0).random(len(least_targets))[ratings.vias]
+    by_items, by_prefs = np.bincount(users, marks), np.bincount(users, marks * ratings.values)
+    return np.argsort(np.lexsort((by_prefs, by_items, by_targets)))[users]
+
+
 def _multiply(ratings: _Entries, cells: _Entries) -> tuple[np.ndarray, ...]:
     """``(users, items, sums, weights)`` for entries numbered from 0, the cells in order of vias."""
     users, vias, items = (1 + int(codes.max()) for codes in (ratings.ids, cells.vias, cells.ids))

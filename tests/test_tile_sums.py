@@ -3,6 +3,7 @@
 import math
 import tracemalloc
 from collections import Counter, defaultdict
+from itertools import groupby
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -81,6 +82,17 @@ def test_a_shortlist_keeps_the_best_and_counts_all(rows, tuning, per, size):
     assert candidates == {owner: len(options) for owner, options in ranked.items()}
 
 
+def test_users_with_equal_weights_and_sums_come_side_by_side():
+    rows = [
+        ({user: 1.0 + user % 2 for user in range(60) if user % 3 >= via}, {7: 10.0**via})
+        for via in range(3)
+    ]
+    found = summed(rows, None, {"_STEP_PRODUCTS": 40})
+    assert sorted(tuple(row.values())[:4] for row in found) == plain_sums(rows)
+    for column, distinct in (("weight", 3), ("weighted_sum", 6)):
+        assert len(list(groupby(row[column] for row in found))) == distinct
+
+
 def bytes_per_cell_of_a_long_profile(shortlist):
     """The peak of NumPy's memory while one user meets a full matrix and another one row of it."""
     items = 1200
