@@ -18,6 +18,8 @@ ANSWER_SCHEMA = (
 
 # A tile is summed for some users at a time, which bounds its memory however many sums it has.
 _STEP_PRODUCTS = 1_000_000
+# A shortlist takes in this many sums at a time, and is cut down when it has grown beyond as many.
+_SHORTLIST_ROWS = 250_000
 # A dense matrix is used where it has no more than this many entries per product.
 _ROOM_PER_PRODUCT = 4
 # A dense matrix product does this many multiplications in the time that one sparse product takes.
@@ -81,16 +83,11 @@ def sum_tile(tile: pa.Table, shortlist: Shortlist | None) -> Iterator[pa.RecordB
     ratings, cells = _Entries.of(tile, "users", "prefs"), _Rows.of(tile)
     # The packed arrays would otherwise stay in memory beside their copies.
     del tile
-    if not shortlist:
-        yield from _sums(ratings, cells)
-        return
-    pending = []
-    for sums in _sums(ratings, cells):
-        if sum(map(len, pending)) > _STEP_PRODUCTS:
-            yield _shortlisted(pa.concat_batches(pending), shortlist)
-            pending.clear()
-        pending.append(_shortlisted(sums, shortlist))
-    yield _shortlisted(pa.concat_batches(pending), shortlist)
+    _release_memory()
+    batches = _sums(ratings, cells)
+    del ratings, cells
+    yield from _running_best(batches, shortlist) if shortlist else batches
+    _release_memory()
 
 
 def answer_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -269,6 +266,22 @@ def _sparse_product(
     return slots, sums, np.bincount(bins, counts)
 
 
+def _running_best(
+    batches: Iterator[pa.RecordBatch], shortlist: Shortlist
+) -> Iterator[pa.RecordBatch]:
+    """Shortlist sums in bounded room, handing on the best so far whenever they fill most of it."""
+    best = []
+    for batch in batches:
+        for start in range(0, len(batch), _SHORTLIST_ROWS):
+            best.append(_shortlisted(batch.slice(start, _SHORTLIST_ROWS), shortlist))
+            if sum(map(len, best)) > _SHORTLIST_ROWS:
+                best = [_shortlisted(pa.concat_batches(best), shortlist)]
+                if 4 * len(best[0]) > 3 * _SHORTLIST_ROWS:
+                    yield best.pop()
+    if best:
+        yield _shortlisted(pa.concat_batches(best), shortlist)
+
+
 def _shortlisted(batch: pa.RecordBatch, shortlist: Shortlist) -> pa.RecordBatch:
     """The sums that can be among their owner's best. One of them takes all the ``candidates``."""
     sums, weights, counted = (batch[n].to_numpy() for n in ("weighted_sum", "weight", "candidates"))
@@ -285,6 +298,11 @@ def _shortlisted(batch: pa.RecordBatch, shortlist: Shortlist) -> pa.RecordBatch:
     return batch.drop_columns("candidates").take(kept).append_column("candidates", candidates)
 
 
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, so every worker would stay as large as its largest tile."""
+    pa.default_memory_pool().release_unused()
+
+
 def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and each value's position among them."""
     encoded = pc.dictionary_encode(values)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import groupby
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
@@ -118,6 +119,24 @@ def test_a_long_profile_is_shortlisted_per_item_without_copies_of_its_cells():
     assert bytes_per_cell_of_a_long_profile(Shortlist("item_id", 2, TIE_TOLERANCE)) < 8
 
 
+def test_a_shortlist_of_many_tied_users_stays_small_in_memory():
+    users, items = 3000, 1000
+    raters = {"users": list(range(users)), "prefs": [3.0] * users}
+    cells = {"targets": list(range(items)), "counts": [1.0] * items}
+    tile = pa.Table.from_pylist([raters | cells] * 4)
+    kept, candidates = 0, np.zeros(items)
+    tracemalloc.start()
+    try:
+        for batch in sum_tile(tile, Shortlist("item_id", 100, TIE_TOLERANCE)):
+            kept += len(batch)
+            candidates += np.bincount(batch["item_id"], batch["candidates"], items)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert kept == users * items and set(candidates) == {users}
+    assert peak < 70_000_000
+
+
 @settings(deadline=None, database=None)
 @given(
     st.dictionaries(
