@@ -77,10 +77,12 @@ def summarize_rounding(scores: DataFrame) -> DataFrame:
 def shortlist_unrated(profiles: Pinned, model: Pinned, per: str, size: int) -> DataFrame:
     """A few rows of ``score_unrated``, among which are the best ``size`` of each ``per`` column.
 
-    Best means by score and then by ``weight``, which is a double here. Summing ``candidates`` by
-    ``per`` gives the number of all rows.
+    Best means by score, then by ``weight``, which is a double here, then by the smaller id.
+    Summing ``candidates`` by ``per`` gives the number of all rows.
     """
-    sums = sum_in_tiles(profiles, _hiding_rated(model), Shortlist(per, size, TIE_TOLERANCE))
+    (entry,) = set(PAIR) - {per}
+    shortlist = Shortlist(per, size, TIE_TOLERANCE, then_by=entry)
+    sums = sum_in_tiles(profiles, _hiding_rated(model), shortlist)
     return sums.withColumn("score", half_star(weighted_mean()))
 
 

@@ -17,7 +17,8 @@ ANSWER_SCHEMA = (
 )
 
 # A tile is summed for some users at a time, which bounds its memory however many sums it has.
-_STEP_PRODUCTS = 1_000_000
+# With short profiles every product is a sum of its own, and takes over 100 bytes on its way.
+_STEP_PRODUCTS = 250_000
 # A shortlist takes in this many sums at a time, and is cut down when it has grown beyond as many.
 _SHORTLIST_ROWS = 250_000
 # A dense matrix is used where it has no more than this many entries per product.
@@ -32,12 +33,14 @@ class Shortlist(NamedTuple):
     """Asks a tile for only the sums that can be among the best ``size`` of a user or of an item.
 
     ``per`` is ``user_id`` or ``item_id``. Sums rank by their half-star score, rounded with
-    ``tie_tolerance``, and then by weight. All that tie with the last one are kept.
+    ``tie_tolerance``, and then by weight. All that tie with the last one are kept, unless
+    ``then_by`` names the other id column: then only the ``size`` of them with the smallest ids are.
     """
 
     per: str
     size: int
     tie_tolerance: float
+    then_by: str | None = None
 
 
 class _Entries(NamedTuple):
@@ -275,32 +278,66 @@ def _running_best(
         for start in range(0, len(batch), _SHORTLIST_ROWS):
             best.append(_shortlisted(batch.slice(start, _SHORTLIST_ROWS), shortlist))
             if sum(map(len, best)) > _SHORTLIST_ROWS:
-                best = [_shortlisted(pa.concat_batches(best), shortlist)]
+                _merge(best, shortlist)
                 if 4 * len(best[0]) > 3 * _SHORTLIST_ROWS:
                     yield best.pop()
     if best:
-        yield _shortlisted(pa.concat_batches(best), shortlist)
+        _merge(best, shortlist)
+        yield best.pop()
+
+
+def _merge(parts: list[pa.RecordBatch], shortlist: Shortlist) -> None:
+    """Replace the parts by their joint shortlist, in place, so that each copy is freed at once."""
+    parts[:] = [pa.concat_batches(parts)]
+    _release_memory()
+    parts[:] = [_shortlisted(parts[0], shortlist)]
+    _release_memory()
 
 
 def _shortlisted(batch: pa.RecordBatch, shortlist: Shortlist) -> pa.RecordBatch:
     """The sums that can be among their owner's best. One of them takes all the ``candidates``."""
-    sums, weights, counted = (batch[n].to_numpy() for n in ("weighted_sum", "weight", "candidates"))
     _, owners = _coded(batch[shortlist.per].to_numpy())
-    tenths = np.floor(sums / weights * 10 + (0.5 + shortlist.tie_tolerance))
-    # One number orders by owner, then by whole half stars, then by a fraction for the weight.
-    ranks = np.ceil(tenths / 5) + weights / (2 * weights.max(initial=1))
-    keys = 3 * _RANK_RANGE * owners + np.fmax(np.fmin(ranks, _RANK_RANGE), -_RANK_RANGE)
-    lengths = np.bincount(owners)
-    last_of_best = np.sort(keys)[np.cumsum(lengths) - np.minimum(lengths, shortlist.size)]
-    kept = np.flatnonzero(keys >= last_of_best[owners])
-    candidates = np.zeros_like(kept)
-    candidates[np.unique(owners[kept], return_index=True)[1]] = np.bincount(owners, counted)
+    kept = _best_rows(batch, owners, shortlist)
+    totals = np.bincount(owners, batch["candidates"].to_numpy())
+    firsts, candidates = np.full(len(totals), len(kept)), np.zeros_like(kept)
+    np.minimum.at(firsts, owners[kept], np.arange(len(kept)))
+    candidates[firsts] = totals
     return batch.drop_columns("candidates").take(kept).append_column("candidates", candidates)
 
 
+def _best_rows(batch: pa.RecordBatch, owners: np.ndarray, shortlist: Shortlist) -> np.ndarray:
+    """The positions of the sums that the shortlist keeps, for ``owners`` numbered from 0."""
+    sums, weights = (batch[name].to_numpy() for name in ("weighted_sum", "weight"))
+    half_stars = np.ceil(np.floor(sums / weights * 10 + (0.5 + shortlist.tie_tolerance)) / 5)
+    # One number orders by owner, then by whole half stars, then by a fraction for the weight.
+    keys = half_stars + weights / (2 * weights.max(initial=1))
+    keys = np.fmax(np.fmin(keys, _RANK_RANGE), -_RANK_RANGE) + 3 * _RANK_RANGE * owners
+    lengths, size = np.bincount(owners), shortlist.size
+    last_of_best = np.sort(keys)[np.cumsum(lengths) - np.minimum(lengths, size)][owners]
+    is_kept = keys >= last_of_best
+    if shortlist.then_by:
+        # Equal keys prove equal scores only within the range, and never equal weights.
+        tied = np.flatnonzero((keys == last_of_best) & (np.abs(half_stars) < _RANK_RANGE))
+        tied = tied[np.bincount(owners[tied])[owners[tied]] > size]
+        ids = batch[shortlist.then_by].to_numpy()
+        is_kept[tied[_surplus(owners[tied], weights[tied], ids[tied], size)]] = False
+    return np.flatnonzero(is_kept)
+
+
+def _surplus(owners: np.ndarray, weights: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
+    """The positions that share their owner and weight with ``size`` others of smaller ids."""
+    order = np.lexsort((ids, weights, owners))
+    earlier, later = order[:-size], order[size:]
+    return later[(owners[earlier] == owners[later]) & (weights[earlier] == weights[later])]
+
+
 def _release_memory() -> None:
-    """Arrow keeps what it has freed, so every worker would stay as large as its largest tile."""
+    """Allocators keep what is freed, so every worker would stay as large as its largest tile.
+
+    Arrow's arrays come from its default pool, NumPy's from the system's heap.
+    """
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from pairwell.plans.registry import JOBS, sql_of
 from pairwell.scale import limits
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import write_tables
-from tests.sessions import executed_plans, settings
+from tests.sessions import executed_plans, pinned_rows, settings
 
 AUDIENCES, MEMBERS, FILMS = 40, 12, 8
 # Audiences have films of their own, and their ids are interleaved.
@@ -119,3 +119,12 @@ def test_odd_ratings_meet_their_cells_across_stripes_without_a_broadcast(spark,
 def test_recommendations_are_stored_with_zstandard(spark, tables):
     files = JOBS["recommendations"](spark, tables).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_a_crowd_of_tied_users_is_cut_down_inside_its_tiles(spark, tmp_path):
+    name, crowd, films = "item_audiences", 3000, 20
+    ratings = [(user, 0, 4.0) for user in range(crowd)] + [(-1, film, 3.0) for film in range(films)]
+    tables = write_tables(tmp_path, ratings=ratings)
+    with pinned_rows(spark) as sizes:
+        assert_matches_sql(JOBS[name](spark, tables), sql_of(name), tables)
+    assert max(sizes) <= len(ratings)

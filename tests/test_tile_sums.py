@@ -137,6 +137,67 @@ def test_a_shortlist_of_many_tied_users_stays_small_in_memory():
     assert peak < 70_000_000
 
 
+def crowd_of_one_item(users, items):
+    """A tile whose users all gave one item the same pref and rated nothing else."""
+    raters = {"users": list(range(users))[::-1], "prefs": [3.0] * users}
+    return pa.Table.from_pylist([raters | {"targets": list(range(items)), "counts": [1.0] * items}])
+
+
+def test_users_with_one_rating_are_shortlisted_in_little_memory():
+    tile = crowd_of_one_item(15_000, 200)
+    tracemalloc.start()
+    try:
+        kept = sum(map(len, sum_tile(tile, Shortlist("item_id", 100, TIE_TOLERANCE))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert kept == 15_000 * 200
+    assert peak < 40_000_000
+
+
+def test_a_shortlist_that_breaks_ties_does_not_grow_with_the_crowd():
+    shortlist = Shortlist("item_id", 3, TIE_TOLERANCE, then_by="user_id")
+    found = pa.Table.from_batches(sum_tile(crowd_of_one_item(5000, 200), shortlist))
+    assert Counter(found["user_id"].to_pylist()) == {0: 200, 1: 200, 2: 200}
+    assert set(np.bincount(found["item_id"], found["candidates"])) == {5000}
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    ROWS,
+    TUNINGS,
+    st.permutations(["user_id", "item_id"]),
+    st.sampled_from([1, 3]),
+    st.sampled_from([7, 60, 10**6]),
+)
+def test_breaking_ties_keeps_the_best_and_counts_all(rows, tuning, columns, size, room):
+    per, then_by = columns
+    ranked = defaultdict(list)
+    for user, item, total, weight in plain_sums(rows):
+        half_stars = math.ceil(math.floor(total / weight * 10 + (0.5 + TIE_TOLERANCE)) / 5)
+        entry = (-half_stars, -weight, (user, item, total, weight))
+        ranked[user if per == "user_id" else item].append(entry)
+    best = {row for options in ranked.values() for _, _, row in sorted(options)[:size]}
+
+    shortlist = Shortlist(per, size, TIE_TOLERANCE, then_by)
+    shortlisted = summed(rows, shortlist, tuning | {"_SHORTLIST_ROWS": room})
+    found = {tuple(row.values())[:4] for row in shortlisted}
+    assert len(found) == len(shortlisted)
+    assert best <= found <= set(plain_sums(rows))
+    candidates = Counter()
+    for row in shortlisted:
+        candidates[row[per]] += row["candidates"]
+    assert candidates == {owner: len(options) for owner, options in ranked.items()}
+
+
+def test_sums_that_only_seem_to_tie_are_not_decided_by_id():
+    shortlist = Shortlist("user_id", 1, TIE_TOLERANCE, then_by="item_id")
+    far_off_the_scale = [({1: 4096.0}, {7: 1.0}), ({1: 8192.0}, {8: 1.0})]
+    beside_a_huge_weight = [({1: 3.0}, {7: 1.0, 8: 2.0}), ({1: 1.0}, {9: 2.0**62})]
+    for rows in (far_off_the_scale, beside_a_huge_weight):
+        assert 8 in {row["item_id"] for row in summed(rows, shortlist, {"_STEP_PRODUCTS": 40})}
+
+
 @settings(deadline=None, database=None)
 @given(
     st.dictionaries(
